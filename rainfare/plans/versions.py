@@ -1,0 +1,120 @@
+"""Keeping superseded silver and gold rows for a while, so that a bad run can be undone.
+
+Before a job replaces some dates, their outgoing rows are copied to a folder under `_versions`. Storage therefore
+grows with the changes of the retention period, not with the number of versions times the size of the table.
+"""
+
+import json
+import logging
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+
+from rainfare.catalog import TableSpec
+from rainfare.functions.times import Day
+from rainfare.schemas import ddl
+from rainfare.sources.files import Location, OwnFolder, sealed_folders
+from rainfare.sources.lake import Lake
+from rainfare.sources.tables import Table, among, as_text
+
+log = logging.getLogger(__name__)
+
+RETENTION = timedelta(days=7)
+
+_REPORT_COLUMNS = "table_name string, superseded_at timestamp, row_count bigint, action string, folder string"
+
+
+@dataclass(frozen=True)
+class Superseded:
+    """The rows that `dates` of a table, or the whole table, held until `superseded_at`."""
+
+    folder: Location
+    superseded_at: datetime
+    dates: list[str] | None
+    row_count: int
+
+
+class VersionKeeper:
+    """Keeps, restores and expires the superseded rows of a lake's tables."""
+
+    def __init__(self, lake: Lake, retention: timedelta = RETENTION):
+        self.lake = lake
+        self.retention = retention
+        self._own_folders: dict[str, OwnFolder] = {}
+
+    def keep(self, spec: TableSpec, dates: Iterable[Day] | None = None, now: datetime | None = None) -> None:
+        """Copy the dates, or the whole table, that a job is about to replace."""
+        table, dates = self.lake.table(spec), as_text(dates)
+        table.recover()
+        outgoing = table.read_or_empty()
+        if dates is not None:
+            outgoing = outgoing.where(among(spec.partition_by, dates))
+        folder = OwnFolder(table.side_folder("versions"))
+        row_count = _copy_in(folder, spec).replace(outgoing)
+        superseded_at = (now or datetime.now(UTC)).isoformat()
+        (folder / "version.json").write_text(json.dumps({"at": superseded_at, "dates": dates, "rows": row_count}))
+        folder.seal()
+        self._own_folders[folder.path] = folder
+
+    def read_as_of(self, spec: TableSpec, moment: datetime) -> DataFrame:
+        """The table as it stood at a moment within the retention period."""
+        if moment < self._restorable_from(spec):
+            raise ValueError(f"{spec.name} can only be restored from {self._restorable_from(spec)} on.")
+        rows = self.lake.table(spec).read_or_empty()
+        for version in reversed(self._superseded(spec)):
+            if version.superseded_at > moment:
+                old = _copy_in(version.folder, spec).read()
+                rows = old if version.dates is None else rows.where(~among(spec.partition_by, version.dates)).union(old)
+        return rows
+
+    def restore(self, spec: TableSpec, moment: datetime, now: datetime | None = None) -> int:
+        """Put back the dates that changed since a moment. The restore is a version too, so it can be undone."""
+        changed = [version.dates for version in self._superseded(spec) if version.superseded_at > moment]
+        dates = None if None in changed else [day for days in changed for day in days]
+        table = self.lake.table(spec)
+        table.recover()
+        rows = self.read_as_of(spec, moment)
+        self.keep(spec, dates, now)
+        return table.rewrite(rows if dates is None else rows.where(among(spec.partition_by, dates)), dates)
+
+    def clean_up(self, specs: Iterable[TableSpec], now: datetime | None = None) -> DataFrame:
+        """Expire what was superseded before the retention period, and report the `action` taken on each version.
+
+        An expired folder is `removed` if this keeper wrote it. Those of other runs are only listed as `expired`,
+        for the storage's lifecycle rule or an operator to delete. All others are `kept`.
+        """
+        horizon = (now or datetime.now(UTC)) - self.retention
+        report = []
+        for spec in specs:
+            restorable_from = max(horizon, self._restorable_from(spec))
+            self.lake.mark(f"versions-{spec.name}", "cleaned", restorable_from=restorable_from.isoformat())
+            for version in self._superseded(spec):
+                action = self._expire(version) if version.superseded_at < horizon else "kept"
+                report.append((spec.name, version.superseded_at, version.row_count, action, version.folder.path))
+        return self.lake.spark.createDataFrame(report, _REPORT_COLUMNS)
+
+    def _expire(self, version: Superseded) -> str:
+        own = self._own_folders.pop(version.folder.path, None)
+        if own is None:
+            log.warning("%s has expired and can be deleted", version.folder.path)
+            return "expired"
+        own.remove()
+        return "removed"
+
+    def _restorable_from(self, spec: TableSpec) -> datetime:
+        recorded = self.lake.status(f"versions-{spec.name}").get("restorable_from")
+        return datetime.fromisoformat(recorded) if recorded else datetime.min.replace(tzinfo=UTC)
+
+    def _superseded(self, spec: TableSpec) -> list[Superseded]:
+        """The kept versions of a table, oldest first."""
+        versions = []
+        for folder in sealed_folders(self.lake.table(spec).side_folder("versions")):
+            facts = json.loads((folder / "version.json").read_text())
+            versions.append(Superseded(folder, datetime.fromisoformat(facts["at"]), facts["dates"], facts["rows"]))
+        return sorted(versions, key=lambda version: version.superseded_at)
+
+
+def _copy_in(folder: Location, spec: TableSpec) -> Table:
+    return Table(TableSpec(spec.name, spec.columns), folder)
