@@ -210,7 +210,7 @@ LIVE_FIRST_SEEN = TableSpec(
     {"trip_id": "string"}
     | _POSITION
     | subset(TRIP_FIELDS, "pickup_datetime", "pickup_zone_id", "fare_amount", "total_amount")
-    | {"msg_date": "date", "batch_id": "bigint"},
+    | {"msg_date": "date"},
     "msg_date",
 )
 LIVE_ENRICHED_TRIPS = TableSpec(
@@ -255,7 +255,8 @@ SURGE_TRIPS = TableSpec(
 SURGE_REMOVED_TRIPS = TableSpec("live_surge_removed_trips", LIVE_REMOVED_TRIPS.columns)
 SURGE_HOURLY_FARES = TableSpec(
     "live_surge_hourly_fares",
-    subset(SILVER_TRIPS.columns, "pickup_borough", "pickup_hour", "pickup_date") | {"trips": "bigint", "fares": "double"},
+    subset(SILVER_TRIPS.columns, "pickup_borough", "pickup_hour", "pickup_date")
+    | {"trips": "bigint", "fares": "double"},
     "pickup_date",
 )
 SURGE_WEATHER = TableSpec(

@@ -29,3 +29,9 @@ def sum_or_zero(value: Column | str) -> Column:
 def zero_within(value: Column, tolerance: float) -> Column:
     """The value, or exactly 0 if only floating-point noise separates it from 0."""
     return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)
+
+
+def whole_number(value: Column) -> Column:
+    """A number as an int, or null if it has a fraction or does not fit."""
+    whole = value.try_cast("int")
+    return F.when(whole == value, whole)

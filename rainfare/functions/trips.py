@@ -12,6 +12,8 @@ from rainfare.schemas import PAYMENT_LABELS
 
 ROUTE = ["pickup_zone_id", "dropoff_zone_id"]
 
+# The fields that decide whether a trip is valid.
+VALIDITY_FIELDS = ("fare_amount", "passenger_count", "trip_distance")
 MIN_PASSENGERS, MAX_PASSENGERS = 1, 6
 
 # Fares above this are taken for meter faults.
@@ -94,5 +96,15 @@ def revenue() -> Column:
     return sum_or_zero("total_amount")
 
 
+def surge_totals() -> list[Column]:
+    """The aggregates `surge_sum` and `surge_count`, which add up over groups as a mean would not."""
+    return [sum_or_zero("surge_multiplier").alias("surge_sum"), F.count("surge_multiplier").alias("surge_count")]
+
+
+def pooled_surge() -> Column:
+    """The aggregate `avg_surge` over groups that have `surge_totals`."""
+    return F.try_divide(F.sum("surge_sum"), F.sum("surge_count")).alias("avg_surge")
+
+
 def _per_positive(amount: str, unit: str) -> Column:
     return F.when(F.col(unit) > 0, F.col(amount) / F.col(unit))

@@ -13,6 +13,7 @@ from rainfare.operators.joins import lookup_side
 from rainfare.session import materialize
 
 MEASURES = {"distance": "trip_distance", "duration": "trip_duration_min", "fare": "fare_amount"}
+INPUT_COLUMNS = ("trip_id", "pickup_ts", "vendor_id", *ROUTE, "is_bad_weather", *MEASURES.values())
 
 # Differences below about 1% are never suspicious, even among otherwise identical trips.
 _MIN_VARIANCE = 1e-4

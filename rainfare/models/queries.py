@@ -33,7 +33,8 @@ def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surge_probability_model(spark: SparkSession, data_dir: str, day: date = DEFAULT_FIRST_PREDICTED_DAY) -> DataFrame:
     """The chance of surge for each trip from `day` on, learned from the trips before."""
-    return surge_probability.score_later_trips(silver.current(Lake(spark, data_dir)), day)
+    trips = silver.current_for_reuse(Lake(spark, data_dir), surge_probability.INPUT_COLUMNS)
+    return surge_probability.score_later_trips(trips, day)
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, day: date = DEFAULT_FIRST_PREDICTED_DAY) -> DataFrame:
@@ -48,4 +49,4 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip is for its route, time and weather."""
-    return anomalies.score_trips(silver.current(Lake(spark, data_dir)))
+    return anomalies.score_trips(silver.current_for_reuse(Lake(spark, data_dir), anomalies.INPUT_COLUMNS))

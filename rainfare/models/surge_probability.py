@@ -18,6 +18,17 @@ from rainfare.functions.times import Day, hour_of_day
 from rainfare.functions.trips import daypart, trip_count
 from rainfare.session import materialize_measured
 
+INPUT_COLUMNS = (
+    "trip_id",
+    "surge_multiplier",
+    "pickup_ts",
+    "pickup_date",
+    "pickup_zone_id",
+    "pickup_borough",
+    "precipitation_mm",
+    "is_bad_weather",
+)
+
 # Each term is a category made of these conditions. Crossing with weather lets each place react in its own way.
 TERMS = (
     ("daypart",),

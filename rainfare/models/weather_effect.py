@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rainfare.functions.times import hour_of_day
 from rainfare.functions.trips import trip_count
 from rainfare.session import materialize
+from rainfare.sources.tables import literal_rows
 
 MEASURES = ("fare_amount", "surge_multiplier", "trip_duration_min")
 
@@ -39,15 +40,8 @@ def adjusted_effects(silver: DataFrame) -> DataFrame:
         moments[entry.measure][entry.row, entry.column] += entry.sign * entry.product
         trips[entry.measure] = entry.trips
 
-    results = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.lit(trips[measure]).cast("long").alias("trips"),
-            F.lit(_solve_effect(moments[measure], trips[measure])).cast("double").alias("effect"),
-        )
-        for measure in MEASURES
-    ]
-    return silver.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*results)))
+    results = [(measure, trips[measure], _solve_effect(moments[measure], trips[measure])) for measure in MEASURES]
+    return literal_rows(silver.sparkSession, {"measure": "string", "trips": "bigint", "effect": "double"}, results)
 
 
 def _products_of_sums(cells: DataFrame, *group: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainfare.session import materialize
+
 # Values that differ by more than about 1/256 of their size fall into different blocks.
 _BLOCKS_PER_LOG_UNIT = 256
 
@@ -30,7 +32,7 @@ def ks_distance(counts: DataFrame, keys: Sequence[str], value: str, first: str,
     """
     samples = (first, second)
     magnitude = F.signum(value) * F.log1p(F.abs(value))
-    blocked = counts.withColumn("_block", F.floor(magnitude * _BLOCKS_PER_LOG_UNIT))
+    blocked = materialize(counts).withColumn("_block", F.floor(magnitude * _BLOCKS_PER_LOG_UNIT))
 
     group = Window.partitionBy(*keys)
     blocks = (

@@ -1,63 +1,54 @@
-"""Iterative algorithms on weighted graphs whose edges are rows of `source`, `target` and `weight`.
+"""Iterative algorithms on weighted graphs whose edges are rows of non-null `source`, `target` and `weight`.
 
 Each pass is a join and an aggregate. Results are checkpointed as they go, so plans stay short
-and a lost executor repeats only the current step.
+and a lost executor repeats only the passes since the last checkpoint.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.columns import sum_or_zero
 from rainfare.operators.joins import lookup_side
-from rainfare.session import materialize
+from rainfare.session import materialize, materialize_measured
+
+_STEPS_PER_CHECKPOINT = 6
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each `node` with its `weight_out`, its `weight_in` and its PageRank `score`; the scores add up to 1.
 
-    A walker in a node without outgoing edges jumps to any node. The scores' summed error is below `tolerance`.
+    A walker in a node without outgoing edges jumps to any node. Jumps pass through a hub, the null node, so a step
+    needs no total from the one before and several steps run as one plan. The walk ends when the summed error of its
+    shares is below `tolerance`.
     """
     edges = materialize(edges)
-    counted = Observation()
-    nodes = materialize(
+    nodes, counted = materialize_measured(
         edges.unpivot("weight", ["source", "target"], "end", "node")
         .groupBy("node")
         .agg(
             sum_or_zero(F.when(F.col("end") == "source", F.col("weight"))).alias("weight_out"),
             sum_or_zero(F.when(F.col("end") == "target", F.col("weight"))).alias("weight_in"),
-        )
-        .observe(counted, F.count(F.lit(1)).alias("all"), F.count_if(F.col("weight_out") == 0).alias("dead_ends"))
+        ),
+        nodes=F.count(F.lit(1)),
     )
-    size = max(counted.get["all"], 1)
-    scores, stranded = nodes.withColumn("score", F.lit(1 / size)), counted.get["dead_ends"] / size
-    for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-        moved = edges.join(scores, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"), (F.col("score") * F.col("weight") / F.col("weight_out")).alias("inflow")
-        )
-        jump = (1 - damping + damping * stranded) / size
-        progress = Observation()
-        scores = materialize(
-            scores.unionByName(moved, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                *[F.max(name).alias(name) for name in ("weight_out", "weight_in")],
-                F.max("score").alias("previous"),
-                (jump + damping * sum_or_zero("inflow")).alias("score"),
-            )
-            .observe(
-                progress,
-                sum_or_zero(F.abs(F.col("score") - F.col("previous"))).alias("change"),
-                sum_or_zero(F.when(F.col("weight_out") == 0, F.col("score"))).alias("stranded"),
-            )
-            .drop("previous")
+    if not counted["nodes"]:
+        return nodes.withColumn("score", F.lit(0.0))
+    moves = lookup_side(_moves(edges, nodes, counted["nodes"], damping))
+    shares = nodes.select("node", F.lit(1 / counted["nodes"]).alias("share"))
+
+    shrinkage = damping**_STEPS_PER_CHECKPOINT
+    for _ in range(math.ceil(math.log(tolerance / 2, shrinkage))):
+        shares, progress = materialize_measured(
+            _walk(shares, moves),
+            change=F.sum(F.abs(F.col("share") - F.col("previous"))),
+            in_hub=F.sum(F.when(F.col("node").isNull(), F.col("share"))),
         )
-        stranded = progress.get["stranded"]
-        if progress.get["change"] * damping / (1 - damping) < tolerance:
+        if progress["change"] * shrinkage / (1 - shrinkage) < tolerance:
             break
-    return scores
+    return nodes.join(shares.select("node", (F.col("share") / (1 - progress["in_hub"])).alias("score")), "node")
 
 
 def shortest_paths(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,26 +56,65 @@ def shortest_paths(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Each `by` group is a graph of its own. Weights must be positive, and edges distinct and free of loops.
     """
-    edges = materialize(edges)
-    onward = lookup_side(edges.select(*by, F.col("source").alias("target"), F.col("target").alias("next"), F.col("weight").alias("step")))
-    paths = edges.withColumns({"direct": F.col("weight"), "is_new": F.lit(True)})
-    while True:
-        extended = (
-            paths.where("is_new")
-            .join(onward, [*by, "target"])
-            .where(F.col("source") != F.col("next"))
-            .select(*by, "source", F.col("next").alias("target"), (F.col("weight") + F.col("step")).alias("offer"))
-        )
-        progress = Observation()
-        paths = materialize(
-            paths.unionByName(extended, allowMissingColumns=True)
-            .groupBy(*by, "source", "target")
-            .agg(
-                F.least(F.min("weight"), F.min("offer")).alias("weight"),
-                F.min("direct").alias("direct"),
-                F.coalesce(F.min("offer") < F.min("weight"), F.min("weight").isNull()).alias("is_new"),
-            )
-            .observe(progress, F.count_if("is_new").alias("improved"))
-        )
-        if not progress.get["improved"]:
-            return paths.drop("is_new")
+    paths = materialize(edges).withColumns({"direct": F.col("weight"), "is_new": F.lit(True)})
+    paths, improved = _extend(paths, _onward_edges(paths, by), by)
+    # Most edges of a dense graph have lost to a detour by now, and later passes fan out over the rest only.
+    onward = _onward_edges(paths, by)
+    while improved:
+        paths, improved = _extend(paths, onward, by)
+    return paths.drop("is_new")
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+    """The `chance` of each move from `source` to `target`. The hub acts as a node with an edge to every other."""
+    hub = F.lit(None)
+    follows = damping * F.col("weight") / F.col("weight_out")
+    along_edges = edges.join(nodes, F.col("source") == F.col("node")).select("source", "target", follows)
+    into_hub = nodes.select("node", hub, F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0))
+    out_of_hub = nodes.select(hub, "node", F.lit(damping / size))
+    within_hub = edges.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(1 - damping))
+    return along_edges.union(into_hub).union(out_of_hub).union(within_hub).toDF("source", "target", "chance")
+
+
+def _walk(shares: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each node's `share` of the walkers some steps later, beside its `previous` share."""
+
+    def arrivals(start: DataFrame) -> DataFrame:
+        moved = start.join(moves, F.col("node").eqNullSafe(F.col("source")))
+        return moved.select(F.col("target").alias("node"), (F.col("share") * F.col("chance")).alias("share"))
+
+    arrived = arrivals(shares)
+    for _ in range(_STEPS_PER_CHECKPOINT - 1):
+        arrived = arrivals(arrived.groupBy("node").agg(F.sum("share").alias("share")))
+    return (
+        arrived.unionByName(shares.select("node", F.col("share").alias("previous")), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*[sum_or_zero(name).alias(name) for name in ("share", "previous")])
+    )
+
+
+def _onward_edges(paths: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The edges that no known path beats, as steps from a path's `target` to the `next` node."""
+    unbeaten = paths.where(F.col("weight") == F.col("direct"))
+    return lookup_side(unbeaten.select(*by, "source", "target", "weight").toDF(*by, "target", "next", "step"))
+
+
+def _extend(paths: DataFrame, onward: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """Lengthen by one edge the paths that improved last time. Returns all paths, and how many improved now."""
+    offers = (
+        paths.where("is_new")
+        .join(onward, [*by, "target"])
+        .where(F.col("source") != F.col("next"))
+        .select(*by, "source", F.col("next").alias("target"), (F.col("weight") + F.col("step")).alias("offer"))
+    )
+    best, progress = materialize_measured(
+        paths.unionByName(offers, allowMissingColumns=True)
+        .groupBy(*by, "source", "target")
+        .agg(
+            F.least(F.min("weight"), F.min("offer")).alias("weight"),
+            F.min("direct").alias("direct"),
+            F.coalesce(F.min("offer") < F.min("weight"), F.min("weight").isNull()).alias("is_new"),
+        ),
+        improved=F.count_if("is_new"),
+    )
+    return best, progress["improved"]

@@ -45,11 +45,15 @@ def drain(lake: Lake, topic: str, extra_fields: Schema | None = None) -> int:
 
 
 def landed(bronze: DataFrame, *, after: datetime | None = None, through: datetime | None = None) -> DataFrame:
-    """The rows landed after one moment and up to another. Bronze never changes, so this is its time travel."""
+    """The rows landed after one moment and up to another. Bronze never changes, so this is its time travel.
+
+    The bounds are also put on `ingestion_date`, so that the partitions of other days are never opened.
+    """
+    moment, day = F.col("ingestion_ts"), F.col("ingestion_date")
     if after:
-        bronze = bronze.where(F.col("ingestion_ts") > F.lit(after))
+        bronze = bronze.where((moment > F.lit(after)) & (day >= utc_date(F.lit(after))))
     if through:
-        bronze = bronze.where(F.col("ingestion_ts") <= F.lit(through))
+        bronze = bronze.where((moment <= F.lit(through)) & (day <= utc_date(F.lit(through))))
     return bronze
 
 
@@ -64,5 +68,6 @@ def _next_drain_time(table: Table) -> datetime:
     now = datetime.now(UTC)
     if not table.exists():
         return now
-    newest = last_drain_time(table.read().where(F.col("ingestion_date") >= F.lit(now.date())))
-    return max(now, newest + timedelta(microseconds=1)) if newest else now
+    tick = timedelta(microseconds=1)
+    ahead = last_drain_time(landed(table.read(), after=now - tick))
+    return ahead + tick if ahead else now

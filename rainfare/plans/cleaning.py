@@ -41,13 +41,21 @@ def latest_valid_versions(rows: DataFrame, order: Sequence[str] = LANDING_ORDER)
 def clean_trips(bronze_trips: DataFrame, dates: Sequence[Day] | None = None) -> DataFrame:
     """One row per trip, of all pickup dates or of the given ones.
 
-    For given dates, only the ids that have some version on one of them are shuffled and deduplicated.
+    For given dates, only ids with some version on one of them are shuffled. Their versions of distant dates
+    can do no more than take the trip away, so those travel as a bare id and place in the landing order.
     """
     if dates is None:
         return latest_valid_versions(bronze_trips).where(F.col("pickup_ts").isNotNull())
-    nearby = bronze_trips.where(may_fall_on(F.col("pickup_datetime"), dates))
-    candidates = with_pickup_times(nearby).where(among("pickup_date", dates))
-    return latest_valid_versions(narrow_to_keys(bronze_trips, candidates, "trip_id")).where(among("pickup_date", dates))
+    is_near, is_wanted = may_fall_on(F.col("pickup_datetime"), dates), among("pickup_date", dates)
+    candidates = with_pickup_times(bronze_trips.where(is_near)).where(is_wanted)
+    details = [name for name in bronze_trips.columns if name not in ("trip_id", *LANDING_ORDER)]
+    versions = (
+        narrow_to_keys(bronze_trips.where(is_valid()), candidates, "trip_id")
+        .withColumn("_is_near", is_near)
+        .withColumns({name: F.expr(f"if(_is_near, `{name}`, NULL)") for name in details})
+        .drop("_is_near")
+    )
+    return with_pickup_times(latest_by(versions, ["trip_id"], LANDING_ORDER)).where(is_wanted)
 
 
 def with_observation_hour(readings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from rainfare.plans import bronze, gold, silver
 from rainfare.quality.gates import Verdict, check_bronze, check_silver
 from rainfare.session import run_together
 from rainfare.sources.lake import Lake
+from rainfare.streaming.ingest import land_bronze
 
 log = logging.getLogger(__name__)
 
@@ -18,16 +19,18 @@ def status_name(day: Day) -> str:
     return f"daily-{day}"
 
 
-def run_day(lake: Lake, day: Day, *, strict: bool = False) -> Verdict:
+def run_day(lake: Lake, day: Day, *, strict: bool = False, incremental: bool = False) -> Verdict:
     """Drain both topics, replace one silver date, rebuild gold and test it. Safe to restart at any point.
 
     A stage that fails stops the later ones. With `strict`, bronze and silver must also pass their suites before the
-    next layer is built. The day is announced as complete only if every gold test passes.
+    next layer is built. The day is announced as complete only if every gold test passes. An `incremental` run lands only
+    the messages that are new since the last one; a lake is fed either that way or by full drains, not both.
     """
     job = status_name(day)
+    land = _land_new_messages if incremental else bronze.drain
     lake.mark(job, "running")
     try:
-        run_together(lake.spark, *[partial(bronze.drain, lake, topic) for topic in FEEDS])
+        run_together(lake.spark, *[partial(land, lake, topic) for topic in FEEDS])
         if strict:
             check_bronze(lake).enforce()
         silver.rebuild_day(lake, day)
@@ -43,3 +46,7 @@ def run_day(lake: Lake, day: Day, *, strict: bool = False) -> Verdict:
     else:
         lake.mark(job, "failed", error=verdict.summary)
     return verdict
+
+
+def _land_new_messages(lake: Lake, topic: str) -> None:
+    land_bronze(lake, topic).awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rainfare.catalog import BRONZE_TRIPS, TRIP_FEED, TRIP_RECORDS, WEATHER_FEED, WEATHER_RESPONSES, ZONE_SNAPSHOTS
-from rainfare.functions.columns import computed_once
+from rainfare.functions.columns import computed_once, whole_number
 from rainfare.functions.payloads import parse_object
 from rainfare.functions.times import SECONDS_PER_MINUTE, elapsed, iso_micros, iso_seconds
 from rainfare.plans.cleaning import first_landings
@@ -82,13 +82,12 @@ def publish_weather(lake: Lake) -> WeatherDelivery:
 
 def records_as_trips(records: DataFrame, zone_snapshots: DataFrame) -> DataFrame:
     """Rows of monthly taxi files as trip fields. The id is the row's place in its file, so a resend is recognised."""
-    passengers = F.col("passenger_count").try_cast("int")
     mapped = records.withColumns(
         {
             "trip_id": F.concat_ws(":", "source_file", "row_no"),
             "pickup_datetime": iso_seconds("pickup_at"),
             "dropoff_datetime": iso_seconds("dropoff_at"),
-            "passenger_count": F.when(passengers == F.col("passenger_count"), passengers),
+            "passenger_count": whole_number(F.col("passenger_count")),
             "trip_duration_min": elapsed("pickup_at", "dropoff_at", SECONDS_PER_MINUTE).try_cast("int"),
             "pickup_zone_id": F.col("pu_location_id"),
             "dropoff_zone_id": F.col("do_location_id"),
@@ -115,7 +114,7 @@ def replayed_messages(bronze_trips: DataFrame) -> DataFrame:
     """Each landed trip message once, encoded again, at its old place. Unparseable ones left nothing to replay."""
     place = [F.col(f"kafka_{part}").alias(f"msg_{part}") for part in ("partition", "offset", "ts")]
     parsed = first_landings(bronze_trips).dropna(how="all", subset=list(TRIP_FIELDS))
-    return encode(parsed.select(*place, *TRIP_FIELDS), TRIP_FIELDS, "trip_id")
+    return encode(parsed.select(*place, *TRIP_FIELDS), TRIP_FIELDS, "trip_id").drop(*TRIP_FIELDS)
 
 
 def republish_trips(lake: Lake) -> int:

@@ -15,7 +15,6 @@ from rainfare.plans import bronze, corrections, daily, dimensions, gold, marts,
 from rainfare.plans.cleaning import attach_weather, borough_weather, hourly_weather
 from rainfare.schemas import BOOKING_FIELDS, WEATHER_MEASURES, ZONE_ATTRIBUTES
 from rainfare.sources.lake import Lake
-from rainfare.sources.topics import decode
 
 DEFAULT_CUTOFF = datetime(2026, 3, 9, 12, tzinfo=UTC)
 
@@ -122,6 +121,11 @@ def silver_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(catalog.QUARANTINED_TRIPS).select(*place, *checked, "reasons")
 
 
+def trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view between silver and the marts: the staging columns with revenue per mile, tip rate and daypart."""
+    return marts.enriched_trips(marts.staged_trips(silver.current(Lake(spark, data_dir))))
+
+
 def gold_fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table."""
     table = Lake.sandbox(spark, data_dir).table(catalog.FCT_TRIPS)
@@ -221,6 +225,13 @@ def trips_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.star_join(silver.current_trips(lake), dimensions.current_zones(lake.read(ZONE_SNAPSHOTS)))
 
 
+def trips_calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip with whether the city had a holiday or an event on its day."""
+    lake = Lake(spark, data_dir)
+    trips = dimensions.join_calendar(silver.current_trips(lake), lake.read(catalog.CALENDAR_EVENTS), "pickup_date")
+    return trips.select("trip_id", "pickup_date", "surge_multiplier", "total_amount", "is_holiday", "has_event")
+
+
 def _first_drain(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lake.sandbox(spark, data_dir, feed.folder)
     bronze.drain(lake, feed.topic)
@@ -228,5 +239,4 @@ def _first_drain(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def _sent_with_fields(lake: Lake, feed: Feed, *origin: str) -> DataFrame:
-    sent = decode(lake.table(feed.folder).read_evolved(), feed.fields)
-    return sent.selectExpr(*origin, *feed.fields, *_MESSAGE_AS_TEXT)
+    return lake.table(feed.folder).read_evolved().selectExpr(*origin, *feed.fields, *_MESSAGE_AS_TEXT)

@@ -12,6 +12,7 @@ from rainfare.functions.times import Day, may_fall_on, parse_instant
 from rainfare.functions.trips import breaks, is_valid, validity_rules
 from rainfare.plans.bronze import landed
 from rainfare.plans.cleaning import attach_weather, clean_trips, hourly_weather
+from rainfare.session import materialize
 from rainfare.sources.lake import Lake
 from rainfare.sources.tables import among
 
@@ -54,6 +55,12 @@ def current_trips(lake: Lake) -> DataFrame:
     return table.read() if table.exists() else clean_trips(lake.read(BRONZE_TRIPS))
 
 
+def current_for_reuse(lake: Lake, columns: Sequence[str]) -> DataFrame:
+    """Some columns of `current`, for readers that pass over them more than once. Bronze is cleaned only once."""
+    table = lake.table(SILVER_TRIPS)
+    return table.read().select(*columns) if table.exists() else materialize(derive(lake).select(*columns))
+
+
 def rejected_rows(bronze_trips: DataFrame) -> DataFrame:
     """Every row that cleaning would drop, with the names of the broken rules in `reasons`."""
     has_readable_time = parse_instant(F.col("pickup_datetime")).isNotNull()

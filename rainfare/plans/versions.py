@@ -6,24 +6,30 @@ grows with the changes of the retention period, not with the number of versions
 
 import json
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from rainfare.catalog import TableSpec
-from rainfare.functions.times import Day
-from rainfare.schemas import ddl
+from rainfare.catalog import DIM_ZONES, FCT_TRIPS, SILVER_TRIPS, SURGE_METRICS, TableSpec
 from rainfare.sources.files import Location, OwnFolder, sealed_folders
 from rainfare.sources.lake import Lake
-from rainfare.sources.tables import Table, among, as_text
+from rainfare.sources.tables import Table, among, literal_rows
 
 log = logging.getLogger(__name__)
 
 RETENTION = timedelta(days=7)
+VERSIONED = {spec.name: spec for spec in (SILVER_TRIPS, FCT_TRIPS, DIM_ZONES, SURGE_METRICS)}
 
-_REPORT_COLUMNS = "table_name string, superseded_at timestamp, row_count bigint, action string, folder string"
+_FACTS = "version.json"
+_REPORT_COLUMNS = {
+    "table_name": "string",
+    "superseded_at": "timestamp",
+    "row_count": "bigint",
+    "action": "string",
+    "folder": "string",
+}
 
 
 @dataclass(frozen=True)
@@ -37,27 +43,16 @@ class Superseded:
 
 
 class VersionKeeper:
-    """Keeps, restores and expires the superseded rows of a lake's tables."""
+    """Keeps, restores and expires superseded rows. Any job that runs on the keeper's `lake` leaves versions."""
 
-    def __init__(self, lake: Lake, retention: timedelta = RETENTION):
-        self.lake = lake
+    def __init__(
+        self, lake: Lake, retention: timedelta = RETENTION, clock: Callable[[], datetime] = lambda: datetime.now(UTC)
+    ):
+        self.lake = replace(lake, before_replace=self._keep)
         self.retention = retention
+        self._clock = clock
         self._own_folders: dict[str, OwnFolder] = {}
 
-    def keep(self, spec: TableSpec, dates: Iterable[Day] | None = None, now: datetime | None = None) -> None:
-        """Copy the dates, or the whole table, that a job is about to replace."""
-        table, dates = self.lake.table(spec), as_text(dates)
-        table.recover()
-        outgoing = table.read_or_empty()
-        if dates is not None:
-            outgoing = outgoing.where(among(spec.partition_by, dates))
-        folder = OwnFolder(table.side_folder("versions"))
-        row_count = _copy_in(folder, spec).replace(outgoing)
-        superseded_at = (now or datetime.now(UTC)).isoformat()
-        (folder / "version.json").write_text(json.dumps({"at": superseded_at, "dates": dates, "rows": row_count}))
-        folder.seal()
-        self._own_folders[folder.path] = folder
-
     def read_as_of(self, spec: TableSpec, moment: datetime) -> DataFrame:
         """The table as it stood at a moment within the retention period."""
         if moment < self._restorable_from(spec):
@@ -65,35 +60,46 @@ class VersionKeeper:
         rows = self.lake.table(spec).read_or_empty()
         for version in reversed(self._superseded(spec)):
             if version.superseded_at > moment:
-                old = _copy_in(version.folder, spec).read()
+                old = _copy_in(version.folder, spec).read_or_empty()
                 rows = old if version.dates is None else rows.where(~among(spec.partition_by, version.dates)).union(old)
         return rows
 
-    def restore(self, spec: TableSpec, moment: datetime, now: datetime | None = None) -> int:
-        """Put back the dates that changed since a moment. The restore is a version too, so it can be undone."""
-        changed = [version.dates for version in self._superseded(spec) if version.superseded_at > moment]
-        dates = None if None in changed else [day for days in changed for day in days]
+    def restore(self, spec: TableSpec, moment: datetime) -> int:
+        """Put back the dates that changed since a moment. The restore leaves a version too, so it can be undone."""
         table = self.lake.table(spec)
         table.recover()
+        changed = [version.dates for version in self._superseded(spec) if version.superseded_at > moment]
+        dates = None if None in changed else [day for days in changed for day in days]
         rows = self.read_as_of(spec, moment)
-        self.keep(spec, dates, now)
         return table.rewrite(rows if dates is None else rows.where(among(spec.partition_by, dates)), dates)
 
-    def clean_up(self, specs: Iterable[TableSpec], now: datetime | None = None) -> DataFrame:
+    def clean_up(self) -> DataFrame:
         """Expire what was superseded before the retention period, and report the `action` taken on each version.
 
         An expired folder is `removed` if this keeper wrote it. Those of other runs are only listed as `expired`,
         for the storage's lifecycle rule or an operator to delete. All others are `kept`.
         """
-        horizon = (now or datetime.now(UTC)) - self.retention
+        horizon = self._clock() - self.retention
         report = []
-        for spec in specs:
+        for spec in VERSIONED.values():
             restorable_from = max(horizon, self._restorable_from(spec))
             self.lake.mark(f"versions-{spec.name}", "cleaned", restorable_from=restorable_from.isoformat())
             for version in self._superseded(spec):
                 action = self._expire(version) if version.superseded_at < horizon else "kept"
                 report.append((spec.name, version.superseded_at, version.row_count, action, version.folder.path))
-        return self.lake.spark.createDataFrame(report, _REPORT_COLUMNS)
+        return literal_rows(self.lake.spark, _REPORT_COLUMNS, report)
+
+    def _keep(self, table: Table, dates: list[str] | None) -> None:
+        if table.spec.name not in VERSIONED:
+            return
+        folder = OwnFolder(table.side_folder("versions"))
+        row_count = 0
+        if table.exists():
+            outgoing = table.read() if dates is None else table.read().where(among(table.spec.partition_by, dates))
+            row_count = _copy_in(folder, table.spec).replace(outgoing)
+        (folder / _FACTS).write_text(json.dumps({"at": self._clock().isoformat(), "dates": dates, "rows": row_count}))
+        folder.seal()
+        self._own_folders[folder.path] = folder
 
     def _expire(self, version: Superseded) -> str:
         own = self._own_folders.pop(version.folder.path, None)
@@ -111,7 +117,7 @@ class VersionKeeper:
         """The kept versions of a table, oldest first."""
         versions = []
         for folder in sealed_folders(self.lake.table(spec).side_folder("versions")):
-            facts = json.loads((folder / "version.json").read_text())
+            facts = json.loads((folder / _FACTS).read_text())
             versions.append(Superseded(folder, datetime.fromisoformat(facts["at"]), facts["dates"], facts["rows"]))
         return sorted(versions, key=lambda version: version.superseded_at)
 

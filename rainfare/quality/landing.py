@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.columns import computed_once
 from rainfare.functions.times import SECONDS_PER_HOUR, elapsed, parse_instant
+from rainfare.operators.joins import lookup_side
 from rainfare.operators.sequences import sequence_coverage
 from rainfare.plans.cleaning import first_landings
 
@@ -86,6 +87,27 @@ def offset_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def backlog(topics: Mapping[str, DataFrame], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per bronze table and partition of its topic, the messages `waiting` beyond the last offset that was landed.
+
+    `expired_unread` counts the offsets that the topic let go before any drain read them.
+    """
+    place = ["table_name", "kafka_partition"]
+    ends = _stacked(tables, "kafka_partition", "kafka_offset").groupBy(*place).max("kafka_offset")
+    is_waiting = F.coalesce(F.col("msg_offset") > F.col("last_landed"), F.lit(True))
+    return (
+        _stacked(topics, "msg_partition", "msg_offset", "msg_ts")
+        .withColumnRenamed("msg_partition", "kafka_partition")
+        .join(lookup_side(ends.toDF(*place, "last_landed")), place, "left")
+        .groupBy(*place, "last_landed")
+        .agg(
+            F.count_if(is_waiting).alias("waiting"),
+            F.min(F.when(is_waiting, F.col("msg_ts"))).alias("oldest_waiting"),
+            F.greatest(F.min("msg_offset") - F.col("last_landed") - 1, F.lit(0)).alias("expired_unread"),
+        )
+    )
+
+
 def arrival_lateness(bronze_trips: DataFrame) -> DataFrame:
     """How many messages were sent how many whole hours after their pickup; -1 stands for before it."""
     delay = F.floor(elapsed(parse_instant(F.col("pickup_datetime")), "kafka_ts", SECONDS_PER_HOUR))

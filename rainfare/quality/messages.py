@@ -19,18 +19,19 @@ def offending_messages(messages: DataFrame) -> DataFrame:
     untyped = parse_object(F.col("msg_value"), dict.fromkeys(TRIP_FIELDS, "variant"))
     sent = F.col("sent")
     is_keyed_by_id = F.col("msg_key").cast("string").eqNullSafe(sent["trip_id"].cast("string"))
-    findings = [
-        _violation(sent.isNull(), "not_object", None),
-        *[_violation(sent.isNotNull() & sent[name].isNull(), "missing", name) for name in REQUIRED_TRIP_FIELDS],
-        *[_violation(~_fits(sent[name], kind), "wrong_type", name) for name, kind in TRIP_FIELDS.items()],
-        _violation(_fits(sent["trip_id"], "string") & ~is_keyed_by_id, "key_mismatch", "trip_id"),
-    ]
+    findings = {
+        ("not_object", None): sent.isNull(),
+        **{("missing", name): sent.isNotNull() & sent[name].isNull() for name in REQUIRED_TRIP_FIELDS},
+        **{("wrong_type", name): ~_fits(sent[name], kind) for name, kind in TRIP_FIELDS.items()},
+        ("key_mismatch", "trip_id"): _fits(sent["trip_id"], "string") & ~is_keyed_by_id,
+    }
+    violations = [_violation(F.col("found")[index], *finding) for index, finding in enumerate(findings)]
     return (
         messages.withColumn("sent", computed_once(untyped))
         .withColumn("sent", computed_once(_without_json_nulls(sent)))
-        .withColumn("violations", computed_once(F.array_compact(F.array(*findings))))
-        .where(F.array_size("violations") > 0)
-        .drop("sent")
+        .withColumn("found", computed_once(F.array(*findings.values())))
+        .where(F.array_contains("found", True))
+        .select(*messages.columns, F.array_compact(F.array(*violations)).alias("violations"))
     )
 
 
@@ -81,4 +82,5 @@ def _fits(value: Column, data_type: str) -> Column:
 
 
 def _violation(found: Column, problem: str, field_name: str | None) -> Column:
-    return F.when(found, F.struct(F.lit(problem).alias("problem"), F.lit(field_name).cast("string").alias("field_name")))
+    violation = F.struct(F.lit(problem).alias("problem"), F.lit(field_name).cast("string").alias("field_name"))
+    return F.when(found, violation)

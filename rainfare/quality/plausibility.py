@@ -1,15 +1,16 @@
 """Audits of what the trips say: producer rules, fares, zone references and drift of their distributions."""
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.columns import sum_or_zero
+from rainfare.functions.columns import same_values, sum_or_zero
 from rainfare.functions.trips import expected_fare, expected_total, trip_count, validity_rules
 from rainfare.operators.distributions import ks_distance
 from rainfare.operators.joins import lookup_side
+from rainfare.plans.dimensions import join_zone_as_of
 from rainfare.schemas import REQUIRED_TRIP_FIELDS, SURGE_STEPS
 
 # Amounts are whole cents, so sums of them may be off by this much.
@@ -71,6 +72,38 @@ def dropoff_orphans(trips: DataFrame, zone_snapshots: DataFrame) -> DataFrame:
     return orphans.join(listed, "zone_id", "left").fillna(False).withColumnRenamed("zone_id", "dropoff_zone_id")
 
 
+def label_conflicts(trips: DataFrame, zone_versions: DataFrame) -> DataFrame:
+    """The pickup labels that differ from what the lookup said on the day of the trip, and how many trips carry them.
+
+    The `conflict` is `unlisted` if the lookup had no labels, `missing` if the trip lacks one, `spelling` if only case,
+    outer spaces or Unicode form differ, and otherwise `different`. Each of them splits a zone in the surge marts.
+    """
+    sent, listed = ["pickup_zone_name", "pickup_borough"], ["zone_name", "borough"]
+
+    def loosely(label: str) -> Column:
+        return F.collate(F.trim(label), "UNICODE_CI")
+
+    is_alike = reduce(and_, (loosely(one) == loosely(other) for one, other in zip(sent, listed, strict=True)))
+    conflict = (
+        F.when(reduce(and_, map(F.isnull, listed)), "unlisted")
+        .when(reduce(or_, map(F.isnull, sent)), "missing")
+        .when(is_alike, "spelling")
+        .otherwise("different")
+    )
+    daily = trips.dropna(subset=["pickup_zone_id"]).groupBy("pickup_zone_id", *sent, "pickup_date").agg(trip_count())
+    return (
+        join_zone_as_of(daily, zone_versions)
+        .where(~same_values(sent, listed))
+        .groupBy("pickup_zone_id", *sent, *listed)
+        .agg(
+            conflict.alias("conflict"),
+            F.sum("trips").alias("trips"),
+            F.min("pickup_date").alias("first_date"),
+            F.max("pickup_date").alias("last_date"),
+        )
+    )
+
+
 def distribution_drift(trips: DataFrame, baseline_days: int = 7) -> DataFrame:
     """Per date and measure, the exact Kolmogorov-Smirnov distance from the pooled dates before it."""
     per_value = (

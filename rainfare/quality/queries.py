@@ -5,10 +5,12 @@ The folder is only read: gates keep their report and verdict in a new sandbox un
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainfare import catalog
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, TRIP_MESSAGES, ZONE_SNAPSHOTS
 from rainfare.plans.cleaning import hourly_weather
+from rainfare.plans.dimensions import zone_history
 from rainfare.plans.silver import current_trips
-from rainfare.quality import attrition, coverage, gates, landing, messages, plausibility
+from rainfare.quality import attrition, coverage, feeds, gates, landing, messages, plausibility
 from rainfare.sources.lake import Lake
 
 
@@ -32,6 +34,22 @@ def dq_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.schema_drift(Lake(spark, data_dir).read(TRIP_MESSAGES))
 
 
+def weather_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the fetches of the weather service ended, per site and day."""
+    return feeds.fetch_audit(Lake(spark, data_dir).read(catalog.WEATHER_RESPONSES))
+
+
+def trip_records_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each monthly taxi file, before it is published."""
+    return feeds.records_audit(Lake(spark, data_dir).read(catalog.TRIP_RECORDS))
+
+
+def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that wait for the next drain, per topic partition."""
+    topics = {feed.bronze.name: Lake(spark, data_dir).topic(feed).read() for feed in catalog.FEEDS.values()}
+    return landing.backlog(topics, _bronze_tables(spark, data_dir))
+
+
 def dq_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's landed trips against the week before."""
     return landing.volume_baseline(Lake(spark, data_dir).read(BRONZE_TRIPS))
@@ -89,6 +107,12 @@ def dq_dropoff_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausibility.dropoff_orphans(current_trips(lake), lake.read(ZONE_SNAPSHOTS))
 
 
+def dq_zone_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone names and boroughs on trips that disagree with the lookup."""
+    lake = Lake(spark, data_dir)
+    return plausibility.label_conflicts(current_trips(lake), zone_history(lake.read(ZONE_SNAPSHOTS)))
+
+
 def dq_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's fares, distances and durations drift from the week before."""
     return plausibility.distribution_drift(current_trips(Lake(spark, data_dir)))

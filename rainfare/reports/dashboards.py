@@ -54,13 +54,13 @@ def fare_heatmap(trips: DataFrame) -> DataFrame:
 
 
 def surge_scatter(silver: DataFrame) -> DataFrame:
-    """One point per zone and clock hour: mean surge and fare against rain and wind."""
+    """One point per zone and clock hour: mean surge and fare against the rain and wind that all its trips share."""
     return silver.groupBy("pickup_borough", "pickup_zone_name", "pickup_hour", "is_bad_weather").agg(
         trip_count(),
         F.avg("fare_amount").alias("avg_fare"),
         F.avg("surge_multiplier").alias("avg_surge"),
-        F.avg("precipitation_mm").alias("avg_precip_mm"),
-        F.avg("wind_speed_kmh").alias("avg_wind_kmh"),
+        F.max("precipitation_mm").alias("avg_precip_mm"),
+        F.max("wind_speed_kmh").alias("avg_wind_kmh"),
     )
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.columns import sum_or_zero
-from rainfare.functions.trips import trip_count
+from rainfare.functions.trips import surge_totals, trip_count
 
 # Days before and after an event that fall on the same weekday and serve as its baseline.
 BASELINE_OFFSETS = (-21, -14, -7, 7, 14, 21)
 
 _EVENT = ("event_date", "event_name", "borough")
+_SUMS = ("trips", "surge_sum", "surge_count")
 
 
 def event_demand(trips: DataFrame, events: DataFrame) -> DataFrame:
@@ -17,9 +18,7 @@ def event_demand(trips: DataFrame, events: DataFrame) -> DataFrame:
 
     A day is ordinary if the calendar has nothing on it and the city has trips.
     """
-    daily = trips.groupBy("pickup_date", "pickup_borough").agg(
-        trip_count(), F.sum("surge_multiplier").alias("surge_sum"), F.count("surge_multiplier").alias("surge_count")
-    )
+    daily = trips.groupBy("pickup_date", "pickup_borough").agg(trip_count(), *surge_totals())
     is_event_day = F.col("offset") == 0
     special_days = events.select(F.col("event_date").alias("special_day"))
     compared_days = (
@@ -30,7 +29,7 @@ def event_demand(trips: DataFrame, events: DataFrame) -> DataFrame:
         .join(special_days, (F.col("pickup_date") == F.col("special_day")) & ~is_event_day, "left_anti")
     )
     in_area = F.col("borough").isNull() | (F.col("borough") == F.col("pickup_borough"))
-    area_sums = [sum_or_zero(F.when(in_area, F.col(name))).alias(name) for name in ("trips", "surge_sum", "surge_count")]
+    area_sums = [sum_or_zero(F.when(in_area, F.col(name))).alias(name) for name in _SUMS]
     return (
         compared_days.join(daily, "pickup_date", "left")
         .where(is_event_day | F.col("trips").isNotNull())

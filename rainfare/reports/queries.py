@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.catalog import BRONZE_WEATHER, CALENDAR_EVENTS
+from rainfare.catalog import BRONZE_WEATHER, CALENDAR_EVENTS, WEATHER_SITES
 from rainfare.plans import marts, silver
-from rainfare.plans.cleaning import hourly_weather
+from rainfare.plans.cleaning import borough_weather, hourly_weather
 from rainfare.reports import dashboards, events, weather_impact, zones
 from rainfare.sources.lake import Lake
 
@@ -107,6 +107,14 @@ def bad_weather_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_impact.bad_weather_episodes(silver.current_trips(lake), hourly_weather(lake.read(BRONZE_WEATHER)))
 
 
+def weather_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each borough's own weather contradicts the citywide flag of its trips."""
+    lake = Lake(spark, data_dir)
+    readings = lake.read(BRONZE_WEATHER)
+    by_borough = borough_weather(readings, lake.read(WEATHER_SITES))
+    return weather_impact.flag_agreement(silver.current_trips(lake), hourly_weather(readings), by_borough)
+
+
 def surge_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's ratio of bad-weather to good-weather surge, with a 95% interval."""
     return weather_impact.surge_interval(silver.current(Lake(spark, data_dir)))

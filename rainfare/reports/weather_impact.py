@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.columns import sum_or_zero, zero_within
 from rainfare.functions.times import add_hours, hour_of_day
-from rainfare.functions.trips import trip_count
+from rainfare.functions.trips import pooled_surge, surge_totals, trip_count
 from rainfare.functions.weather import in_bad_weather, in_good_weather, means_by_weather, trips_by_weather
 from rainfare.plans.cleaning import attach_weather
 from rainfare.session import materialize
@@ -75,9 +75,7 @@ def rain_correlation(silver: DataFrame) -> DataFrame:
 
 def bad_weather_episodes(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Each unbroken run of bad hours with its severity, its trips and their mean surge."""
-    pickups = trips.groupBy(F.col("pickup_hour").alias("obs_hour")).agg(
-        trip_count(), F.sum("surge_multiplier").alias("surge_sum"), F.count("surge_multiplier").alias("surge_count")
-    )
+    pickups = trips.groupBy(F.col("pickup_hour").alias("obs_hour")).agg(trip_count(), *surge_totals())
     # Along a run the hour and its position grow in step, so their difference names the run.
     run = add_hours("obs_hour", -F.row_number().over(Window.orderBy("obs_hour")))
     return (
@@ -92,12 +90,26 @@ def bad_weather_episodes(trips: DataFrame, weather: DataFrame) -> DataFrame:
             F.sum("precipitation_mm").alias("total_precip_mm"),
             F.max("wind_speed_kmh").alias("max_wind_kmh"),
             sum_or_zero("trips").alias("trips"),
-            F.try_divide(F.sum("surge_sum"), F.sum("surge_count")).alias("avg_surge"),
+            pooled_surge(),
         )
         .drop("run")
     )
 
 
+def flag_agreement(trips: DataFrame, city_weather: DataFrame, borough_weather: DataFrame) -> DataFrame:
+    """Per borough, trips and mean surge for each pairing of the citywide flag with the borough's own.
+
+    It shows how many trips a single reading for the whole city mislabels, and which of the two flags surge follows.
+    """
+    hours = trips.groupBy("pickup_borough", "pickup_hour").agg(trip_count(), *surge_totals())
+    in_city = attach_weather(hours, city_weather).select(*hours.columns, F.col("is_bad_weather").alias("bad_in_city"))
+    return (
+        attach_weather(in_city, borough_weather, by_borough=True)
+        .groupBy("pickup_borough", "bad_in_city", F.col("is_bad_weather").alias("bad_in_borough"))
+        .agg(F.sum("trips").alias("trips"), pooled_surge())
+    )
+
+
 def surge_interval(silver: DataFrame, min_trips: int = 40) -> DataFrame:
     """Per borough, mean surge in bad over good weather, with a 95% interval by the delta method."""
     surge = F.col("surge_multiplier")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainfare.catalog import Feed, TableSpec
 from rainfare.session import shared_dir
 from rainfare.sources.files import Location, OwnFolder
-from rainfare.sources.tables import Table
+from rainfare.sources.tables import ReplaceHook, Table
 from rainfare.sources.topics import FolderTopic, KafkaTopic, Topic
 
 
@@ -17,15 +17,18 @@ from rainfare.sources.topics import FolderTopic, KafkaTopic, Topic
 class Lake:
     """Tables under `root`. Topics are on `kafka_servers` if given, otherwise folders under `root` too.
 
-    The `inherited` tables start out with the rows that they have in the lake at `base`.
+    The `inherited` tables start out with the rows that they have in the lake at `base`. A stream's batch is limited
+    to `files_per_batch` of a folder, or to `messages_per_batch` of a Kafka topic.
     """
 
     spark: SparkSession
     root: str
     kafka_servers: str | None = None
     files_per_batch: int | None = None
+    messages_per_batch: int | None = None
     base: str | None = None
     inherited: tuple[TableSpec, ...] = ()
+    before_replace: ReplaceHook | None = None
 
     @classmethod
     def sandbox(cls, spark: SparkSession, base: str, *inherited: TableSpec) -> "Lake":
@@ -35,14 +38,14 @@ class Lake:
 
     def table(self, spec: TableSpec) -> Table:
         base = Location(self.spark, self.base) if spec in self.inherited else None
-        return Table(spec, Location(self.spark, self.root), base)
+        return Table(spec, Location(self.spark, self.root), base, self.before_replace)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
     def topic(self, feed: Feed) -> Topic:
         if self.kafka_servers:
-            return KafkaTopic(feed.topic, self.spark, self.kafka_servers)
+            return KafkaTopic(feed.topic, self.spark, self.kafka_servers, self.messages_per_batch)
         return FolderTopic(feed.topic, self.table(feed.folder), self.files_per_batch)
 
     def mark(self, job: str, state: str, **details: object) -> None:

@@ -5,7 +5,7 @@ rows again. Writes return the number of rows, which is observed on the way out a
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +21,8 @@ _STAGED_ROWS = "rows"
 _STAGED_DATES = "dates.json"
 _PUBLISHED = "_PUBLISHED"
 
+ReplaceHook = Callable[["Table", list[str] | None], None]
+
 
 def no_rows(spark: SparkSession, columns: Schema) -> DataFrame:
     """An empty DataFrame with the given columns."""
@@ -28,6 +30,12 @@ def no_rows(spark: SparkSession, columns: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def literal_rows(spark: SparkSession, columns: Schema, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows of a report as a DataFrame. They are literals of the plan, so reading them starts no Python worker."""
+    structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows]).cast(f"array<struct<{ddl(columns)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(structs))
+
+
 def as_text(dates: Iterable[Day] | None) -> list[str] | None:
     """Distinct dates as partition names spell them. None, which stands for all dates, stays None."""
     return None if dates is None else sorted({str(day) for day in dates})
@@ -48,14 +56,22 @@ class Table:
     """The Parquet file or folder `<root>/<name>.parquet`.
 
     With a `base`, the table starts out with the rows of its namesake there. They are read in place and never changed.
+    `before_replace` is told the table and the dates, or None for all, whose rows are about to be superseded.
     """
 
-    def __init__(self, spec: TableSpec, root: Location, base: Location | None = None):
+    def __init__(
+        self,
+        spec: TableSpec,
+        root: Location,
+        base: Location | None = None,
+        before_replace: ReplaceHook | None = None,
+    ):
         self.spec = spec
         self.spark = root.spark
         self.location = root / f"{spec.name}.parquet"
         self.inherited = base / f"{spec.name}.parquet" if base else None
         self._root = root
+        self._before_replace = before_replace
 
     def exists(self) -> bool:
         return bool(self._stored_paths())
@@ -96,11 +112,18 @@ class Table:
         """Add rows as they are partitioned, with any columns beyond the declared ones."""
         return self._write(rows, "append")["rows"]
 
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one batch of a stream. It gets a folder of its own under each date, so a repeat replaces it."""
+        batch = rows.selectExpr(*self.spec.columns).withColumn("batch_id", F.lit(batch_id))
+        writer = batch.write.partitionBy(self.spec.partition_by, "batch_id").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location.path, "overwrite")
+
     def replace(self, rows: DataFrame, dates: Iterable[Day] | None = None, *, clustered: bool = False) -> int:
         """Replace the given dates, or else the whole table, by rows that can be computed again.
 
-        A date without rows ends up empty, and a row of any other date fails the write. Rows are shuffled into few
-        files per date, with large dates split over tasks, unless they are `clustered` by date already.
+        A date without rows ends up empty, and a row of any other date fails the write. Stored dates stay readable
+        until the new ones are complete. Rows are shuffled into few files per date, with large dates split over
+        tasks, unless they are `clustered` by date already.
         """
         self.recover()
         return self._replace(rows, as_text(dates), clustered)
@@ -142,18 +165,20 @@ class Table:
             raise ValueError(f"{self.spec.name} inherits rows from {self.inherited.path} and can only be appended to.")
         if dates == []:
             return 0
+        if self._before_replace:
+            self._before_replace(self, dates)
         day = self.spec.partition_by
         rows = rows.selectExpr(*self.spec.columns)
         if day and not clustered and (dates is None or len(dates) > 1):
             rows = rows.hint("rebalance", day)
-        if dates is None:
-            return self._write(rows, "overwrite", partitionOverwriteMode="static")["rows"]
-
-        stray = F.raise_error(F.lit(f"A row lies outside the dates being replaced in {self.spec.name}."))
-        rows = rows.withColumn(day, F.when(among(day, dates), F.col(day)).otherwise(stray))
-        written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        outgoing = set(self.dates())
+        if dates is not None:
+            outgoing &= set(dates)
+            stray = F.raise_error(F.lit(f"A row lies outside the dates being replaced in {self.spec.name}."))
+            rows = rows.withColumn(day, F.when(among(day, dates), F.col(day)).otherwise(stray))
+        written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic" if dates or outgoing else "static")
         # A dynamic overwrite passes over dates that got no rows.
-        for emptied in set(dates).difference(written["dates"]).intersection(self.dates()):
+        for emptied in outgoing.difference(written.get("dates", [])):
             nothing = no_rows(self.spark, self.spec.columns).drop(day)
             nothing.write.mode("overwrite").parquet((self.location / f"{day}={emptied}").path)
         return written["rows"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rainfare.functions.payloads import encode_object, parse_object
+from rainfare.operators.joins import lookup_side
 from rainfare.schemas import MESSAGE_COLUMNS, Schema, ddl
 from rainfare.sources.tables import Table
 
@@ -34,8 +35,8 @@ def decode(messages: DataFrame, fields: Schema) -> DataFrame:
 
 
 def encode(rows: DataFrame, fields: Schema, key: str) -> DataFrame:
-    """Fold the fields of each row into `msg_key` and `msg_value`; other columns stay."""
-    return rows.withColumns({"msg_key": F.col(key).cast("string"), "msg_value": encode_object(fields)}).drop(*fields)
+    """Add each row's `msg_key`, and its fields as the JSON object `msg_value`."""
+    return rows.withColumns({"msg_key": F.col(key).cast("string"), "msg_value": encode_object(fields)})
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class FolderTopic:
         return reader.parquet(f"{parent}/{{{name}}}")
 
     def send(self, messages: DataFrame) -> int:
-        """Append messages and return their number. Further columns are stored beside them, to trace their origin.
+        """Append messages and return their number. Further columns are stored beside them, as a record of the send.
 
         Replayed messages keep their partition, offset and time. New ones continue the offsets of the
         partition that has the number of the task writing them.
@@ -71,16 +72,21 @@ class FolderTopic:
         return self.table.append(messages.withColumns(as_bytes | {"topic": F.lit(self.name)}))
 
     def _placed_at_the_end(self, messages: DataFrame) -> DataFrame:
-        ends = dict(self.read().groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
-        end_of = F.map_from_arrays(F.lit(list(ends)).cast("array<int>"), F.lit(list(ends.values())).cast("array<long>"))
-        start = F.coalesce(F.try_element_at(end_of, F.spark_partition_id()), F.lit(0))
-        return messages.withColumns(
+        placed = messages.withColumns(
             {
                 "msg_partition": F.spark_partition_id(),
-                "msg_offset": start + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK),
+                "msg_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK),
                 "msg_ts": F.current_timestamp(),
             }
         )
+        if not self.table.exists():
+            return placed
+        ends = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("_end"))
+        return (
+            placed.join(lookup_side(ends), "msg_partition", "left")
+            .withColumn("msg_offset", F.coalesce("_end", F.lit(0)) + F.col("msg_offset"))
+            .drop("_end")
+        )
 
 
 @dataclass(frozen=True)
@@ -90,6 +96,7 @@ class KafkaTopic:
     name: str
     spark: SparkSession
     servers: str
+    messages_per_batch: int | None = None
 
     def read(self) -> DataFrame:
         """Every message that the brokers retain."""
@@ -97,7 +104,10 @@ class KafkaTopic:
 
     def read_stream(self) -> DataFrame:
         """The messages as a stream, from the oldest retained one or from the stream's saved offsets."""
-        return self._load(self.spark.readStream)
+        reader = self.spark.readStream
+        if self.messages_per_batch:
+            reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
+        return self._load(reader)
 
     def send(self, messages: DataFrame) -> int:
         """Send messages at least once and return their number. The brokers assign partitions and offsets."""

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rainfare import catalog
 from rainfare.catalog import FEEDS, TRIP_FEED, WEATHER_FEED, Feed
 from rainfare.functions.times import utc_date
-from rainfare.functions.trips import is_valid
-from rainfare.operators.joins import without_keys
+from rainfare.functions.trips import VALIDITY_FIELDS, is_valid
 from rainfare.operators.merge import plan_merge
 from rainfare.plans.bronze import bronze_rows
 from rainfare.plans.cleaning import attach_weather, hourly_weather, latest_valid_versions, with_pickup_times
+from rainfare.schemas import subset
 from rainfare.sources.lake import Lake
 from rainfare.sources.topics import decode
 from rainfare.streaming import first_seen, sinks
@@ -30,9 +30,10 @@ def interval(span: timedelta) -> str:
     return f"{int(span.total_seconds())} seconds"
 
 
-def decoded_stream(lake: Lake, feed: Feed) -> DataFrame:
-    """A topic as a stream of messages with their typed fields."""
-    return decode(lake.topic(feed).read_stream(), feed.fields).drop("msg_key", "msg_value", "topic")
+def decoded_stream(lake: Lake, feed: Feed, *fields: str) -> DataFrame:
+    """A topic as a stream of messages with the named fields, or all. Parsing skips the fields that are left out."""
+    messages = decode(lake.topic(feed).read_stream(), subset(feed.fields, *fields) or feed.fields)
+    return messages.drop("msg_key", "msg_value", "topic")
 
 
 def land_bronze(lake: Lake, topic: str, every: str | None = None) -> StreamingQuery:
@@ -45,31 +46,34 @@ def land_bronze(lake: Lake, topic: str, every: str | None = None) -> StreamingQu
 def pass_first_seen(lake: Lake, every: str | None = None, horizon: timedelta = TOPIC_RETENTION) -> StreamingQuery:
     """Write each trip's first message. An id is remembered for at least one `horizon`, and at most two."""
     table = lake.table(catalog.LIVE_FIRST_SEEN)
-    messages = decoded_stream(lake, TRIP_FEED).dropna(subset=["trip_id"])
-    messages = messages.select([name for name in table.spec.columns if name in messages.columns])
+    kept = [name for name in table.spec.columns if name in TRIP_FEED.fields]
+    messages = decoded_stream(lake, TRIP_FEED, *kept).dropna(subset=["trip_id"])
     # Two messages at most one horizon apart always share one of these overlapping windows.
     windows = F.window("msg_ts", interval(2 * horizon), interval(horizon))
     tracked = first_seen.track_first(messages.withWatermark("msg_ts", "0 seconds"), windows, "trip_id", SENDING_ORDER)
 
     def write(updates: DataFrame, batch_id: int) -> None:
         new = first_seen.newly_seen(first_seen.across_windows(updates, "trip_id"))
-        new = new.withColumns({"msg_date": utc_date("msg_ts"), "batch_id": F.lit(batch_id).cast("long")})
-        if lake.status(table.spec.name).get("batch_id") == batch_id:
-            new = without_keys(new, table.read().where(F.col("batch_id") == batch_id), ["trip_id"])
-        else:
-            lake.mark(table.spec.name, "running", batch_id=batch_id)
-        table.append(new.select(*table.spec.columns))
+        table.add_batch(new.withColumn("msg_date", utc_date("msg_ts")), batch_id)
 
     return sinks.for_each_batch(table, tracked, write, every)
 
 
 def enrich_with_weather(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append each valid trip message with the weather of its pickup hour, as known when the stream starts."""
+    """Append each valid trip message with the weather of its pickup hour.
+
+    The weather topic is read anew for each batch, so a stream that runs for weeks never works with stale weather.
+    """
     table = lake.table(catalog.LIVE_ENRICHED_TRIPS)
-    weather = hourly_weather(decode(lake.topic(WEATHER_FEED).read(), WEATHER_FEED.fields), tiebreak=TOPIC_ORDER)
-    trips = with_pickup_times(decoded_stream(lake, TRIP_FEED).where(is_valid())).dropna(subset=["pickup_ts"])
-    enriched = attach_weather(trips, weather).withColumn("msg_date", utc_date("msg_ts"))
-    return sinks.append_to(table, enriched.selectExpr(*table.spec.columns), every)
+    kept = [name for name in table.spec.columns if name in TRIP_FEED.fields]
+    valid = decoded_stream(lake, TRIP_FEED, *kept, *VALIDITY_FIELDS, "pickup_datetime").where(is_valid())
+
+    def write(trips: DataFrame, batch_id: int) -> None:
+        readings = decode(lake.topic(WEATHER_FEED).read(), WEATHER_FEED.fields)
+        enriched = attach_weather(trips, hourly_weather(readings, tiebreak=TOPIC_ORDER))
+        table.add_batch(enriched.withColumn("msg_date", utc_date("msg_ts")), batch_id)
+
+    return sinks.for_each_batch(table, with_pickup_times(valid).dropna(subset=["pickup_ts"]), write, every)
 
 
 def upsert_trips(lake: Lake, every: str | None = None) -> StreamingQuery:

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainfare.catalog import LIVE_REJECT_ALERTS, LIVE_ZONE_HOURLY, TRIP_FEED
-from rainfare.functions.columns import sum_or_zero
 from rainfare.functions.times import elapsed, utc_date
-from rainfare.functions.trips import MAX_REJECT_SHARE, breaks, is_valid, revenue, trip_count
+from rainfare.functions.trips import (
+    MAX_REJECT_SHARE,
+    VALIDITY_FIELDS,
+    breaks,
+    is_valid,
+    revenue,
+    surge_totals,
+    trip_count,
+)
 from rainfare.operators.merge import fold_into
 from rainfare.plans.cleaning import with_pickup_times
 from rainfare.sources.lake import Lake
@@ -29,7 +36,7 @@ def alert_on_rejects(lake: Lake, every: str | None = None, max_share: float = MA
     """
     share = F.col("rejected") / F.col("messages")
     counts = (
-        decoded_stream(lake, TRIP_FEED)
+        decoded_stream(lake, TRIP_FEED, *VALIDITY_FIELDS)
         .withWatermark("msg_ts", interval(TOPIC_RETENTION))
         .groupBy(F.window("msg_ts", "1 hour", "15 minutes"))
         .agg(F.count(F.lit(1)).alias("messages"), F.count_if(breaks(is_valid())).alias("rejected"))
@@ -45,10 +52,12 @@ def count_zone_hours(lake: Lake, every: str | None = None, late_limit: timedelta
     each message's own times, so batch boundaries play no part, and the watermark only drops the ids of closed hours.
     """
     table = lake.table(LIVE_ZONE_HOURLY)
+    kept = ("trip_id", "pickup_zone_id", "total_amount", "surge_multiplier")
+    messages = decoded_stream(lake, TRIP_FEED, *kept, *VALIDITY_FIELDS, "pickup_datetime")
     on_time = (
-        with_pickup_times(decoded_stream(lake, TRIP_FEED).where(is_valid() & F.col("trip_id").isNotNull()))
+        with_pickup_times(messages.where(is_valid() & F.col("trip_id").isNotNull()))
         .where(elapsed("pickup_ts", "msg_ts").between(0, late_limit.total_seconds()))
-        .select("trip_id", "pickup_ts", *SENDING_ORDER, "pickup_zone_id", "total_amount", "surge_multiplier")
+        .select("pickup_ts", *SENDING_ORDER, *kept)
         .withWatermark("pickup_ts", interval(late_limit))
     )
     tracked = first_seen.track_first(on_time, F.window("pickup_ts", "1 hour"), "trip_id", SENDING_ORDER)
@@ -57,12 +66,7 @@ def count_zone_hours(lake: Lake, every: str | None = None, late_limit: timedelta
         increments = (
             _with_bounds(first_seen.newly_seen(updates))
             .groupBy(*_ZONE_HOUR)
-            .agg(
-                trip_count(),
-                revenue().alias("revenue"),
-                sum_or_zero("surge_multiplier").alias("surge_sum"),
-                F.count("surge_multiplier").alias("surge_count"),
-            )
+            .agg(trip_count(), revenue().alias("revenue"), *surge_totals())
         )
         fold_into(table, increments.withColumn("batch_id", F.lit(batch_id).cast("long")), _add_once)
 
