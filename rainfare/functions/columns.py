@@ -26,7 +26,7 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def zero_within(value: Column, tolerance: float) -> Column:
+def zero_within(value: Column, tolerance: Column | float) -> Column:
     """The value, or exactly 0 if only floating-point noise separates it from 0."""
     return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)
 

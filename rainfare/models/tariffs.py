@@ -10,6 +10,8 @@ MAX_PLAUSIBLE_MINUTES = 240
 
 # Miles and minutes cannot be told apart if one minus their squared correlation is below this.
 _COLLINEAR = 1e-10
+# The unexplained variance is a difference of large sums, which cannot resolve less than this share of them.
+_CANCELLATION = 1e-13
 _ZERO = 1e-6
 
 
@@ -29,11 +31,12 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
 
     per_mile = (by_miles * minutes_spread - by_minutes * overlap) / divisor
     per_minute = (by_minutes * miles_spread - by_miles * overlap) / divisor
+    unexplained = F.abs(F.var_pop(fare) - per_mile * by_miles - per_minute * by_minutes)
     fit = {
         "base_fare": F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes),
         "per_mile": per_mile,
         "per_minute": per_minute,
-        "rmse": F.sqrt(F.abs(F.var_pop(fare) - per_mile * by_miles - per_minute * by_minutes)),
+        "rmse": F.sqrt(zero_within(unexplained, _CANCELLATION * F.var_pop(fare))),
     }
     return (
         trips.where(usable)
