@@ -54,7 +54,7 @@ def write_awkward_tables(folder, seed=7):
         catalog.TRIP_MESSAGES.name: _messages(draw, _trip, 900),
         catalog.WEATHER_MESSAGES.name: _messages(draw, _reading, 150),
         catalog.WEATHER_RESPONSES.name: [_response(draw, number) for number in range(60)],
-        catalog.TRIP_RECORDS.name: [_record(draw, number) for number in range(120)],
+        catalog.TRIP_RECORDS.name: _records(draw, 120),
         catalog.ZONE_SNAPSHOTS.name: _snapshots(draw),
         catalog.WEATHER_SITES.name: [
             {"site_id": number, "latitude": north, "longitude": east, "borough": borough}
@@ -175,6 +175,12 @@ def _response(draw, number):
     }
 
 
+def _records(draw, count):
+    rows = [_record(draw, number) for number in range(count)]
+    copies = enumerate(rows[:4] * 2 + rows[4:20])
+    return rows + [row | {"source_file": "fleet2_2026-03.parquet", "row_no": place} for place, row in copies]
+
+
 def _record(draw, number):
     pickup = _moment(draw, DAYS)
     return {

@@ -99,10 +99,12 @@ def frame(spark, columns, rows):
 
 
 def add_file(root, spec, rows):
-    """Add one file to an input table or a topic, as an outside producer would."""
+    """Add one file to an input table or a topic, as an outside producer would. It appears only once it is whole."""
     folder = Path(root) / f"{spec.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(spec.columns, rows), folder / f"{len(list(folder.iterdir())):05}.parquet")
+    hidden, published = folder / "_writing", folder / f"{len(list(folder.iterdir())):05}.parquet"
+    pq.write_table(arrow_table(spec.columns, rows), hidden)
+    hidden.rename(published)
 
 
 def append(lake, spec, rows):

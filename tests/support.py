@@ -1,13 +1,20 @@
 """Comparing results, and looking at files and plans."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pytest
 
 from rainfare.cross_checks import expected_sql
+from rainfare.sources.tables import Table
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
 
 
 def run_sql(data_dir, sql):
@@ -51,6 +58,35 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result):
+    """How many rows each shuffle of a query writes, largest first."""
+    result.collect()
+    counts, nodes = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return sorted(counts, reverse=True)
+
+
+@contextmanager
+def stop_after_write(number):
+    """Let that many table writes finish, and stop the job right after the last of them."""
+    writes, write = itertools.count(1), Table._write
+
+    def write_then_stop(table, *args, **options):
+        written = write(table, *args, **options)
+        if next(writes) == number:
+            raise Stopped
+        return written
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", write_then_stop)
+        yield
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -1,0 +1,78 @@
+"""Keeping, restoring and expiring superseded rows."""
+
+from datetime import timedelta
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+
+from rainfare.catalog import BRONZE_TRIPS, FCT_TRIPS, SILVER_TRIPS
+from rainfare.plans import gold, silver
+from rainfare.plans.versions import VersionKeeper
+from tests.builders import append, landed, trip, utc
+from tests.support import rows_of
+
+
+def day(number):
+    return utc("2026-04-01") + timedelta(days=number)
+
+
+def fares(rows):
+    return dict(rows_of(rows, "trip_id", "fare_amount"))
+
+
+@pytest.fixture
+def clock():
+    return SimpleNamespace(now=day(0))
+
+
+@pytest.fixture
+def keeper(lake, clock):
+    """Silver is built on day 0, and one trip's date is corrected on days 2 and 6. It is now day 10."""
+    keeper = VersionKeeper(lake, clock=lambda: clock.now)
+    append(lake, BRONZE_TRIPS, [landed(trip("a", fare_amount=1.0)), landed(trip("b", "2026-03-01T10:00"))])
+    silver.rebuild(keeper.lake)
+    for number in (2, 6):
+        clock.now = day(number)
+        append(lake, BRONZE_TRIPS, [landed(trip("a", fare_amount=float(number)))])
+        silver.rebuild_day(keeper.lake, "2026-03-05")
+    clock.now = day(10)
+    return keeper
+
+
+def test_cleaning_removes_old_versions_and_keeps_the_last_week_readable(keeper):
+    assert fares(keeper.read_as_of(SILVER_TRIPS, day(-1))) == {}
+    assert fares(keeper.read_as_of(SILVER_TRIPS, day(1))) == {"a": 1.0, "b": 11.5}
+    report = rows_of(keeper.clean_up(), "superseded_at", "row_count", "action", "folder")
+
+    assert [row[:3] for row in report] == [(day(0), 0, "removed"), (day(2), 1, "removed"), (day(6), 1, "kept")]
+    assert [Path(folder).exists() for *_, folder in report] == [False, False, True]
+    assert fares(keeper.read_as_of(SILVER_TRIPS, day(3))) == {"a": 2.0, "b": 11.5}
+    assert fares(keeper.read_as_of(SILVER_TRIPS, day(6))) == {"a": 6.0, "b": 11.5}
+    with pytest.raises(ValueError, match="can only be restored from"):
+        keeper.read_as_of(SILVER_TRIPS, day(1))
+
+
+def test_versions_of_other_runs_are_listed_but_never_deleted(lake, keeper, clock):
+    report = rows_of(VersionKeeper(lake, clock=lambda: clock.now).clean_up(), "action", "folder")
+    assert [action for action, _ in report] == ["expired", "expired", "kept"]
+    assert all(Path(folder).exists() for _, folder in report)
+
+
+def test_a_restore_can_itself_be_undone(lake, keeper, clock):
+    keeper.restore(SILVER_TRIPS, day(4))
+    assert fares(lake.read(SILVER_TRIPS)) == {"a": 2.0, "b": 11.5}
+    clock.now = day(11)
+    keeper.restore(SILVER_TRIPS, day(9))
+    assert fares(lake.read(SILVER_TRIPS)) == {"a": 6.0, "b": 11.5}
+
+
+def test_a_full_gold_rebuild_can_be_undone(lake, keeper, clock):
+    gold.rebuild(keeper.lake)
+    clock.now = day(11)
+    append(lake, BRONZE_TRIPS, [landed(trip("c", "2026-03-09T10:00"))])
+    silver.rebuild(keeper.lake)
+    gold.rebuild(keeper.lake)
+    clock.now = day(12)
+    keeper.restore(FCT_TRIPS, day(10))
+    assert fares(lake.read(FCT_TRIPS)) == {"a": 6.0, "b": 11.5}
