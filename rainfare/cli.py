@@ -127,7 +127,7 @@ def _add_corrections(command: Callable[..., argparse.ArgumentParser]) -> None:
 
     command("late-weather", "give stored trips revised weather", lambda lake, _: corrections.restate_weather(lake))
 
-    job = command("quarantine", "set rejected rows aside", lambda lake, args: silver.quarantine_rejects(lake, args.date))
+    job = command("quarantine", "set rejected bronze rows aside with their reasons", _quarantine)
     job.add_argument("--date", type=date.fromisoformat, nargs="+", help="ingestion dates, by default all")
 
     job = command("restore", "put a table back to how it stood, from kept versions", _restore)
@@ -180,6 +180,10 @@ def _apply_late_trips(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return apply(lake, args.since)
 
 
+def _quarantine(lake: Lake, args: argparse.Namespace) -> int:
+    return silver.quarantine_rejects(lake, args.date)
+
+
 def _restore(lake: Lake, args: argparse.Namespace) -> int:
     return VersionKeeper(lake).restore(VERSIONED[args.table], args.to)
 

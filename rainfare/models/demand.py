@@ -1,16 +1,16 @@
 """When each zone is busy: next week's pickups, and kinds of neighbourhood by daily rhythm."""
 
 from datetime import UTC, date, datetime, time
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions.columns import sum_or_zero
 from rainfare.functions.times import SECONDS_PER_HOUR, add_hours, elapsed, hour_of_day, utc_date
 from rainfare.functions.trips import trip_count
-from rainfare.session import materialize
+from rainfare.session import materialize, run_together
 
 HOURS_PER_WEEK = 168
 
@@ -21,7 +21,7 @@ _ZONE_PRIOR_TRIPS = 100
 _CITY_PRIOR_TRIPS = 500
 # A slot's busiest hour is a one-off as far as it tops the next by more than this many Poisson deviations.
 _SPIKE_SIGMAS = 4
-_CLUSTER_ATTEMPTS = 20
+_CLUSTER_STARTS = 4
 
 
 def forecast_week(trips: DataFrame, first_day: date, history_weeks: int = 3) -> DataFrame:
@@ -55,11 +55,12 @@ def _hourly_rates(history: DataFrame, weeks: int) -> DataFrame:
     busiest = F.sort_array(F.collect_list("trips"), asc=False)
     runner_up = F.coalesce(F.get(busiest, 1), F.lit(0))
     one_off = F.greatest(F.max("trips") - runner_up - _SPIKE_SIGMAS * F.sqrt(runner_up + 1), F.lit(0))
+    usual_by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "usual")))
     zones = (
         history.groupBy("pickup_zone_id", _slot(F.col("pickup_hour")).alias("slot"))
         .agg((F.sum("trips") - one_off).alias("usual"))
         .groupBy("pickup_zone_id")
-        .agg(F.sum("usual").alias("volume"), F.map_from_entries(F.collect_list(F.struct("slot", "usual"))).alias("seen"))
+        .agg(F.sum("usual").alias("volume"), usual_by_slot.alias("seen"))
     )
     slots = zones.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
     slots = slots.withColumn("seen", F.coalesce(F.try_element_at("seen", "slot"), F.lit(0)))
@@ -68,7 +69,7 @@ def _hourly_rates(history: DataFrame, weeks: int) -> DataFrame:
         return (seen + prior_trips * prior_share) / (volume + prior_trips)
 
     hours_in_slot = F.when(F.col("slot") < 24, 5).otherwise(2)
-    city_seen, city_volume = F.sum("seen").over(Window.partitionBy("slot")), F.sum("volume").over(Window.partitionBy("slot"))
+    city_seen, city_volume = (F.sum(name).over(Window.partitionBy("slot")) for name in ("seen", "volume"))
     city_share = blend(city_seen, city_volume, hours_in_slot / HOURS_PER_WEEK, _CITY_PRIOR_TRIPS)
     zone_share = blend(F.col("seen"), F.col("volume"), city_share, _ZONE_PRIOR_TRIPS)
     rate = F.col("volume") / weeks * zone_share / hours_in_slot
@@ -90,16 +91,20 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 10) -> D
     clusters = min(clusters, profiles.select("profile").distinct().count())
     if clusters < 2:
         return profiles.select("pickup_zone_id", "trips", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-    model = _fit_without_empty_clusters(profiles, clusters)
+    model = _best_clustering(profiles, clusters)
     centre = F.array(*[F.lit(centre) for centre in model.clusterCenters()])[F.col("cluster_id")]
     squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return model.transform(profiles).select("pickup_zone_id", "trips", "cluster_id", distance.alias("distance"))
 
 
-def _fit_without_empty_clusters(profiles: DataFrame, clusters: int) -> KMeansModel:
-    for seed in range(_CLUSTER_ATTEMPTS):
+def _best_clustering(profiles: DataFrame, clusters: int) -> KMeansModel:
+    """K-means can settle in a poor optimum, so the best of several starts is kept: all groups used, and tightest."""
+
+    def attempt(seed: int) -> tuple[int, float, KMeansModel]:
         model = KMeans(k=clusters, seed=seed, maxIter=500, tol=1e-12, predictionCol="cluster_id").fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+        groups_used = sum(size > 0 for size in model.summary.clusterSizes)
+        return -groups_used, model.summary.trainingCost, model
+
+    attempts = run_together(profiles.sparkSession, *[partial(attempt, seed) for seed in range(_CLUSTER_STARTS)])
+    return min(attempts, key=lambda found: found[:2])[2]

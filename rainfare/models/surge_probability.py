@@ -1,7 +1,7 @@
 """How likely a trip is to be surged, from its place, time and weather.
 
 All features are categories, so trips collapse into weighted cells before a logistic regression sees them.
-Its passes then run over at most zones x hours x kinds of weather rows.
+Training and prediction then run over at most zones x hours x kinds of weather rows, and trips look their cell up.
 """
 
 import json
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rainfare.functions.columns import sum_or_zero
 from rainfare.functions.times import Day, hour_of_day
 from rainfare.functions.trips import daypart, trip_count
+from rainfare.operators.joins import lookup_side
 from rainfare.session import materialize_measured
 
 INPUT_COLUMNS = (
@@ -48,7 +49,10 @@ _MAX_LOG_ODDS = 14.0
 
 @dataclass(frozen=True)
 class SurgeModel:
-    """The log odds of surge: an intercept, and a weight for each hashed category."""
+    """The log odds of surge: an intercept, and a weight for each hashed category.
+
+    These are kept as plain numbers, because MLlib's fitted model holds its session and cannot be sent to tasks.
+    """
 
     intercept: float
     weights: list[float]
@@ -57,19 +61,20 @@ class SurgeModel:
         """Add each trip's `probability` of surge. Unknown and unseen conditions get one too."""
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
         active = F.unwrap_udt("features")
-        products = [F.get(active["values"], n) * F.get(weights, F.get(active["indices"], n)) for n in range(len(TERMS))]
-        log_odds = self.intercept + sum(F.coalesce(product, F.lit(0.0)) for product in products)
+        products = F.zip_with(active["indices"], active["values"], lambda index, value: value * F.get(weights, index))
+        log_odds = F.aggregate(F.array_compact(products), F.lit(self.intercept), lambda total, term: total + term)
         bounded = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(log_odds, F.lit(_MAX_LOG_ODDS)))
-        featured = _with_features(silver.withColumns(_conditions()))
-        return featured.select(*silver.columns, (1 / (1 + F.exp(-bounded))).alias("probability"))
+
+        trips = silver.withColumn("cell", _cell())
+        cells = _with_features(trips.select("cell").distinct())
+        chances = cells.select("cell", (1 / (1 + F.exp(-bounded))).alias("probability"))
+        return trips.join(lookup_side(chances), "cell").drop("cell")
 
 
 def train(labelled: DataFrame) -> SurgeModel:
     """Fit the model to silver rows that have `surged`."""
-    conditions = _conditions()
-    label = F.col("surged").cast("double").alias("label")
     cells, totals = materialize_measured(
-        labelled.withColumns(conditions).groupBy(*conditions, label).agg(trip_count()),
+        labelled.groupBy(_cell().alias("cell"), F.col("surged").cast("double").alias("label")).agg(trip_count()),
         trips=sum_or_zero("trips"),
         surged=sum_or_zero(F.col("trips") * F.col("label")),
     )
@@ -90,9 +95,10 @@ def score_later_trips(silver: DataFrame, first_scored_day: Day) -> DataFrame:
     return model.score(labelled.where(~is_earlier)).select("trip_id", "surged", "probability")
 
 
-def _conditions() -> dict[str, Column]:
+def _cell() -> Column:
+    """A trip's conditions as one struct, in which a null is a value like any other."""
     rain = F.col("precipitation_mm")
-    return {
+    conditions = {
         "zone": F.col("pickup_zone_id"),
         "borough": F.col("pickup_borough"),
         "hour": hour_of_day("pickup_ts"),
@@ -100,9 +106,10 @@ def _conditions() -> dict[str, Column]:
         "weather": F.col("is_bad_weather"),
         "rain": F.when(rain >= 3, "heavy").when(rain >= 1, "steady").when(rain > 0, "drizzle").when(rain <= 0, "dry"),
     }
+    return F.struct(*[condition.alias(name) for name, condition in conditions.items()])
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    terms = {"term_" + "_".join(term): F.struct(*term).cast("string") for term in TERMS}
+def _with_features(cells: DataFrame) -> DataFrame:
+    terms = {"_".join(term): F.struct(*[f"cell.{name}" for name in term]).cast("string") for term in TERMS}
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(terms), outputCol="features")
-    return hasher.transform(rows.withColumns(terms))
+    return hasher.transform(cells.withColumns(terms))

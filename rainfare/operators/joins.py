@@ -22,7 +22,9 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """
     row_bytes = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
     for name, data_type in rows.dtypes:
-        if data_type in ("string", "binary"):
+        if data_type.startswith(("array", "map", "struct")):
+            row_bytes += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
+        elif data_type.startswith(("string", "binary")):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     stored, size = materialize_measured(rows, bytes=sum_or_zero(row_bytes))
     return stored.hint("broadcast" if size["bytes"] <= _broadcast_limit(rows) else "merge")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rainfare.catalog import FEEDS
 from rainfare.functions.times import iso_micros, utc_date
 from rainfare.schemas import Schema
+from rainfare.session import spread
 from rainfare.sources.lake import Lake
 from rainfare.sources.tables import Table
 from rainfare.sources.topics import decode
@@ -39,7 +40,7 @@ def drain(lake: Lake, topic: str, extra_fields: Schema | None = None) -> int:
     if not messages.isEmpty():
         table = lake.table(feed.bronze)
         fields = {**feed.fields, **(extra_fields or {})}
-        written = table.append(bronze_rows(messages, fields, F.lit(_next_drain_time(table))))
+        written = table.append(bronze_rows(spread(messages, "msg_offset"), fields, F.lit(_next_drain_time(table))))
     log.info("Landed %d messages of %s in %s", written, topic, feed.bronze.name)
     return written
 

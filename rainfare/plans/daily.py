@@ -23,8 +23,9 @@ def run_day(lake: Lake, day: Day, *, strict: bool = False, incremental: bool = F
     """Drain both topics, replace one silver date, rebuild gold and test it. Safe to restart at any point.
 
     A stage that fails stops the later ones. With `strict`, bronze and silver must also pass their suites before the
-    next layer is built. The day is announced as complete only if every gold test passes. An `incremental` run lands only
-    the messages that are new since the last one; a lake is fed either that way or by full drains, not both.
+    next layer is built. The day is announced as complete only if every gold test passes.
+
+    An `incremental` run lands only new messages. A lake is fed either that way or by full drains, not both.
     """
     job = status_name(day)
     land = _land_new_messages if incremental else bronze.drain

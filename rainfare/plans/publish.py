@@ -15,6 +15,7 @@ from rainfare.functions.times import SECONDS_PER_MINUTE, elapsed, iso_micros, is
 from rainfare.plans.cleaning import first_landings
 from rainfare.plans.dimensions import current_zones, join_zones
 from rainfare.schemas import TRIP_FIELDS, WEATHER_FIELDS, ddl
+from rainfare.session import spread
 from rainfare.sources.lake import Lake
 from rainfare.sources.topics import encode
 
@@ -71,7 +72,7 @@ def publish_weather(lake: Lake) -> WeatherDelivery:
     """The hourly job: send one message per hour and location of the fetched responses."""
     failures = Observation()
     counts = [F.count_if(F.col("failure") == reason).alias(reason) for reason in RESPONSE_FAILURES]
-    read = read_responses(lake.read(WEATHER_RESPONSES)).observe(failures, *counts)
+    read = read_responses(spread(lake.read(WEATHER_RESPONSES), "response_id")).observe(failures, *counts)
     sent = lake.topic(WEATHER_FEED).send(encode(hourly_readings(read), WEATHER_FIELDS, "observation_time"))
     failed = {reason: count for reason, count in failures.get.items() if count}
     log.info("Sent %d weather messages", sent)
@@ -104,7 +105,7 @@ def records_as_trips(records: DataFrame, zone_snapshots: DataFrame) -> DataFrame
 
 def publish_trip_records(lake: Lake) -> int:
     """Send every row of the monthly taxi files to the trip topic, and return the number of messages."""
-    trips = records_as_trips(lake.read(TRIP_RECORDS), lake.read(ZONE_SNAPSHOTS))
+    trips = records_as_trips(spread(lake.read(TRIP_RECORDS), "row_no"), lake.read(ZONE_SNAPSHOTS))
     sent = lake.topic(TRIP_FEED).send(encode(trips, TRIP_FIELDS, "trip_id"))
     log.info("Sent %d trip records", sent)
     return sent

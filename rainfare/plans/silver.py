@@ -12,6 +12,7 @@ from rainfare.functions.times import Day, may_fall_on, parse_instant
 from rainfare.functions.trips import breaks, is_valid, validity_rules
 from rainfare.plans.bronze import landed
 from rainfare.plans.cleaning import attach_weather, clean_trips, hourly_weather
+from rainfare.schemas import WEATHER_MEASURES
 from rainfare.session import materialize
 from rainfare.sources.lake import Lake
 from rainfare.sources.tables import among
@@ -58,7 +59,10 @@ def current_trips(lake: Lake) -> DataFrame:
 def current_for_reuse(lake: Lake, columns: Sequence[str]) -> DataFrame:
     """Some columns of `current`, for readers that pass over them more than once. Bronze is cleaned only once."""
     table = lake.table(SILVER_TRIPS)
-    return table.read().select(*columns) if table.exists() else materialize(derive(lake).select(*columns))
+    if table.exists():
+        return table.read().select(*columns)
+    needs_weather = not set(columns).isdisjoint([*WEATHER_MEASURES, "is_bad_weather"])
+    return materialize((current(lake) if needs_weather else current_trips(lake)).select(*columns))
 
 
 def rejected_rows(bronze_trips: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions.columns import sum_or_zero
 from rainfare.functions.times import parse_instant, utc_date
 from rainfare.functions.trips import MAX_REJECT_SHARE, breaks, is_valid, validity_rules
 from rainfare.operators.joins import narrow_to_keys
@@ -56,11 +55,11 @@ def revision_audit(bronze_trips: DataFrame) -> DataFrame:
 def staleness_audit(bronze_trips: DataFrame, build_delay_days: int = 1) -> DataFrame:
     """Per pickup date, how a partition built `build_delay_days` later and never rerun differs from today's truth."""
     # One row per id and ingestion date is left here, so the windows stay small even for an id with countless copies.
-    versions = with_pickup_times(latest_by(bronze_trips.where(is_valid()), ["trip_id", "ingestion_date"], LANDING_ORDER))
+    versions = latest_by(bronze_trips.where(is_valid()), ["trip_id", "ingestion_date"], LANDING_ORDER)
     newest_first = Window.partitionBy("trip_id").orderBy(*map(F.desc, LANDING_ORDER))
     newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     message = F.struct("kafka_partition", "kafka_offset")
-    placed = versions.withColumns(
+    placed = with_pickup_times(versions).withColumns(
         {
             "superseded_on": F.min("ingestion_date").over(newer),
             "newest_date": F.first("pickup_date").over(newer),

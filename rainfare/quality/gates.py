@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rainfare import catalog
 from rainfare.plans import silver
 from rainfare.quality import messages, suites
+from rainfare.session import spread
 from rainfare.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ class Verdict:
 def check_messages(lake: Lake) -> Verdict:
     """Hold the trip topic to its message format. Each offending message is set aside once, unchanged."""
     table = lake.table(catalog.QUARANTINED_MESSAGES)
-    offenders = table.replace(messages.offending_messages(lake.topic(catalog.TRIP_FEED).read()))
+    offenders = table.replace(messages.offending_messages(spread(lake.topic(catalog.TRIP_FEED).read(), "msg_offset")))
     report = table.read().select("msg_partition", "msg_offset", F.inline("violations"))
     return _conclude(lake, Verdict("message_check", offenders, report))
 
@@ -56,7 +57,8 @@ def check_bronze(lake: Lake) -> Verdict:
 
 def check_silver(lake: Lake) -> Verdict:
     """Validate each silver date before gold is built."""
-    return _keep(lake, "silver_suite", catalog.SILVER_SUITE_REPORT, suites.silver_report(silver.current_trips(lake)))
+    trips = silver.current_for_reuse(lake, ["trip_id", "pickup_date", "pickup_ts", "dropoff_datetime"])
+    return _keep(lake, "silver_suite", catalog.SILVER_SUITE_REPORT, suites.silver_report(trips))
 
 
 def check_gold(lake: Lake) -> Verdict:

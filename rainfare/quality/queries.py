@@ -11,6 +11,7 @@ from rainfare.plans.cleaning import hourly_weather
 from rainfare.plans.dimensions import zone_history
 from rainfare.plans.silver import current_trips
 from rainfare.quality import attrition, coverage, feeds, gates, landing, messages, plausibility
+from rainfare.session import spread
 from rainfare.sources.lake import Lake
 
 
@@ -31,7 +32,7 @@ def dq_silver_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the declared fields that vanish from trip messages and the undeclared ones that appear."""
-    return messages.schema_drift(Lake(spark, data_dir).read(TRIP_MESSAGES))
+    return messages.schema_drift(spread(Lake(spark, data_dir).read(TRIP_MESSAGES), "msg_offset"))
 
 
 def weather_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:

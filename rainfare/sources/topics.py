@@ -23,6 +23,8 @@ _KAFKA_COLUMNS = {
     "msg_offset": "offset",
     "msg_ts": "timestamp",
 }
+# Consumer settings: read all that is retained, and split the topic's few partitions into tasks of bounded size.
+_CONSUMER_OPTIONS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
 # Producer settings: wait for all replicas, batch briefly, compress.
 _PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.linger.ms": "10", "kafka.compression.type": "lz4"}
 # The bits of monotonically_increasing_id that count the rows of a task.
@@ -118,7 +120,7 @@ class KafkaTopic:
         return sent.get["messages"]
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **_CONSUMER_OPTIONS}
         records = reader.load(format="kafka", **options)
         return records.select([F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()])
 

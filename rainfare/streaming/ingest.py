@@ -14,6 +14,7 @@ from rainfare.operators.merge import plan_merge
 from rainfare.plans.bronze import bronze_rows
 from rainfare.plans.cleaning import attach_weather, hourly_weather, latest_valid_versions, with_pickup_times
 from rainfare.schemas import subset
+from rainfare.session import spread
 from rainfare.sources.lake import Lake
 from rainfare.sources.topics import decode
 from rainfare.streaming import first_seen, sinks
@@ -69,7 +70,7 @@ def enrich_with_weather(lake: Lake, every: str | None = None) -> StreamingQuery:
     valid = decoded_stream(lake, TRIP_FEED, *kept, *VALIDITY_FIELDS, "pickup_datetime").where(is_valid())
 
     def write(trips: DataFrame, batch_id: int) -> None:
-        readings = decode(lake.topic(WEATHER_FEED).read(), WEATHER_FEED.fields)
+        readings = decode(spread(lake.topic(WEATHER_FEED).read(), "msg_offset"), WEATHER_FEED.fields)
         enriched = attach_weather(trips, hourly_weather(readings, tiebreak=TOPIC_ORDER))
         table.add_batch(enriched.withColumn("msg_date", utc_date("msg_ts")), batch_id)
 

@@ -92,8 +92,8 @@ def test_an_exact_tariff_has_no_error_and_an_ambiguous_one_is_null(spark, lake):
 
 
 def test_fare_percentiles_lie_within_their_rank_error(spark, data_dir):
-    groups = {}
-    for *group, fare in rows_of(expected(data_dir, "gold_fct_trips"), "pickup_borough", "is_bad_weather", "fare_amount"):
+    facts, groups = expected(data_dir, "gold_fct_trips"), {}
+    for *group, fare in rows_of(facts, "pickup_borough", "is_bad_weather", "fare_amount"):
         groups.setdefault(tuple(group), []).append(fare)
     for borough, is_bad, count, *estimates in rows_of(approx_fare_percentiles(spark, data_dir)):
         fares = np.array(groups.pop((borough, is_bad)))
@@ -199,7 +199,8 @@ def test_a_trip_is_suspect_if_it_is_unusual_for_its_own_route(spark, lake):
         return landed(trip(name, pickup.isoformat(), dropoff_zone_id=dropoff, **usual | faults))
 
     # Each fault would be ordinary on another of the routes.
-    faulty = [ride("far", 1, trip_distance=9.0), ride("slow", 1, trip_duration_min=81), ride("cheap", 3, fare_amount=12.0)]
+    faulty = [ride("far", 1, trip_distance=9.0), ride("slow", 1, trip_duration_min=81)]
+    faulty.append(ride("cheap", 3, fare_amount=12.0))
     unplaced = ride("unplaced", 2, pickup_zone_id=None, trip_duration_min=None)
     add_file(lake.root, BRONZE_TRIPS, [ride(f"{n}", 1 + n % 3) for n in range(900)] + [*faulty, unplaced])
     scored = queries.trip_anomaly_scores(spark, lake.root)

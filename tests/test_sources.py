@@ -132,7 +132,8 @@ def test_a_kafka_topic_speaks_the_connectors_columns_and_options(spark, tmp_path
     assert rows_of(topic.read(), *MESSAGE_COLUMNS) == [record]
     assert topic.send(topic.read()) == 1
     connection = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092"}
-    assert load.call_args.kwargs == connection | {"subscribe": "trips_raw", "startingOffsets": "earliest"}
+    subscription = {"subscribe": "trips_raw", "startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
+    assert load.call_args.kwargs == connection | subscription
     assert saved.items() >= (connection | {"topic": "trips_raw", "columns": ["key", "value"]}).items()
 
 
