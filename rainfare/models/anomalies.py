@@ -3,70 +3,83 @@
 On a log scale, each measure is the level of the trip's route, plus an effect of daypart and weather, plus noise.
 A trip is compared with the other trips of its route, never with itself. On a route with few trips the
 expectation falls back towards the city's and the tolerance widens to match.
+
+Faults among the examples would pass for noise and hide each other. So medians, which faults cannot move, first
+pick out the trips whose price is typical of their route, and only those are learned from.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions.trips import ROUTE, daypart, trip_count
+from rainfare.functions.trips import ROUTE, daypart, expected_fare, trip_count
 from rainfare.operators.joins import lookup_side
 from rainfare.session import materialize
 
-MEASURES = {"distance": "trip_distance", "duration": "trip_duration_min", "fare": "fare_amount"}
-INPUT_COLUMNS = ("trip_id", "pickup_ts", "vendor_id", *ROUTE, "is_bad_weather", *MEASURES.values())
+# What a meter reads. The further measure `price` is the fare relative to the trip's own miles and minutes.
+READINGS = {"distance": "trip_distance", "duration": "trip_duration_min", "fare": "fare_amount"}
+MEASURES = (*READINGS, "price")
+INPUT_COLUMNS = ("trip_id", "pickup_ts", "vendor_id", *ROUTE, "is_bad_weather", *READINGS.values())
 
 # Differences below about 1% are never suspicious, even among otherwise identical trips.
 _MIN_VARIANCE = 1e-4
+# The median square of a standard normal value.
+_MEDIAN_SQUARE = 0.455
+_MEDIAN_ACCURACY = 100
+# With fewer trips, a route's median could be a fault itself, so the tariff stands in for it.
+_MIN_TRIPS_FOR_MEDIAN = 10
 
 
 def score_trips(silver: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Each trip with the z-score of each measure. The largest in size is its `anomaly_score`.
 
-    From `threshold` on the trip `is_suspect`, and `suspect_measure` names the measure to blame.
+    From `threshold` on the trip `is_suspect`. Then `suspect_measure` names the reading to blame, or is `price` if each
+    reading is ordinary but they do not fit together, as when a meter reports kilometres.
     """
     # A meter that reports no minutes at all is scored as if it had reported half a minute.
-    readings = {name: F.col(column) for name, column in MEASURES.items()}
-    readings["duration"] = F.when(readings["duration"] <= 0, 0.5).otherwise(readings["duration"])
-    trips = silver.select(
-        "trip_id",
-        "pickup_ts",
-        "vendor_id",
-        *ROUTE,
+    minutes = F.when(F.col("trip_duration_min") <= 0, 0.5).otherwise(F.col("trip_duration_min"))
+    identity = ("trip_id", "pickup_ts", "vendor_id", *ROUTE)
+    measured = silver.withColumn("trip_duration_min", minutes).select(
+        *identity,
         F.concat_ws("/", daypart("pickup_ts"), F.col("is_bad_weather").cast("string")).alias("conditions"),
-        *[F.log(reading).alias(name) for name, reading in readings.items()],
+        *[F.log(column).alias(name) for name, column in READINGS.items()],
+        F.log(F.col("fare_amount") / expected_fare()).alias("price"),
     )
-    routes, conditions = _learn(trips)
+    trips = _mark_examples(measured, threshold)
+    routes, conditions = _learn(trips.where("is_example"))
 
-    z_scores = {f"{name}_z": _z_score(name) for name in MEASURES}
-    worst = F.greatest(*[F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in MEASURES])
-    score = F.coalesce(worst["size"], F.lit(0.0))
+    score = F.greatest(F.lit(0.0), *[F.abs(f"{name}_z") for name in MEASURES])
+    worst = F.greatest(*[F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in READINGS])
+    blamed = F.when(worst["size"] >= threshold, worst["name"]).when(score >= threshold, "price")
     return (
         trips.join(lookup_side(routes), ROUTE, "left")
         .join(lookup_side(conditions), "conditions", "left")
-        .withColumns(z_scores)
+        .withColumns({f"{name}_z": _z_score(name) for name in MEASURES})
         .select(
-            "trip_id",
-            "pickup_ts",
-            "vendor_id",
-            *ROUTE,
+            *identity,
             F.coalesce("route_trips", F.lit(0)).alias("route_trips"),
-            *z_scores,
+            *[f"{name}_z" for name in MEASURES],
             score.alias("anomaly_score"),
             (score >= threshold).alias("is_suspect"),
-            F.when(score >= threshold, worst["name"]).alias("suspect_measure"),
+            blamed.alias("suspect_measure"),
         )
     )
 
 
-def _is_learned_from() -> Column:
-    return F.col("pickup_zone_id").isNotNull() & F.col("dropoff_zone_id").isNotNull() & F.col("duration").isNotNull()
+def _mark_examples(trips: DataFrame, threshold: float) -> DataFrame:
+    """Add `is_example`: whether the price lies within `threshold` robust deviations of its route's median."""
+    median = F.when(F.count("price") >= _MIN_TRIPS_FOR_MEDIAN, F.percentile_approx("price", 0.5, _MEDIAN_ACCURACY))
+    medians = trips.groupBy(*ROUTE).agg(median.otherwise(0.0).alias("median_price"))
+    compared = trips.join(lookup_side(medians), ROUTE, "left")
+    square = (F.col("price") - F.col("median_price")) ** 2
+    variance = compared.agg(F.percentile_approx(square, 0.5, _MEDIAN_ACCURACY) / _MEDIAN_SQUARE).first()[0]
+    is_typical = square <= threshold**2 * max(variance or 0.0, _MIN_VARIANCE)
+    return compared.withColumn("is_example", is_typical.eqNullSafe(True))
 
 
-def _learn(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _learn(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sums per route, and per conditions their effect together with the citywide mean and variances."""
     cells = materialize(
-        trips.where(_is_learned_from())
-        .groupBy(*ROUTE, "conditions")
+        examples.groupBy(*ROUTE, "conditions")
         .agg(
             trip_count(),
             *[F.avg(name).alias(name) for name in MEASURES],
@@ -102,7 +115,7 @@ def _learn(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _z_score(name: str) -> Column:
     """How many predictive standard deviations a trip lies from what the other trips of its route suggest."""
     value, noise = F.col(name), F.col(f"{name}_noise")
-    own = _is_learned_from().cast("int")
+    own = F.col("is_example").cast("int")
     peers = F.coalesce(F.col("route_trips") - own, F.lit(0))
     peers_sum = F.coalesce(F.col(f"{name}_sum") - own * value, F.lit(0))
     prior_weight = noise / F.col(f"{name}_between")

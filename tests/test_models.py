@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, expected, rows_of
 
 ROUTE = ["pickup_zone_id", "dropoff_zone_id"]
 FIRST_PREDICTED_DAY = date(2026, 3, 9)
+KILOMETRES_PER_MILE = 1.609344
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -210,10 +211,12 @@ def test_a_trip_is_suspect_if_it_is_unusual_for_its_own_route(spark, lake):
     assert suspects == [("cheap", "fare"), ("far", "distance"), ("slow", "duration")]
 
 
-def test_faults_planted_among_sample_trips_are_found(spark, large_sample_dir):
-    trips = silver.current_for_reuse(Lake(spark, large_sample_dir), anomalies.INPUT_COLUMNS)
+@pytest.mark.parametrize(("column", "factor"), [("fare_amount", 10), ("trip_distance", KILOMETRES_PER_MILE)])
+@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
+def test_faults_planted_among_sample_trips_are_found(spark, request, tables, column, factor):
+    trips = silver.current_for_reuse(Lake(spark, request.getfixturevalue(tables)), anomalies.INPUT_COLUMNS)
     is_faulty = F.pmod(F.hash("trip_id"), F.lit(500)) == 0
-    planted = trips.withColumn("fare_amount", F.col("fare_amount") * F.when(is_faulty, 10).otherwise(1))
+    planted = trips.withColumn(column, F.col(column) * F.when(is_faulty, factor).otherwise(1))
     flagged = anomalies.score_trips(planted).groupBy(is_faulty).agg(F.avg(F.col("is_suspect").cast("int")))
     (_, among_the_rest), (_, among_the_faulty) = rows_of(flagged)
     assert among_the_faulty > 0.9
