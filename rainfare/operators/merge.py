@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.columns import same_values
-from rainfare.operators.joins import narrow_to_keys, without_keys
+from rainfare.operators.joins import lookup_side, narrow_to_keys, without_keys
 from rainfare.session import materialize
 from rainfare.sources.tables import Table, among, distinct_dates
 
@@ -55,7 +55,7 @@ def plan_merge(table: Table, removed: Table, updates: DataFrame, key: str, order
         winners = updates.withColumn("_stored_dates", F.array().cast("array<date>"))
     else:
         known = stored.select(key, *order, day).unionByName(removed.read_or_empty(), allowMissingColumns=True)
-        winners = materialize(_winning_updates(updates, known, key, order, day))
+        winners = _winning_updates(updates, known, key, order, day)
 
     dates = distinct_dates(winners.select(F.explode(F.array_append("_stored_dates", F.col(day))).alias(day)), day)
     action = F.when(F.col(day).isNull(), "removed").when(F.size("_stored_dates") > 0, "updated").otherwise("inserted")
@@ -67,7 +67,10 @@ def plan_merge(table: Table, removed: Table, updates: DataFrame, key: str, order
 
 
 def _winning_updates(updates: DataFrame, known: DataFrame, key: str, order: Sequence[str], day: str) -> DataFrame:
-    """The updates that beat what is known of their key, with the dates on which the key is stored now."""
+    """The updates that beat what is known of their key, with the dates on which the key is stored now.
+
+    What is known is read here and now, so the result stays the same once the table has been rewritten.
+    """
     version, is_dated = F.struct(*order), F.col(day).isNotNull()
     per_key = (
         narrow_to_keys(known, updates, key)
@@ -81,7 +84,7 @@ def _winning_updates(updates: DataFrame, known: DataFrame, key: str, order: Sequ
     is_news = F.coalesce(version > F.coalesce("_stored", "_removed"), F.lit(True))
     outlives_removal = F.coalesce(version >= F.col("_removed"), F.lit(True))
     return (
-        updates.join(per_key, same_values([key], ["_key"]), "left")
+        updates.join(lookup_side(per_key), same_values([key], ["_key"]), "left")
         .where(is_news & outlives_removal)
         .select(*updates.columns, F.coalesce("_dates", F.array()).alias("_stored_dates"))
     )

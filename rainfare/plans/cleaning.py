@@ -41,16 +41,19 @@ def latest_valid_versions(rows: DataFrame, order: Sequence[str] = LANDING_ORDER)
 def clean_trips(bronze_trips: DataFrame, dates: Sequence[Day] | None = None) -> DataFrame:
     """One row per trip, of all pickup dates or of the given ones.
 
-    For given dates, only ids with some version on one of them are shuffled. Their versions of distant dates
-    can do no more than take the trip away, so those travel as a bare id and place in the landing order.
+    For given dates, drains before the first that mentions them are skipped, and only ids with a version on one
+    of them are shuffled. A version of a distant date can do no more than take its trip away, so it travels
+    without its details.
     """
     if dates is None:
         return latest_valid_versions(bronze_trips).where(F.col("pickup_ts").isNotNull())
     is_near, is_wanted = may_fall_on(F.col("pickup_datetime"), dates), among("pickup_date", dates)
-    candidates = with_pickup_times(bronze_trips.where(is_near)).where(is_wanted)
-    details = [name for name in bronze_trips.columns if name not in ("trip_id", *LANDING_ORDER)]
+    first_drain = bronze_trips.where(is_near).agg(F.min("ingestion_date")).first()[0]
+    recent = bronze_trips.where(F.col("ingestion_date") >= F.lit(first_drain))
+    candidates = with_pickup_times(recent.where(is_near)).where(is_wanted)
+    details = [name for name in recent.columns if name not in ("trip_id", *LANDING_ORDER)]
     versions = (
-        narrow_to_keys(bronze_trips.where(is_valid()), candidates, "trip_id")
+        narrow_to_keys(recent.where(is_valid()), candidates, "trip_id")
         .withColumn("_is_near", is_near)
         .withColumns({name: F.expr(f"if(_is_near, `{name}`, NULL)") for name in details})
         .drop("_is_near")

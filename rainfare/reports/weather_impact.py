@@ -130,7 +130,7 @@ def surge_interval(silver: DataFrame, min_trips: int = 40) -> DataFrame:
     )
 
 
-def fare_percentiles(silver: DataFrame, accuracy: int = 5_000) -> DataFrame:
+def fare_percentiles(silver: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Median and tail fares per borough and weather, from mergeable sketches with a rank error of 1/`accuracy`."""
     estimates = F.percentile_approx("fare_amount", list(FARE_PERCENTILES.values()), accuracy)
     named = [estimates[index].alias(name) for index, name in enumerate(FARE_PERCENTILES)]

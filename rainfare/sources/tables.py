@@ -27,7 +27,7 @@ ReplaceHook = Callable[["Table", list[str] | None], None]
 def no_rows(spark: SparkSession, columns: Schema) -> DataFrame:
     """An empty DataFrame with the given columns."""
     nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items()]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(1).selectExpr(*nulls).where(F.lit(False))
 
 
 def literal_rows(spark: SparkSession, columns: Schema, rows: Iterable[tuple]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Every query that SQL can state, against that statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,12 +26,27 @@ def columns_of(table):
     return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The result and the expectation of each selected case. Small queries leave cores idle, so several run at once."""
+
+    def run(data_dir, name):
+        return QUERIES[name](spark, data_dir).toArrow(), expected(data_dir, name)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(run, request.getfixturevalue(case["tables"]), case["name"])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    actual = QUERIES[name](spark, data_dir).toArrow().drop_columns(UNSTATED_COLUMNS.get(name, []))
-    wanted = expected(data_dir, name)
+def test_query_matches_its_sql(outcomes, tables, name):
+    result, wanted = outcomes[tables, name].result()
+    actual = result.drop_columns(UNSTATED_COLUMNS.get(name, []))
 
     assert columns_of(actual) == columns_of(wanted)
     assert_same_rows(actual, wanted)

@@ -1,5 +1,7 @@
 """What the plans promise for large tables: pruned scans, checked broadcasts and no hot key in one task."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from rainfare.operators.joins import BROADCAST_LIMIT_SETTING
 from rainfare.plans import bronze, cleaning, corrections
 from rainfare.quality import attrition, landing
 from rainfare.reports import queries as reports
+from rainfare.session import spread
 from tests.builders import append, frame, landed, trip, utc
 from tests.support import assert_same_rows, executed_plan, expected, rows_of, settings, shuffled_rows
 
@@ -49,6 +52,20 @@ def test_one_date_shuffles_a_small_part_of_bronze(spark, sample_dir):
     assert max(shuffled_rows(cleaning.clean_trips(bronze_trips, ["2026-03-05"]))) < bronze_trips.count() / 10
 
 
+def test_one_date_skips_the_drains_before_its_first_mention(lake):
+    rows = [landed(trip(f"{day}", f"2026-03-0{day}T10:00"), f"2026-03-0{day + 1}T00:05") for day in (1, 5, 8)]
+    append(lake, BRONZE_TRIPS, rows)
+    plan = executed_plan(cleaning.clean_trips(lake.read(BRONZE_TRIPS), ["2026-03-05"]))
+    assert len(re.findall(r"PartitionFilters: [^]]*>= 2026-03-06", plan)) == plan.count("FileScan") == 2
+
+
+def test_only_scans_that_leave_most_cores_idle_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(1000, numPartitions=splits) for splits in (1, cores))
+    assert spread(narrow, "id").rdd.getNumPartitions() == min(cores, 8)
+    assert spread(wide, "id") is wide
+
+
 def test_the_headline_query_prunes_its_scan_and_shuffles_trips_once(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         plan = executed_plan(reports.surge_by_hour_of_day(spark, sample_dir))
