@@ -18,11 +18,6 @@ from rainfare.streaming import ingest, monitors, surge
 
 Job = Callable[[Lake, argparse.Namespace], object]
 
-PUBLISHERS = {
-    "weather": publish.publish_weather,
-    "trip-records": publish.publish_trip_records,
-    "landed-trips": publish.republish_trips,
-}
 GATES = {
     "messages": gates.check_messages,
     "bronze": gates.check_bronze,
@@ -85,20 +80,27 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         return subparser
 
-    for add_commands in (_add_builds, _add_corrections, _add_reads):
+    for add_commands in (_add_feeds, _add_builds, _add_corrections, _add_reads):
         add_commands(command)
     return parser
 
 
+def _add_feeds(command: Callable[..., argparse.ArgumentParser]) -> None:
+    job = command("publish-weather", "send the weather service's responses as messages", _publish_weather)
+    job.add_argument("--since", type=_moment, help="only the responses fetched after this moment")
+
+    job = command("publish-records", "send the rows of monthly taxi files as messages", _publish_records)
+    job.add_argument("files", nargs="*", help="values of source_file, by default all")
+
+    command("replay-trips", "refill the trip topic from bronze", lambda lake, _: publish.republish_trips(lake))
+
+
 def _add_builds(command: Callable[..., argparse.ArgumentParser]) -> None:
     job = command("daily", "drain the topics, replace a silver date, rebuild and test gold", _run_day)
     job.add_argument("--date", type=date.fromisoformat, help="today in UTC by default")
     job.add_argument("--strict", action="store_true", help="also gate on the bronze and silver suites")
     job.add_argument("--incremental", action="store_true", help="land only messages that are new since the last run")
 
-    job = command("publish", "send messages to a topic", lambda lake, args: PUBLISHERS[args.source](lake))
-    job.add_argument("source", choices=PUBLISHERS)
-
     job = command("drain", "append all that a topic holds to its bronze table", _drain)
     job.add_argument("topic", choices=FEEDS)
     job.add_argument("--field", nargs=2, action="append", metavar=("NAME", "TYPE"), help="also land this field")
@@ -122,7 +124,7 @@ def _add_builds(command: Callable[..., argparse.ArgumentParser]) -> None:
 
 def _add_corrections(command: Callable[..., argparse.ArgumentParser]) -> None:
     job = command("late-trips", "bring late and corrected trips into silver", _apply_late_trips)
-    job.add_argument("--since", type=_moment, required=True, help="the moment up to which silver is current")
+    job.add_argument("--since", type=_moment, help="by default, the last drain that this job applied")
     job.add_argument("--merge", action="store_true", help="merge by trip id instead of rebuilding the touched dates")
 
     command("late-weather", "give stored trips revised weather", lambda lake, _: corrections.restate_weather(lake))
@@ -153,6 +155,14 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _publish_weather(lake: Lake, args: argparse.Namespace) -> publish.WeatherDelivery:
+    return publish.publish_weather(lake, args.since)
+
+
+def _publish_records(lake: Lake, args: argparse.Namespace) -> int:
+    return publish.publish_trip_records(lake, args.files)
+
+
 def _run_day(lake: Lake, args: argparse.Namespace) -> gates.Verdict:
     return daily.run_day(lake, args.date or datetime.now(UTC).date(), strict=args.strict, incremental=args.incremental)
 
@@ -176,8 +186,7 @@ def _run_stream(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _apply_late_trips(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    apply = corrections.upsert_late_trips if args.merge else corrections.rebuild_late_dates
-    return apply(lake, args.since)
+    return corrections.apply_late_trips(lake, args.since, merge=args.merge)
 
 
 def _quarantine(lake: Lake, args: argparse.Namespace) -> int:

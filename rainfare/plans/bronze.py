@@ -16,6 +16,8 @@ from rainfare.sources.topics import decode
 
 log = logging.getLogger(__name__)
 
+BEFORE_ANY_DRAIN = "1970-01-01T00:00:00+00:00"
+
 
 def bronze_rows(messages: DataFrame, fields: Schema, ingestion_ts: Column) -> DataFrame:
     """One row per message: its place in the topic, its typed fields and the time at which it was landed."""

@@ -14,7 +14,7 @@ from rainfare.operators.joins import narrow_to_keys
 from rainfare.operators.latest import latest_values
 from rainfare.operators.merge import plan_merge
 from rainfare.plans import silver
-from rainfare.plans.bronze import landed
+from rainfare.plans.bronze import BEFORE_ANY_DRAIN, landed, last_drain_time
 from rainfare.plans.cleaning import LANDING_ORDER, attach_weather, hourly_weather, latest_valid_versions
 from rainfare.schemas import WEATHER_MEASURES
 from rainfare.session import materialize
@@ -58,12 +58,12 @@ def rebuild_late_dates(lake: Lake, since: datetime) -> DataFrame:
     The dates follow from bronze alone, so a run that is repeated after a stop rebuilds the same ones.
     """
     table = lake.table(SILVER_TRIPS)
-    before = table.read().groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips_before"))
+    before = table.read_or_empty().groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips_before"))
     changes = changes_by_date(lake.read(BRONZE_TRIPS), since).withColumn("rebuilt", F.lit(True))
     report = materialize(before.join(changes, "pickup_date", "full"))
     silver.rebuild(lake, distinct_dates(report.where("rebuilt"), "pickup_date"))
 
-    after = table.read().groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips_after"))
+    after = table.read_or_empty().groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips_after"))
     return (
         report.join(after, "pickup_date", "left")
         .select("pickup_date", "trips_before", "trips_after", "added", "removed", "replaced", "rebuilt")
@@ -85,6 +85,15 @@ def upsert_late_trips(lake: Lake, since: datetime) -> DataFrame:
     return merge.changes.select("trip_id", "merge_action")
 
 
+def apply_late_trips(lake: Lake, since: datetime | None = None, *, merge: bool = False) -> DataFrame:
+    """The scheduled form of both corrections: without `since`, it carries on from the last drain that it applied."""
+    since = since or datetime.fromisoformat(lake.status("late_trips").get("seen", BEFORE_ANY_DRAIN))
+    seen = last_drain_time(landed(lake.read(BRONZE_TRIPS), after=since)) or since
+    report = upsert_late_trips(lake, since) if merge else rebuild_late_dates(lake, since)
+    lake.mark("late_trips", "complete", seen=seen.isoformat())
+    return report
+
+
 def restate_weather(lake: Lake) -> DataFrame:
     """Give stored trips the weather that bronze now has for their hour, rewriting only dates with a change.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, DIM_ZONES, FCT_TRIPS, SILVER_TRIPS, SURGE_METRICS, ZONE_DAILY
 from rainfare.functions.times import utc_date
 from rainfare.plans import marts, silver
-from rainfare.plans.bronze import landed, last_drain_time
+from rainfare.plans.bronze import BEFORE_ANY_DRAIN, landed, last_drain_time
 from rainfare.plans.cleaning import with_observation_hour
 from rainfare.plans.corrections import changes_by_date
 from rainfare.quality.gates import Verdict, check_gold
@@ -19,8 +19,6 @@ from rainfare.sources.tables import distinct_dates
 
 log = logging.getLogger(__name__)
 
-_BEFORE_ANY_DRAIN = "1970-01-01T00:00:00+00:00"
-
 
 def rebuild(lake: Lake) -> dict[str, int]:
     """Rebuild the three marts in full from stored silver, and return the number of rows of each."""
@@ -66,7 +64,7 @@ def refresh_zone_daily(lake: Lake, as_of: datetime | None = None) -> int:
 
     since, seen = {}, {}
     for name, rows in (("trips", trips), ("weather", readings)):
-        since[name] = datetime.fromisoformat(saved.get(name, _BEFORE_ANY_DRAIN))
+        since[name] = datetime.fromisoformat(saved.get(name, BEFORE_ANY_DRAIN))
         seen[name] = (last_drain_time(landed(rows, after=since[name])) or since[name]).isoformat()
     if seen == saved:
         return 0

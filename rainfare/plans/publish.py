@@ -1,7 +1,9 @@
 """Feeding the topics: from answers of the weather service, from monthly taxi files and from bronze."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 from operator import and_
 
@@ -68,11 +70,14 @@ def hourly_readings(read: DataFrame) -> DataFrame:
     ).select("response_id", "hour_index", "latitude", "longitude", "ingested_at", "hour.*")
 
 
-def publish_weather(lake: Lake) -> WeatherDelivery:
-    """The hourly job: send one message per hour and location of the fetched responses."""
+def publish_weather(lake: Lake, fetched_after: datetime | None = None) -> WeatherDelivery:
+    """The hourly job: send one message per hour and location of the responses fetched after a moment, or of all."""
+    responses = lake.read(WEATHER_RESPONSES)
+    if fetched_after:
+        responses = responses.where(F.col("fetched_at") > F.lit(fetched_after))
     failures = Observation()
     counts = [F.count_if(F.col("failure") == reason).alias(reason) for reason in RESPONSE_FAILURES]
-    read = read_responses(spread(lake.read(WEATHER_RESPONSES), "response_id")).observe(failures, *counts)
+    read = read_responses(spread(responses, "response_id")).observe(failures, *counts)
     sent = lake.topic(WEATHER_FEED).send(encode(hourly_readings(read), WEATHER_FIELDS, "observation_time"))
     failed = {reason: count for reason, count in failures.get.items() if count}
     log.info("Sent %d weather messages", sent)
@@ -103,9 +108,12 @@ def records_as_trips(records: DataFrame, zone_snapshots: DataFrame) -> DataFrame
     return join_zones(mapped, current_zones(zone_snapshots)).withColumnsRenamed(labels).select(*TRIP_FIELDS)
 
 
-def publish_trip_records(lake: Lake) -> int:
-    """Send every row of the monthly taxi files to the trip topic, and return the number of messages."""
-    trips = records_as_trips(spread(lake.read(TRIP_RECORDS), "row_no"), lake.read(ZONE_SNAPSHOTS))
+def publish_trip_records(lake: Lake, source_files: Sequence[str] = ()) -> int:
+    """Send every row of the named monthly taxi files, or of all, and return the number of messages."""
+    records = lake.read(TRIP_RECORDS)
+    if source_files:
+        records = records.where(F.col("source_file").isin(*source_files))
+    trips = records_as_trips(spread(records, "row_no"), lake.read(ZONE_SNAPSHOTS))
     sent = lake.topic(TRIP_FEED).send(encode(trips, TRIP_FIELDS, "trip_id"))
     log.info("Sent %d trip records", sent)
     return sent

@@ -19,6 +19,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Jobs and stream batches repeat the same stages, so let them share generated code instead of compiling it again.
     "spark.sql.artifact.isolation.enabled": "false",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rainfare.functions.payloads import encode_object, parse_object
-from rainfare.operators.joins import lookup_side
+from rainfare.operators.joins import lookup_side, without_keys
 from rainfare.schemas import MESSAGE_COLUMNS, Schema, ddl
 from rainfare.sources.tables import Table
 
@@ -65,11 +65,13 @@ class FolderTopic:
     def send(self, messages: DataFrame) -> int:
         """Append messages and return their number. Further columns are stored beside them, as a record of the send.
 
-        Replayed messages keep their partition, offset and time. New ones continue the offsets of the
-        partition that has the number of the task writing them.
+        Replayed messages keep their partition, offset and time, and are skipped if that place is taken. New ones
+        continue the offsets of the partition that has the number of the task writing them.
         """
         if "msg_offset" not in messages.columns:
             messages = self._placed_at_the_end(messages)
+        elif self.table.exists():
+            messages = without_keys(messages, self.read(), ["msg_partition", "msg_offset"])
         as_bytes = {name: F.col(name).cast("binary") for name in ("msg_key", "msg_value")}
         return self.table.append(messages.withColumns(as_bytes | {"topic": F.lit(self.name)}))
 

@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 
 import pytest
 
-from rainfare import catalog
+from rainfare import Lake, catalog
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, TRIP_MESSAGES
 from rainfare.plans import bronze, publish, queries
 from rainfare.schemas import BOOKING_FIELDS, TRIP_FIELDS, WEATHER_FIELDS
 from tests.builders import add_file, append, landed, message, trip, utc
-from tests.support import data_files, rows_of, run_sql
+from tests.support import data_files, expected, rows_of, run_sql
 
 
 def test_a_drain_keeps_every_message_under_one_time(lake):
@@ -92,3 +92,18 @@ def test_replayed_messages_hold_the_fields_that_were_landed(spark, awkward_dir):
     }
     replayed = rows_of(queries.trips_republish(spark, awkward_dir), "kafka_partition", "kafka_offset", "msg_value")
     assert {(partition, offset): json.loads(value) for partition, offset, value in replayed} == originals
+
+
+def test_a_replay_fills_only_the_places_that_the_topic_lacks(lake):
+    append(lake, BRONZE_TRIPS, [landed(trip("expired"), offset=1), landed(trip("retained"), offset=2)])
+    add_file(lake.root, TRIP_MESSAGES, [message(trip("retained"), offset=2)])
+    assert [publish.republish_trips(lake) for _ in range(2)] == [1, 0]
+    assert rows_of(lake.read(TRIP_MESSAGES), "msg_offset", "msg_key") == [(1, b"expired"), (2, b"retained")]
+
+
+def test_publishing_can_be_limited_to_what_is_new(spark, awkward_dir):
+    lake = Lake.sandbox(spark, awkward_dir, catalog.WEATHER_RESPONSES, catalog.TRIP_RECORDS, catalog.ZONE_SNAPSHOTS)
+    fetched = expected(awkward_dir, "weather_publish")["ingested_at"].to_pylist()
+    recent = sum(moment > "2026-03-07" for moment in fetched)
+    assert 0 < publish.publish_weather(lake, utc("2026-03-07")).sent == recent < len(fetched)
+    assert publish.publish_trip_records(lake, ["fleet0.parquet"]) == 60

@@ -67,7 +67,7 @@ def test_the_side_jobs_write_their_tables(lake, run, tmp_path):
         "dim-date": (catalog.DIM_DATE, 1),
         "dim-weather": (catalog.DIM_WEATHER, 1),
         f"dim-zones {tmp_path}/zones.csv": (catalog.DIM_ZONES_HISTORY, 1),
-        "publish landed-trips": (catalog.TRIP_MESSAGES, 2),
+        "replay-trips": (catalog.TRIP_MESSAGES, 2),
     }
     for command, (spec, rows) in written.items():
         assert run(command) == 0
