@@ -50,36 +50,39 @@ def plan_merge(table: Table, removed: Table, updates: DataFrame, key: str, order
     day = table.spec.partition_by
     stored = table.read_or_empty()
     updates = materialize(updates.selectExpr(*table.spec.columns))
-    is_first = not table.dates() and not removed.exists()
-    if is_first:
-        winners = updates.withColumn("_stored_dates", F.array().cast("array<date>"))
-    else:
+    if table.dates() or removed.exists():
         known = stored.select(key, *order, day).unionByName(removed.read_or_empty(), allowMissingColumns=True)
         winners = _winning_updates(updates, known, key, order, day)
+    else:
+        winners = updates.withColumn("_stored_dates", F.array().cast("array<date>"))
 
     dates = distinct_dates(winners.select(F.explode(F.array_append("_stored_dates", F.col(day))).alias(day)), day)
-    action = F.when(F.col(day).isNull(), "removed").when(F.size("_stored_dates") > 0, "updated").otherwise("inserted")
-    changes = winners.withColumn("merge_action", action).drop("_stored_dates")
-    rows = changes.where(F.col(day).isNotNull()).drop("merge_action")
-    if not is_first:
-        rows = without_keys(stored.where(among(day, dates)), changes, [key]).unionByName(rows)
-    return Merge(table, removed, changes, dates, rows)
+    is_stored = F.size("_stored_dates") > 0
+    rows = winners.where(F.col(day).isNotNull()).drop("_stored_dates")
+    if not set(dates).isdisjoint(table.dates()):
+        rows = without_keys(stored.where(among(day, dates)), winners.where(is_stored), [key]).unionByName(rows)
+    action = F.when(F.col(day).isNull(), "removed").when(is_stored, "updated").otherwise("inserted")
+    return Merge(table, removed, winners.withColumn("merge_action", action).drop("_stored_dates"), dates, rows)
 
 
 def _winning_updates(updates: DataFrame, known: DataFrame, key: str, order: Sequence[str], day: str) -> DataFrame:
     """The updates that beat what is known of their key, with the dates on which the key is stored now.
 
-    What is known is read here and now, so the result stays the same once the table has been rewritten.
+    Only keys are shuffled to find the few that are both known and updated. These are read here and now,
+    so the result stays the same once the table has been rewritten.
     """
-    version, is_dated = F.struct(*order), F.col(day).isNotNull()
+    version, is_known, is_dated = F.struct(*order), F.col("_is_update").isNull(), F.col(day).isNotNull()
     per_key = (
         narrow_to_keys(known, updates, key)
+        .unionByName(updates.select(key, F.lit(True).alias("_is_update")), allowMissingColumns=True)
         .groupBy(F.col(key).alias("_key"))
         .agg(
             F.max(F.when(is_dated, version)).alias("_stored"),
-            F.max(F.when(~is_dated, version)).alias("_removed"),
+            F.max(F.when(is_known & ~is_dated, version)).alias("_removed"),
             F.collect_set(day).alias("_dates"),
+            (F.bool_or(is_known) & F.bool_or(~is_known)).alias("_is_contested"),
         )
+        .where("_is_contested")
     )
     is_news = F.coalesce(version > F.coalesce("_stored", "_removed"), F.lit(True))
     outlives_removal = F.coalesce(version >= F.col("_removed"), F.lit(True))

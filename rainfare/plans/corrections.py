@@ -14,7 +14,7 @@ from rainfare.operators.joins import narrow_to_keys
 from rainfare.operators.latest import latest_values
 from rainfare.operators.merge import plan_merge
 from rainfare.plans import silver
-from rainfare.plans.bronze import BEFORE_ANY_DRAIN, landed, last_drain_time
+from rainfare.plans.bronze import landed, last_drain_time
 from rainfare.plans.cleaning import LANDING_ORDER, attach_weather, hourly_weather, latest_valid_versions
 from rainfare.schemas import WEATHER_MEASURES
 from rainfare.session import materialize
@@ -87,10 +87,10 @@ def upsert_late_trips(lake: Lake, since: datetime) -> DataFrame:
 
 def apply_late_trips(lake: Lake, since: datetime | None = None, *, merge: bool = False) -> DataFrame:
     """The scheduled form of both corrections: without `since`, it carries on from the last drain that it applied."""
-    since = since or datetime.fromisoformat(lake.status("late_trips").get("seen", BEFORE_ANY_DRAIN))
+    since = since or silver.caught_up_through(lake)
     seen = last_drain_time(landed(lake.read(BRONZE_TRIPS), after=since)) or since
     report = upsert_late_trips(lake, since) if merge else rebuild_late_dates(lake, since)
-    lake.mark("late_trips", "complete", seen=seen.isoformat())
+    silver.mark_caught_up(lake, seen)
     return report
 
 

@@ -22,8 +22,8 @@ def status_name(day: Day) -> str:
 def run_day(lake: Lake, day: Day, *, strict: bool = False, incremental: bool = False) -> Verdict:
     """Drain both topics, replace one silver date, rebuild gold and test it. Safe to restart at any point.
 
-    A stage that fails stops the later ones. With `strict`, bronze and silver must also pass their suites before the
-    next layer is built. The day is announced as complete only if every gold test passes.
+    A stage that fails stops the later ones. With `strict`, the day's bronze and silver rows must also pass their
+    suites before the next layer is built. The day is announced as complete only if every gold test passes.
 
     An `incremental` run lands only new messages. A lake is fed either that way or by full drains, not both.
     """
@@ -33,10 +33,10 @@ def run_day(lake: Lake, day: Day, *, strict: bool = False, incremental: bool = F
     try:
         run_together(lake.spark, *[partial(land, lake, topic) for topic in FEEDS])
         if strict:
-            check_bronze(lake).enforce()
+            check_bronze(lake, day).enforce()
         silver.rebuild_day(lake, day)
         if strict:
-            check_silver(lake).enforce()
+            check_silver(lake, [day]).enforce()
         verdict = gold.rebuild_and_test(lake)
     except Exception as error:
         lake.mark(job, "failed", error=str(error))

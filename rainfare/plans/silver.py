@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, QUARANTINED_TRIPS, SILVER_TRIPS
 from rainfare.functions.times import Day, may_fall_on, parse_instant
 from rainfare.functions.trips import breaks, is_valid, validity_rules
-from rainfare.plans.bronze import landed
+from rainfare.plans.bronze import BEFORE_ANY_DRAIN, landed
 from rainfare.plans.cleaning import attach_weather, clean_trips, hourly_weather
 from rainfare.schemas import WEATHER_MEASURES
 from rainfare.session import materialize
@@ -32,8 +32,10 @@ def derive(lake: Lake, dates: Sequence[Day] | None = None, as_of: datetime | Non
 def rebuild(lake: Lake, dates: Sequence[Day] | None = None, as_of: datetime | None = None) -> int:
     """Replace the given dates of silver, or the whole table, in one pass, and return the number of rows.
 
-    With `as_of`, the rows are restored to what was known at that moment.
+    With `as_of`, the rows are restored to what was known at that moment, and later drains count as late again.
     """
+    if as_of and as_of < caught_up_through(lake):
+        mark_caught_up(lake, as_of)
     written = lake.table(SILVER_TRIPS).replace(derive(lake, dates, as_of), dates)
     log.info("Wrote %d silver rows for %s dates", written, "all" if dates is None else len(dates))
     return written
@@ -44,6 +46,16 @@ def rebuild_day(lake: Lake, day: Day | None = None) -> int:
     return rebuild(lake, [day or datetime.now(UTC).date()])
 
 
+def caught_up_through(lake: Lake) -> datetime:
+    """The last drain whose late trips are known to have reached every date."""
+    return datetime.fromisoformat(lake.status(SILVER_TRIPS.name).get("seen", BEFORE_ANY_DRAIN))
+
+
+def mark_caught_up(lake: Lake, drain: datetime) -> None:
+    """Record what `caught_up_through` is to return."""
+    lake.mark(SILVER_TRIPS.name, "caught up", seen=drain.isoformat())
+
+
 def current(lake: Lake) -> DataFrame:
     """The stored silver table, or what it would hold in a lake that has bronze only."""
     table = lake.table(SILVER_TRIPS)

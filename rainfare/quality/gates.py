@@ -1,16 +1,19 @@
 """Quality gates: run a suite on a lake, keep its report and mark the run as passed or failed."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rainfare import catalog
+from rainfare.functions.times import Day
 from rainfare.plans import silver
 from rainfare.quality import messages, suites
 from rainfare.session import spread
 from rainfare.sources.lake import Lake
+from rainfare.sources.tables import among
 
 log = logging.getLogger(__name__)
 
@@ -49,15 +52,19 @@ def check_messages(lake: Lake) -> Verdict:
     return _conclude(lake, Verdict("message_check", offenders, report))
 
 
-def check_bronze(lake: Lake) -> Verdict:
-    """Validate the raw trips before silver is built."""
-    report = suites.bronze_report(lake.read(catalog.BRONZE_TRIPS))
-    return _keep(lake, "bronze_suite", catalog.BRONZE_SUITE_REPORT, report)
+def check_bronze(lake: Lake, first_day: Day | None = None) -> Verdict:
+    """Validate the raw trips before silver is built: those landed from `first_day` on, or all."""
+    rows = lake.read(catalog.BRONZE_TRIPS)
+    if first_day:
+        rows = rows.where(F.col("ingestion_date") >= str(first_day))
+    return _keep(lake, "bronze_suite", catalog.BRONZE_SUITE_REPORT, suites.bronze_report(rows))
 
 
-def check_silver(lake: Lake) -> Verdict:
-    """Validate each silver date before gold is built."""
+def check_silver(lake: Lake, dates: Sequence[Day] | None = None) -> Verdict:
+    """Validate the given silver dates, or all, before gold is built. Ids are compared among these dates."""
     trips = silver.current_for_reuse(lake, ["trip_id", "pickup_date", "pickup_ts", "dropoff_datetime"])
+    if dates is not None:
+        trips = trips.where(among("pickup_date", dates))
     return _keep(lake, "silver_suite", catalog.SILVER_SUITE_REPORT, suites.silver_report(trips))
 
 

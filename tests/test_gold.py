@@ -69,6 +69,13 @@ def test_a_strict_run_stops_before_the_next_layer(fed_lake, flaw, unbuilt):
     assert state_of_the_day(fed_lake) == "failed"
 
 
+def test_flaws_of_earlier_days_do_not_fail_a_strict_run(fed_lake):
+    old = [trip("crowded", passenger_count=9), trip("instant", "2026-03-01T10:00", dropoff_datetime="2026-03-01T10:00")]
+    append(fed_lake, BRONZE_TRIPS, [landed(fields, "2026-03-02T00:05") for fields in old])
+    silver.rebuild(fed_lake)
+    assert daily.run_day(fed_lake, DAY, strict=True).passed
+
+
 def test_gold_tests_find_a_trip_left_on_its_old_date_until_that_is_rebuilt(lake):
     append(lake, BRONZE_TRIPS, [landed(trip("moved"))])
     silver.rebuild_day(lake, DAY)
