@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.columns import same_values
-from rainfare.operators.joins import lookup_side, narrow_to_keys, without_keys
+from rainfare.operators.joins import narrow_to_keys, without_keys
 from rainfare.session import materialize
 from rainfare.sources.tables import Table, among, distinct_dates
 
@@ -24,7 +23,7 @@ def fold_into(table: Table, updates: DataFrame, combine: Callable[[DataFrame, Da
 
 @dataclass(frozen=True)
 class Merge:
-    """A planned merge: the `rows` that `dates` are to hold, and the updates that win, with their `merge_action`."""
+    """A planned merge: the `rows` that `dates` are to hold, and the keys that change, with their `merge_action`."""
 
     table: Table
     removed: Table
@@ -44,50 +43,48 @@ def plan_merge(table: Table, removed: Table, updates: DataFrame, key: str, order
     """Plan a merge in which the greatest `order` of each key wins and rows may move between dates.
 
     `updates` holds one row per key; a null date there removes the key. The `removed` table remembers such
-    removals, so that an older version that comes later cannot bring the key back.
+    removals, so that an older version that comes later cannot bring the key back. Winners are chosen from keys and
+    versions alone, so the other columns are not shuffled for it.
     """
     table.recover()
-    day = table.spec.partition_by
+    day, action = table.spec.partition_by, F.col("merge_action")
     stored = table.read_or_empty()
     updates = materialize(updates.selectExpr(*table.spec.columns))
-    if table.dates() or removed.exists():
-        known = stored.select(key, *order, day).unionByName(removed.read_or_empty(), allowMissingColumns=True)
-        winners = _winning_updates(updates, known, key, order, day)
-    else:
-        winners = updates.withColumn("_stored_dates", F.array().cast("array<date>"))
-
-    dates = distinct_dates(winners.select(F.explode(F.array_append("_stored_dates", F.col(day))).alias(day)), day)
-    is_stored = F.size("_stored_dates") > 0
-    rows = winners.where(F.col(day).isNotNull()).drop("_stored_dates")
-    if not set(dates).isdisjoint(table.dates()):
-        rows = without_keys(stored.where(among(day, dates)), winners.where(is_stored), [key]).unionByName(rows)
-    action = F.when(F.col(day).isNull(), "removed").when(is_stored, "updated").otherwise("inserted")
-    return Merge(table, removed, winners.withColumn("merge_action", action).drop("_stored_dates"), dates, rows)
-
-
-def _winning_updates(updates: DataFrame, known: DataFrame, key: str, order: Sequence[str], day: str) -> DataFrame:
-    """The updates that beat what is known of their key, with the dates on which the key is stored now.
-
-    Only keys are shuffled to find the few that are both known and updated. These are read here and now,
-    so the result stays the same once the table has been rewritten.
-    """
-    version, is_known, is_dated = F.struct(*order), F.col("_is_update").isNull(), F.col(day).isNotNull()
-    per_key = (
-        narrow_to_keys(known, updates, key)
-        .unionByName(updates.select(key, F.lit(True).alias("_is_update")), allowMissingColumns=True)
-        .groupBy(F.col(key).alias("_key"))
-        .agg(
-            F.max(F.when(is_dated, version)).alias("_stored"),
-            F.max(F.when(is_known & ~is_dated, version)).alias("_removed"),
-            F.collect_set(day).alias("_dates"),
-            (F.bool_or(is_known) & F.bool_or(~is_known)).alias("_is_contested"),
-        )
-        .where("_is_contested")
+    rows = updates.where(F.col(day).isNotNull())
+    if not table.dates() and not removed.exists():
+        changes = updates.withColumn("merge_action", F.when(F.col(day).isNull(), "removed").otherwise("inserted"))
+        return Merge(table, removed, changes, distinct_dates(rows, day), rows)
+
+    judged = materialize(_judge(updates, stored, removed.read_or_empty(), key, order, day))
+    changes = judged.where(action != "stale")
+    dates = distinct_dates(changes.select(F.explode(F.array_append("stored_dates", F.col(day))).alias(day)), day)
+    staying = without_keys(stored.where(among(day, dates)), changes.where(action != "inserted"), [key])
+    arriving = without_keys(rows, judged.where(action == "stale"), [key])
+    return Merge(table, removed, changes, dates, staying.unionByName(arriving))
+
+
+def _judge(
+    updates: DataFrame, stored: DataFrame, removed: DataFrame, key: str, order: Sequence[str], day: str
+) -> DataFrame:
+    """Each update's key, version and date, with its `merge_action` and the `stored_dates` that hold the key now."""
+    version = F.struct(*order)
+    known = stored.select(key, version.alias("stored"), F.col(day).alias("stored_date")).unionByName(
+        removed.select(key, version.alias("removed")), allowMissingColumns=True
+    )
+    offered = F.col("offered")
+    is_stale = (offered <= F.coalesce("stored", "removed")) | (offered < F.col("removed"))
+    action = (
+        F.when(is_stale, "stale")
+        .when(F.col(day).isNull(), "removed")
+        .when(F.col("stored").isNull(), "inserted")
+        .otherwise("updated")
     )
-    is_news = F.coalesce(version > F.coalesce("_stored", "_removed"), F.lit(True))
-    outlives_removal = F.coalesce(version >= F.col("_removed"), F.lit(True))
+    newest = [F.max(name).alias(name) for name in ("offered", "stored", "removed", day)]
     return (
-        updates.join(lookup_side(per_key), same_values([key], ["_key"]), "left")
-        .where(is_news & outlives_removal)
-        .select(*updates.columns, F.coalesce("_dates", F.array()).alias("_stored_dates"))
+        updates.select(key, version.alias("offered"), day)
+        .unionByName(narrow_to_keys(known, updates, key), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(*newest, F.collect_set("stored_date").alias("stored_dates"))
+        .where(offered.isNotNull())
+        .select(key, "offered.*", day, "stored_dates", action.alias("merge_action"))
     )
