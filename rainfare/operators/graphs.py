@@ -14,7 +14,9 @@ from rainfare.functions.columns import sum_or_zero
 from rainfare.operators.joins import lookup_side
 from rainfare.session import materialize, materialize_measured
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 8
+_HOPS_PER_CHECKPOINT = 4
+_EDGES_PER_TASK = 250_000
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -24,7 +26,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     needs no total from the one before and several steps run as one plan. The walk ends when the summed error of its
     shares is below `tolerance`.
     """
-    edges = materialize(edges)
+    edges, size = materialize_measured(edges, edges=F.count(F.lit(1)))
     nodes, counted = materialize_measured(
         edges.unpivot("weight", ["source", "target"], "end", "node")
         .groupBy("node")
@@ -39,10 +41,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     moves = lookup_side(_moves(edges, nodes, counted["nodes"], damping))
     shares = nodes.select("node", F.lit(1 / counted["nodes"]).alias("share"))
 
+    tasks = math.ceil(size["edges"] / _EDGES_PER_TASK)
     shrinkage = damping**_STEPS_PER_CHECKPOINT
     for _ in range(math.ceil(math.log(tolerance / 2, shrinkage))):
         shares, progress = materialize_measured(
-            _walk(shares, moves),
+            _walk(shares.coalesce(tasks), moves),
             change=F.sum(F.abs(F.col("share") - F.col("previous"))),
             in_hub=F.sum(F.when(F.col("node").isNull(), F.col("share"))),
         )
@@ -55,13 +58,23 @@ def shortest_paths(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The least total `weight` from each `source` to each other `target` that it can reach, with the `direct` weight.
 
     Each `by` group is a graph of its own. Weights must be positive, and edges distinct and free of loops.
+    Paths are partitioned by their source, so as long as the edges fit a broadcast, a hop shuffles nothing.
     """
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+
+    def extend(start: DataFrame, onward: DataFrame, hops: int) -> tuple[DataFrame, int]:
+        extended = start.repartition(tasks, *by, "source")
+        for _ in range(hops):
+            extended = _hop(extended, onward, by)
+        stored, progress = materialize_measured(extended, improved=F.count_if("is_new"))
+        return stored, progress["improved"]
+
     paths = materialize(edges).withColumns({"direct": F.col("weight"), "is_new": F.lit(True)})
-    paths, improved = _extend(paths, _onward_edges(paths, by), by)
-    # Most edges of a dense graph have lost to a detour by now, and later passes fan out over the rest only.
-    onward = _onward_edges(paths, by)
+    paths, improved = extend(paths, _onward_edges(paths, by), 1)
+    # Most edges of a dense graph have lost to a detour by now, and later hops fan out over the rest only.
+    unbeaten = _onward_edges(paths, by)
     while improved:
-        paths, improved = _extend(paths, onward, by)
+        paths, improved = extend(paths, unbeaten, _HOPS_PER_CHECKPOINT)
     return paths.drop("is_new")
 
 
@@ -94,27 +107,21 @@ def _walk(shares: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _onward_edges(paths: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The edges that no known path beats, as steps from a path's `target` to the `next` node."""
-    unbeaten = paths.where(F.col("weight") == F.col("direct"))
-    return lookup_side(unbeaten.select(*by, "source", "target", "weight").toDF(*by, "target", "next", "step"))
-
-
-def _extend(paths: DataFrame, onward: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
-    """Lengthen by one edge the paths that improved last time. Returns all paths, and how many improved now."""
-    offers = (
-        paths.where("is_new")
-        .join(onward, [*by, "target"])
-        .where(F.col("source") != F.col("next"))
-        .select(*by, "source", F.col("next").alias("target"), (F.col("weight") + F.col("step")).alias("offer"))
-    )
-    best, progress = materialize_measured(
-        paths.unionByName(offers, allowMissingColumns=True)
-        .groupBy(*by, "source", "target")
-        .agg(
-            F.least(F.min("weight"), F.min("offer")).alias("weight"),
-            F.min("direct").alias("direct"),
-            F.coalesce(F.min("offer") < F.min("weight"), F.min("weight").isNull()).alias("is_new"),
-        ),
-        improved=F.count_if("is_new"),
+    """The edges that no known path beats, from `via` to `next`. Each `via` also gets a null `next`, for staying."""
+    unbeaten = paths.where(F.col("weight") == F.col("direct")).select(*by, "source", "target", "weight")
+    stays = unbeaten.select(*by, "source").distinct()
+    return lookup_side(unbeaten.unionByName(stays, allowMissingColumns=True).toDF(*by, "via", "next", "step"))
+
+
+def _hop(paths: DataFrame, onward: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Lengthen by one edge the paths that improved last time, and keep the best path to each target."""
+    stays = F.col("next").isNull()
+    best = F.min(F.when(stays, F.col("weight")).otherwise(F.col("weight") + F.col("step")))
+    known, direct = (F.min(F.when(stays, F.col(name))) for name in ("weight", "direct"))
+    return (
+        paths.withColumn("via", F.when(F.col("is_new"), F.col("target")))
+        .join(onward, [*by, "via"], "left")
+        .where(stays | (F.col("next") != F.col("source")))
+        .groupBy(*by, "source", F.coalesce("next", "target").alias("target"))
+        .agg(best.alias("weight"), direct.alias("direct"), (~best.eqNullSafe(known)).alias("is_new"))
     )
-    return best, progress["improved"]
