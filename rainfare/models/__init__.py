@@ -1 +1 @@
-"""Statistical models of trips. Each reduces the trips to sufficient statistics in one pass and fits on those."""
+"""Statistical models of trips. Each reduces the trips to counts and sums on the cluster, and fits on those."""

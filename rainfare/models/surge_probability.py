@@ -82,7 +82,7 @@ def train(labelled: DataFrame) -> SurgeModel:
     if surged in (0, trips):
         return SurgeModel(math.log((surged + 1) / (trips - surged + 1)), [])
     penalty = 1 / (trips * _PRIOR_STDDEV**2)
-    regression = LogisticRegression(weightCol="trips", regParam=penalty, standardization=False, tol=1e-5)
+    regression = LogisticRegression(weightCol="trips", regParam=penalty, standardization=False, tol=1e-4)
     fitted = regression.fit(_with_features(cells))
     return SurgeModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 

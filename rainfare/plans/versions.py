@@ -13,6 +13,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from rainfare.catalog import DIM_ZONES, FCT_TRIPS, SILVER_TRIPS, SURGE_METRICS, TableSpec
+from rainfare.plans import silver
+from rainfare.plans.bronze import BEFORE_ANY_DRAIN
 from rainfare.sources.files import Location, OwnFolder, sealed_folders
 from rainfare.sources.lake import Lake
 from rainfare.sources.tables import Table, among, literal_rows
@@ -71,6 +73,9 @@ class VersionKeeper:
         changed = [version.dates for version in self._superseded(spec) if version.superseded_at > moment]
         dates = None if None in changed else [day for days in changed for day in days]
         rows = self.read_as_of(spec, moment)
+        if spec == SILVER_TRIPS:
+            # Which late trips the restored rows hold is not known, so the next correction has to look at all.
+            silver.mark_caught_up(self.lake, datetime.fromisoformat(BEFORE_ANY_DRAIN))
         return table.rewrite(rows if dates is None else rows.where(among(spec.partition_by, dates)), dates)
 
     def clean_up(self) -> DataFrame:

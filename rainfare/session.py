@@ -27,15 +27,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str = "rainfare", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults; master and sizing come from spark-submit or `settings`."""
+    """Start a session with the library's defaults, which `settings` override. Master and sizing are left open."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

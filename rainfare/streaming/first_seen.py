@@ -7,9 +7,19 @@ and the watermark still ends each key's state.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """A row of state per key soon outgrows the heap, so new streams use RocksDB unless the session chose a store."""
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        spark.conf.set(STATE_STORE_SETTING, _ROCKS_DB)
+
 
 def track_first(rows: DataFrame, window: Column, key: str, order: Sequence[str]) -> DataFrame:
     """Per window and key, the least row of the batch that first held it. Feed the updates to `newly_seen`."""

@@ -46,6 +46,7 @@ def land_bronze(lake: Lake, topic: str, every: str | None = None) -> StreamingQu
 
 def pass_first_seen(lake: Lake, every: str | None = None, horizon: timedelta = TOPIC_RETENTION) -> StreamingQuery:
     """Write each trip's first message. An id is remembered for at least one `horizon`, and at most two."""
+    first_seen.keep_state_on_disk(lake.spark)
     table = lake.table(catalog.LIVE_FIRST_SEEN)
     kept = [name for name in table.spec.columns if name in TRIP_FEED.fields]
     messages = decoded_stream(lake, TRIP_FEED, *kept).dropna(subset=["trip_id"])

@@ -32,7 +32,8 @@ _ZONE_HOUR_SUMS = ("trips", "revenue", "surge_sum", "surge_count")
 def alert_on_rejects(lake: Lake, every: str | None = None, max_share: float = MAX_REJECT_SHARE) -> StreamingQuery:
     """Keep the share of invalid messages for an hour that slides by quarters, and alert above `max_share`.
 
-    A window stays open for as long as the topic could still deliver one of its messages.
+    A window stays open for as long as the topic could still deliver one of its messages. Each batch's progress report
+    counts its alerting windows as the metric `rejects`, for a listener to raise the alarm.
     """
     share = F.col("rejected") / F.col("messages")
     counts = (
@@ -41,6 +42,7 @@ def alert_on_rejects(lake: Lake, every: str | None = None, max_share: float = MA
         .groupBy(F.window("msg_ts", "1 hour", "15 minutes"))
         .agg(F.count(F.lit(1)).alias("messages"), F.count_if(breaks(is_valid())).alias("rejected"))
         .withColumns({"reject_share": share, "alert": share > max_share})
+        .observe("rejects", F.count_if("alert").alias("alerts"))
     )
     return sinks.upsert_into(lake.table(LIVE_REJECT_ALERTS), _with_bounds(counts), ["window_start"], every)
 
@@ -51,6 +53,7 @@ def count_zone_hours(lake: Lake, every: str | None = None, late_limit: timedelta
     A trip counts once per hour, by its first message sent within `late_limit` of the pickup. Lateness is judged on
     each message's own times, so batch boundaries play no part, and the watermark only drops the ids of closed hours.
     """
+    first_seen.keep_state_on_disk(lake.spark)
     table = lake.table(LIVE_ZONE_HOURLY)
     kept = ("trip_id", "pickup_zone_id", "total_amount", "surge_multiplier")
     messages = decoded_stream(lake, TRIP_FEED, *kept, *VALIDITY_FIELDS, "pickup_datetime")

@@ -43,7 +43,7 @@ def test_a_failed_gate_gives_exit_status_one(lake, run, capsys):
     assert "gold_tests failed" in capsys.readouterr().out
 
 
-def test_a_correction_can_be_undone_if_versions_were_kept(lake, run):
+def test_a_correction_can_be_undone_from_kept_versions_and_made_again(lake, run):
     append(lake, catalog.BRONZE_TRIPS, [landed(trip("a")), landed(trip("a", tip_amount=9.0), "2026-03-08T00:05")])
     run("silver --all --as-of 2026-03-07")
     before = datetime.now(UTC).isoformat()
@@ -54,6 +54,9 @@ def test_a_correction_can_be_undone_if_versions_were_kept(lake, run):
     run(f"restore silver_trips --to {before}")
     assert rows_of(lake.read(catalog.SILVER_TRIPS), "tip_amount") == [(1.0,)]
 
+    run("late-trips")
+    assert rows_of(lake.read(catalog.SILVER_TRIPS), "tip_amount") == [(9.0,)]
+
 
 def test_the_side_jobs_write_their_tables(lake, run, tmp_path):
     append(lake, catalog.BRONZE_TRIPS, [landed(trip("a")), landed(trip("free", fare_amount=0.0))])

@@ -126,6 +126,16 @@ def test_ids_of_hours_past_the_late_limit_leave_the_state(lake):
 
     assert rows_of(lake.read(catalog.LIVE_ZONE_HOURLY), "trips") == [(1,), (1,)]
     assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+
+
+def test_alerts_start_above_one_percent_and_show_in_the_progress_report(lake):
+    valid = [message(trip("a"), sent) for sent in ["2026-03-05T10:00"] * 99 + ["2026-03-05T20:00"] * 98]
+    add_file(lake.root, TRIP_MESSAGES, valid + [message("", f"2026-03-05T{hour}:00") for hour in (10, 20)])
+    stream = catch_up(monitors.alert_on_rejects(lake))
+
+    assert rows_of(lake.read(catalog.LIVE_REJECT_ALERTS), "messages", "alert") == [(99, True)] * 4 + [(100, False)] * 4
+    assert stream.recentProgress[0].observedMetrics["rejects"].alerts == 4
 
 
 def test_replayed_messages_rewrite_nothing(lake):
