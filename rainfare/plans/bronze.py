@@ -47,17 +47,22 @@ def drain(lake: Lake, topic: str, extra_fields: Schema | None = None) -> int:
     return written
 
 
-def landed(bronze: DataFrame, *, after: datetime | None = None, through: datetime | None = None) -> DataFrame:
+def landed(
+    table: Table, *, after: datetime | None = None, through: datetime | None = None, missing_ok: bool = False
+) -> DataFrame:
     """The rows landed after one moment and up to another. Bronze never changes, so this is its time travel.
 
-    The bounds are also put on `ingestion_date`, so that the partitions of other days are never opened.
+    A drain files its rows under its own date, so in a table of date folders those of other days are never opened.
     """
+    rows = table.read_or_empty() if missing_ok else table.read()
     moment, day = F.col("ingestion_ts"), F.col("ingestion_date")
+    if table.inherited or not table.dates():
+        day = utc_date(moment)
     if after:
-        bronze = bronze.where((moment > F.lit(after)) & (day >= utc_date(F.lit(after))))
+        rows = rows.where((moment > F.lit(after)) & (day >= utc_date(F.lit(after))))
     if through:
-        bronze = bronze.where((moment <= F.lit(through)) & (day <= utc_date(F.lit(through))))
-    return bronze
+        rows = rows.where((moment <= F.lit(through)) & (day <= utc_date(F.lit(through))))
+    return rows
 
 
 def last_drain_time(bronze: DataFrame) -> datetime | None:
@@ -72,5 +77,5 @@ def _next_drain_time(table: Table) -> datetime:
     if not table.exists():
         return now
     tick = timedelta(microseconds=1)
-    ahead = last_drain_time(landed(table.read(), after=now - tick))
+    ahead = last_drain_time(landed(table, after=now - tick))
     return ahead + tick if ahead else now

@@ -77,7 +77,7 @@ def upsert_late_trips(lake: Lake, since: datetime) -> DataFrame:
 
     Returns `trip_id` and `merge_action` (inserted, updated or removed) for each trip that changed.
     """
-    winners = latest_valid_versions(landed(lake.read(BRONZE_TRIPS), after=since))
+    winners = latest_valid_versions(landed(lake.table(BRONZE_TRIPS), after=since))
     updates = attach_weather(winners, hourly_weather(lake.table(BRONZE_WEATHER).read_or_empty()))
     merge = plan_merge(lake.table(SILVER_TRIPS), lake.table(SILVER_REMOVED_TRIPS), updates, "trip_id", LANDING_ORDER)
     merge.apply()
@@ -88,7 +88,7 @@ def upsert_late_trips(lake: Lake, since: datetime) -> DataFrame:
 def apply_late_trips(lake: Lake, since: datetime | None = None, *, merge: bool = False) -> DataFrame:
     """The scheduled form of both corrections: without `since`, it carries on from the last drain that it applied."""
     since = since or silver.caught_up_through(lake)
-    seen = last_drain_time(landed(lake.read(BRONZE_TRIPS), after=since)) or since
+    seen = last_drain_time(landed(lake.table(BRONZE_TRIPS), after=since)) or since
     report = upsert_late_trips(lake, since) if merge else rebuild_late_dates(lake, since)
     silver.mark_caught_up(lake, seen)
     return report

@@ -3,9 +3,6 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, DIM_ZONES, FCT_TRIPS, SILVER_TRIPS, SURGE_METRICS, ZONE_DAILY
 from rainfare.functions.times import utc_date
 from rainfare.plans import marts, silver
@@ -59,24 +56,20 @@ def refresh_zone_daily(lake: Lake, as_of: datetime | None = None) -> int:
     """
     table = lake.table(ZONE_DAILY)
     saved = lake.status(ZONE_DAILY.name).get("seen", {}) if table.exists() else {}
-    trips = landed(lake.read(BRONZE_TRIPS), through=as_of)
-    readings = landed(lake.table(BRONZE_WEATHER).read_or_empty(), through=as_of)
-
-    since, seen = {}, {}
-    for name, rows in (("trips", trips), ("weather", readings)):
+    since, arrived, seen = {}, {}, {}
+    for name, spec in (("trips", BRONZE_TRIPS), ("weather", BRONZE_WEATHER)):
         since[name] = datetime.fromisoformat(saved.get(name, BEFORE_ANY_DRAIN))
-        seen[name] = (last_drain_time(landed(rows, after=since[name])) or since[name]).isoformat()
+        arrived[name] = landed(lake.table(spec), after=since[name], through=as_of, missing_ok=True)
+        seen[name] = (last_drain_time(arrived[name]) or since[name]).isoformat()
     if seen == saved:
         return 0
 
-    dates = _touched_dates(trips, readings, since) if saved else None
+    dates = None
+    if saved:
+        changes = changes_by_date(landed(lake.table(BRONZE_TRIPS), through=as_of), since["trips"])
+        revised = with_observation_hour(arrived["weather"]).select(utc_date("obs_hour"))
+        dates = distinct_dates(changes.select("pickup_date").union(revised), "pickup_date")
     written = table.replace(marts.zone_daily(silver.derive(lake, dates, as_of)), dates)
     lake.mark(ZONE_DAILY.name, "complete", seen=seen, refreshed_dates=dates)
     log.info("Wrote %d rows of %s", written, ZONE_DAILY.name)
     return written
-
-
-def _touched_dates(trips: DataFrame, readings: DataFrame, since: dict[str, datetime]) -> list[str]:
-    by_trips = changes_by_date(trips, since["trips"]).select("pickup_date")
-    by_weather = with_observation_hour(landed(readings, after=since["weather"])).select(utc_date(F.col("obs_hour")))
-    return distinct_dates(by_trips.union(by_weather), "pickup_date")

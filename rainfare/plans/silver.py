@@ -22,10 +22,10 @@ log = logging.getLogger(__name__)
 
 def derive(lake: Lake, dates: Sequence[Day] | None = None, as_of: datetime | None = None) -> DataFrame:
     """The silver rows of the given dates, or of all, as bronze gives them now or gave them at `as_of`."""
-    readings = landed(lake.table(BRONZE_WEATHER).read_or_empty(), through=as_of)
+    readings = landed(lake.table(BRONZE_WEATHER), through=as_of, missing_ok=True)
     if dates is not None:
         readings = readings.where(may_fall_on(F.col("observation_time"), dates))
-    trips = clean_trips(landed(lake.read(BRONZE_TRIPS), through=as_of), dates)
+    trips = clean_trips(landed(lake.table(BRONZE_TRIPS), through=as_of), dates)
     return attach_weather(trips, hourly_weather(readings))
 
 

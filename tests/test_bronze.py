@@ -44,7 +44,7 @@ def test_a_drain_comes_after_one_whose_clock_ran_ahead(lake):
     append(lake, BRONZE_TRIPS, [landed(trip("early"), "2999-01-01T00:00")])
     add_file(lake.root, TRIP_MESSAGES, [message(trip("late"))])
     bronze.drain(lake, "trips_raw")
-    assert rows_of(bronze.landed(lake.read(BRONZE_TRIPS), after=utc("2999-01-01")), "trip_id") == [("late",)]
+    assert rows_of(bronze.landed(lake.table(BRONZE_TRIPS), after=utc("2999-01-01")), "trip_id") == [("late",)]
 
 
 def test_new_fields_widen_the_table_without_rewriting_it(lake):

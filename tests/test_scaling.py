@@ -56,7 +56,8 @@ def test_one_date_skips_the_drains_before_its_first_mention(lake):
     rows = [landed(trip(f"{day}", f"2026-03-0{day}T10:00"), f"2026-03-0{day + 1}T00:05") for day in (1, 5, 8)]
     append(lake, BRONZE_TRIPS, rows)
     plan = executed_plan(cleaning.clean_trips(lake.read(BRONZE_TRIPS), ["2026-03-05"]))
-    assert len(re.findall(r"PartitionFilters: [^]]*>= 2026-03-06", plan)) == plan.count("FileScan") == 2
+    assert re.findall(r"PartitionFilters: [^]]* IN \((.*?)\)", plan) == ["2026-03-06,2026-03-09"] * 2
+    assert plan.count("FileScan") == 2
 
 
 def test_only_scans_that_leave_most_cores_idle_are_spread(spark):
@@ -87,5 +88,5 @@ def test_incremental_reads_never_open_the_partitions_of_other_days(lake, tmp_pat
     append(lake, BRONZE_TRIPS, [landed(trip(f"{day}"), f"2026-03-0{day}T00:05") for day in (5, 6, 7)])
     for day in (5, 7):
         (tmp_path / f"bronze_trips.parquet/ingestion_date=2026-03-0{day}/junk.parquet").write_text("not Parquet")
-    rows = bronze.landed(lake.read(BRONZE_TRIPS), after=utc("2026-03-06"), through=utc("2026-03-06T12:00"))
+    rows = bronze.landed(lake.table(BRONZE_TRIPS), after=utc("2026-03-06"), through=utc("2026-03-06T12:00"))
     assert rows_of(rows, "trip_id") == [("6",)]
