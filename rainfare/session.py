@@ -53,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also the values of some aggregates over the rows, taken in the same pass."""
     measured = Observation()
     stored = materialize(rows.observe(measured, *[value.alias(name) for name, value in aggregates.items()]))
