@@ -12,8 +12,8 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def split_words(text: Column) -> Column:
-    """The runs of characters between ASCII white space. Splitting at a plain space is far cheaper than at a pattern."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    """The runs of characters between ASCII white space."""
+    return F.array_remove(F.split(text, r"\s+"), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -4,7 +4,7 @@ Only built-in expressions run. Scoring is one pass without a shuffle; the refere
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +16,7 @@ from rainfare.session import materialize, run_together
 # Small and caseless letters with white space, capitals, digits, and the punctuation of prose.
 # Whatever is left forms a last class of symbols.
 CHARACTER_CLASSES = (
-    r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{Z}]+",
+    r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{Z}]+",
     r"\p{L}+",
     r"\p{N}+",
     r"[.,;:?'\"()\p{Pd}\p{Pi}\p{Pf}¿。、，]+",
@@ -42,7 +42,7 @@ class Limits:
     """When a document is rejected.
 
     The distances are Jensen-Shannon distances in bits, from 0 to 1, and hold for long texts. A short text strays by
-    chance alone, so `noise_allowance` times the divergence expected of a sample of its size is allowed on top.
+    chance alone, so `noise_allowance` times the divergence expected of that many words is allowed on top.
     Below `min_words`, a histogram says too little and the text is rejected unjudged.
     """
 
@@ -142,30 +142,42 @@ def _word_counts(labelled: DataFrame, max_word_length: int) -> DataFrame:
     return labelled.select("lang", F.explode(unstuttered).alias("word")).groupBy("lang", short).count()
 
 
-def _class_counts(text: Column, classes: Sequence[str] = CHARACTER_CLASSES) -> Column:
-    """Each class is counted by removing it, so only the first pattern reads the whole text."""
-    if not classes:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, classes[0], ""),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])),
-    )
+def _class_counts(text: Column) -> Column:
+    """Each class is counted by removing it. A cheap pattern goes first and takes most of the first class."""
+
+    def counts(size: Column, rest: Column, classes: Sequence[str]) -> Column:
+        if not classes:
+            return F.array(size)
+        return let(
+            F.regexp_replace(rest, classes[0], ""),
+            lambda left: F.concat(F.array(size - F.length(left)), counts(F.length(left), left, classes[1:])),
+        )
+
+    return counts(F.length(text), F.regexp_replace(text, "[a-z ]+", ""), CHARACTER_CLASSES)
 
 
 def _repeated_words(words: Column) -> Column:
-    """Windows are spelled out with their position and sorted, which puts equal ones side by side."""
+    """Sorting puts equal windows side by side: first by their hashes, then the few that remain by their spelling."""
 
-    def repeated(tagged: Column) -> Column:
-        return let(
-            F.transform(tagged, lambda entry: F.substring_index(entry, " ", 3)),
-            lambda windows: F.filter(
-                tagged, lambda _, i: (windows[i] == F.get(windows, i - 1)) | (windows[i] == F.get(windows, i + 1))
-            ),
-        )
+    def with_twins(entries: Column, same_window: Callable[[Column, Column], Column]) -> Column:
+        def twins(ordered: Column) -> Column:
+            places = F.sequence(F.lit(0), F.size(ordered))
+            firsts = F.filter(places, lambda i: same_window(F.get(ordered, i), F.get(ordered, i + 1)))
+            return F.array_distinct(F.flatten(F.transform(firsts, lambda i: F.array(ordered[i], ordered[i + 1]))))
+
+        return let(F.sort_array(entries), twins)
+
+    def hashed(third: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(words[start], words[start + 1], third).cast("long"), 32) + start
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.concat_ws(" ", words[start], words[start + 1], words[start + 2], start.cast("string"))
 
-    thirds = F.slice(words, 3, F.size(words))
-    entries = F.transform(thirds, lambda third, i: F.concat_ws(" ", words[i], words[i + 1], third, i.cast("string")))
-    starts = F.transform(let(F.sort_array(entries), repeated), lambda x: F.substring_index(x, " ", -1).cast("int"))
+    hashes = F.transform(F.slice(words, 3, F.size(words)), hashed)
+    likely = F.transform(with_twins(hashes, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0), spelled)
+    certain = with_twins(likely, lambda one, other: F.substring_index(one, " ", 3) == F.substring_index(other, " ", 3))
+    starts = F.transform(certain, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(i, i + 1, i + 2)))))
 
 
@@ -178,14 +190,14 @@ def _compare(measures: Column, reference: Column, limits: Limits) -> Column:
         others = _overlap(1 - array_sum(common["n"]) / n_words, 1 - array_sum(F.map_values(shares)))
         return 1 - array_sum(listed) - others
 
-    def allowed(distance: float, bins: Column, sample: Column) -> Column:
-        return distance**2 + limits.noise_allowance / (8 * math.log(2)) * bins / sample
+    def allowed(distance: float, bins: Column) -> Column:
+        return distance**2 + limits.noise_allowance / (8 * math.log(2)) * bins / n_words
 
     def summary(divergences: Column) -> Column:
         by_class, by_word = (F.greatest(divergences[i], F.lit(0.0)) for i in range(2))
         excess = F.greatest(
-            by_class / allowed(limits.max_class_distance, F.lit(len(CHARACTER_CLASSES)), n_chars),
-            by_word / allowed(limits.max_word_distance, F.size(shares), n_words),
+            by_class / allowed(limits.max_class_distance, F.lit(len(CHARACTER_CLASSES))),
+            by_word / allowed(limits.max_word_distance, F.size(shares)),
         )
         return F.struct(
             F.sqrt(excess).alias("excess"),
