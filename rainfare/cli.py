@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.catalog import FEEDS, TRIP_FEED, WEATHER_FEED
 from rainfare.plans import bronze, corrections, daily, dimensions, gold, publish, silver
-from rainfare.plans.versions import VERSIONED, VersionKeeper
 from rainfare.quality import gates
 from rainfare.queries import QUERIES
 from rainfare.session import build_session
@@ -44,7 +43,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("rainfare").setLevel(logging.INFO)
     spark = spark or build_session(f"rainfare {args.command}")
     lake = Lake(spark, args.lake, args.kafka, args.files_per_batch, args.messages_per_batch)
-    outcome = args.job(VersionKeeper(lake).lake if args.keep_versions else lake, args)
+    outcome = args.job(lake, args)
 
     if isinstance(outcome, gates.Verdict):
         _deliver(outcome.report, args)
@@ -70,7 +69,6 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics instead of topic folders in the lake")
     parser.add_argument("--files-per-batch", type=int, metavar="N", help="limit a stream's batches from a folder")
     parser.add_argument("--messages-per-batch", type=int, metavar="N", help="limit a stream's batches from Kafka")
-    parser.add_argument("--keep-versions", action="store_true", help="keep the silver and gold rows a job replaces")
     parser.add_argument("--output", metavar="FOLDER", help="write resulting rows to a new Parquet folder")
     parser.add_argument("--show", type=int, default=40, metavar="N", help="rows to print when there is no --output")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -132,12 +130,6 @@ def _add_corrections(command: Callable[..., argparse.ArgumentParser]) -> None:
     job = command("quarantine", "set rejected bronze rows aside with their reasons", _quarantine)
     job.add_argument("--date", type=date.fromisoformat, nargs="+", help="ingestion dates, by default all")
 
-    job = command("restore", "put a table back to how it stood, from kept versions", _restore)
-    job.add_argument("table", choices=VERSIONED)
-    job.add_argument("--to", type=_moment, required=True)
-
-    command("expire-versions", "expire versions after seven days", lambda lake, _: VersionKeeper(lake).clean_up())
-
 
 def _add_reads(command: Callable[..., argparse.ArgumentParser]) -> None:
     job = command("check", "run a quality gate", lambda lake, args: GATES[args.gate](lake))
@@ -193,10 +185,6 @@ def _quarantine(lake: Lake, args: argparse.Namespace) -> int:
     return silver.quarantine_rejects(lake, args.date)
 
 
-def _restore(lake: Lake, args: argparse.Namespace) -> int:
-    return VersionKeeper(lake).restore(VERSIONED[args.table], args.to)
-
-
 def _run_sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
     gold.register_views(lake)
     return lake.spark.sql(args.statement)

@@ -1,7 +1,6 @@
 """The command line, from messages to answers."""
 
 import shlex
-from datetime import UTC, datetime
 
 import pytest
 
@@ -43,15 +42,13 @@ def test_a_failed_gate_gives_exit_status_one(lake, run, capsys):
     assert "gold_tests failed" in capsys.readouterr().out
 
 
-def test_a_correction_can_be_undone_from_kept_versions_and_made_again(lake, run):
+def test_a_correction_can_be_undone_from_bronze_and_made_again(lake, run):
     append(lake, catalog.BRONZE_TRIPS, [landed(trip("a")), landed(trip("a", tip_amount=9.0), "2026-03-08T00:05")])
     run("silver --all --as-of 2026-03-07")
-    before = datetime.now(UTC).isoformat()
-    run("--keep-versions late-trips --merge --since 2026-03-07")
+    run("late-trips --merge --since 2026-03-07")
     assert rows_of(lake.read(catalog.SILVER_TRIPS), "tip_amount") == [(9.0,)]
 
-    run("expire-versions")
-    run(f"restore silver_trips --to {before}")
+    run("silver --all --as-of 2026-03-07")
     assert rows_of(lake.read(catalog.SILVER_TRIPS), "tip_amount") == [(1.0,)]
 
     run("late-trips")
