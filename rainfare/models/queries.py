@@ -13,40 +13,40 @@ DEFAULT_FIRST_PREDICTED_DAY = date(2026, 3, 9)
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the flow of trips leaves vehicles in the long run."""
-    return network.flow_rank(silver.current_trips(Lake(spark, data_dir)))
+    return network.flow_rank(silver.derive_trips(Lake(spark, data_dir)))
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest travel time between all connected zones, in good and in bad weather."""
-    return network.travel_times(silver.current(Lake(spark, data_dir)))
+    return network.travel_times(silver.derive(Lake(spark, data_dir)))
 
 
 def weather_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of bad weather on fare, surge and duration, net of zone, hour and weekday."""
-    return weather_effect.adjusted_effects(silver.current(Lake(spark, data_dir)))
+    return weather_effect.adjusted_effects(silver.derive(Lake(spark, data_dir)))
 
 
 def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's tariff as its trips reveal it."""
-    return tariffs.fit_tariffs(silver.current_trips(Lake(spark, data_dir)))
+    return tariffs.fit_tariffs(silver.derive_trips(Lake(spark, data_dir)))
 
 
 def surge_probability_model(spark: SparkSession, data_dir: str, day: date = DEFAULT_FIRST_PREDICTED_DAY) -> DataFrame:
     """The chance of surge for each trip from `day` on, learned from the trips before."""
-    trips = silver.current_for_reuse(Lake(spark, data_dir), surge_probability.INPUT_COLUMNS)
+    trips = silver.derive_for_reuse(Lake(spark, data_dir), surge_probability.INPUT_COLUMNS)
     return surge_probability.score_later_trips(trips, day)
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, day: date = DEFAULT_FIRST_PREDICTED_DAY) -> DataFrame:
     """Each zone's hourly pickups for the week from `day`, forecast from the three weeks before."""
-    return demand.forecast_week(silver.current_trips(Lake(spark, data_dir)), day)
+    return demand.forecast_week(silver.derive_trips(Lake(spark, data_dir)), day)
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones in four kinds of neighbourhood, by the shape of their daily demand."""
-    return demand.cluster_zones(silver.current_trips(Lake(spark, data_dir)))
+    return demand.cluster_zones(silver.derive_trips(Lake(spark, data_dir)))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip is for its route, time and weather."""
-    return anomalies.score_trips(silver.current_for_reuse(Lake(spark, data_dir), anomalies.INPUT_COLUMNS))
+    return anomalies.score_trips(silver.derive_for_reuse(Lake(spark, data_dir), anomalies.INPUT_COLUMNS))

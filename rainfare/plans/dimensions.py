@@ -126,7 +126,7 @@ def date_dimension(trips: DataFrame, events: DataFrame) -> DataFrame:
 
 def rebuild_date_dimension(lake: Lake) -> int:
     """Replace the date dimension."""
-    return lake.table(DIM_DATE).replace(date_dimension(silver.current_trips(lake), lake.read(CALENDAR_EVENTS)))
+    return lake.table(DIM_DATE).replace(date_dimension(silver.derive_trips(lake), lake.read(CALENDAR_EVENTS)))
 
 
 def rebuild_weather_dimension(lake: Lake) -> int:

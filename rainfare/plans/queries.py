@@ -123,27 +123,27 @@ def silver_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view between silver and the marts: the staging columns with revenue per mile, tip rate and daypart."""
-    return marts.enriched_trips(marts.staged_trips(silver.current(Lake(spark, data_dir))))
+    return marts.enriched_trips(marts.staged_trips(silver.derive(Lake(spark, data_dir))))
 
 
 def gold_fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table."""
     table = Lake.sandbox(spark, data_dir).table(catalog.FCT_TRIPS)
-    table.replace(marts.trip_facts(silver.current(Lake(spark, data_dir))))
+    table.replace(marts.trip_facts(silver.derive(Lake(spark, data_dir))))
     return table.read()
 
 
 def gold_dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone dimension derived from pickups."""
     table = Lake.sandbox(spark, data_dir).table(catalog.DIM_ZONES)
-    table.replace(marts.pickup_zones(silver.current_trips(Lake(spark, data_dir))))
+    table.replace(marts.pickup_zones(silver.derive_trips(Lake(spark, data_dir))))
     return table.read()
 
 
 def gold_surge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surge mart per zone and clock hour."""
     table = Lake.sandbox(spark, data_dir).table(catalog.SURGE_METRICS)
-    table.replace(marts.surge_by_clock_hour(silver.current(Lake(spark, data_dir))))
+    table.replace(marts.surge_by_clock_hour(silver.derive(Lake(spark, data_dir))))
     return table.read()
 
 
@@ -207,7 +207,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_borough_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with the weather of its own borough instead of the city's."""
     lake = Lake(spark, data_dir)
-    trips = silver.current_trips(lake).select("trip_id", "pickup_borough", "pickup_hour")
+    trips = silver.derive_trips(lake).select("trip_id", "pickup_borough", "pickup_hour")
     weather = borough_weather(lake.read(BRONZE_WEATHER), lake.read(catalog.WEATHER_SITES))
     return attach_weather(trips, weather, by_borough=True).select(*trips.columns, *WEATHER_MEASURES, "is_bad_weather")
 
@@ -215,20 +215,20 @@ def trips_borough_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with its pickup zone's attributes as they stood on that day."""
     lake = Lake(spark, data_dir)
-    trips = dimensions.join_zone_as_of(silver.current_trips(lake), dimensions.zone_history(lake.read(ZONE_SNAPSHOTS)))
+    trips = dimensions.join_zone_as_of(silver.derive_trips(lake), dimensions.zone_history(lake.read(ZONE_SNAPSHOTS)))
     return trips.select("trip_id", "pickup_date", "pickup_zone_id", *ZONE_ATTRIBUTES)
 
 
 def trips_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with the names of its zones and of its payment method."""
     lake = Lake(spark, data_dir)
-    return dimensions.star_join(silver.current_trips(lake), dimensions.current_zones(lake.read(ZONE_SNAPSHOTS)))
+    return dimensions.star_join(silver.derive_trips(lake), dimensions.current_zones(lake.read(ZONE_SNAPSHOTS)))
 
 
 def trips_calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with whether the city had a holiday or an event on its day."""
     lake = Lake(spark, data_dir)
-    trips = dimensions.join_calendar(silver.current_trips(lake), lake.read(catalog.CALENDAR_EVENTS), "pickup_date")
+    trips = dimensions.join_calendar(silver.derive_trips(lake), lake.read(catalog.CALENDAR_EVENTS), "pickup_date")
     return trips.select("trip_id", "pickup_date", "surge_multiplier", "total_amount", "is_holiday", "has_event")
 
 

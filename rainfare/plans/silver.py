@@ -29,6 +29,17 @@ def derive(lake: Lake, dates: Sequence[Day] | None = None, as_of: datetime | Non
     return attach_weather(trips, hourly_weather(readings))
 
 
+def derive_trips(lake: Lake) -> DataFrame:
+    """Like `derive` for all dates, for readers that need no weather."""
+    return clean_trips(lake.read(BRONZE_TRIPS))
+
+
+def derive_for_reuse(lake: Lake, columns: Sequence[str]) -> DataFrame:
+    """Some columns of `derive`, for readers that pass over them more than once. Bronze is cleaned only once."""
+    needs_weather = not set(columns).isdisjoint([*WEATHER_MEASURES, "is_bad_weather"])
+    return materialize((derive(lake) if needs_weather else derive_trips(lake)).select(*columns))
+
+
 def rebuild(lake: Lake, dates: Sequence[Day] | None = None, as_of: datetime | None = None) -> int:
     """Replace the given dates of silver, or the whole table, in one pass, and return the number of rows.
 
@@ -56,27 +67,6 @@ def mark_caught_up(lake: Lake, drain: datetime) -> None:
     lake.mark(SILVER_TRIPS.name, "caught up", seen=drain.isoformat())
 
 
-def current(lake: Lake) -> DataFrame:
-    """The stored silver table, or what it would hold in a lake that has bronze only."""
-    table = lake.table(SILVER_TRIPS)
-    return table.read() if table.exists() else derive(lake)
-
-
-def current_trips(lake: Lake) -> DataFrame:
-    """Like `current`, for readers that need no weather."""
-    table = lake.table(SILVER_TRIPS)
-    return table.read() if table.exists() else clean_trips(lake.read(BRONZE_TRIPS))
-
-
-def current_for_reuse(lake: Lake, columns: Sequence[str]) -> DataFrame:
-    """Some columns of `current`, for readers that pass over them more than once. Bronze is cleaned only once."""
-    table = lake.table(SILVER_TRIPS)
-    if table.exists():
-        return table.read().select(*columns)
-    needs_weather = not set(columns).isdisjoint([*WEATHER_MEASURES, "is_bad_weather"])
-    return materialize((current(lake) if needs_weather else current_trips(lake)).select(*columns))
-
-
 def rejected_rows(bronze_trips: DataFrame) -> DataFrame:
     """Every row that cleaning would drop, with the names of the broken rules in `reasons`."""
     has_readable_time = parse_instant(F.col("pickup_datetime")).isNotNull()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainfare import catalog
 from rainfare.functions.times import Day
-from rainfare.plans import silver
+from rainfare.operators.joins import narrow_to_keys
 from rainfare.quality import messages, suites
 from rainfare.session import spread
 from rainfare.sources.lake import Lake
@@ -60,12 +60,18 @@ def check_bronze(lake: Lake, first_day: Day | None = None) -> Verdict:
     return _keep(lake, "bronze_suite", catalog.BRONZE_SUITE_REPORT, suites.bronze_report(rows))
 
 
-def check_silver(lake: Lake, dates: Sequence[Day] | None = None) -> Verdict:
-    """Validate the given silver dates, or all, before gold is built. Ids are compared among these dates."""
-    trips = silver.current_for_reuse(lake, ["trip_id", "pickup_date", "pickup_ts", "dropoff_datetime"])
+def check_silver(lake: Lake, dates: Sequence[Day] | None = None, trips: DataFrame | None = None) -> Verdict:
+    """Validate the given dates, or all, of stored silver or of `trips`, before gold is built.
+
+    The ids of those dates are compared with the ids of every date.
+    """
+    trips = lake.read(catalog.SILVER_TRIPS) if trips is None else trips
+    is_checked = F.lit(True) if dates is None else among("pickup_date", dates)
     if dates is not None:
-        trips = trips.where(among("pickup_date", dates))
-    return _keep(lake, "silver_suite", catalog.SILVER_SUITE_REPORT, suites.silver_report(trips))
+        elsewhere = trips.where(~is_checked).select("trip_id", "pickup_date")
+        trips = trips.where(is_checked)
+        trips = trips.unionByName(narrow_to_keys(elsewhere, trips, "trip_id"), allowMissingColumns=True)
+    return _keep(lake, "silver_suite", catalog.SILVER_SUITE_REPORT, suites.silver_report(trips).where(is_checked))
 
 
 def check_gold(lake: Lake) -> Verdict:

@@ -9,7 +9,7 @@ from rainfare import catalog
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, TRIP_MESSAGES, ZONE_SNAPSHOTS
 from rainfare.plans.cleaning import hourly_weather
 from rainfare.plans.dimensions import zone_history
-from rainfare.plans.silver import current_trips
+from rainfare.plans.silver import derive_for_reuse, derive_trips
 from rainfare.quality import attrition, coverage, feeds, gates, landing, messages, plausibility
 from rainfare.session import spread
 from rainfare.sources.lake import Lake
@@ -27,7 +27,8 @@ def dq_bronze_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_silver_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the gate in front of gold, per pickup date."""
-    return gates.check_silver(Lake.sandbox(spark, data_dir, BRONZE_TRIPS)).report
+    trips = derive_for_reuse(Lake(spark, data_dir), ["trip_id", "pickup_date", "pickup_ts", "dropoff_datetime"])
+    return gates.check_silver(Lake.sandbox(spark, data_dir), trips=trips).report
 
 
 def dq_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,30 +100,30 @@ def dq_trip_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_fare_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that are off the tariff or do not add up."""
-    return plausibility.fare_mismatches(current_trips(Lake(spark, data_dir)))
+    return plausibility.fare_mismatches(derive_trips(Lake(spark, data_dir)))
 
 
 def dq_dropoff_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropoff zones that the derived zone dimension lacks."""
     lake = Lake(spark, data_dir)
-    return plausibility.dropoff_orphans(current_trips(lake), lake.read(ZONE_SNAPSHOTS))
+    return plausibility.dropoff_orphans(derive_trips(lake), lake.read(ZONE_SNAPSHOTS))
 
 
 def dq_zone_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone names and boroughs on trips that disagree with the lookup."""
     lake = Lake(spark, data_dir)
-    return plausibility.label_conflicts(current_trips(lake), zone_history(lake.read(ZONE_SNAPSHOTS)))
+    return plausibility.label_conflicts(derive_trips(lake), zone_history(lake.read(ZONE_SNAPSHOTS)))
 
 
 def dq_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's fares, distances and durations drift from the week before."""
-    return plausibility.distribution_drift(current_trips(Lake(spark, data_dir)))
+    return plausibility.distribution_drift(derive_trips(Lake(spark, data_dir)))
 
 
 def dq_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours without a weather flag."""
     lake = Lake(spark, data_dir)
-    return coverage.weather_gaps(current_trips(lake), hourly_weather(lake.read(BRONZE_WEATHER)))
+    return coverage.weather_gaps(derive_trips(lake), hourly_weather(lake.read(BRONZE_WEATHER)))
 
 
 def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:

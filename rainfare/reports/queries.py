@@ -11,7 +11,7 @@ from rainfare.sources.lake import Lake
 
 def surge_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline metric: bad-weather fare uplift per zone and hour of day."""
-    return marts.surge_by_hour_of_day(silver.current(Lake(spark, data_dir)))
+    return marts.surge_by_hour_of_day(silver.derive(Lake(spark, data_dir)))
 
 
 def uplift_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,90 +21,90 @@ def uplift_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per clock hour."""
-    return dashboards.trips_per_hour(silver.current_trips(Lake(spark, data_dir)))
+    return dashboards.trips_per_hour(silver.derive_trips(Lake(spark, data_dir)))
 
 
 def trips_per_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per hour of day over all dates."""
-    return dashboards.trips_per_hour_of_day(silver.current_trips(Lake(spark, data_dir)))
+    return dashboards.trips_per_hour_of_day(silver.derive_trips(Lake(spark, data_dir)))
 
 
 def top_zones_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pickup zones with the highest revenue."""
-    return dashboards.top_zones(silver.current_trips(Lake(spark, data_dir)))
+    return dashboards.top_zones(silver.derive_trips(Lake(spark, data_dir)))
 
 
 def tip_rate_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean tip rate in each part of the day."""
-    return dashboards.tip_rate_by_daypart(silver.current_trips(Lake(spark, data_dir)))
+    return dashboards.tip_rate_by_daypart(silver.derive_trips(Lake(spark, data_dir)))
 
 
 def bad_weather_share_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day's trips that started in bad weather."""
-    return dashboards.bad_weather_share(silver.current(Lake(spark, data_dir)))
+    return dashboards.bad_weather_share(silver.derive(Lake(spark, data_dir)))
 
 
 def fare_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fares by pickup zone and part of the day."""
-    return dashboards.fare_heatmap(silver.current_trips(Lake(spark, data_dir)))
+    return dashboards.fare_heatmap(silver.derive_trips(Lake(spark, data_dir)))
 
 
 def surge_vs_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surge and fare against rain and wind, per zone and clock hour."""
-    return dashboards.surge_scatter(silver.current(Lake(spark, data_dir)))
+    return dashboards.surge_scatter(silver.derive(Lake(spark, data_dir)))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and tipping per borough and payment method."""
-    return dashboards.payment_mix(silver.current_trips(Lake(spark, data_dir)))
+    return dashboards.payment_mix(silver.derive_trips(Lake(spark, data_dir)))
 
 
 def event_day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand on each holiday or event against ordinary days of the same weekday."""
     lake = Lake(spark, data_dir)
-    return events.event_demand(silver.current_trips(lake), lake.read(CALENDAR_EVENTS))
+    return events.event_demand(silver.derive_trips(lake), lake.read(CALENDAR_EVENTS))
 
 
 def zone_revenue_running_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's daily revenue with its weekly mean and running total."""
-    return zones.running_revenue(silver.current_trips(Lake(spark, data_dir)))
+    return zones.running_revenue(silver.derive_trips(Lake(spark, data_dir)))
 
 
 def zone_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones ranked by revenue within their borough."""
-    return zones.revenue_rank(silver.current_trips(Lake(spark, data_dir)))
+    return zones.revenue_rank(silver.derive_trips(Lake(spark, data_dir)))
 
 
 def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and travel time between each pair of zones."""
-    return zones.flow_matrix(silver.current(Lake(spark, data_dir)))
+    return zones.flow_matrix(silver.derive(Lake(spark, data_dir)))
 
 
 def approx_busy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that carry at least 0.2% of all trips."""
-    return zones.busy_routes(silver.current_trips(Lake(spark, data_dir)))
+    return zones.busy_routes(silver.derive_trips(Lake(spark, data_dir)))
 
 
 def zone_weather_surge_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones ranked by how much they surge in bad weather."""
-    return weather_impact.surge_ranking(silver.current(Lake(spark, data_dir)))
+    return weather_impact.surge_ranking(silver.derive(Lake(spark, data_dir)))
 
 
 def zone_weather_demand_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much busier each zone is per bad hour than per good hour."""
     lake = Lake(spark, data_dir)
-    return weather_impact.demand_lift(silver.current_trips(lake), hourly_weather(lake.read(BRONZE_WEATHER)))
+    return weather_impact.demand_lift(silver.derive_trips(lake), hourly_weather(lake.read(BRONZE_WEATHER)))
 
 
 def surge_precipitation_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each zone's hourly surge follows the rain."""
-    return weather_impact.rain_correlation(silver.current(Lake(spark, data_dir)))
+    return weather_impact.rain_correlation(silver.derive(Lake(spark, data_dir)))
 
 
 def bad_weather_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken spell of bad weather."""
     lake = Lake(spark, data_dir)
-    return weather_impact.bad_weather_episodes(silver.current_trips(lake), hourly_weather(lake.read(BRONZE_WEATHER)))
+    return weather_impact.bad_weather_episodes(silver.derive_trips(lake), hourly_weather(lake.read(BRONZE_WEATHER)))
 
 
 def weather_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +112,14 @@ def weather_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     readings = lake.read(BRONZE_WEATHER)
     by_borough = borough_weather(readings, lake.read(WEATHER_SITES))
-    return weather_impact.flag_agreement(silver.current_trips(lake), hourly_weather(readings), by_borough)
+    return weather_impact.flag_agreement(silver.derive_trips(lake), hourly_weather(readings), by_borough)
 
 
 def surge_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's ratio of bad-weather to good-weather surge, with a 95% interval."""
-    return weather_impact.surge_interval(silver.current(Lake(spark, data_dir)))
+    return weather_impact.surge_interval(silver.derive(Lake(spark, data_dir)))
 
 
 def approx_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail fares per borough and weather."""
-    return weather_impact.fare_percentiles(silver.current(Lake(spark, data_dir)))
+    return weather_impact.fare_percentiles(silver.derive(Lake(spark, data_dir)))

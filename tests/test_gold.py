@@ -69,6 +69,16 @@ def test_a_strict_run_stops_before_the_next_layer(fed_lake, flaw, unbuilt):
     assert state_of_the_day(fed_lake) == "failed"
 
 
+def test_a_strict_run_stops_before_gold_on_an_id_that_another_date_holds(fed_lake):
+    append(fed_lake, BRONZE_TRIPS, [landed(trip("a", "2026-03-01T10:00"), "2026-03-02T00:05")])
+    silver.rebuild(fed_lake)
+    with pytest.raises(QualityGateError):
+        daily.run_day(fed_lake, DAY, strict=True)
+    failed = fed_lake.read(catalog.SILVER_SUITE_REPORT).where("NOT passed")
+    assert rows_of(failed) == [(DAY, "unique_trip_id", 2, 1, False)]
+    assert not fed_lake.table(FCT_TRIPS).exists()
+
+
 def test_flaws_of_earlier_days_do_not_fail_a_strict_run(fed_lake):
     old = [trip("crowded", passenger_count=9), trip("instant", "2026-03-01T10:00", dropoff_datetime="2026-03-01T10:00")]
     append(fed_lake, BRONZE_TRIPS, [landed(fields, "2026-03-02T00:05") for fields in old])

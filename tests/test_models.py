@@ -122,7 +122,7 @@ def test_surge_probabilities_beat_the_base_rate_on_later_trips(spark, request, t
 
 
 def test_every_later_trip_gets_a_probability_that_ignores_its_own_surge(spark, awkward_dir):
-    trips = silver.current_for_reuse(Lake(spark, awkward_dir), surge_probability.INPUT_COLUMNS)
+    trips = silver.derive_for_reuse(Lake(spark, awkward_dir), surge_probability.INPUT_COLUMNS)
     surge = F.col("surge_multiplier")
     relabelled = trips.withColumn("surge_multiplier", surge + (F.col("pickup_date") >= FIRST_PREDICTED_DAY).cast("int"))
     scored, rescored = (
@@ -158,7 +158,7 @@ def test_the_forecast_beats_each_zones_hourly_mean(spark, request, tables, most_
 
 
 def test_the_forecast_uses_its_history_only(spark, awkward_dir):
-    trips = silver.current_trips(Lake(spark, awkward_dir))
+    trips = silver.derive_trips(Lake(spark, awkward_dir))
     history = trips.where(F.col("pickup_date").between(date(2026, 2, 16), date(2026, 3, 8)))
     with_all, with_history = (
         rows_of(demand.forecast_week(rows, FIRST_PREDICTED_DAY).drop("actual_trips")) for rows in (trips, history)
@@ -214,7 +214,7 @@ def test_a_trip_is_suspect_if_it_is_unusual_for_its_own_route(spark, lake):
 @pytest.mark.parametrize(("column", "factor"), [("fare_amount", 10), ("trip_distance", KILOMETRES_PER_MILE)])
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
 def test_faults_planted_among_sample_trips_are_found(spark, request, tables, column, factor):
-    trips = silver.current_for_reuse(Lake(spark, request.getfixturevalue(tables)), anomalies.INPUT_COLUMNS)
+    trips = silver.derive_for_reuse(Lake(spark, request.getfixturevalue(tables)), anomalies.INPUT_COLUMNS)
     is_faulty = F.pmod(F.hash("trip_id"), F.lit(500)) == 0
     planted = trips.withColumn(column, F.col(column) * F.when(is_faulty, factor).otherwise(1))
     flagged = anomalies.score_trips(planted).groupBy(is_faulty).agg(F.avg(F.col("is_suspect").cast("int")))
