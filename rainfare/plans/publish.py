@@ -17,7 +17,6 @@ from rainfare.functions.times import SECONDS_PER_MINUTE, elapsed, iso_micros, is
 from rainfare.plans.cleaning import first_landings
 from rainfare.plans.dimensions import current_zones, join_zones
 from rainfare.schemas import TRIP_FIELDS, WEATHER_FIELDS, ddl
-from rainfare.session import spread
 from rainfare.sources.lake import Lake
 from rainfare.sources.topics import encode
 
@@ -77,7 +76,7 @@ def publish_weather(lake: Lake, fetched_after: datetime | None = None) -> Weathe
         responses = responses.where(F.col("fetched_at") > F.lit(fetched_after))
     failures = Observation()
     counts = [F.count_if(F.col("failure") == reason).alias(reason) for reason in RESPONSE_FAILURES]
-    read = read_responses(spread(responses, "response_id")).observe(failures, *counts)
+    read = read_responses(responses.orderBy("fetched_at", "response_id")).observe(failures, *counts)
     sent = lake.topic(WEATHER_FEED).send(encode(hourly_readings(read), WEATHER_FIELDS, "observation_time"))
     failed = {reason: count for reason, count in failures.get.items() if count}
     log.info("Sent %d weather messages", sent)
@@ -113,7 +112,7 @@ def publish_trip_records(lake: Lake, source_files: Sequence[str] = ()) -> int:
     records = lake.read(TRIP_RECORDS)
     if source_files:
         records = records.where(F.col("source_file").isin(*source_files))
-    trips = records_as_trips(spread(records, "row_no"), lake.read(ZONE_SNAPSHOTS))
+    trips = records_as_trips(records, lake.read(ZONE_SNAPSHOTS))
     sent = lake.topic(TRIP_FEED).send(encode(trips, TRIP_FIELDS, "trip_id"))
     log.info("Sent %d trip records", sent)
     return sent

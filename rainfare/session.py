@@ -12,8 +12,6 @@ Result = TypeVar("Result")
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
-_MAX_TASKS_PER_SPLIT = 8
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -60,15 +58,6 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     return stored, measured.get
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan's rows out by a nearly unique key if it would leave most cores idle. Larger scans stay as they are.
-
-    Spark splits a scan by bytes, and JSON packs so well that a single split can be minutes of parsing.
-    """
-    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(min(cores, _MAX_TASKS_PER_SPLIT * splits), key) if 0 < splits <= cores / 2 else scan
-
-
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs at once and return their results. If one fails, the others still finish first."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -5,13 +5,14 @@ Both are read as the columns of `MESSAGE_COLUMNS`, and both send rows that have
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rainfare.functions.payloads import encode_object, parse_object
 from rainfare.operators.joins import lookup_side, without_keys
 from rainfare.schemas import MESSAGE_COLUMNS, Schema, ddl
+from rainfare.session import materialize
 from rainfare.sources.tables import Table
 
 # The connector's name for each message column.
@@ -48,6 +49,7 @@ class FolderTopic:
     name: str
     table: Table
     files_per_batch: int | None = None
+    partitions: int = 6
 
     def read(self) -> DataFrame:
         """Every message of the topic."""
@@ -66,7 +68,8 @@ class FolderTopic:
         """Append messages and return their number. Further columns are stored beside them, as a record of the send.
 
         Replayed messages keep their partition, offset and time, and are skipped if that place is taken. New ones
-        continue the offsets of the partition that has the number of the task writing them.
+        go to the partition of their key, or are dealt out in turn if they have none, and continue its offsets in the
+        order of the rows. So of two messages with one key, the one sent later always has the higher offset.
         """
         if "msg_offset" not in messages.columns:
             messages = self._placed_at_the_end(messages)
@@ -76,20 +79,26 @@ class FolderTopic:
         return self.table.append(messages.withColumns(as_bytes | {"topic": F.lit(self.name)}))
 
     def _placed_at_the_end(self, messages: DataFrame) -> DataFrame:
-        placed = messages.withColumns(
-            {
-                "msg_partition": F.spark_partition_id(),
-                "msg_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK),
-                "msg_ts": F.current_timestamp(),
-            }
+        """Each task numbers its own messages, and only the counts per task and partition are shuffled."""
+        key = F.col("msg_key").cast("binary")
+        slot = F.when(key.isNull(), F.col("_row")).otherwise(F.xxhash64(key))
+        numbered = materialize(
+            messages.withColumn("_row", F.monotonically_increasing_id())
+            .withColumn("msg_partition", F.pmod(slot, F.lit(self.partitions)).cast("int"))
+            .sortWithinPartitions("msg_partition", "_row")
+            .withColumn("_task", F.spark_partition_id())
+            .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))
+        )
+        runs = numbered.groupBy("msg_partition", "_task").agg(F.min("_row").alias("first"), F.count("*").alias("size"))
+        stored = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("size"))
+        end = F.sum("size").over(Window.partitionBy("msg_partition").orderBy(F.asc_nulls_first("_task")))
+        shifts = runs.unionByName(stored, allowMissingColumns=True).select(
+            "msg_partition", "_task", (end - F.col("size") - F.col("first")).alias("_shift")
         )
-        if not self.table.exists():
-            return placed
-        ends = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("_end"))
         return (
-            placed.join(lookup_side(ends), "msg_partition", "left")
-            .withColumn("msg_offset", F.coalesce("_end", F.lit(0)) + F.col("msg_offset"))
-            .drop("_end")
+            numbered.join(lookup_side(shifts), ["msg_partition", "_task"])
+            .withColumns({"msg_offset": F.col("_row") + F.col("_shift"), "msg_ts": F.current_timestamp()})
+            .drop("_row", "_task", "_shift")
         )
 
 

@@ -11,7 +11,6 @@ from rainfare.operators.joins import BROADCAST_LIMIT_SETTING
 from rainfare.plans import bronze, cleaning, corrections
 from rainfare.quality import attrition, landing
 from rainfare.reports import queries as reports
-from rainfare.session import spread
 from tests.builders import append, frame, landed, trip, utc
 from tests.support import assert_same_rows, executed_plan, expected, rows_of, settings, shuffled_rows
 
@@ -60,13 +59,6 @@ def test_one_date_skips_the_drains_before_its_first_mention(lake):
     assert plan.count("FileScan") == 2
 
 
-def test_only_scans_that_leave_most_cores_idle_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow, wide = (spark.range(1000, numPartitions=splits) for splits in (1, cores))
-    assert spread(narrow, "id").rdd.getNumPartitions() == min(cores, 8)
-    assert spread(wide, "id") is wide
-
-
 def test_the_headline_query_prunes_its_scan_and_shuffles_trips_once(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         plan = executed_plan(reports.surge_by_hour_of_day(spark, sample_dir))

@@ -115,6 +115,20 @@ def test_a_folder_topic_continues_its_offsets_without_gaps(spark, lake):
     assert all(offset == 0 or (partition, offset - 1) in places for partition, offset in places)
 
 
+def test_a_key_keeps_its_partition_and_its_order_at_any_task_count(spark, lake):
+    topic = lake.topic(TRIP_FEED)
+    for first, tasks in ((0, 1), (100, 4), (200, 3)):
+        numbers = spark.range(first, first + 100, numPartitions=tasks)
+        topic.send(numbers.selectExpr("string(nullif(id % 10, 0)) AS msg_key", "string(id) AS msg_value"))
+
+    sent = {}
+    for key, partition, _, value in rows_of(topic.read(), "msg_key", "msg_partition", "msg_offset", "msg_value"):
+        sent.setdefault(key, []).append((partition, int(value)))
+    assert len({partition for partition, _ in sent.pop(None)}) > 1
+    for key, places in sent.items():
+        assert places == [(places[0][0], number) for number in range(int(key), 300, 10)]
+
+
 def test_a_kafka_topic_speaks_the_connectors_columns_and_options(spark, tmp_path, monkeypatch):
     """The connector is replaced by stand-ins, and the broker's address is made up."""
     record = (b"key", b"{}", "trips_raw", 1, 2, utc("2026-03-05"))
