@@ -1,6 +1,6 @@
 """Reading and writing the JSON objects that messages carry."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rainfare.schemas import Schema, ddl
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 
 
 def parse_object(payload: Column, fields: Schema) -> Column:
@@ -15,12 +16,12 @@ def parse_object(payload: Column, fields: Schema) -> Column:
 
     A missing or wrongly typed field is null on its own; unknown fields are dropped.
     """
-    return _parse_whole(payload, f"struct<{ddl(fields)}>")
+    return _parse_whole(payload, f"struct<{ddl({**fields, _SEAL: 'string'})}>", lambda found: found.dropFields(_SEAL))
 
 
 def parse_entries(payload: Column) -> Column:
     """All top-level names with their values as text, or null unless the payload is one complete JSON object."""
-    return _parse_whole(payload, "map<string, string>")
+    return _parse_whole(payload, "map<string, string>", lambda found: found)
 
 
 def encode_object(fields: Iterable[str]) -> Column:
@@ -28,7 +29,13 @@ def encode_object(fields: Iterable[str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _parse_whole(payload: Column, data_type: str) -> Column:
-    # On its own, from_json ignores trailing text and reads a broken payload like `{}`. Nested, both give null.
-    nested = F.concat(F.lit('{"payload":'), payload.cast("string"), F.lit(',"complete":true}'))
-    return F.from_json(nested, f"payload {data_type}", _STRICT_JSON)["payload"]
+def _parse_whole(payload: Column, data_type: str, finish: Callable[[Column], Column]) -> Column:
+    """On its own, from_json ignores trailing text and reads a broken payload like `{}`.
+
+    So the payload is put in an array, before an object that holds its hash. No payload can forge that seal, and it
+    comes out as the second element only if exactly one whole value precedes it.
+    """
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit("["), payload.cast("string"), F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    parsed_once = F.array(F.from_json(sealed, f"array<{data_type}>", _STRICT_JSON))
+    return F.transform(parsed_once, lambda items: F.when(F.get(items, 1)[_SEAL] == seal, finish(items[0])))[0]

@@ -8,6 +8,7 @@ import pytest
 from rainfare import Lake, catalog
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, TRIP_MESSAGES
 from rainfare.plans import bronze, publish, queries
+from rainfare.quality.gates import check_messages
 from rainfare.schemas import BOOKING_FIELDS, TRIP_FIELDS, WEATHER_FIELDS
 from tests.builders import add_file, append, landed, message, trip, utc
 from tests.support import data_files, expected, rows_of, run_sql
@@ -24,6 +25,14 @@ def test_a_drain_keeps_every_message_under_one_time(lake):
     assert lake.table(BRONZE_TRIPS).dates() == [str(day)] == [str(moment.date())]
 
 
+def test_a_trip_followed_by_anything_is_no_object(lake):
+    tails = ["}", "} junk", ',"x":1', ',"complete":true}', "]", ",{}", ',{"_seal":"0"}]']
+    add_file(lake.root, TRIP_MESSAGES, [message(json.dumps(trip("a")) + tail) for tail in tails])
+    bronze.drain(lake, "trips_raw")
+    assert rows_of(lake.read(BRONZE_TRIPS), *TRIP_FIELDS) == [(None,) * len(TRIP_FIELDS)] * len(tails)
+    assert rows_of(check_messages(lake).report, "problem") == [("not_object",)] * len(tails)
+
+
 def test_draining_again_appends_and_keeps_the_earlier_files(lake):
     add_file(lake.root, TRIP_MESSAGES, [message(trip("a"))])
     bronze.drain(lake, "trips_raw")
