@@ -111,11 +111,14 @@ class Table:
     def replace(self, rows: DataFrame, dates: Iterable[Day] | None = None, *, clustered: bool = False) -> int:
         """Replace the given dates, or else the whole table, by rows that can be computed again.
 
-        A date without rows ends up empty, and a row of any other date fails the write. Stored dates stay readable
+        A date without rows ends up empty, and a row of any other date fails the write. Stored rows stay readable
         until the new ones are complete. Rows are shuffled into few files per date, with large dates split over
         tasks, unless they are `clustered` by date already.
         """
         self.recover()
+        if not self.spec.partition_by:
+            # Spark empties an unpartitioned table before it computes the new rows.
+            return self.rewrite(rows)
         return self._replace(rows, as_text(dates), clustered)
 
     def rewrite(self, rows: DataFrame, dates: Iterable[Day] | None = None) -> int:
@@ -128,7 +131,7 @@ class Table:
         if not at_risk:
             return self._replace(rows, dates)
         staged = OwnFolder(self.side_folder("staged"))
-        rows.selectExpr(*self.spec.columns).write.parquet((staged / _STAGED_ROWS).path)
+        self._clustered(rows, dates).write.parquet((staged / _STAGED_ROWS).path, partitionBy=self.spec.partition_by)
         (staged / _STAGED_DATES).write_text(json.dumps(dates))
         staged.seal()
         written = self._publish(staged)
@@ -148,7 +151,12 @@ class Table:
 
     def _publish(self, staged: Location) -> int:
         rows = self.spark.read.schema(ddl(self.spec.columns)).parquet((staged / _STAGED_ROWS).path)
-        return self._replace(rows, json.loads((staged / _STAGED_DATES).read_text()))
+        return self._replace(rows, json.loads((staged / _STAGED_DATES).read_text()), clustered=True)
+
+    def _clustered(self, rows: DataFrame, dates: list[str] | None) -> DataFrame:
+        rows = rows.selectExpr(*self.spec.columns)
+        several_dates = self.spec.partition_by and (dates is None or len(dates) > 1)
+        return rows.hint("rebalance", self.spec.partition_by) if several_dates else rows
 
     def _replace(self, rows: DataFrame, dates: list[str] | None, clustered: bool = False) -> int:
         if self.inherited:
@@ -156,9 +164,7 @@ class Table:
         if dates == []:
             return 0
         day = self.spec.partition_by
-        rows = rows.selectExpr(*self.spec.columns)
-        if day and not clustered and (dates is None or len(dates) > 1):
-            rows = rows.hint("rebalance", day)
+        rows = rows.selectExpr(*self.spec.columns) if clustered else self._clustered(rows, dates)
         outgoing = set(self.dates())
         if dates is not None:
             outgoing &= set(dates)

@@ -64,6 +64,14 @@ def test_a_failed_rebuild_leaves_the_stored_rows(table, items):
     assert rows_of(table.read()) == [(1, MONDAY), (2, TUESDAY)]
 
 
+def test_a_failed_rebuild_leaves_the_rows_of_an_unpartitioned_table(lake, items):
+    table = lake.table(TableSpec("flat", ITEMS.columns))
+    table.replace(items((1, MONDAY)))
+    with pytest.raises(PySparkException, match="lost"):
+        table.replace(items((3, MONDAY)).repartition(2).withColumn("value", F.raise_error(F.lit("lost")).cast("int")))
+    assert rows_of(table.read()) == [(1, MONDAY)]
+
+
 def test_a_rewrite_may_read_the_table_and_leaves_no_staged_copy(table):
     table.rewrite(table.read().withColumn("value", F.col("value") * 10))
     assert rows_of(table.read()) == [(10, MONDAY), (20, TUESDAY)]
