@@ -1,4 +1,4 @@
-"""Merging changed rows into a date-partitioned table, rewriting only the dates that they touch."""
+"""Merging changed rows into a date-partitioned table, rewriting only the dates that lose a stored row."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,35 +7,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.operators.joins import narrow_to_keys, without_keys
-from rainfare.session import materialize
-from rainfare.sources.tables import Table, among, distinct_dates
+from rainfare.session import materialize_measured
+from rainfare.sources.tables import Table, among, dates_among
 
 
 def fold_into(table: Table, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Replace the dates that `updates` touch by `combine(stored rows of these dates, updates)`."""
     table.recover()
     day = table.spec.partition_by
-    updates = materialize(updates)
-    dates = distinct_dates(updates, day)
-    if dates:
+    updates, found = materialize_measured(updates, dates=dates_among(day))
+    if dates := found["dates"]:
         table.rewrite(combine(table.read_or_empty().where(among(day, dates)), updates), dates)
 
 
 @dataclass(frozen=True)
 class Merge:
-    """A planned merge: the `rows` that `dates` are to hold, and the keys that change, with their `merge_action`."""
+    """A planned merge: the keys that change, with their `merge_action`, and the `dates` that change with them.
+
+    The `shrinking` dates lose a stored row; the others only gain some. `staying` is the rest of their stored rows.
+    """
 
     table: Table
     removed: Table
     changes: DataFrame
     dates: list[str]
-    rows: DataFrame
+    shrinking: list[str]
+    staying: DataFrame
+    arriving: DataFrame
+    removals: int
+
+    @property
+    def rows(self) -> DataFrame:
+        """All that `dates` are to hold."""
+        return self.staying.unionByName(self.arriving)
 
     def apply(self) -> None:
-        """Write the merge. Planning and applying it again, also after a stop, gives the same table."""
-        self.table.rewrite(self.rows, self.dates)
-        removals = self.changes.where(F.col("merge_action") == "removed")
-        if not removals.isEmpty():
+        """Rewrite the shrinking dates and append to the others, whose files stay as they are.
+
+        Planning and applying the merge again, also after a stop, gives the same table: rows that did arrive are stale.
+        """
+        is_rewritten = among(self.table.spec.partition_by, self.shrinking)
+        self.table.rewrite(self.rows.where(is_rewritten), self.shrinking)
+        if len(self.dates) > len(self.shrinking):
+            self.table.append(self.arriving.where(~is_rewritten).hint("rebalance", self.table.spec.partition_by))
+        if self.removals:
+            removals = self.changes.where(F.col("merge_action") == "removed")
             self.removed.append(removals.select(*self.removed.spec.columns).hint("rebalance"))
 
 
@@ -49,32 +65,46 @@ def plan_merge(table: Table, removed: Table, updates: DataFrame, key: str, order
     table.recover()
     day, action = table.spec.partition_by, F.col("merge_action")
     stored = table.read_or_empty()
-    updates = materialize(updates.selectExpr(*table.spec.columns))
+    updates, found = materialize_measured(
+        updates.select(*stored.columns), dates=dates_among(day), removals=F.count_if(F.col(day).isNull())
+    )
     rows = updates.where(F.col(day).isNotNull())
     if not table.dates() and not removed.exists():
         changes = updates.withColumn("merge_action", F.when(F.col(day).isNull(), "removed").otherwise("inserted"))
-        return Merge(table, removed, changes, distinct_dates(rows, day), rows)
+        return Merge(table, removed, changes, sorted(found["dates"]), [], stored, rows, found["removals"])
 
-    judged = materialize(_judge(updates, stored, removed.read_or_empty(), key, order, day))
-    changes = judged.where(action != "stale")
-    dates = distinct_dates(changes.select(F.explode(F.array_append("stored_dates", F.col(day))).alias(day)), day)
-    staying = without_keys(stored.where(among(day, dates)), changes.where(action != "inserted"), [key])
-    arriving = without_keys(rows, judged.where(action == "stale"), [key])
-    return Merge(table, removed, changes, dates, staying.unionByName(arriving))
+    judged, found = materialize_measured(
+        judge_updates(updates, stored, key, order, day, removed.read_or_empty()),
+        dates=dates_among(F.when(action != "stale", F.col(day))),
+        left=F.flatten(F.collect_set(F.when(action != "stale", F.col("stored_dates")))).cast("array<string>"),
+        removals=F.count_if(action == "removed"),
+        stale=F.count_if(action == "stale"),
+    )
+    changes, shrinking = judged.where(action != "stale"), sorted(set(found["left"]))
+    dates = sorted({*found["dates"], *shrinking})
+    staying = stored.where(among(day, dates))
+    if shrinking:
+        staying = without_keys(staying, changes.where(action != "inserted"), [key])
+    arriving = without_keys(rows, judged.where(action == "stale"), [key]) if found["stale"] else rows
+    return Merge(table, removed, changes, dates, shrinking, staying, arriving, found["removals"])
 
 
-def _judge(
-    updates: DataFrame, stored: DataFrame, removed: DataFrame, key: str, order: Sequence[str], day: str
+def judge_updates(
+    updates: DataFrame, stored: DataFrame, key: str, order: Sequence[str], day: str, removed: DataFrame | None = None
 ) -> DataFrame:
-    """Each update's key, version and date, with its `merge_action` and the `stored_dates` that hold the key now."""
+    """Each update's key, version and date, with its `merge_action` and the `stored_dates` that hold the key now.
+
+    A version that is stored already is stale, unless an older one still lies on another date.
+    """
     version = F.struct(*order)
+    removed = stored.where(F.lit(False)) if removed is None else removed
     known = stored.select(key, version.alias("stored"), F.col(day).alias("stored_date")).unionByName(
         removed.select(key, version.alias("removed")), allowMissingColumns=True
     )
     offered = F.col("offered")
-    is_stale = (offered <= F.coalesce("stored", "removed")) | (offered < F.col("removed"))
+    is_applied = (offered == F.coalesce("stored", "removed")) & (F.size("stored_dates") <= 1)
     action = (
-        F.when(is_stale, "stale")
+        F.when(is_applied | (offered < F.greatest("stored", "removed")), "stale")
         .when(F.col(day).isNull(), "removed")
         .when(F.col("stored").isNull(), "inserted")
         .otherwise("updated")

@@ -44,6 +44,11 @@ def among(day: str, days: Iterable[Day]) -> Column:
     return F.col(day).isin(as_text(days))
 
 
+def dates_among(day: Column | str) -> Column:
+    """An aggregate: the distinct dates in a column, as ISO text."""
+    return F.collect_set(day).cast("array<string>")
+
+
 def distinct_dates(rows: DataFrame, day: str) -> list[str]:
     """The dates in a column as ISO text: the partitions that a write has to touch."""
     found = rows.select(day).dropna().distinct().select(F.col(day).cast("string"))
@@ -183,7 +188,7 @@ class Table:
         day = self.spec.partition_by
         metrics = [F.count(F.lit(1)).alias("rows")]
         if day:
-            metrics.append(F.collect_set(day).cast("array<string>").alias("dates"))
+            metrics.append(dates_among(day).alias("dates"))
         written = Observation()
         rows.observe(written, *metrics).write.options(**options).parquet(self.location.path, mode, partitionBy=day)
         return written.get

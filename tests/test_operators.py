@@ -119,3 +119,19 @@ def test_only_a_newer_version_brings_a_removed_key_back(lake):
     assert merge(lake, [("key", 6, TUESDAY)]) == [("key", "inserted")]
     assert merge(lake, [("key", 5, None)]) == []
     assert rows_of(lake.read(ITEMS)) == [("key", 6, TUESDAY)]
+
+
+def test_inserts_leave_the_stored_files_of_their_date_untouched(lake):
+    merge(lake, [("old", 1, MONDAY), ("changes", 1, TUESDAY)])
+    monday, tuesday = (data_files(lake.table(ITEMS), day) for day in (MONDAY, TUESDAY))
+    for _ in range(2):
+        merge(lake, [("new", 1, MONDAY), ("changes", 2, TUESDAY)])
+        assert rows_of(lake.read(ITEMS)) == [("changes", 2, TUESDAY), ("new", 1, MONDAY), ("old", 1, MONDAY)]
+    assert monday < data_files(lake.table(ITEMS), MONDAY)
+    assert tuesday.isdisjoint(data_files(lake.table(ITEMS), TUESDAY))
+
+
+def test_a_merge_clears_the_old_date_of_a_key_whose_new_version_is_stored_already(lake):
+    lake.table(ITEMS).replace(frame(lake.spark, ITEMS.columns, [("moved", 1, MONDAY), ("moved", 2, TUESDAY)]))
+    assert merge(lake, [("moved", 2, TUESDAY)]) == [("moved", "updated")]
+    assert rows_of(lake.read(ITEMS)) == [("moved", 2, TUESDAY)]
