@@ -15,11 +15,15 @@ from rainfare.schemas import (
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The declaration of a table, independent of where it is stored."""
+    """The declaration of a table, independent of where it is stored.
+
+    A table that keeps the messages of the topic `fields_of` whole also gains the fields declared for it later.
+    """
 
     name: str
     columns: Schema
     partition_by: str | None = None
+    fields_of: str | None = None
 
 
 @dataclass(frozen=True)
@@ -92,8 +96,8 @@ CALENDAR_EVENTS = TableSpec(
 
 # Bronze: every message as it arrived, typed but uncleaned
 
-BRONZE_TRIPS = TableSpec("bronze_trips", _ENVELOPE | TRIP_FIELDS | _INGESTION, "ingestion_date")
-BRONZE_WEATHER = TableSpec("bronze_weather", _ENVELOPE | WEATHER_FIELDS | _INGESTION, "ingestion_date")
+BRONZE_TRIPS = TableSpec("bronze_trips", _ENVELOPE | TRIP_FIELDS | _INGESTION, "ingestion_date", "trips_raw")
+BRONZE_WEATHER = TableSpec("bronze_weather", _ENVELOPE | WEATHER_FIELDS | _INGESTION, "ingestion_date", "weather_raw")
 
 TRIP_FEED = Feed("trips_raw", TRIP_FIELDS, TRIP_MESSAGES, BRONZE_TRIPS)
 WEATHER_FEED = Feed("weather_raw", WEATHER_FIELDS, WEATHER_MESSAGES, BRONZE_WEATHER)
@@ -101,11 +105,13 @@ FEEDS = {feed.topic: feed for feed in (TRIP_FEED, WEATHER_FEED)}
 
 # Silver: one valid row per trip, with the weather of its pickup hour
 
-SILVER_TRIPS = TableSpec("silver_trips", {**BRONZE_TRIPS.columns, **_PICKUP_TIMES, **_WEATHER}, "pickup_date")
+SILVER_TRIPS = TableSpec("silver_trips", BRONZE_TRIPS.columns | _PICKUP_TIMES | _WEATHER, "pickup_date", "trips_raw")
 SILVER_REMOVED_TRIPS = TableSpec(
     "silver_removed_trips", subset(BRONZE_TRIPS.columns, "trip_id", "ingestion_ts", "kafka_offset", "kafka_partition")
 )
-QUARANTINED_TRIPS = TableSpec("quarantined_trips", {**BRONZE_TRIPS.columns, "reasons": "string"}, "ingestion_date")
+QUARANTINED_TRIPS = TableSpec(
+    "quarantined_trips", BRONZE_TRIPS.columns | {"reasons": "string"}, "ingestion_date", "trips_raw"
+)
 
 # Gold: marts and dimensions
 

@@ -98,10 +98,16 @@ def _add_builds(command: Callable[..., argparse.ArgumentParser]) -> None:
     job.add_argument("--date", type=date.fromisoformat, help="today in UTC by default")
     job.add_argument("--strict", action="store_true", help="also gate on the bronze and silver suites")
     job.add_argument("--incremental", action="store_true", help="land only messages that are new since the last run")
+    job.add_argument("--until-day", action="store_true", help="land only new messages sent by the end of the date")
+
+    job = command("declare-field", "land one more field of a topic's messages from now on", _declare_field)
+    job.add_argument("topic", choices=FEEDS)
+    job.add_argument("name")
+    job.add_argument("type", help="a Spark type, such as string or int")
 
     job = command("drain", "append all that a topic holds to its bronze table", _drain)
     job.add_argument("topic", choices=FEEDS)
-    job.add_argument("--field", nargs=2, action="append", metavar=("NAME", "TYPE"), help="also land this field")
+    job.add_argument("--field", nargs=2, action="append", metavar=("NAME", "TYPE"), help="declare this field first")
 
     job = command("silver", "replace dates of silver, by default today in UTC", _rebuild_silver)
     dates = job.add_mutually_exclusive_group()
@@ -156,7 +162,12 @@ def _publish_records(lake: Lake, args: argparse.Namespace) -> int:
 
 
 def _run_day(lake: Lake, args: argparse.Namespace) -> gates.Verdict:
-    return daily.run_day(lake, args.date or datetime.now(UTC).date(), strict=args.strict, incremental=args.incremental)
+    day = args.date or datetime.now(UTC).date()
+    return daily.run_day(lake, day, strict=args.strict, incremental=args.incremental, until_day=args.until_day)
+
+
+def _declare_field(lake: Lake, args: argparse.Namespace) -> None:
+    bronze.declare_fields(lake, args.topic, {args.name: args.type})
 
 
 def _drain(lake: Lake, args: argparse.Namespace) -> int:

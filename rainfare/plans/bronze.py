@@ -6,9 +6,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.catalog import FEEDS
-from rainfare.functions.times import iso_micros, utc_date
-from rainfare.schemas import Schema
+from rainfare.catalog import FEEDS, QUARANTINED_TRIPS, SILVER_TRIPS, Feed
+from rainfare.functions.times import Day, iso_micros, utc_date
+from rainfare.operators.joins import without_keys
+from rainfare.schemas import MESSAGE_COLUMNS, TRIP_FIELDS, Schema
 from rainfare.sources.lake import Lake
 from rainfare.sources.tables import Table
 from rainfare.sources.topics import decode
@@ -17,33 +18,68 @@ log = logging.getLogger(__name__)
 
 BEFORE_ANY_DRAIN = "1970-01-01T00:00:00+00:00"
 
+_PLACE = ("partition", "offset", "ts")
+_DERIVED_COLUMNS = {*SILVER_TRIPS.columns, *QUARANTINED_TRIPS.columns, *MESSAGE_COLUMNS} - {*TRIP_FIELDS}
+# How far a sender's clock may run ahead of the time at which its message is landed.
+_MAX_CLOCK_LEAD_DAYS = 1
+
 
 def bronze_rows(messages: DataFrame, fields: Schema, ingestion_ts: Column) -> DataFrame:
     """One row per message: its place in the topic, its typed fields and the time at which it was landed."""
     return decode(messages, fields).select(
         F.col("msg_key").cast("string").alias("kafka_key"),
-        *[F.col(f"msg_{part}").alias(f"kafka_{part}") for part in ("partition", "offset", "ts")],
+        *[F.col(f"msg_{part}").alias(f"kafka_{part}") for part in _PLACE],
         *fields,
         utc_date(ingestion_ts).alias("ingestion_date"),
         ingestion_ts.alias("ingestion_ts"),
     )
 
 
+def declare_fields(lake: Lake, topic: str, fields: Schema) -> None:
+    """Land these fields of a topic's messages too, in every later drain and stream, and carry them on from bronze.
+
+    No stored row is rewritten: those landed earlier read as null in the new columns.
+    """
+    if derived := {name.lower() for name in fields} & _DERIVED_COLUMNS:
+        raise ValueError(f"These names are taken by derived columns: {sorted(derived)}")
+    lake.table(FEEDS[topic].bronze).widen(fields)
+
+
 def drain(lake: Lake, topic: str, extra_fields: Schema | None = None) -> int:
     """Append all that a topic holds to its bronze table, and return the number of rows.
 
-    Draining again lands the messages again, which silver tolerates. `extra_fields` widen the table:
-    old files stay as they are and read as null in the new columns.
+    Draining again lands the messages again, which silver tolerates. `extra_fields` are declared first.
     """
-    feed = FEEDS[topic]
-    messages = lake.topic(feed).read()
-    written = 0
-    if not messages.isEmpty():
-        table = lake.table(feed.bronze)
-        fields = {**feed.fields, **(extra_fields or {})}
-        written = table.append(bronze_rows(messages, fields, F.lit(_next_drain_time(table))))
-    log.info("Landed %d messages of %s in %s", written, topic, feed.bronze.name)
-    return written
+    declare_fields(lake, topic, extra_fields or {})
+    messages = lake.topic(FEEDS[topic]).read()
+    return 0 if messages.isEmpty() else _land(lake, FEEDS[topic], messages)
+
+
+def drain_new(lake: Lake, topic: str, sent_by: Day | None = None) -> int:
+    """Like `drain`, for only those messages that bronze lacks and that were sent by the end of a UTC day, if given."""
+    messages = lake.topic(FEEDS[topic]).read()
+    return land_new(lake, FEEDS[topic], messages.where(utc_date("msg_ts") <= str(sent_by)) if sent_by else messages)
+
+
+def land_new(lake: Lake, feed: Feed, messages: DataFrame) -> int:
+    """Append the messages that bronze does not hold yet, and return their number.
+
+    Bronze itself is the record of what was landed. So a write that was stopped can be repeated, and drains and streams
+    can take turns. Of bronze, only the places of rows sent no earlier than these messages are read.
+    """
+    table = lake.table(feed.bronze)
+    oldest = messages.agg(F.unix_micros(F.min("msg_ts"))).first()[0]
+    if oldest is None:
+        return 0
+    if table.exists():
+        since = F.timestamp_micros(F.lit(oldest))
+        known = table.read().where(F.col("kafka_ts") >= since)
+        if not table.inherited and (days := table.dates()):
+            first_day = F.least(F.date_sub(utc_date(since), _MAX_CLOCK_LEAD_DAYS), F.lit(days[-1]).cast("date"))
+            known = known.where(F.col("ingestion_date") >= first_day)
+        places = known.select([F.col(f"kafka_{part}").alias(f"msg_{part}") for part in _PLACE])
+        messages = without_keys(messages, places, places.columns)
+    return _land(lake, feed, messages)
 
 
 def landed(
@@ -70,7 +106,7 @@ def last_drain_time(bronze: DataFrame) -> datetime | None:
     return datetime.fromisoformat(newest) if newest else None
 
 
-def _next_drain_time(table: Table) -> datetime:
+def next_drain_time(table: Table) -> datetime:
     """Now, or just after the last drain if a clock ran ahead: a later drain must always win in silver."""
     now = datetime.now(UTC)
     if not table.exists():
@@ -78,3 +114,11 @@ def _next_drain_time(table: Table) -> datetime:
     tick = timedelta(microseconds=1)
     ahead = last_drain_time(landed(table, after=now - tick))
     return ahead + tick if ahead else now
+
+
+def _land(lake: Lake, feed: Feed, messages: DataFrame) -> int:
+    table = lake.table(feed.bronze)
+    fields = {**feed.fields, **table.added_columns()}
+    written = table.append(bronze_rows(messages, fields, F.lit(next_drain_time(table))))
+    log.info("Landed %d messages of %s in %s", written, feed.topic, feed.bronze.name)
+    return written

@@ -19,16 +19,19 @@ def status_name(day: Day) -> str:
     return f"daily-{day}"
 
 
-def run_day(lake: Lake, day: Day, *, strict: bool = False, incremental: bool = False) -> Verdict:
+def run_day(
+    lake: Lake, day: Day, *, strict: bool = False, incremental: bool = False, until_day: bool = False
+) -> Verdict:
     """Drain both topics, replace one silver date, rebuild gold and test it. Safe to restart at any point.
 
     A stage that fails stops the later ones. With `strict`, the day's bronze and silver rows must also pass their
     suites before the next layer is built. The day is announced as complete only if every gold test passes.
 
-    An `incremental` run lands only new messages. A lake is fed either that way or by full drains, not both.
+    An `incremental` run lands only new messages. With `until_day` it also leaves those sent after the day in the
+    topic, as a schedule that catches up on missed days does.
     """
     job = status_name(day)
-    land = _land_new_messages if incremental else bronze.drain
+    land = partial(bronze.drain_new, sent_by=day) if until_day else _land_new_messages if incremental else bronze.drain
     lake.mark(job, "running")
     try:
         run_together(lake.spark, *[partial(land, lake, topic) for topic in FEEDS])

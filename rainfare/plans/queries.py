@@ -26,7 +26,7 @@ def weather_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages sent for the weather service's responses, with the fields that they carry."""
     lake = Lake.sandbox(spark, data_dir, catalog.WEATHER_RESPONSES)
     publish.publish_weather(lake)
-    return _sent_with_fields(lake, WEATHER_FEED, "response_id", "hour_index")
+    return _sent_with_fields(lake, WEATHER_FEED, response_id="bigint", hour_index="int")
 
 
 def trip_records_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,7 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.table(BRONZE_TRIPS)
     table.replace(Lake(spark, data_dir).read(BRONZE_TRIPS))
     bronze.drain(lake, TRIP_FEED.topic, BOOKING_FIELDS)
-    widened = table.read_evolved(BOOKING_FIELDS)
-    return widened.select("kafka_partition", "kafka_offset", "trip_id", "fare_amount", *BOOKING_FIELDS)
+    return table.read().select("kafka_partition", "kafka_offset", "trip_id", "fare_amount", *BOOKING_FIELDS)
 
 
 def silver_trips_day(spark: SparkSession, data_dir: str, day: date = date(2026, 3, 5)) -> DataFrame:
@@ -238,5 +237,6 @@ def _first_drain(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return lake.table(feed.bronze).read_or_empty()
 
 
-def _sent_with_fields(lake: Lake, feed: Feed, *origin: str) -> DataFrame:
-    return lake.table(feed.folder).read_evolved().selectExpr(*origin, *feed.fields, *_MESSAGE_AS_TEXT)
+def _sent_with_fields(lake: Lake, feed: Feed, **origin: str) -> DataFrame:
+    sent = lake.table(feed.folder).read_or_empty({**origin, **feed.fields})
+    return sent.selectExpr(*origin, *feed.fields, *_MESSAGE_AS_TEXT)

@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rainfare.catalog import TableSpec
 from rainfare.functions.times import Day
@@ -67,10 +68,31 @@ class Table:
         self.location = root / f"{spec.name}.parquet"
         self.inherited = base / f"{spec.name}.parquet" if base else None
         self._root = root
+        self._declarations = [lake / f"_fields/{spec.fields_of}" for lake in (base, root) if lake and spec.fields_of]
 
     def exists(self) -> bool:
         return bool(self._stored_paths())
 
+    def columns(self) -> dict[str, str]:
+        """The columns of the spec, followed by those that were declared since."""
+        return {**self.spec.columns, **self.added_columns()}
+
+    def added_columns(self) -> dict[str, str]:
+        """The fields declared for the table's topic. A declaration that was stopped halfway is empty."""
+        files = [folder / name for folder in self._declarations for name in folder.names()]
+        return {name: kind for file in files for name, kind in json.loads(file.read_text() or "{}").items()}
+
+    def widen(self, fields: Schema) -> None:
+        """Declare more fields, for every table of the same topic at once. Stored rows read as null in them."""
+        known = self.columns()
+        new = {name: kind for name, kind in fields.items() if known.get(name) != kind}
+        if refused := [name for name in new if name.lower() in map(str.lower, known) or not name.isidentifier()]:
+            raise ValueError(f"{self.spec.name} cannot take these names, or not with these types: {refused}")
+        if new:
+            StructType.fromDDL(ddl(new))
+            folder = self._declarations[-1]
+            (folder / f"{len(folder.names()):06}.json").write_text(json.dumps(new))
+
     def dates(self) -> list[str]:
         """The dates that have a partition folder."""
         prefix = f"{self.spec.partition_by}="
@@ -80,28 +102,16 @@ class Table:
         """A folder that belongs to the table but outlives an overwrite of it."""
         return self._root / f"_{purpose}/{self.spec.name}"
 
-    def is_stream_sink(self) -> bool:
-        """Whether Spark's file sink owns the folder. Readers then see only the files in the sink's log."""
-        return (self.location / _STREAM_SINK_LOG).exists()
-
-    def read(self) -> DataFrame:
-        """The declared columns. No footer is opened for planning, and a column that a file lacks is null."""
-        reader = self.spark.read.schema(ddl(self.spec.columns))
+    def read(self, extra: Schema | None = None) -> DataFrame:
+        """The declared and any `extra` columns. No footer is opened for planning, and one that a file lacks is null."""
+        columns = {**self.columns(), **(extra or {})}
+        reader = self.spark.read.schema(ddl(columns))
         parts = (reader.parquet(path) for path in self._stored_paths() or [self.location.path])
-        return reduce(DataFrame.unionByName, parts).selectExpr(*self.spec.columns)
+        return reduce(DataFrame.unionByName, parts).selectExpr(*columns)
 
-    def read_or_empty(self) -> DataFrame:
+    def read_or_empty(self, extra: Schema | None = None) -> DataFrame:
         """Like `read`, for a table that need not have been written yet."""
-        return self.read() if self.exists() else no_rows(self.spark, self.spec.columns)
-
-    def read_evolved(self, expected: Schema | None = None) -> DataFrame:
-        """The declared and the `expected` columns, followed by any other that some file holds."""
-        rows = no_rows(self.spark, {**self.spec.columns, **(expected or {})})
-        for path in self._stored_paths():
-            if self.spark.read.schema(ddl(self.spec.columns)).parquet(path).inputFiles():
-                stored = self.spark.read.option("mergeSchema", "true").parquet(path)
-                rows = rows.unionByName(stored, allowMissingColumns=True)
-        return rows
+        return self.read(extra) if self.exists() else no_rows(self.spark, {**self.columns(), **(extra or {})})
 
     def append(self, rows: DataFrame) -> int:
         """Add rows as they are partitioned, with any columns beyond the declared ones."""
@@ -109,7 +119,7 @@ class Table:
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch of a stream. It gets a folder of its own under each date, so a repeat replaces it."""
-        batch = rows.selectExpr(*self.spec.columns).withColumn("batch_id", F.lit(batch_id))
+        batch = rows.selectExpr(*self.columns()).withColumn("batch_id", F.lit(batch_id))
         writer = batch.write.partitionBy(self.spec.partition_by, "batch_id").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location.path, "overwrite")
 
@@ -155,11 +165,11 @@ class Table:
         return inherited + ([self.location.path] if self.location.exists() else [])
 
     def _publish(self, staged: Location) -> int:
-        rows = self.spark.read.schema(ddl(self.spec.columns)).parquet((staged / _STAGED_ROWS).path)
+        rows = self.spark.read.schema(ddl(self.columns())).parquet((staged / _STAGED_ROWS).path)
         return self._replace(rows, json.loads((staged / _STAGED_DATES).read_text()), clustered=True)
 
     def _clustered(self, rows: DataFrame, dates: list[str] | None) -> DataFrame:
-        rows = rows.selectExpr(*self.spec.columns)
+        rows = rows.selectExpr(*self.columns())
         several_dates = self.spec.partition_by and (dates is None or len(dates) > 1)
         return rows.hint("rebalance", self.spec.partition_by) if several_dates else rows
 
@@ -169,7 +179,7 @@ class Table:
         if dates == []:
             return 0
         day = self.spec.partition_by
-        rows = rows.selectExpr(*self.spec.columns) if clustered else self._clustered(rows, dates)
+        rows = rows.selectExpr(*self.columns()) if clustered else self._clustered(rows, dates)
         outgoing = set(self.dates())
         if dates is not None:
             outgoing &= set(dates)
@@ -178,13 +188,13 @@ class Table:
         written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic" if dates or outgoing else "static")
         # A dynamic overwrite passes over dates that got no rows.
         for emptied in outgoing.difference(written.get("dates", [])):
-            nothing = no_rows(self.spark, self.spec.columns).drop(day)
+            nothing = no_rows(self.spark, self.columns()).drop(day)
             nothing.write.mode("overwrite").parquet((self.location / f"{day}={emptied}").path)
         return written["rows"]
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> dict:
-        if self.is_stream_sink():
-            raise ValueError(f"A stream writes {self.location.path}; readers would not see rows added by a batch.")
+        if (self.location / _STREAM_SINK_LOG).exists():
+            raise ValueError(f"Spark's file sink wrote {self.location.path}; its log would hide added rows.")
         day = self.spec.partition_by
         metrics = [F.count(F.lit(1)).alias("rows")]
         if day:

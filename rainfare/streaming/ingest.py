@@ -11,7 +11,7 @@ from rainfare.catalog import FEEDS, TRIP_FEED, WEATHER_FEED, Feed
 from rainfare.functions.times import utc_date
 from rainfare.functions.trips import VALIDITY_FIELDS, is_valid
 from rainfare.operators.merge import plan_merge
-from rainfare.plans.bronze import bronze_rows
+from rainfare.plans.bronze import land_new
 from rainfare.plans.cleaning import attach_weather, hourly_weather, latest_valid_versions, with_pickup_times
 from rainfare.schemas import subset
 from rainfare.sources.lake import Lake
@@ -37,10 +37,10 @@ def decoded_stream(lake: Lake, feed: Feed, *fields: str) -> DataFrame:
 
 
 def land_bronze(lake: Lake, topic: str, every: str | None = None) -> StreamingQuery:
-    """Append each message of a topic to its bronze table exactly once."""
+    """Append each message of a topic to its bronze table exactly once, taking over where drains have stopped."""
     feed = FEEDS[topic]
-    rows = bronze_rows(lake.topic(feed).read_stream(), feed.fields, F.current_timestamp())
-    return sinks.append_to(lake.table(feed.bronze), rows, every)
+    messages = lake.topic(feed).read_stream()
+    return sinks.for_each_batch(lake.table(feed.bronze), messages, lambda batch, _: land_new(lake, feed, batch), every)
 
 
 def pass_first_seen(lake: Lake, every: str | None = None, horizon: timedelta = TOPIC_RETENTION) -> StreamingQuery:

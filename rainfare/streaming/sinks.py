@@ -3,26 +3,20 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from rainfare.operators.joins import without_keys
 from rainfare.operators.merge import fold_into
 from rainfare.sources.tables import Table
 
 
-def append_to(table: Table, rows: DataFrame, every: str | None) -> StreamingQuery:
-    """Append a stream's rows exactly once, through Spark's file sink."""
-    if table.dates() and not table.is_stream_sink():
-        raise ValueError(f"Batch jobs wrote {table.location.path}; a stream's log would hide their rows from readers.")
-    writer = rows.writeStream.format("parquet").partitionBy(table.spec.partition_by)
-    return _start(writer.option("path", table.location.path), table, every)
-
-
 def for_each_batch(
     table: Table, rows: DataFrame, write: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
     """Call `write` with each batch's new or updated rows. After a stop, the last batch may come again."""
-    return _start(rows.writeStream.outputMode("update").foreachBatch(write), table, every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(write)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", table.side_folder("progress").path).start()
 
 
 def upsert_into(table: Table, aggregates: DataFrame, keys: Sequence[str], every: str | None) -> StreamingQuery:
@@ -33,8 +27,3 @@ def upsert_into(table: Table, aggregates: DataFrame, keys: Sequence[str], every:
 
     rows = aggregates.selectExpr(*table.spec.columns)
     return for_each_batch(table, rows, lambda updated, _: fold_into(table, updated, newest_rows), every)
-
-
-def _start(writer: DataStreamWriter, table: Table, every: str | None) -> StreamingQuery:
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", table.side_folder("progress").path).start()

@@ -63,11 +63,20 @@ def test_new_fields_widen_the_table_without_rewriting_it(lake):
     add_file(lake.root, TRIP_MESSAGES, [message(trip("new", booking_channel="app", wait_time_min=4))])
     bronze.drain(lake, "trips_raw", BOOKING_FIELDS)
 
-    assert table.read_evolved().columns == [*BRONZE_TRIPS.columns, *BOOKING_FIELDS]
-    assert rows_of(table.read_evolved(), "trip_id", *BOOKING_FIELDS) == [("new", "app", 4), ("old", None, None)]
+    assert lake.read(BRONZE_TRIPS).columns == [*BRONZE_TRIPS.columns, *BOOKING_FIELDS]
+    assert rows_of(lake.read(BRONZE_TRIPS), "trip_id", *BOOKING_FIELDS) == [("new", "app", 4), ("old", None, None)]
     assert earlier < data_files(table)
 
 
+@pytest.mark.parametrize("field", [{"wait_time_min": "string"}, {"Trip_ID": "string"}, {"reasons": "string"}])
+def test_a_field_cannot_be_declared_over_another_column(lake, field):
+    for _ in range(2):
+        bronze.declare_fields(lake, "trips_raw", BOOKING_FIELDS)
+    with pytest.raises(ValueError, match="names"):
+        bronze.declare_fields(lake, "trips_raw", field)
+    assert lake.table(BRONZE_TRIPS).added_columns() == BOOKING_FIELDS
+
+
 def test_failed_weather_responses_are_reported_and_the_rest_reaches_bronze(lake):
     hourly = {"time": ["2026-03-05T10:00"], "temperature_2m": [1.5, 9], "precipitation": [None], "wind_speed_10m": [30]}
     body = json.dumps({"hourly": hourly | {"weathercode": [61]}})

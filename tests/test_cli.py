@@ -33,7 +33,7 @@ def test_the_jobs_take_messages_to_gold_and_sql(spark, lake, run, tmp_path, caps
 
     assert rows_of(spark.read.parquet(f"{tmp_path}/uplift")) == [("Queens", 1, 0.25)]
     assert "|midday|0.5|" in capsys.readouterr().out.replace(" ", "")
-    assert rows_of(lake.table(catalog.BRONZE_TRIPS).read_evolved(), "booking_channel") == [(None,), ("app",)]
+    assert rows_of(lake.read(catalog.BRONZE_TRIPS), "booking_channel") == [(None,), ("app",)]
 
 
 def test_a_failed_gate_gives_exit_status_one(lake, run, capsys):

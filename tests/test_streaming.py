@@ -10,7 +10,7 @@ from rainfare.catalog import BRONZE_TRIPS, TRIP_MESSAGES, WEATHER_MESSAGES
 from rainfare.plans import bronze
 from rainfare.streaming import ingest, monitors, surge
 from tests.builders import add_file, message, reading, trip
-from tests.support import assert_same_rows, data_files, expected, rows_of, run_sql, stop_after_write
+from tests.support import Stopped, assert_same_rows, data_files, expected, rows_of, run_sql, stop_after_write
 
 
 def in_sending_order(data_dir, spec, parts):
@@ -72,15 +72,20 @@ def test_bronze_gets_each_message_exactly_once(spark, tmp_path):
         assert rows_of(lake.read(BRONZE_TRIPS), "trip_id") == [(None,), ("a",), ("b",), ("b",)]
 
 
-def test_drains_and_streams_refuse_to_share_a_bronze_table(lake):
-    add_file(lake.root, TRIP_MESSAGES, [message(trip("a"))])
-    add_file(lake.root, WEATHER_MESSAGES, [message(reading())])
-    bronze.drain(lake, "trips_raw")
-    catch_up(ingest.land_bronze(lake, "weather_raw"))
-    with pytest.raises(ValueError, match="Batch jobs wrote"):
-        ingest.land_bronze(lake, "trips_raw")
-    with pytest.raises(ValueError, match="A stream writes"):
-        bronze.drain(lake, "weather_raw")
+def test_drains_and_streams_take_turns_and_keep_a_field_declared_once(lake):
+    days = {"drained": "05", "declared": "06", "streamed": "07"}
+    sent = [message(trip(name, booking_channel="app"), f"2026-03-{day}T11:00") for name, day in days.items()]
+    add_file(lake.root, TRIP_MESSAGES, sent)
+    assert bronze.drain_new(lake, "trips_raw", "2026-03-05") == 1
+    bronze.declare_fields(lake, "trips_raw", {"booking_channel": "string"})
+    with stop_after_write(1), pytest.raises(Stopped):
+        bronze.drain_new(lake, "trips_raw", "2026-03-06")
+    assert bronze.drain_new(lake, "trips_raw", "2026-03-06") == 0
+    catch_up(ingest.land_bronze(Lake(lake.spark, lake.root), "trips_raw"))
+
+    assert bronze.drain_new(lake, "trips_raw") == 0
+    landed_once = [("declared", "app"), ("drained", None), ("streamed", "app")]
+    assert rows_of(lake.read(BRONZE_TRIPS), "trip_id", "booking_channel") == landed_once
 
 
 def test_enriched_trips_are_appended_once(lake, awkward_dir):
