@@ -38,6 +38,7 @@ class Feed:
 
 _ENVELOPE = {"kafka_key": "string", "kafka_partition": "int", "kafka_offset": "bigint", "kafka_ts": "timestamp"}
 _INGESTION = {"ingestion_date": "date", "ingestion_ts": "timestamp"}
+_LANDING = subset(_ENVELOPE | _INGESTION, "ingestion_ts", "kafka_offset", "kafka_partition")
 _POSITION = subset(MESSAGE_COLUMNS, "msg_partition", "msg_offset", "msg_ts")
 _PICKUP_TIMES = {"pickup_ts": "timestamp", "pickup_date": "date", "pickup_hour": "timestamp"}
 _MEASURES = subset(WEATHER_FIELDS, *WEATHER_MEASURES)
@@ -106,8 +107,11 @@ FEEDS = {feed.topic: feed for feed in (TRIP_FEED, WEATHER_FEED)}
 # Silver: one valid row per trip, with the weather of its pickup hour
 
 SILVER_TRIPS = TableSpec("silver_trips", BRONZE_TRIPS.columns | _PICKUP_TIMES | _WEATHER, "pickup_date", "trips_raw")
-SILVER_REMOVED_TRIPS = TableSpec(
-    "silver_removed_trips", subset(BRONZE_TRIPS.columns, "trip_id", "ingestion_ts", "kafka_offset", "kafka_partition")
+SILVER_REMOVED_TRIPS = TableSpec("silver_removed_trips", {"trip_id": "string"} | _LANDING)
+SILVER_WEATHER = TableSpec(
+    "silver_weather",
+    {"obs_hour": "timestamp"} | _WEATHER | {"ingested_at": "string"} | _LANDING | {"obs_date": "date"},
+    "obs_date",
 )
 QUARANTINED_TRIPS = TableSpec(
     "quarantined_trips", BRONZE_TRIPS.columns | {"reasons": "string"}, "ingestion_date", "trips_raw"
@@ -152,6 +156,7 @@ ZONE_DAILY = TableSpec(
     },
     "pickup_date",
 )
+ZONE_DAILY_TRIPS = TableSpec("zone_daily_trips", {"trip_id": "string", **_LANDING, "pickup_date": "date"}, "pickup_date")
 DIM_ZONES_LOOKUP = TableSpec(
     "dim_zones_lookup",
     {"zone_id": "int"} | ZONE_ATTRIBUTES | {"first_listed": "date", "last_listed": "date", "is_active": "boolean"},
@@ -251,8 +256,14 @@ LIVE_REJECT_ALERTS = TableSpec(
 )
 LIVE_SURGE = TableSpec("live_surge", {"pickup_borough": "string", "hour_of_day": "int"} | _FARE_UPLIFT)
 
-# What the live surge stream remembers between batches
+# What streams remember between batches
 
+ENRICHMENT_WEATHER = TableSpec(
+    "live_enrichment_weather",
+    {"obs_hour": "timestamp", **_WEATHER, "ingested_at": "string"}
+    | {"msg_offset": "bigint", "msg_partition": "int", "obs_date": "date"},
+    "obs_date",
+)
 SURGE_TRIPS = TableSpec(
     "live_surge_trips",
     subset(SILVER_TRIPS.columns, "trip_id", "pickup_borough", "fare_amount", "pickup_hour", "pickup_date") | _POSITION,

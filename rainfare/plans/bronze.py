@@ -1,6 +1,7 @@
 """Bronze: every message of a topic, typed but uncleaned, in an append-only table."""
 
 import logging
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,25 @@ _DERIVED_COLUMNS = {*SILVER_TRIPS.columns, *QUARANTINED_TRIPS.columns, *MESSAGE_
 _MAX_CLOCK_LEAD_DAYS = 1
 
 
+@dataclass(frozen=True)
+class Bookmark:
+    """The last drain that a job has applied, kept in the job's status."""
+
+    lake: Lake
+    job: str
+
+    def get(self) -> datetime:
+        return datetime.fromisoformat(self.lake.status(self.job).get("seen", BEFORE_ANY_DRAIN))
+
+    def set(self, drain: datetime) -> None:
+        self.lake.mark(self.job, "caught up", seen=drain.isoformat())
+
+    def rewind(self, moment: datetime) -> None:
+        """Let all drains after `moment` count as new again."""
+        if moment < self.get():
+            self.set(moment)
+
+
 def bronze_rows(messages: DataFrame, fields: Schema, ingestion_ts: Column) -> DataFrame:
     """One row per message: its place in the topic, its typed fields and the time at which it was landed."""
     return decode(messages, fields).select(

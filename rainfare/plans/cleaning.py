@@ -4,7 +4,6 @@ The order of the steps matters. Invalid rows go first, so that a bad correction
 Times are read after the latest version is chosen, so that a trip belongs to that version's date alone.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,18 +41,16 @@ def latest_valid_versions(rows: DataFrame, order: Sequence[str] = LANDING_ORDER)
 def clean_trips(bronze_trips: DataFrame, dates: Sequence[Day] | None = None) -> DataFrame:
     """One row per trip, of all pickup dates or of the given ones.
 
-    For given dates, drains before the first that mentions them are skipped, and only ids with a version on one
-    of them are shuffled. A version of a distant date can do no more than take its trip away, so it travels
-    without its details.
+    For given dates, only ids with a version on one of them are shuffled. A version of a distant date can do no more
+    than take its trip away, so it travels without its details.
     """
     if dates is None:
         return latest_valid_versions(bronze_trips).where(F.col("pickup_ts").isNotNull())
     is_near, is_wanted = may_fall_on(F.col("pickup_datetime"), dates), among("pickup_date", dates)
-    recent = _from_first_landing(bronze_trips, is_near)
-    candidates = with_pickup_times(recent.where(is_near)).where(is_wanted)
-    details = [name for name in recent.columns if name not in ("trip_id", *LANDING_ORDER)]
+    candidates = with_pickup_times(bronze_trips.where(is_near)).where(is_wanted)
+    details = [name for name in bronze_trips.columns if name not in ("trip_id", *LANDING_ORDER)]
     versions = (
-        narrow_to_keys(recent.where(is_valid()), candidates, "trip_id")
+        narrow_to_keys(bronze_trips.where(is_valid()), candidates, "trip_id")
         .withColumn("_is_near", is_near)
         .withColumns({name: F.expr(f"if(_is_near, `{name}`, NULL)") for name in details})
         .drop("_is_near")
@@ -101,12 +98,3 @@ def attach_weather(trips: DataFrame, weather: DataFrame, *, by_borough: bool = F
     keys = {"pickup_hour": "obs_hour"} | ({"pickup_borough": "borough"} if by_borough else {})
     renamed = [F.col(theirs).alias(ours) for ours, theirs in keys.items()]
     return trips.join(lookup_side(weather.select(*renamed, *WEATHER_MEASURES, "is_bad_weather")), list(keys), "left")
-
-
-def _from_first_landing(bronze: DataFrame, matters: Column) -> DataFrame:
-    """Leave out the ingestion dates whose rows were all landed before the first row that matters."""
-    landed_at = F.unix_micros("ingestion_ts")
-    spans = F.min(F.when(matters, landed_at)).alias("first"), F.max(landed_at).alias("last")
-    days = bronze.groupBy("ingestion_date").agg(*spans).collect()
-    first = min((day.first for day in days if day.first is not None), default=math.inf)
-    return bronze.where(among("ingestion_date", [day.ingestion_date for day in days if day.last >= first]))

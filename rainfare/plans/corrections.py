@@ -1,67 +1,59 @@
 """Bringing stored silver up to date with late trips, corrected trips and revised weather."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, SILVER_REMOVED_TRIPS, SILVER_TRIPS
+from rainfare.catalog import BRONZE_TRIPS, SILVER_REMOVED_TRIPS, SILVER_TRIPS
 from rainfare.functions.columns import same_values
-from rainfare.functions.times import parse_instant, utc_date
-from rainfare.functions.trips import is_valid
-from rainfare.operators.joins import narrow_to_keys
-from rainfare.operators.latest import latest_values
-from rainfare.operators.merge import plan_merge
+from rainfare.operators.merge import judge_updates, plan_merge
 from rainfare.plans import silver
-from rainfare.plans.bronze import landed, last_drain_time
-from rainfare.plans.cleaning import LANDING_ORDER, attach_weather, hourly_weather, latest_valid_versions
+from rainfare.plans.bronze import Bookmark, landed, last_drain_time
+from rainfare.plans.cleaning import LANDING_ORDER, attach_weather, latest_valid_versions
+from rainfare.plans.weather import refresh_hours
 from rainfare.schemas import WEATHER_MEASURES
-from rainfare.session import materialize
+from rainfare.session import materialize, materialize_measured
 from rainfare.sources.lake import Lake
-from rainfare.sources.tables import among, distinct_dates
+from rainfare.sources.tables import among, dates_among, distinct_dates
 
 log = logging.getLogger(__name__)
 
 
-def changes_by_date(bronze_trips: DataFrame, since: datetime) -> DataFrame:
-    """Per pickup date that rows landed after `since` touch, the trips that they `added`, `removed` and `replaced`.
+def changes_by_date(late_rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per pickup date, the `stored` trips that some later bronze rows have `added`, `removed` and `replaced`.
 
-    A trip that moves is removed from one date and added to another.
+    A trip that moves is removed from one date and added to another. Only ids, versions and dates of `stored` are read.
     """
-    valid = bronze_trips.where(is_valid())
-    is_late = F.col("ingestion_ts") > F.lit(since)
-    winners = (
-        narrow_to_keys(valid, valid.where(is_late), "trip_id")
-        .groupBy("trip_id")
-        .agg(
-            latest_values(LANDING_ORDER, ["pickup_datetime"], ~is_late).alias("old"),
-            latest_values(LANDING_ORDER, ["pickup_datetime"], is_late).alias("new"),
-        )
-        .where(F.col("new").isNotNull())
-    )
-    dates = [utc_date(parse_instant(F.col(f"{side}.pickup_datetime"))).alias(side) for side in ("old", "new")]
-    moves = winners.groupBy(*dates).count()
-
-    was_here, is_here = (F.col(side).eqNullSafe(F.col("pickup_date")) for side in ("old", "new"))
+    judged = judge_updates(latest_valid_versions(late_rows), stored, "trip_id", LANDING_ORDER, "pickup_date")
+    moves = judged.where(F.col("merge_action") != "stale").groupBy("stored_dates", "pickup_date").count()
+    moves = moves.toDF("old", "new", "trips")
+    was_here, is_here = F.array_contains("old", F.col("pickup_date")), F.col("new").eqNullSafe(F.col("pickup_date"))
     kinds = {"added": is_here & ~was_here, "removed": was_here & ~is_here, "replaced": was_here & is_here}
     return (
-        moves.withColumn("pickup_date", F.explode(F.array_compact(F.array_distinct(F.array("old", "new")))))
+        moves.withColumn("pickup_date", F.explode(F.array_compact(F.array_union("old", F.array("new")))))
         .groupBy("pickup_date")
-        .agg(*[F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(kind) for kind, applies in kinds.items()])
+        .agg(*[F.sum(F.when(applies, F.col("trips")).otherwise(0)).alias(kind) for kind, applies in kinds.items()])
     )
 
 
 def rebuild_late_dates(lake: Lake, since: datetime) -> DataFrame:
-    """Rebuild the silver dates that trips landed after `since` touch, and report on every date.
+    """Rebuild the silver dates that trips landed after `since` change, and report on every date.
 
-    The dates follow from bronze alone, so a run that is repeated after a stop rebuilds the same ones.
+    The dates are noted before they are written, so a run that is repeated after a stop rebuilds them all.
     """
     table = lake.table(SILVER_TRIPS)
-    before = table.read_or_empty().groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips_before"))
-    changes = changes_by_date(lake.read(BRONZE_TRIPS), since).withColumn("rebuilt", F.lit(True))
-    report = materialize(before.join(changes, "pickup_date", "full"))
-    silver.rebuild(lake, distinct_dates(report.where("rebuilt"), "pickup_date"))
+    table.recover()
+    stored = table.read_or_empty()
+    before = stored.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips_before"))
+    changes = changes_by_date(landed(lake.table(BRONZE_TRIPS), after=since), stored).withColumn("rebuilt", F.lit(True))
+    report, changed = materialize_measured(
+        before.join(changes, "pickup_date", "full"), dates=dates_among(F.when(F.col("rebuilt"), F.col("pickup_date")))
+    )
+    with lake.owing(silver.LATE_TRIPS_JOB, changed["dates"]) as dates:
+        silver.rebuild(lake, dates)
 
     after = table.read_or_empty().groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips_after"))
     return (
@@ -73,12 +65,12 @@ def rebuild_late_dates(lake: Lake, since: datetime) -> DataFrame:
 
 
 def upsert_late_trips(lake: Lake, since: datetime) -> DataFrame:
-    """Merge the trips landed after `since` into silver by id, without reading older bronze trips.
+    """Merge the trips landed after `since` into silver by id, without reading older bronze.
 
     Returns `trip_id` and `merge_action` (inserted, updated or removed) for each trip that changed.
     """
     winners = latest_valid_versions(landed(lake.table(BRONZE_TRIPS), after=since))
-    updates = attach_weather(winners, hourly_weather(lake.table(BRONZE_WEATHER).read_or_empty()))
+    updates = attach_weather(winners, refresh_hours(lake))
     merge = plan_merge(lake.table(SILVER_TRIPS), lake.table(SILVER_REMOVED_TRIPS), updates, "trip_id", LANDING_ORDER)
     merge.apply()
     log.info("Merged late trips into %d silver dates", len(merge.dates))
@@ -86,30 +78,52 @@ def upsert_late_trips(lake: Lake, since: datetime) -> DataFrame:
 
 
 def apply_late_trips(lake: Lake, since: datetime | None = None, *, merge: bool = False) -> DataFrame:
-    """The scheduled form of both corrections: without `since`, it carries on from the last drain that it applied."""
-    since = since or silver.caught_up_through(lake)
-    seen = last_drain_time(landed(lake.table(BRONZE_TRIPS), after=since)) or since
+    """The scheduled form of both corrections: without `since`, it carries on from the last drain that it applied.
+
+    A `since` beyond that drain leaves a gap, so the next scheduled run still starts before it.
+    """
+    bookmark = Bookmark(lake, silver.LATE_TRIPS_JOB)
+    applied = bookmark.get()
+    since = since or applied
+    seen = last_drain_time(landed(lake.table(BRONZE_TRIPS), after=since))
     report = upsert_late_trips(lake, since) if merge else rebuild_late_dates(lake, since)
-    silver.mark_caught_up(lake, seen)
+    if seen and since <= applied:
+        bookmark.set(seen)
     return report
 
 
 def restate_weather(lake: Lake) -> DataFrame:
-    """Give stored trips the weather that bronze now has for their hour, rewriting only dates with a change.
+    """Give stored trips the weather that bronze now has for their hour, and return those that changed.
+
+    Only the silver dates with an hour whose last reading was landed since the previous run are opened.
+    """
+    hours, bookmark = refresh_hours(lake), Bookmark(lake, silver.LATE_WEATHER_JOB)
+    revised = materialize(hours.where(F.col("ingestion_ts") > F.lit(bookmark.get())))
+    changed = restate_dates(lake, hours, distinct_dates(revised, "obs_date"))
+    if seen := last_drain_time(revised):
+        bookmark.set(seen)
+    return changed
+
+
+def restate_dates(lake: Lake, hours: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """Give the stored trips of some dates the weather of `hours`, rewriting only dates with a change.
 
     Returns the changed trips with their new measures and both flags.
     """
     table = lake.table(SILVER_TRIPS)
     table.recover()
     old_names = {name: f"old_{name}" for name in WEATHER_MEASURES}
-    stored = table.read().withColumnsRenamed(old_names | {"is_bad_weather": "was_bad_weather"})
-    restated = attach_weather(stored, hourly_weather(lake.read(BRONZE_WEATHER)))
-    changed = materialize(
+    stored = table.read_or_empty().where(among("pickup_date", dates))
+    restated = attach_weather(
+        stored.withColumnsRenamed(old_names | {"is_bad_weather": "was_bad_weather"}),
+        hours.where(among("obs_date", dates)),
+    )
+    changed, found = materialize_measured(
         restated.where(~same_values(WEATHER_MEASURES, list(old_names.values()))).select(
             "trip_id", "pickup_date", "pickup_hour", *WEATHER_MEASURES, "was_bad_weather", "is_bad_weather"
-        )
+        ),
+        dates=dates_among("pickup_date"),
     )
-    dates = distinct_dates(changed, "pickup_date")
-    table.rewrite(restated.where(among("pickup_date", dates)), dates)
-    log.info("Restated the weather of %d silver dates", len(dates))
+    table.rewrite(restated.where(among("pickup_date", found["dates"])), found["dates"])
+    log.info("Restated the weather of %d silver dates", len(found["dates"]))
     return changed.drop("pickup_date")

@@ -3,6 +3,7 @@
 import logging
 from datetime import datetime
 
+from rainfare import catalog
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, DIM_ZONES, FCT_TRIPS, SILVER_TRIPS, SURGE_METRICS, ZONE_DAILY
 from rainfare.functions.times import utc_date
 from rainfare.plans import marts, silver
@@ -10,7 +11,7 @@ from rainfare.plans.bronze import BEFORE_ANY_DRAIN, landed, last_drain_time
 from rainfare.plans.cleaning import with_observation_hour
 from rainfare.plans.corrections import changes_by_date
 from rainfare.quality.gates import Verdict, check_gold
-from rainfare.session import run_together
+from rainfare.session import materialize, run_together
 from rainfare.sources.lake import Lake
 from rainfare.sources.tables import distinct_dates
 
@@ -52,10 +53,11 @@ def refresh_zone_daily(lake: Lake, as_of: datetime | None = None) -> int:
     """Bring the daily zone mart up to `as_of`, or up to now, and return the number of rows written.
 
     The first run builds every date. Each run records the last drain that it saw of both bronze tables,
-    and the next one replaces only the dates that later drains touch.
+    and the next one replaces only the dates that later drains touch. The id, version and date of every counted trip
+    are kept beside the mart, so that the date which a corrected trip leaves is found without reading old bronze.
     """
-    table = lake.table(ZONE_DAILY)
-    saved = lake.status(ZONE_DAILY.name).get("seen", {}) if table.exists() else {}
+    table, counted = lake.table(ZONE_DAILY), lake.table(catalog.ZONE_DAILY_TRIPS)
+    saved = lake.status(ZONE_DAILY.name).get("seen", {}) if table.exists() and counted.exists() else {}
     since, arrived, seen = {}, {}, {}
     for name, spec in (("trips", BRONZE_TRIPS), ("weather", BRONZE_WEATHER)):
         since[name] = datetime.fromisoformat(saved.get(name, BEFORE_ANY_DRAIN))
@@ -64,12 +66,17 @@ def refresh_zone_daily(lake: Lake, as_of: datetime | None = None) -> int:
     if seen == saved:
         return 0
 
-    dates = None
+    touched = []
     if saved:
-        changes = changes_by_date(landed(lake.table(BRONZE_TRIPS), through=as_of), since["trips"])
+        changes = changes_by_date(arrived["trips"], counted.read())
         revised = with_observation_hour(arrived["weather"]).select(utc_date("obs_hour"))
-        dates = distinct_dates(changes.select("pickup_date").union(revised), "pickup_date")
-    written = table.replace(marts.zone_daily(silver.derive(lake, dates, as_of)), dates)
-    lake.mark(ZONE_DAILY.name, "complete", seen=seen, refreshed_dates=dates)
+        touched = distinct_dates(changes.select("pickup_date").union(revised), "pickup_date")
+    with lake.owing(ZONE_DAILY.name, touched) as owed:
+        dates = owed if saved else None
+        trips = materialize(silver.derive(lake, dates, as_of).select(*counted.spec.columns, *marts.ZONE_DAILY_INPUTS))
+        written, _ = run_together(
+            lake.spark, lambda: table.replace(marts.zone_daily(trips), dates), lambda: counted.replace(trips, dates)
+        )
+        lake.mark(ZONE_DAILY.name, "complete", seen=seen, refreshed_dates=dates)
     log.info("Wrote %d rows of %s", written, ZONE_DAILY.name)
     return written

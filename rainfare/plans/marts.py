@@ -9,6 +9,8 @@ from rainfare.functions.trips import daypart, revenue, revenue_per_mile, tip_rat
 from rainfare.functions.weather import fare_uplift, means_by_weather, trips_by_weather
 from rainfare.schemas import TRIP_FIELDS, WEATHER_MEASURES
 
+ZONE_DAILY_INPUTS = ("pickup_zone_id", "fare_amount", "total_amount", "is_bad_weather")
+
 
 def staged_trips(silver: DataFrame) -> DataFrame:
     """Silver as analysts see it: parsed times instead of time text, and nothing about how rows arrived."""

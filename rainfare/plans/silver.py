@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, QUARANTINED_TRIPS, SILVER_TRIPS
 from rainfare.functions.times import Day, may_fall_on, parse_instant
 from rainfare.functions.trips import breaks, is_valid, validity_rules
-from rainfare.plans.bronze import BEFORE_ANY_DRAIN, landed
+from rainfare.plans.bronze import Bookmark, landed
 from rainfare.plans.cleaning import attach_weather, clean_trips, hourly_weather
+from rainfare.plans.drains import rows_bearing_on
 from rainfare.schemas import WEATHER_MEASURES
 from rainfare.session import materialize
 from rainfare.sources.lake import Lake
@@ -19,14 +20,22 @@ from rainfare.sources.tables import among
 
 log = logging.getLogger(__name__)
 
+# The names under which the two corrections of silver keep their bookmarks.
+LATE_TRIPS_JOB = SILVER_TRIPS.name
+LATE_WEATHER_JOB = "late_weather"
+
 
 def derive(lake: Lake, dates: Sequence[Day] | None = None, as_of: datetime | None = None) -> DataFrame:
     """The silver rows of the given dates, or of all, as bronze gives them now or gave them at `as_of`."""
     readings = landed(lake.table(BRONZE_WEATHER), through=as_of, missing_ok=True)
-    if dates is not None:
+    if dates is None:
+        versions = landed(lake.table(BRONZE_TRIPS), through=as_of)
+    else:
         readings = readings.where(may_fall_on(F.col("observation_time"), dates))
-    trips = clean_trips(landed(lake.table(BRONZE_TRIPS), through=as_of), dates)
-    return attach_weather(trips, hourly_weather(readings))
+        versions = rows_bearing_on(lake, dates)
+        if as_of:
+            versions = versions.where(F.col("ingestion_ts") <= F.lit(as_of))
+    return attach_weather(clean_trips(versions, dates), hourly_weather(readings))
 
 
 def derive_trips(lake: Lake) -> DataFrame:
@@ -45,8 +54,11 @@ def rebuild(lake: Lake, dates: Sequence[Day] | None = None, as_of: datetime | No
 
     With `as_of`, the rows are restored to what was known at that moment, and later drains count as late again.
     """
-    if as_of and as_of < caught_up_through(lake):
-        mark_caught_up(lake, as_of)
+    if dates is not None and not dates:
+        return 0
+    if as_of:
+        for job in (LATE_TRIPS_JOB, LATE_WEATHER_JOB):
+            Bookmark(lake, job).rewind(as_of)
     written = lake.table(SILVER_TRIPS).replace(derive(lake, dates, as_of), dates)
     log.info("Wrote %d silver rows for %s dates", written, "all" if dates is None else len(dates))
     return written
@@ -57,16 +69,6 @@ def rebuild_day(lake: Lake, day: Day | None = None) -> int:
     return rebuild(lake, [day or datetime.now(UTC).date()])
 
 
-def caught_up_through(lake: Lake) -> datetime:
-    """The last drain whose late trips are known to have reached every date."""
-    return datetime.fromisoformat(lake.status(SILVER_TRIPS.name).get("seen", BEFORE_ANY_DRAIN))
-
-
-def mark_caught_up(lake: Lake, drain: datetime) -> None:
-    """Record what `caught_up_through` is to return."""
-    lake.mark(SILVER_TRIPS.name, "caught up", seen=drain.isoformat())
-
-
 def rejected_rows(bronze_trips: DataFrame) -> DataFrame:
     """Every row that cleaning would drop, with the names of the broken rules in `reasons`."""
     has_readable_time = parse_instant(F.col("pickup_datetime")).isNotNull()

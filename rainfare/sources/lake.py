@@ -1,6 +1,8 @@
 """The lake: one root folder that holds the tables, the topics and the status of each job."""
 
 import json
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -57,5 +59,14 @@ class Lake:
         file = self._status_file(job)
         return json.loads(file.read_text() or "{}") if file.exists() else {}
 
+    @contextmanager
+    def owing(self, job: str, dates: Iterable[str]) -> Iterator[list[str]]:
+        """Note dates as owed by a job until the block ends well. Yields them, with any that a stopped run still owes."""
+        name = f"{job}-dates"
+        owed = sorted({*dates, *self.status(name).get("dates", [])})
+        self.mark(name, "owed", dates=owed)
+        yield owed
+        self.mark(name, "settled")
+
     def _status_file(self, job: str) -> Location:
         return Location(self.spark, f"{self.root}/_status/{job}.json")

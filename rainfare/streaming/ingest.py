@@ -13,6 +13,7 @@ from rainfare.functions.trips import VALIDITY_FIELDS, is_valid
 from rainfare.operators.merge import plan_merge
 from rainfare.plans.bronze import land_new
 from rainfare.plans.cleaning import attach_weather, hourly_weather, latest_valid_versions, with_pickup_times
+from rainfare.plans.weather import fold_readings
 from rainfare.schemas import subset
 from rainfare.sources.lake import Lake
 from rainfare.sources.topics import decode
@@ -36,6 +37,12 @@ def decoded_stream(lake: Lake, feed: Feed, *fields: str) -> DataFrame:
     return messages.drop("msg_key", "msg_value", "topic")
 
 
+def both_topics(lake: Lake) -> DataFrame:
+    """The messages of both topics as one stream, so that tables which depend on both have one writer."""
+    trips, readings = (lake.topic(feed).read_stream().withColumn("topic", F.lit(feed.topic)) for feed in FEEDS.values())
+    return trips.unionByName(readings)
+
+
 def land_bronze(lake: Lake, topic: str, every: str | None = None) -> StreamingQuery:
     """Append each message of a topic to its bronze table exactly once, taking over where drains have stopped."""
     feed = FEEDS[topic]
@@ -63,15 +70,19 @@ def pass_first_seen(lake: Lake, every: str | None = None, horizon: timedelta = T
 def enrich_with_weather(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each valid trip message with the weather of its pickup hour.
 
-    The weather topic is read anew for each batch, so a stream that runs for weeks never works with stale weather.
+    Before each batch, the weather messages that are new since the last one are folded into an hourly table. So a stream
+    that runs for weeks never works with stale weather, and parses each reading once.
     """
-    table = lake.table(catalog.LIVE_ENRICHED_TRIPS)
+    table, hours = lake.table(catalog.LIVE_ENRICHED_TRIPS), lake.table(catalog.ENRICHMENT_WEATHER)
     kept = [name for name in table.spec.columns if name in TRIP_FEED.fields]
     valid = decoded_stream(lake, TRIP_FEED, *kept, *VALIDITY_FIELDS, "pickup_datetime").where(is_valid())
 
+    def fold(readings: DataFrame, _: int) -> None:
+        fold_readings(hours, readings, TOPIC_ORDER)
+
     def write(trips: DataFrame, batch_id: int) -> None:
-        readings = decode(lake.topic(WEATHER_FEED).read(), WEATHER_FEED.fields)
-        enriched = attach_weather(trips, hourly_weather(readings, tiebreak=TOPIC_ORDER))
+        sinks.for_each_batch(hours, decoded_stream(lake, WEATHER_FEED), fold, every=None).awaitTermination()
+        enriched = attach_weather(trips, hours.read_or_empty())
         table.add_batch(enriched.withColumn("msg_date", utc_date("msg_ts")), batch_id)
 
     return sinks.for_each_batch(table, with_pickup_times(valid).dropna(subset=["pickup_ts"]), write, every)

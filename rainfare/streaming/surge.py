@@ -19,18 +19,18 @@ from rainfare.catalog import (
     WEATHER_FEED,
 )
 from rainfare.functions.columns import sum_or_zero
-from rainfare.functions.times import hour_of_day, utc_date
+from rainfare.functions.times import hour_of_day
 from rainfare.functions.trips import VALIDITY_FIELDS, trip_count
 from rainfare.functions.weather import fare_uplift, in_bad_weather, in_good_weather
-from rainfare.operators.latest import latest_by
-from rainfare.operators.merge import fold_into, plan_merge
-from rainfare.plans.cleaning import hourly_weather, latest_valid_versions
+from rainfare.operators.merge import plan_merge
+from rainfare.plans.cleaning import latest_valid_versions
+from rainfare.plans.weather import fold_readings
 from rainfare.schemas import subset
 from rainfare.session import run_together
 from rainfare.sources.lake import Lake
 from rainfare.sources.topics import decode
 from rainfare.streaming import sinks
-from rainfare.streaming.ingest import SENDING_ORDER, TOPIC_ORDER
+from rainfare.streaming.ingest import SENDING_ORDER, TOPIC_ORDER, both_topics
 
 _TRIP_FIELDS = subset(TRIP_FEED.fields, "trip_id", "pickup_datetime", "pickup_borough", *VALIDITY_FIELDS)
 
@@ -38,17 +38,13 @@ _TRIP_FIELDS = subset(TRIP_FEED.fields, "trip_id", "pickup_datetime", "pickup_bo
 def track_surge(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the fare uplift per borough and hour of day in a table, following corrections and weather revisions."""
     table = lake.table(LIVE_SURGE)
-    # One query reads both topics, so that the tables have one writer.
-    trips, readings = (
-        lake.topic(feed).read_stream().withColumn("topic", F.lit(feed.topic)) for feed in (TRIP_FEED, WEATHER_FEED)
-    )
 
     def write(messages: DataFrame, _: int) -> None:
         run_together(lake.spark, lambda: _merge_trips(lake, messages), lambda: _merge_weather(lake, messages))
         fares, weather = (lake.table(spec).read_or_empty() for spec in (SURGE_HOURLY_FARES, SURGE_WEATHER))
         table.replace(_uplift(fares, weather))
 
-    return sinks.for_each_batch(table, trips.unionByName(readings), write, every)
+    return sinks.for_each_batch(table, both_topics(lake), write, every)
 
 
 def _merge_trips(lake: Lake, messages: DataFrame) -> None:
@@ -62,12 +58,8 @@ def _merge_trips(lake: Lake, messages: DataFrame) -> None:
 
 
 def _merge_weather(lake: Lake, messages: DataFrame) -> None:
-    def last_fetched(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        return latest_by(stored.unionByName(arriving), ["obs_hour"], ["ingested_at", *TOPIC_ORDER])
-
     readings = decode(messages.where(F.col("topic") == WEATHER_FEED.topic), WEATHER_FEED.fields)
-    hours = hourly_weather(readings, tiebreak=TOPIC_ORDER).withColumn("obs_date", utc_date("obs_hour"))
-    fold_into(lake.table(SURGE_WEATHER), hours.select(*SURGE_WEATHER.columns), last_fetched)
+    fold_readings(lake.table(SURGE_WEATHER), readings, TOPIC_ORDER)
 
 
 def _uplift(hourly_fares: DataFrame, weather: DataFrame) -> DataFrame:

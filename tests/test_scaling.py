@@ -1,17 +1,17 @@
 """What the plans promise for large tables: pruned scans, checked broadcasts and no hot key in one task."""
 
-import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from rainfare import Lake
-from rainfare.catalog import BRONZE_TRIPS
+from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, SILVER_TRIPS, ZONE_DAILY
 from rainfare.operators.joins import BROADCAST_LIMIT_SETTING
-from rainfare.plans import bronze, cleaning, corrections
+from rainfare.plans import bronze, cleaning, corrections, daily, gold, silver
 from rainfare.quality import attrition, landing
 from rainfare.reports import queries as reports
-from tests.builders import append, frame, landed, trip, utc
+from tests.builders import append, frame, landed, reading, trip, utc
 from tests.support import assert_same_rows, executed_plan, expected, rows_of, settings, shuffled_rows
 
 COPIES = 200_000
@@ -27,12 +27,16 @@ def one_hot_trip(spark):
     return spark.range(COPIES, numPartitions=TASKS).withColumns(values).drop("id")
 
 
+def first_version(rows):
+    return cleaning.with_pickup_times(rows.where("kafka_offset = 0"))
+
+
 @pytest.mark.parametrize(
     "job",
     [
         cleaning.clean_trips,
         pytest.param(lambda rows: cleaning.clean_trips(rows, ["2026-03-05"]), id="clean_one_date"),
-        pytest.param(lambda rows: corrections.changes_by_date(rows, utc("2026-03-01")), id="changes_by_date"),
+        pytest.param(lambda rows: corrections.changes_by_date(rows, first_version(rows)), id="changes_by_date"),
         attrition.reject_report,
         attrition.staleness_audit,
         landing.distinct_trips,
@@ -51,12 +55,53 @@ def test_one_date_shuffles_a_small_part_of_bronze(spark, sample_dir):
     assert max(shuffled_rows(cleaning.clean_trips(bronze_trips, ["2026-03-05"]))) < bronze_trips.count() / 10
 
 
-def test_one_date_skips_the_drains_before_its_first_mention(lake):
-    rows = [landed(trip(f"{day}", f"2026-03-0{day}T10:00"), f"2026-03-0{day + 1}T00:05") for day in (1, 5, 8)]
-    append(lake, BRONZE_TRIPS, rows)
-    plan = executed_plan(cleaning.clean_trips(lake.read(BRONZE_TRIPS), ["2026-03-05"]))
-    assert re.findall(r"PartitionFilters: [^]]* IN \((.*?)\)", plan) == ["2026-03-06,2026-03-09"] * 2
-    assert plan.count("FileScan") == 2
+def plant_junk(lake, spec, *days):
+    """A made-up file that fails any job which opens these days of March."""
+    for day in days:
+        folder = Path(lake.table(spec).location.path, f"{spec.partition_by}=2026-03-{day:02}")
+        (folder / "junk.parquet").write_text("not Parquet")
+
+
+def landed_on(day, trip_id, pickup_day):
+    return landed(trip(trip_id, f"2026-03-{pickup_day:02}T10:00"), f"2026-03-{day:02}T00:05")
+
+
+@pytest.mark.parametrize("job", [silver.rebuild_day, daily.run_day])
+def test_a_repeated_day_opens_only_the_drains_that_bear_on_it(lake, job):
+    strays = [landed_on(3, "stray", 8), landed_on(3, "withdrawn", 8), landed_on(5, "withdrawn", 4)]
+    append(lake, BRONZE_TRIPS, strays + [landed_on(day, f"t{day}", day - 1) for day in range(2, 13)])
+    for _ in range(2):
+        job(lake, "2026-03-08")
+        assert rows_of(lake.read(SILVER_TRIPS), "trip_id") == [("stray",), ("t9",)]
+        plant_junk(lake, BRONZE_TRIPS, 2, 4, 6, 7, 8, 10, 11)
+
+    append(lake, BRONZE_TRIPS, [landed_on(12, "t9", 11)])
+    job(lake, "2026-03-08")
+    assert rows_of(lake.read(SILVER_TRIPS), "trip_id") == [("stray",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "spec"), [(corrections.apply_late_trips, SILVER_TRIPS), (gold.refresh_zone_daily, ZONE_DAILY)]
+)
+def test_late_trips_find_their_old_dates_without_old_bronze(lake, job, spec):
+    for days in (range(2, 8), [8]):
+        append(lake, BRONZE_TRIPS, [landed_on(day, f"t{day}", day - 1) for day in days])
+        job(lake)
+    plant_junk(lake, BRONZE_TRIPS, 2, 3, 4, 5, 6)
+    append(lake, BRONZE_TRIPS, [landed_on(9, "t7", 8)])
+    job(lake)
+    assert [day.day for (day,) in rows_of(lake.read(spec), "pickup_date")] == [1, 2, 3, 4, 5, 7, 8]
+
+
+def test_a_restatement_opens_only_new_readings_and_the_silver_dates_that_they_revise(lake):
+    append(lake, BRONZE_TRIPS, [landed_on(day + 1, f"t{day}", day) for day in (1, 2, 3)])
+    append(lake, BRONZE_WEATHER, [landed(reading(f"2026-03-0{day}T10:00"), f"2026-03-0{day + 1}") for day in (1, 2, 3)])
+    silver.rebuild(lake)
+    assert corrections.restate_weather(lake).isEmpty()
+    plant_junk(lake, SILVER_TRIPS, 1, 3)
+    plant_junk(lake, BRONZE_WEATHER, 2, 3)
+    append(lake, BRONZE_WEATHER, [landed(reading("2026-03-02T10:00", precipitation_mm=5.0), "2026-03-06")])
+    assert rows_of(corrections.restate_weather(lake), "trip_id", "is_bad_weather") == [("t2", True)]
 
 
 def test_the_headline_query_prunes_its_scan_and_shuffles_trips_once(spark, sample_dir):

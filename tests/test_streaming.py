@@ -112,6 +112,16 @@ def test_a_running_stream_sees_weather_that_arrives_after_its_start(lake):
     assert rows_of(enriched, "trip_id", "is_bad_weather") == [("before", None), ("later", True)]
 
 
+def test_a_batch_without_new_weather_parses_none(lake):
+    add_file(lake.root, WEATHER_MESSAGES, [message(reading(precipitation_mm=3.0))])
+    for name in "ab":
+        add_file(lake.root, TRIP_MESSAGES, [message(trip(name))])
+        catch_up(ingest.enrich_with_weather(lake))
+        for path in data_files(lake.table(WEATHER_MESSAGES)):
+            Path(path).write_text("not Parquet")
+    assert rows_of(lake.read(catalog.LIVE_ENRICHED_TRIPS), "trip_id", "is_bad_weather") == [("a", True), ("b", True)]
+
+
 def test_an_id_is_remembered_for_the_horizon_and_then_forgotten(lake):
     for name, sent in (("a", "03-01T23:00"), ("a", "03-02T23:00"), ("b", "03-06T00:00"), ("a", "03-09T00:00")):
         add_file(lake.root, TRIP_MESSAGES, [message(trip(name), f"2026-{sent}")])
