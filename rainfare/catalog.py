@@ -254,6 +254,8 @@ LIVE_REJECT_ALERTS = TableSpec(
     | {"messages": "bigint", "rejected": "bigint", "reject_share": "double", "alert": "boolean", "window_date": "date"},
     "window_date",
 )
+OVERDUE_FIRST_SEEN = TableSpec("overdue_first_seen", {"trip_id": "string", **_POSITION, "msg_date": "date"}, "msg_date")
+OVERDUE_ZONE_HOURLY = TableSpec("overdue_zone_hourly", OVERDUE_FIRST_SEEN.columns, "msg_date")
 LIVE_SURGE = TableSpec("live_surge", {"pickup_borough": "string", "hour_of_day": "int"} | _FARE_UPLIFT)
 
 # What streams remember between batches

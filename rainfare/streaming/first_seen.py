@@ -5,10 +5,19 @@ Here the first row is a windowed aggregate instead: it is deterministic, copies
 and the watermark still ends each key's state.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from rainfare.functions.times import utc_date
+from rainfare.session import materialize, materialize_measured
+from rainfare.sources.tables import Table
+from rainfare.streaming import sinks
+
+log = logging.getLogger(__name__)
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,3 +50,35 @@ def newly_seen(updates: DataFrame) -> DataFrame:
     """The first rows that arrived in this very batch."""
     arrived_now = updates.where(F.col("first.batch_time") == F.col("last_batch_time"))
     return arrived_now.select("*", "first.*").drop("first", "batch_time", "last_batch_time")
+
+
+def start_guarded(
+    table: Table,
+    overdue: Table,
+    messages: DataFrame,
+    window: Column,
+    tracked: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Call `write` with each batch's updates of `tracked`, and add the messages that its watermark drops to `overdue`.
+
+    Spark drops such rows without a trace. So the messages also pass by the aggregate, and those that updated none of
+    their windows are the dropped ones. The first batch has no watermark yet.
+    """
+    place = [name for name in overdue.spec.columns if name != "msg_date"]
+
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch) if batch_id else batch
+        updates = batch.where(F.col("first").isNotNull()).select(*tracked.columns)
+        if batch_id:
+            sent = batch.where(F.col("first").isNull()).select("window", *place)
+            reached = sent.join(updates, ["window", "trip_id"], "left").groupBy(*place).agg(F.count("first").alias("n"))
+            dropped, found = materialize_measured(reached.where(F.col("n") == 0), rows=F.count("*"))
+            if found["rows"]:
+                overdue.add_batch(dropped.withColumn("msg_date", utc_date("msg_ts")), batch_id)
+                log.warning("Set %d messages aside in %s; allow more lag", found["rows"], overdue.spec.name)
+        write(updates, batch_id)
+
+    both = tracked.unionByName(messages.select(window, *place), allowMissingColumns=True)
+    return sinks.for_each_batch(table, both, guarded, every)

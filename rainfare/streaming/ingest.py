@@ -24,6 +24,8 @@ SENDING_ORDER = ("msg_ts", "msg_offset", "msg_partition")
 TOPIC_ORDER = ("msg_offset", "msg_partition")
 
 TOPIC_RETENTION = timedelta(days=7)
+# How far one partition of a topic may fall behind the others.
+LAG_ALLOWANCE = timedelta(hours=12)
 
 
 def interval(span: timedelta) -> str:
@@ -50,21 +52,27 @@ def land_bronze(lake: Lake, topic: str, every: str | None = None) -> StreamingQu
     return sinks.for_each_batch(lake.table(feed.bronze), messages, lambda batch, _: land_new(lake, feed, batch), every)
 
 
-def pass_first_seen(lake: Lake, every: str | None = None, horizon: timedelta = TOPIC_RETENTION) -> StreamingQuery:
-    """Write each trip's first message. An id is remembered for at least one `horizon`, and at most two."""
+def pass_first_seen(
+    lake: Lake, every: str | None = None, horizon: timedelta = TOPIC_RETENTION, lag: timedelta = LAG_ALLOWANCE
+) -> StreamingQuery:
+    """Write each trip's first message. An id is remembered for one to two `horizon`s, and `lag` on top.
+
+    A message that is delivered after the ids of its time were forgotten is set aside as overdue.
+    """
     first_seen.keep_state_on_disk(lake.spark)
     table = lake.table(catalog.LIVE_FIRST_SEEN)
     kept = [name for name in table.spec.columns if name in TRIP_FEED.fields]
-    messages = decoded_stream(lake, TRIP_FEED, *kept).dropna(subset=["trip_id"])
+    messages = decoded_stream(lake, TRIP_FEED, *kept).dropna(subset=["trip_id"]).withWatermark("msg_ts", interval(lag))
     # Two messages at most one horizon apart always share one of these overlapping windows.
     windows = F.window("msg_ts", interval(2 * horizon), interval(horizon))
-    tracked = first_seen.track_first(messages.withWatermark("msg_ts", "0 seconds"), windows, "trip_id", SENDING_ORDER)
+    tracked = first_seen.track_first(messages, windows, "trip_id", SENDING_ORDER)
 
     def write(updates: DataFrame, batch_id: int) -> None:
         new = first_seen.newly_seen(first_seen.across_windows(updates, "trip_id"))
         table.add_batch(new.withColumn("msg_date", utc_date("msg_ts")), batch_id)
 
-    return sinks.for_each_batch(table, tracked, write, every)
+    overdue = lake.table(catalog.OVERDUE_FIRST_SEEN)
+    return first_seen.start_guarded(table, overdue, messages, windows, tracked, write, every)
 
 
 def enrich_with_weather(lake: Lake, every: str | None = None) -> StreamingQuery:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainfare.catalog import LIVE_REJECT_ALERTS, LIVE_ZONE_HOURLY, TRIP_FEED
+from rainfare.catalog import LIVE_REJECT_ALERTS, LIVE_ZONE_HOURLY, OVERDUE_ZONE_HOURLY, TRIP_FEED
 from rainfare.functions.times import elapsed, utc_date
 from rainfare.functions.trips import (
     MAX_REJECT_SHARE,
@@ -21,7 +21,7 @@ from rainfare.operators.merge import fold_into
 from rainfare.plans.cleaning import with_pickup_times
 from rainfare.sources.lake import Lake
 from rainfare.streaming import first_seen, sinks
-from rainfare.streaming.ingest import SENDING_ORDER, TOPIC_RETENTION, decoded_stream, interval
+from rainfare.streaming.ingest import LAG_ALLOWANCE, SENDING_ORDER, decoded_stream, interval
 
 LATE_LIMIT = timedelta(hours=6)
 
@@ -32,13 +32,12 @@ _ZONE_HOUR_SUMS = ("trips", "revenue", "surge_sum", "surge_count")
 def alert_on_rejects(lake: Lake, every: str | None = None, max_share: float = MAX_REJECT_SHARE) -> StreamingQuery:
     """Keep the share of invalid messages for an hour that slides by quarters, and alert above `max_share`.
 
-    A window stays open for as long as the topic could still deliver one of its messages. Each batch's progress report
-    counts its alerting windows as the metric `rejects`, for a listener to raise the alarm.
+    A replay can deliver messages of any age, so there is no watermark; the state is 96 short rows per day. Each batch's
+    progress report counts its alerting windows as the metric `rejects`, for a listener to raise the alarm.
     """
     share = F.col("rejected") / F.col("messages")
     counts = (
         decoded_stream(lake, TRIP_FEED, *VALIDITY_FIELDS)
-        .withWatermark("msg_ts", interval(TOPIC_RETENTION))
         .groupBy(F.window("msg_ts", "1 hour", "15 minutes"))
         .agg(F.count(F.lit(1)).alias("messages"), F.count_if(breaks(is_valid())).alias("rejected"))
         .withColumns({"reject_share": share, "alert": share > max_share})
@@ -47,11 +46,14 @@ def alert_on_rejects(lake: Lake, every: str | None = None, max_share: float = MA
     return sinks.upsert_into(lake.table(LIVE_REJECT_ALERTS), _with_bounds(counts), ["window_start"], every)
 
 
-def count_zone_hours(lake: Lake, every: str | None = None, late_limit: timedelta = LATE_LIMIT) -> StreamingQuery:
+def count_zone_hours(
+    lake: Lake, every: str | None = None, late_limit: timedelta = LATE_LIMIT, lag: timedelta = LAG_ALLOWANCE
+) -> StreamingQuery:
     """Keep trips, revenue and surge per pickup zone and hour, open hours included.
 
     A trip counts once per hour, by its first message sent within `late_limit` of the pickup. Lateness is judged on
-    each message's own times, so batch boundaries play no part, and the watermark only drops the ids of closed hours.
+    each message's own times, so batch boundaries play no part. The ids of an hour are kept for `lag` beyond that limit;
+    a message that is delivered even later cannot be told from a resend, and is set aside as overdue.
     """
     first_seen.keep_state_on_disk(lake.spark)
     table = lake.table(LIVE_ZONE_HOURLY)
@@ -61,9 +63,10 @@ def count_zone_hours(lake: Lake, every: str | None = None, late_limit: timedelta
         with_pickup_times(messages.where(is_valid() & F.col("trip_id").isNotNull()))
         .where(elapsed("pickup_ts", "msg_ts").between(0, late_limit.total_seconds()))
         .select("pickup_ts", *SENDING_ORDER, *kept)
-        .withWatermark("pickup_ts", interval(late_limit))
+        .withWatermark("pickup_ts", interval(late_limit + lag))
     )
-    tracked = first_seen.track_first(on_time, F.window("pickup_ts", "1 hour"), "trip_id", SENDING_ORDER)
+    hours = F.window("pickup_ts", "1 hour")
+    tracked = first_seen.track_first(on_time, hours, "trip_id", SENDING_ORDER)
 
     def write(updates: DataFrame, batch_id: int) -> None:
         increments = (
@@ -73,7 +76,7 @@ def count_zone_hours(lake: Lake, every: str | None = None, late_limit: timedelta
         )
         fold_into(table, increments.withColumn("batch_id", F.lit(batch_id).cast("long")), _add_once)
 
-    return sinks.for_each_batch(table, tracked, write, every)
+    return first_seen.start_guarded(table, lake.table(OVERDUE_ZONE_HOURLY), on_time, hours, tracked, write, every)
 
 
 def _add_once(stored: DataFrame, increments: DataFrame) -> DataFrame:

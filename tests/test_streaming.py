@@ -1,5 +1,6 @@
 """Streams across batches, restarts and stops. The garbled times are made up for the tests."""
 
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -144,6 +145,30 @@ def test_ids_of_hours_past_the_late_limit_leave_the_state(lake):
     assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
 
 
+def test_a_lagging_partition_loses_no_trip_silently(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), files_per_batch=1)
+    moments = {"ahead": "20T22:00", "also ahead": "20T23:00", "lagging": "20T08:00", "stuck": "01T08:00"}
+    for name, moment in moments.items():
+        add_file(lake.root, TRIP_MESSAGES, [message(trip(name, f"2026-03-{moment}"), f"2026-03-{moment}")])
+        time.sleep(0.01)
+    catch_up(monitors.count_zone_hours(lake))
+    catch_up(ingest.pass_first_seen(lake))
+
+    assert rows_of(lake.read(catalog.LIVE_ZONE_HOURLY), "trips") == [(1,)] * 3
+    assert rows_of(lake.read(catalog.LIVE_FIRST_SEEN), "trip_id") == [("ahead",), ("also ahead",), ("lagging",)]
+    for spec in (catalog.OVERDUE_ZONE_HOURLY, catalog.OVERDUE_FIRST_SEEN):
+        assert rows_of(lake.read(spec), "trip_id") == [("stuck",)]
+
+
+def test_alerts_count_messages_that_are_replayed_weeks_later(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), files_per_batch=1)
+    for day in (20, 20, 5):
+        add_file(lake.root, TRIP_MESSAGES, [message(trip("a"), f"2026-03-{day:02}T10:00")])
+        time.sleep(0.01)
+    catch_up(monitors.alert_on_rejects(lake))
+    assert rows_of(lake.read(catalog.LIVE_REJECT_ALERTS), "messages") == [(1,)] * 4 + [(2,)] * 4
+
+
 def test_alerts_start_above_one_percent_and_show_in_the_progress_report(lake):
     valid = [message(trip("a"), sent) for sent in ["2026-03-05T10:00"] * 99 + ["2026-03-05T20:00"] * 98]
     add_file(lake.root, TRIP_MESSAGES, valid + [message("", f"2026-03-05T{hour}:00") for hour in (10, 20)])
