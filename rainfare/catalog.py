@@ -142,6 +142,12 @@ SURGE_METRICS = TableSpec(
     | _FARE_UPLIFT
     | {"surge_good": "double", "surge_bad": "double"},
 )
+SURGE_BY_HOUR_OF_DAY = TableSpec(
+    "surge_by_hour_of_day",
+    {**subset(TRIP_FIELDS, "pickup_borough", "pickup_zone_name"), "hour_of_day": "int"}
+    | _FARE_UPLIFT
+    | {"surge_good": "double", "surge_bad": "double"},
+)
 ZONE_DAILY = TableSpec(
     "zone_daily",
     {
@@ -260,6 +266,7 @@ LIVE_SURGE = TableSpec("live_surge", {"pickup_borough": "string", "hour_of_day":
 
 # What streams remember between batches
 
+CUTOVER_REMOVED_TRIPS = TableSpec("cutover_removed_trips", SILVER_REMOVED_TRIPS.columns | {"kafka_ts": "timestamp"})
 ENRICHMENT_WEATHER = TableSpec(
     "live_enrichment_weather",
     {"obs_hour": "timestamp", **_WEATHER, "ingested_at": "string"}

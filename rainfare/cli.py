@@ -8,12 +8,13 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.catalog import FEEDS, TRIP_FEED, WEATHER_FEED
-from rainfare.plans import bronze, corrections, daily, dimensions, gold, publish, silver
-from rainfare.quality import gates
+from rainfare.plans import bronze, corrections, daily, dimensions, gold, publish, records, silver
+from rainfare.quality import gates, reconciliation
 from rainfare.queries import QUERIES
+from rainfare.reports import panels
 from rainfare.session import build_session
 from rainfare.sources.lake import Lake
-from rainfare.streaming import ingest, monitors, surge
+from rainfare.streaming import ingest, lakehouse, monitors, surge
 
 Job = Callable[[Lake, argparse.Namespace], object]
 
@@ -33,6 +34,7 @@ STREAMS = {
     "zone-hourly": monitors.count_zone_hours,
     "reject-alerts": monitors.alert_on_rejects,
     "surge": surge.track_surge,
+    "lakehouse": lakehouse.keep_lakehouse_current,
 }
 
 
@@ -100,6 +102,9 @@ def _add_builds(command: Callable[..., argparse.ArgumentParser]) -> None:
     job.add_argument("--incremental", action="store_true", help="land only messages that are new since the last run")
     job.add_argument("--until-day", action="store_true", help="land only new messages sent by the end of the date")
 
+    job = command("load-records", "take monthly taxi files through bronze and silver to tested gold", _load_records)
+    job.add_argument("files", nargs="*", help="values of source_file, by default all")
+
     job = command("declare-field", "land one more field of a topic's messages from now on", _declare_field)
     job.add_argument("topic", choices=FEEDS)
     job.add_argument("name")
@@ -141,6 +146,9 @@ def _add_reads(command: Callable[..., argparse.ArgumentParser]) -> None:
     job = command("check", "run a quality gate", lambda lake, args: GATES[args.gate](lake))
     job.add_argument("gate", choices=GATES)
 
+    command("reconcile", "compare the marts with silver by date", lambda lake, _: reconciliation.reconcile(lake))
+    command("dashboard", "answer the dashboard's panels from stored gold", lambda lake, _: panels.serve_dashboard(lake))
+
     job = command("query", "run a ready-made query", lambda lake, args: QUERIES[args.name](lake.spark, lake.root))
     job.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
 
@@ -166,6 +174,10 @@ def _run_day(lake: Lake, args: argparse.Namespace) -> gates.Verdict:
     return daily.run_day(lake, day, strict=args.strict, incremental=args.incremental, until_day=args.until_day)
 
 
+def _load_records(lake: Lake, args: argparse.Namespace) -> gates.Verdict:
+    return records.load_records(lake, args.files)
+
+
 def _declare_field(lake: Lake, args: argparse.Namespace) -> None:
     bronze.declare_fields(lake, args.topic, {args.name: args.type})
 

@@ -11,7 +11,12 @@ _PACKAGE = Path(__file__).parent
 
 def expected_sql(name: str) -> str:
     """The self-contained statement that `sql/<name>.sql` describes."""
-    return f"WITH RECURSIVE\n{_statement('cleaned_inputs')}\nSELECT * FROM (\n{_statement(name)})"
+    return with_cleaned_inputs(_statement(name))
+
+
+def with_cleaned_inputs(statement: str) -> str:
+    """A statement together with the shared relations that it may use."""
+    return f"WITH RECURSIVE\n{_statement('cleaned_inputs')}\nSELECT * FROM (\n{statement})"
 
 
 def _statement(name: str) -> str:

@@ -1,4 +1,4 @@
-"""Fit a model on a data folder: on its silver table if it has one, otherwise on trips cleaned from bronze."""
+"""Fit a model to all trips of a data folder, cleaned from its bronze tables."""
 
 from datetime import date
 

@@ -11,13 +11,14 @@ from rainfare.session import materialize_measured
 from rainfare.sources.tables import Table, among, dates_among
 
 
-def fold_into(table: Table, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Replace the dates that `updates` touch by `combine(stored rows of these dates, updates)`."""
+def fold_into(table: Table, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
+    """Replace the dates that `updates` touch by `combine(stored rows of these dates, updates)`, and return them."""
     table.recover()
     day = table.spec.partition_by
     updates, found = materialize_measured(updates, dates=dates_among(day))
     if dates := found["dates"]:
         table.rewrite(combine(table.read_or_empty().where(among(day, dates)), updates), dates)
+    return dates
 
 
 @dataclass(frozen=True)

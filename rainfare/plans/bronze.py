@@ -65,6 +65,11 @@ def declare_fields(lake: Lake, topic: str, fields: Schema) -> None:
     lake.table(FEEDS[topic].bronze).widen(fields)
 
 
+def declared_fields(lake: Lake, feed: Feed) -> Schema:
+    """The fields of a feed, and those declared for it since."""
+    return {**feed.fields, **lake.table(feed.bronze).added_columns()}
+
+
 def drain(lake: Lake, topic: str, extra_fields: Schema | None = None) -> int:
     """Append all that a topic holds to its bronze table, and return the number of rows.
 
@@ -138,7 +143,6 @@ def next_drain_time(table: Table) -> datetime:
 
 def _land(lake: Lake, feed: Feed, messages: DataFrame) -> int:
     table = lake.table(feed.bronze)
-    fields = {**feed.fields, **table.added_columns()}
-    written = table.append(bronze_rows(messages, fields, F.lit(next_drain_time(table))))
+    written = table.append(bronze_rows(messages, declared_fields(lake, feed), F.lit(next_drain_time(table))))
     log.info("Landed %d messages of %s in %s", written, feed.topic, feed.bronze.name)
     return written

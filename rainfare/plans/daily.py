@@ -1,18 +1,15 @@
 """The whole daily run, from the topics to tested gold tables."""
 
-import logging
 from functools import partial
 
 from rainfare.catalog import FEEDS
 from rainfare.functions.times import Day
 from rainfare.plans import bronze, gold, silver
-from rainfare.quality.gates import Verdict, check_bronze, check_silver
+from rainfare.quality.gates import Verdict, check_bronze, check_silver, run_gated
 from rainfare.session import run_together
 from rainfare.sources.lake import Lake
 from rainfare.streaming.ingest import land_bronze
 
-log = logging.getLogger(__name__)
-
 
 def status_name(day: Day) -> str:
     """The job name under which a day is marked running, failed or complete."""
@@ -30,26 +27,18 @@ def run_day(
     An `incremental` run lands only new messages. With `until_day` it also leaves those sent after the day in the
     topic, as a schedule that catches up on missed days does.
     """
-    job = status_name(day)
     land = partial(bronze.drain_new, sent_by=day) if until_day else _land_new_messages if incremental else bronze.drain
-    lake.mark(job, "running")
-    try:
+
+    def stages() -> Verdict:
         run_together(lake.spark, *[partial(land, lake, topic) for topic in FEEDS])
         if strict:
             check_bronze(lake, day).enforce()
         silver.rebuild_day(lake, day)
         if strict:
             check_silver(lake, [day]).enforce()
-        verdict = gold.rebuild_and_test(lake)
-    except Exception as error:
-        lake.mark(job, "failed", error=str(error))
-        raise
-    if verdict.passed:
-        lake.mark(job, "complete")
-        log.info("The refresh of %s is complete", day)
-    else:
-        lake.mark(job, "failed", error=verdict.summary)
-    return verdict
+        return gold.rebuild_and_test(lake)
+
+    return run_gated(lake, status_name(day), stages)
 
 
 def _land_new_messages(lake: Lake, topic: str) -> None:

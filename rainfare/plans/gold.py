@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from rainfare import catalog
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, DIM_ZONES, FCT_TRIPS, SILVER_TRIPS, SURGE_METRICS, ZONE_DAILY
@@ -17,19 +18,33 @@ from rainfare.sources.tables import distinct_dates
 
 log = logging.getLogger(__name__)
 
+SERVED_TABLES = (
+    SILVER_TRIPS,
+    FCT_TRIPS,
+    DIM_ZONES,
+    SURGE_METRICS,
+    catalog.SURGE_BY_HOUR_OF_DAY,
+    ZONE_DAILY,
+    catalog.DIM_DATE,
+    catalog.DIM_WEATHER,
+    catalog.DIM_ZONES_LOOKUP,
+    catalog.DIM_ZONES_HISTORY,
+)
+
 
 def rebuild(lake: Lake) -> dict[str, int]:
-    """Rebuild the three marts in full from stored silver, and return the number of rows of each."""
+    """Rebuild the four marts in full from stored silver, and return the number of rows of each."""
     table = lake.table(SILVER_TRIPS)
     table.recover()
     trips = marts.staged_trips(table.read())
-    counts = run_together(
-        lake.spark,
-        lambda: lake.table(FCT_TRIPS).replace(marts.trip_facts(trips), clustered=True),
-        lambda: lake.table(DIM_ZONES).replace(marts.pickup_zones(trips)),
-        lambda: lake.table(SURGE_METRICS).replace(marts.surge_by_clock_hour(trips)),
-    )
-    written = dict(zip((FCT_TRIPS.name, DIM_ZONES.name, SURGE_METRICS.name), counts, strict=True))
+    builds = [
+        (FCT_TRIPS, marts.trip_facts(trips)),
+        (DIM_ZONES, marts.pickup_zones(trips)),
+        (SURGE_METRICS, marts.surge_by_clock_hour(trips)),
+        (catalog.SURGE_BY_HOUR_OF_DAY, marts.surge_by_hour_of_day(trips)),
+    ]
+    counts = run_together(lake.spark, *[partial(lake.table(spec).replace, rows, clustered=True) for spec, rows in builds])
+    written = {spec.name: count for (spec, _), count in zip(builds, counts, strict=True)}
     log.info("Rebuilt gold: %s", written)
     return written
 
@@ -41,12 +56,13 @@ def rebuild_and_test(lake: Lake) -> Verdict:
 
 
 def register_views(lake: Lake) -> None:
-    """Make the marts and the two layers between silver and gold available to `spark.sql` under their names."""
-    staged = marts.staged_trips(lake.read(SILVER_TRIPS))
+    """Offer every stored mart and dimension, silver and the two layers above it to `spark.sql` under their names."""
+    for table in map(lake.table, SERVED_TABLES):
+        if table.exists():
+            table.read().createOrReplaceTempView(table.spec.name)
+    staged = marts.staged_trips(lake.table(SILVER_TRIPS).read_or_empty())
     staged.createOrReplaceTempView("stg_trips")
     marts.enriched_trips(staged).createOrReplaceTempView("int_trips_enriched")
-    for spec in (SILVER_TRIPS, FCT_TRIPS, DIM_ZONES, SURGE_METRICS):
-        lake.read(spec).createOrReplaceTempView(spec.name)
 
 
 def refresh_zone_daily(lake: Lake, as_of: datetime | None = None) -> int:

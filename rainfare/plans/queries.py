@@ -4,6 +4,7 @@ The folder is only read. Jobs write to a new sandbox under `spark.checkpoint.dir
 Those that take a `cutoff` first build their table from what had landed by then, and then apply the rest.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rainfare import catalog
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, SILVER_TRIPS, TRIP_FEED, WEATHER_FEED, ZONE_SNAPSHOTS, Feed
-from rainfare.plans import bronze, corrections, daily, dimensions, gold, marts, publish, silver
+from rainfare.plans import bronze, corrections, daily, dimensions, gold, marts, publish, records, silver
 from rainfare.plans.cleaning import attach_weather, borough_weather, hourly_weather
 from rainfare.schemas import BOOKING_FIELDS, WEATHER_MEASURES, ZONE_ATTRIBUTES
 from rainfare.sources.lake import Lake
@@ -168,6 +169,13 @@ def daily_refresh(spark: SparkSession, data_dir: str, day: date = date(2026, 3,
     return lake.read(catalog.SURGE_METRICS)
 
 
+def trip_records_to_gold(spark: SparkSession, data_dir: str, source_files: Sequence[str] = ()) -> DataFrame:
+    """The stored headline mart after the monthly taxi files have gone through every layer, whatever its tests say."""
+    lake = Lake.sandbox(spark, data_dir, catalog.TRIP_RECORDS, ZONE_SNAPSHOTS, BRONZE_WEATHER, WEATHER_FEED.folder)
+    records.load_records(lake, source_files)
+    return lake.read(catalog.SURGE_BY_HOUR_OF_DAY).drop("surge_good", "surge_bad")
+
+
 def weather_hourly_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's clean hourly weather series."""
     weather = hourly_weather(Lake(spark, data_dir).read(BRONZE_WEATHER))

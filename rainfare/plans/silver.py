@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, QUARANTINED_TRIPS, SILVER_TRIPS
 from rainfare.functions.times import Day, may_fall_on, parse_instant
 from rainfare.functions.trips import breaks, is_valid, validity_rules
-from rainfare.plans.bronze import Bookmark, landed
+from rainfare.plans.bronze import Bookmark, landed, last_drain_time
 from rainfare.plans.cleaning import attach_weather, clean_trips, hourly_weather
 from rainfare.plans.drains import rows_bearing_on
 from rainfare.schemas import WEATHER_MEASURES
@@ -64,6 +64,15 @@ def rebuild(lake: Lake, dates: Sequence[Day] | None = None, as_of: datetime | No
     return written
 
 
+def backfill(lake: Lake) -> int:
+    """Replace the whole table, and note that no drain so far is late any more."""
+    seen = last_drain_time(lake.read(BRONZE_TRIPS))
+    written = rebuild(lake)
+    if seen:
+        Bookmark(lake, LATE_TRIPS_JOB).set(seen)
+    return written
+
+
 def rebuild_day(lake: Lake, day: Day | None = None) -> int:
     """The daily job: replace one date of silver, by default today in UTC."""
     return rebuild(lake, [day or datetime.now(UTC).date()])

@@ -25,11 +25,11 @@ def refresh_hours(lake: Lake) -> DataFrame:
     return table.read_or_empty()
 
 
-def fold_readings(table: Table, readings: DataFrame, tiebreak: Sequence[str] = LANDING_ORDER) -> None:
-    """Let readings compete with the stored winners of their hours. Doing so twice changes nothing."""
+def fold_readings(table: Table, readings: DataFrame, tiebreak: Sequence[str] = LANDING_ORDER) -> list[str]:
+    """Let readings compete with the stored winners of their hours, and return their dates. Doing so twice changes nothing."""
 
     def last_fetched(stored: DataFrame, arriving: DataFrame) -> DataFrame:
         return latest_by(stored.unionByName(arriving), ["obs_hour"], ["ingested_at", *tiebreak])
 
     hours = hourly_weather(readings, tiebreak=tiebreak).withColumn("obs_date", utc_date("obs_hour"))
-    fold_into(table, hours.select(*table.spec.columns), last_fetched)
+    return fold_into(table, hours.select(*table.spec.columns), last_fetched)

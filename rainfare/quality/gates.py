@@ -1,7 +1,7 @@
 """Quality gates: run a suite on a lake, keep its report and mark the run as passed or failed."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -43,6 +43,22 @@ class Verdict:
             raise QualityGateError(self.summary)
 
 
+def run_gated(lake: Lake, job: str, stages: Callable[[], Verdict]) -> Verdict:
+    """Run a job that ends in a gate. It is marked complete only if no stage fails and the gate passes."""
+    lake.mark(job, "running")
+    try:
+        verdict = stages()
+    except Exception as error:
+        lake.mark(job, "failed", error=str(error))
+        raise
+    if verdict.passed:
+        lake.mark(job, "complete")
+        log.info("%s is complete", job)
+    else:
+        lake.mark(job, "failed", error=verdict.summary)
+    return verdict
+
+
 def check_messages(lake: Lake) -> Verdict:
     """Hold the trip topic to its message format. Each offending message is set aside once, unchanged."""
     table = lake.table(catalog.QUARANTINED_MESSAGES)

@@ -1,11 +1,14 @@
-"""Run a report on a data folder: on its silver table if it has one, otherwise on trips cleaned from bronze."""
+"""Run a report on all trips of a data folder, cleaned from its bronze tables.
+
+To report on stored silver instead, pass `lake.read(SILVER_TRIPS)` to the function that a query calls.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.catalog import BRONZE_WEATHER, CALENDAR_EVENTS, WEATHER_SITES
-from rainfare.plans import marts, silver
+from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, CALENDAR_EVENTS, WEATHER_SITES
+from rainfare.plans import gold, marts, silver
 from rainfare.plans.cleaning import borough_weather, hourly_weather
-from rainfare.reports import dashboards, events, weather_impact, zones
+from rainfare.reports import dashboards, events, panels, weather_impact, zones
 from rainfare.sources.lake import Lake
 
 
@@ -44,6 +47,15 @@ def bad_weather_share_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.bad_weather_share(silver.derive(Lake(spark, data_dir)))
 
 
+def gold_serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five main panels in one table, answered from gold after silver and gold have been built in a sandbox."""
+    lake = Lake.sandbox(spark, data_dir, BRONZE_TRIPS, BRONZE_WEATHER)
+    silver.rebuild(lake)
+    gold.rebuild(lake)
+    gold.register_views(lake)
+    return panels.serve_dashboard(lake)
+
+
 def fare_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fares by pickup zone and part of the day."""
     return dashboards.fare_heatmap(silver.derive_trips(Lake(spark, data_dir)))

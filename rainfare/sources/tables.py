@@ -113,6 +113,11 @@ class Table:
         """Like `read`, for a table that need not have been written yet."""
         return self.read(extra) if self.exists() else no_rows(self.spark, {**self.columns(), **(extra or {})})
 
+    def create(self) -> None:
+        """Let the table exist, without rows unless it has some."""
+        if not self.exists():
+            self.append(self.read_or_empty())
+
     def append(self, rows: DataFrame) -> int:
         """Add rows as they are partitioned, with any columns beyond the declared ones."""
         return self._write(rows, "append")["rows"]

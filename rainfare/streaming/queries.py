@@ -4,21 +4,24 @@ The folder is only read. Tables and progress go to a new sandbox under `spark.ch
 """
 
 from collections.abc import Callable
+from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainfare import catalog
+from rainfare.plans import bronze, daily, marts, silver
+from rainfare.schemas import BOOKING_FIELDS
 from rainfare.sources.lake import Lake
-from rainfare.streaming import ingest, monitors, surge
+from rainfare.streaming import ingest, lakehouse, monitors, surge
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both bronze tables after both topics have been landed exactly once."""
     lake = _sandbox(spark, data_dir)
-    for stream in [ingest.land_bronze(lake, topic) for topic in catalog.FEEDS]:
-        stream.awaitTermination()
+    _land_both_topics(lake)
     trips, weather = (
         lake.read(spec).withColumn("table_name", F.lit(spec.name))
         for spec in (catalog.BRONZE_TRIPS, catalog.BRONZE_WEATHER)
@@ -67,8 +70,38 @@ def stream_surge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, surge.track_surge, catalog.LIVE_SURGE)
 
 
-def _sandbox(spark: SparkSession, data_dir: str) -> Lake:
-    return Lake.sandbox(spark, data_dir, catalog.TRIP_MESSAGES, catalog.WEATHER_MESSAGES)
+def stream_lakehouse_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after it was built from the landed history and then kept current from both topics."""
+    lake = _sandbox(spark, data_dir, catalog.BRONZE_TRIPS, catalog.BRONZE_WEATHER)
+    silver.rebuild(lake)
+    lake.table(catalog.FCT_TRIPS).replace(marts.trip_facts(lake.read(catalog.SILVER_TRIPS)), clustered=True)
+    lakehouse.keep_lakehouse_current(lake).awaitTermination()
+    return lake.read(catalog.FCT_TRIPS)
+
+
+def scheduled_runs_new_fields(spark: SparkSession, data_dir: str, change: date = date(2026, 3, 20)) -> DataFrame:
+    """The trips in bronze, silver and the quarantine after three daily runs and a stream, across a schema change."""
+    lake = _sandbox(spark, data_dir, catalog.BRONZE_TRIPS, catalog.BRONZE_WEATHER)
+    for day in (change + timedelta(days=shift) for shift in (-1, 0, 1)):
+        if day == change:
+            bronze.declare_fields(lake, catalog.TRIP_FEED.topic, BOOKING_FIELDS)
+        daily.run_day(lake, day, until_day=True)
+    _land_both_topics(lake)
+    silver.quarantine_rejects(lake)
+    specs = {"bronze": catalog.BRONZE_TRIPS, "silver": catalog.SILVER_TRIPS, "quarantine": catalog.QUARANTINED_TRIPS}
+    layers = (lake.read(spec).withColumn("layer", F.lit(layer)) for layer, spec in specs.items())
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
+    place = ("layer", "kafka_partition", "kafka_offset")
+    return rows.select(*place, "trip_id", "pickup_date", "fare_amount", *BOOKING_FIELDS)
+
+
+def _land_both_topics(lake: Lake) -> None:
+    for stream in [ingest.land_bronze(lake, topic) for topic in catalog.FEEDS]:
+        stream.awaitTermination()
+
+
+def _sandbox(spark: SparkSession, data_dir: str, *history: catalog.TableSpec) -> Lake:
+    return Lake.sandbox(spark, data_dir, catalog.TRIP_MESSAGES, catalog.WEATHER_MESSAGES, *history)
 
 
 def _caught_up(

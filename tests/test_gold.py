@@ -36,7 +36,7 @@ def test_a_clean_day_is_complete_and_a_second_run_changes_nothing(fed_lake, incr
     assert fed_lake.read(BRONZE_TRIPS).count() == landed_rows
 
 
-@pytest.mark.parametrize("writes", [1, 3, 5, 7])
+@pytest.mark.parametrize("writes", [1, 3, 5, 7, 8])
 def test_a_day_can_be_restarted_after_a_stop_in_any_stage(fed_lake, writes):
     with stop_after_write(writes), pytest.raises(Stopped):
         daily.run_day(fed_lake, DAY)
