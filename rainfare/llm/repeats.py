@@ -14,7 +14,7 @@ dealt out singly by all their bytes, so neither copies nor boilerplate pile up i
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainfare.llm.batches import Batches, offsets, ranges, runs, scrambled, slices, struct_lists
+from rainfare.llm.columns import quoted
 from rainfare.llm.suffix_sort import Suffixes, rank_suffixes
 from rainfare.session import materialize_measured
 
@@ -62,13 +63,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, sizing: Sizing = Sizing
     from each other, so neither does a text from itself; a null id counts as the greatest.
     """
     added = StructType.fromDDL(_ADDED)
-    docs = docs.drop(*added.names)
+    kept = docs.drop(*added.names).columns
+    others = F.struct(*map(quoted, docs.drop("text", *added.names).columns)).alias("others")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", others)
     packed = docs.mapInArrow(partial(_pack, block_bytes=sizing.block_bytes), "rows binary, bytes long")
     blocks, size = materialize_measured(
         packed.withColumn("block", F.monotonically_increasing_id()), bytes=F.sum("bytes")
     )
     shards = max(math.ceil((size["bytes"] or 0) / sizing.shard_bytes), 1)
-    blocks = blocks.select("block", "rows").repartition(max(shards, _cores(docs)), "block")
+    tasks = max(shards, docs.sparkSession.sparkContext.defaultParallelism)
+    blocks = blocks.select("block", "rows").repartition(tasks, "block")
 
     def ask(rows: DataFrame, name: str, question: Callable, answer: Callable, types: Sequence) -> DataFrame:
         sent = rows.mapInArrow(
@@ -79,7 +83,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, sizing: Sizing = Sizing
             partial(_reply, answer=answer, types=types), "block long, shard int, reply binary"
         )
         by_shard = F.sort_array(F.collect_list(F.struct("shard", "reply")))["reply"]
-        gathered = replies.repartition(max(shards, _cores(docs)), "block").groupBy("block").agg(by_shard.alias(name))
+        gathered = replies.repartition(tasks, "block").groupBy("block").agg(by_shard.alias(name))
         return rows.join(gathered.hint("shuffle_hash"), "block", "left")
 
     count = partial(_count_anchors, frequent=sizing.max_segments_per_anchor)
@@ -90,11 +94,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, sizing: Sizing = Sizing
     def cut(batches: Batches) -> Batches:
         return (block.cut() for block in _unpack(batches, min_bytes))
 
-    return judged.mapInArrow(cut, StructType(docs.schema.fields + added.fields))
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+    result = judged.mapInArrow(cut, StructType(docs.schema.fields + added.fields))
+    return result.select("others.*", "text", *added.names).select(*map(quoted, kept), *added.names)
 
 
 def _pack(batches: Batches, block_bytes: int) -> Batches:
@@ -107,7 +108,7 @@ def _pack(batches: Batches, block_bytes: int) -> Batches:
         yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()], "bytes": [batch["text"].nbytes]})
 
 
-def _unpack(batches: Batches, min_bytes: int):
+def _unpack(batches: Batches, min_bytes: int) -> Iterator["_Block"]:
     for batch in batches:
         for row in range(len(batch)):
             yield _Block(min_bytes, **batch.slice(row, 1).to_pylist()[0])
@@ -208,7 +209,7 @@ class _Segments:
 class _Block:
     """Some documents laid end to end, with the replies to the questions that were asked about them so far."""
 
-    def __init__(self, min_bytes: int, block: int, rows: bytes, verdicts: list | None = None, masks: list | None = None):
+    def __init__(self, min_bytes: int, block: int, rows: bytes, verdicts: Sequence = (), masks: Sequence = ()):
         self.id, self._min_bytes = block, min_bytes
         self._rows = pa.ipc.open_stream(rows, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
         self._texts = [text or b"" for text in self._rows["text"].cast(pa.large_binary()).to_pylist()]
@@ -259,7 +260,7 @@ class _Block:
         starts = edges[:-1].repeat(parts) + _SEGMENT_WINDOWS * ranges(np.zeros_like(parts), parts)
         sizes, rows = np.diff(starts, append=len(self._data)), self._row_at(starts)
         inside = starts < window_ends[rows]
-        ids = self._rows["doc_id"].cast(pa.int64()).fill_null(_LAST_ID).to_numpy()
+        ids = self._rows["doc_id"].fill_null(_LAST_ID).to_numpy()
         return _Segments(scrambled(anchors[starts[inside]]), ids[rows[inside]], starts[inside], sizes[inside])
 
     def _candidates(self) -> _Segments:
