@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,15 @@ from rainfare.session import materialize_measured
 _LAYOUT = "sequence_id long, capacity int, position int, doc_id long, token_start long, n_tokens int"
 
 
-def transformer_costs(lengths: Iterable[int], overhead: float = 32, attention_scale: float = 50_000) -> dict[int, float]:
+class Packing(NamedTuple):
+    """Each piece's bin and position in it, and each bin's capacity."""
+
+    bins: list[int]
+    positions: list[int]
+    capacities: list[int]
+
+
+def transformer_costs(lengths: Iterable[int], overhead: float = 32, attention_scale: float = 5e4) -> dict[int, float]:
     """The cost of training on a sequence of each length, in tokens: a fixed part, one per token, and attention."""
     return {length: overhead + length + length**2 / attention_scale for length in lengths}
 
@@ -71,13 +80,19 @@ def assemble(layout: DataFrame, tokenized: DataFrame, pad_token: int) -> DataFra
     return sequences.select("sequence_id", padded.alias("tokens"), F.col("pieces.position").alias("boundaries"))
 
 
-def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
-    """Pack sizes given in descending order. Returns each one's bin and position in it, and each bin's capacity.
+def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> Packing:
+    """Pack sizes given in descending order.
 
     A piece goes to the open bin that it leaves fullest. If none has room, a bin is opened in the size that costs least
     per token when filled with this piece and the next ones in line. In the end, each bin shrinks to the cheapest size
-    that holds what it really got.
+    that holds what it really got. Small bins can leave gaps that nothing fills, so this is tried with each size as the
+    smallest that may be opened, and the cheapest outcome is taken.
     """
+    trials = (_best_fit(sizes, costs, smallest) for smallest in sorted(costs))
+    return min(trials, key=lambda trial: sum(costs[capacity] for capacity in trial.capacities))
+
+
+def _best_fit(sizes: Sequence[int], costs: Mapping[int, float], smallest: int) -> Packing:
     before = [0, *accumulate(sizes)]
     bins, positions, filled = [], [], []
     gaps, bins_by_gap = [], defaultdict(list)
@@ -92,7 +107,7 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
             _, gap = min(
                 (cost / (before[bisect_right(before, before[i] + capacity) - 1] - before[i]), capacity)
                 for capacity, cost in costs.items()
-                if capacity >= size
+                if capacity >= max(size, smallest)
             )
             chosen = len(filled)
             filled.append(0)
@@ -103,7 +118,7 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
             insort(gaps, gap - size)
         bins_by_gap[gap - size].append(chosen)
     cheapest_first = sorted(costs, key=lambda capacity: (costs[capacity], capacity))
-    return bins, positions, [next(capacity for capacity in cheapest_first if capacity >= used) for used in filled]
+    return Packing(bins, positions, [next(size for size in cheapest_first if size >= used) for used in filled])
 
 
 def _pack_shard(batches: Batches, costs: Mapping[int, float]) -> Batches:
