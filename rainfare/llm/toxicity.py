@@ -45,6 +45,11 @@ class Training:
     counterfactual_penalty: float = 5.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
+    @property
+    def mentions(self) -> list[str]:
+        """The identity terms without the neutral words, whose lack of weight draws the others' towards zero."""
+        return [term for group in self.identity_terms for term in group[1:]]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -80,8 +85,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         odds = (counts["toxic"] + 1) / (counts["rows"] - counts["toxic"] + 1)
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(odds)))
 
-    terms = [term for group in training.identity_terms for term in group]
-    vocabulary = np.union1d(_significant(examples, counts, training), _features(Words(terms))[1])
+    vocabulary = np.union1d(_significant(examples, counts, training), _features(Words(training.mentions))[1])
     design, is_toxic = _design(examples, vocabulary)
     swaps = _swap_moments(_identity_sentences(sample, training), vocabulary, training)
     weights = _newton(design, is_toxic, training.counterfactual_penalty * len(design) * swaps, training.ridge)
@@ -173,7 +177,7 @@ def _design(examples: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _identity_sentences(sample: DataFrame, training: Training) -> list[str]:
-    terms = F.lit([term for group in training.identity_terms for term in group[1:]]).cast("array<string>")
+    terms = F.lit(training.mentions).cast("array<string>")
     sentences = sample.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_SENTENCE), 0)).alias("sentence"))
     mentions = sentences.where(F.arrays_overlap(F.split("sentence", r"\P{L}+"), terms)).distinct()
     return [row.sentence for row in mentions.orderBy(F.xxhash64("sentence")).limit(training.max_sentences).collect()]
