@@ -4,6 +4,7 @@ Only built-in expressions run. Scoring is one pass without a shuffle; the refere
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -53,8 +54,10 @@ class Limits:
     noise_allowance: float = 2.0
 
 
-def fit_references(docs: DataFrame, common_words: int = 24, max_word_length: int = 6) -> list[LanguageReference]:
-    """A reference for each `lang`, from all documents that have a language and a text.
+def fit_references(
+    docs: DataFrame, common_words: int = 24, max_word_length: int = 6, min_documents: int = 3
+) -> list[LanguageReference]:
+    """A reference for each `lang` that has `min_documents` with a text, from all of them.
 
     Junk need not be removed first: class shares are medians over documents, and a word between two copies of itself
     is not counted. Common words are the most frequent of up to `max_word_length` characters; ties go by spelling.
@@ -62,7 +65,7 @@ def fit_references(docs: DataFrame, common_words: int = 24, max_word_length: int
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & (F.col("text") != ""))
     classes, counts = run_together(
         docs.sparkSession,
-        lambda: _median_class_shares(labelled).limit(MAX_LANGUAGES + 1).collect(),
+        lambda: _median_class_shares(labelled, min_documents).limit(MAX_LANGUAGES + 1).collect(),
         lambda: materialize(_word_counts(labelled, max_word_length)),
     )
     if len(classes) > MAX_LANGUAGES:
@@ -70,7 +73,7 @@ def fit_references(docs: DataFrame, common_words: int = 24, max_word_length: int
     totals = dict(counts.groupBy("lang").sum("count").collect())
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = counts.dropna().withColumn("place", place).where(F.col("place") <= common_words)
-    words = {row.lang: {} for row in classes}
+    words = defaultdict(dict)
     for lang, word, count, _ in sorted(common.collect()):
         words[lang][word] = count / totals[lang]
     return [
@@ -123,11 +126,12 @@ def judge_quality(docs: DataFrame, references: Sequence[LanguageReference], limi
     return with_fields(docs, let(let(split_words(text), measure), judge))
 
 
-def _median_class_shares(labelled: DataFrame) -> DataFrame:
+def _median_class_shares(labelled: DataFrame, min_documents: int) -> DataFrame:
     """Shares are rounded, so that an exact median keeps at most 10,001 counters however many documents there are."""
     counted = with_fields(labelled, F.struct(_class_counts(F.col("text")).alias("n"), F.length("text").alias("size")))
     medians = [F.median(F.round(F.col("n")[i] / F.col("size"), 4)) for i in range(len(CHARACTER_CLASSES) + 1)]
-    return counted.groupBy("lang").agg(F.array(*medians))
+    languages = counted.groupBy("lang").agg(F.array(*medians), F.count("*").alias("documents"))
+    return languages.where(F.col("documents") >= min_documents).drop("documents")
 
 
 def _word_counts(labelled: DataFrame, max_word_length: int) -> DataFrame:

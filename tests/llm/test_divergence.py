@@ -59,7 +59,7 @@ def test_junk_goes_and_prose_stays_even_under_a_wrong_label(spark):
     plain = prose("aa", 400, "junk")
     keywords = " ".join(word for word in plain.split() if word not in COMMON_WORDS["aa"])
     junk = [plain.upper(), plain.replace(" ", "### "), keywords, " ".join(map(str, range(300))), "ta " * 5000]
-    docs = documents(spark, [*clean, *enumerate(junk, start=100)])
+    docs = documents(spark, [*clean, *enumerate(junk, start=100), (200, junk[0], "a language of one")])
     assert rows_of(judge_quality(docs, fit_references(docs)).where("kept"), "doc_id") == [row[:1] for row in clean]
 
 
