@@ -131,4 +131,5 @@ def _pack_shard(batches: Batches, costs: Mapping[int, float]) -> Batches:
             "capacity": np.array(capacities, np.int32)[bins],
             "position": np.array(positions, np.int32),
         }
-        yield from pa.table(placed | {name: pieces[name] for name in ("doc_id", "token_start", "n_tokens")}).to_batches()
+        placed |= {name: pieces[name] for name in ("doc_id", "token_start", "n_tokens")}
+        yield from pa.table(placed).to_batches()

@@ -21,12 +21,12 @@ TOPICS = 8
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, against references learnt from all of them. Null and empty texts go."""
+    """The documents that pass the quality rules, by references learnt from all of them. Null and empty texts go."""
     return divergence.judge_quality(docs, divergence.fit_references(docs)).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of each group within 4 bits on 4-word shingles: that of the smallest id. Texts without words are a group."""
+    """One row of each group within 4 bits on 4-word shingles: that of the smallest id. Empty texts are a group."""
     return simhash.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 

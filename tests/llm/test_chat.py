@@ -23,7 +23,7 @@ def test_each_reply_gets_its_own_example_with_all_turns_before_it(spark):
     assert first.text == "".join(f"<|turn|>{role}<|text|>{text}<|end|>" for role, text in said[:3])
     assert second.text == first.text + "<|turn|>user<|text|>Bye<|end|><|turn|>assistant<|text|>Ciao<|end|>"
     assert [row.text[row.loss_start : row.loss_end] for row in (first, second)] == ["Héllo", "Ciao"]
-    assert [(row.n_turns, row.trainable, row.is_whole) for row in (first, second)] == [(3, True, False), (5, True, True)]
+    assert [(row.n_turns, row.is_whole) for row in (first, second) if row.trainable] == [(3, False), (5, True)]
 
 
 def test_odd_turns_have_a_defined_order_and_none_is_lost(spark):

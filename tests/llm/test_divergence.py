@@ -37,7 +37,8 @@ def distance(one, other):
 def test_base_measures_match_a_direct_count_on_odd_rows(spark):
     half = " ".join(f"w{i}" for i in range(15))
     unique = " ".join(f"u{i}" for i in range(30))
-    texts = ["a a a", "a a a a", "a b c x a b c", "a\n\na\n \n \na\r\n#<|", f"{half} {unique} {half}", f"{half} u {half}"]
+    texts = ["a a a", "a a a a", "a b c x a b c", "a\n\na\n \n \na\r\n#<|"]
+    texts += [f"{half} {unique} {half}", f"{half} u {half}"]
     rows = [*enumerate(texts), (10, f"{half} {unique[3:]} {half}"), *odd_rows()]
     judged = judge_quality(with_clashing_columns(documents(spark, rows)), [REFERENCE])
     assert Counter(rows_of(judged, *MEASURES)) == Counter(measured(*row[:2]) for row in rows)

@@ -38,8 +38,8 @@ def test_whole_damaged_and_partial_notices_match_as_by_brute_force(spark):
 
 
 def test_every_document_gets_one_row_and_similar_licenses_are_told_apart(spark):
-    rows = [(1, "Under CC BY-NC 4.0. All rights reserved."), (2, "the GNU General Public License, version 2"), (3, None)]
-    rows += [(4, "under the MIT License")] * 2 + [(None, "CC BY 4.0"), (5, "Some rights are reserved for all.")]
+    rows = [(1, "Under CC BY-NC 4.0. All rights reserved."), (2, "the GNU General Public License, version 2")]
+    rows += [(3, None)] + [(4, "under the MIT License")] * 2 + [(None, "CC BY 4.0"), (5, "Rights reserved for all.")]
     assert rows_of(scan_licenses(documents(spark, rows))) == [
         (None, 1, "CC-BY-4.0", 1.0),
         (1, 2, "CC-BY-NC-4.0 AND Proprietary", 1.0),
