@@ -4,11 +4,13 @@ Each stage takes (spark, docs, sf_dir) and works on all that the one before it k
 texts and repeated rows is stated in `rainfare.llm.stages`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.llm import stages
 from rainfare.llm.queries import read_table
-from rainfare.session import shared_dir
+from rainfare.session import build_session, shared_dir
 from rainfare.sources.files import Location, OwnFolder
 
 
@@ -59,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{output_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir, args.output_dir)
