@@ -162,7 +162,9 @@ ZONE_DAILY = TableSpec(
     },
     "pickup_date",
 )
-ZONE_DAILY_TRIPS = TableSpec("zone_daily_trips", {"trip_id": "string", **_LANDING, "pickup_date": "date"}, "pickup_date")
+ZONE_DAILY_TRIPS = TableSpec(
+    "zone_daily_trips", {"trip_id": "string", **_LANDING, "pickup_date": "date"}, "pickup_date"
+)
 DIM_ZONES_LOOKUP = TableSpec(
     "dim_zones_lookup",
     {"zone_id": "int"} | ZONE_ATTRIBUTES | {"first_listed": "date", "last_listed": "date", "is_active": "boolean"},

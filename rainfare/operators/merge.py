@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rainfare.operators.joins import narrow_to_keys, without_keys
 from rainfare.session import materialize_measured
-from rainfare.sources.tables import Table, among, dates_among
+from rainfare.sources.tables import Rewrite, Table, among, dates_among
 
 
 def fold_into(table: Table, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
@@ -42,13 +42,13 @@ class Merge:
         """All that `dates` are to hold."""
         return self.staying.unionByName(self.arriving)
 
-    def apply(self) -> None:
-        """Rewrite the shrinking dates and append to the others, whose files stay as they are.
+    def apply(self, rewrite: Rewrite | None = None) -> None:
+        """Rewrite the shrinking dates, by `Table.rewrite` or as told, and append to the others, whose files stay.
 
         Planning and applying the merge again, also after a stop, gives the same table: rows that did arrive are stale.
         """
         is_rewritten = among(self.table.spec.partition_by, self.shrinking)
-        self.table.rewrite(self.rows.where(is_rewritten), self.shrinking)
+        (rewrite or self.table.rewrite)(self.rows.where(is_rewritten), self.shrinking)
         if len(self.dates) > len(self.shrinking):
             self.table.append(self.arriving.where(~is_rewritten).hint("rebalance", self.table.spec.partition_by))
         if self.removals:

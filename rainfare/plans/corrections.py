@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.catalog import BRONZE_TRIPS, SILVER_REMOVED_TRIPS, SILVER_TRIPS
+from rainfare.catalog import BRONZE_TRIPS, SILVER_REMOVED_TRIPS
 from rainfare.functions.columns import same_values
 from rainfare.operators.merge import judge_updates, plan_merge
 from rainfare.plans import silver
@@ -17,7 +18,7 @@ from rainfare.plans.weather import refresh_hours
 from rainfare.schemas import WEATHER_MEASURES
 from rainfare.session import materialize, materialize_measured
 from rainfare.sources.lake import Lake
-from rainfare.sources.tables import among, dates_among, distinct_dates
+from rainfare.sources.tables import Rewrite, Table, among, dates_among, distinct_dates
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +45,7 @@ def rebuild_late_dates(lake: Lake, since: datetime) -> DataFrame:
 
     The dates are noted before they are written, so a run that is repeated after a stop rebuilds them all.
     """
-    table = lake.table(SILVER_TRIPS)
-    table.recover()
+    table = silver.repaired(lake)
     stored = table.read_or_empty()
     before = stored.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips_before"))
     changes = changes_by_date(landed(lake.table(BRONZE_TRIPS), after=since), stored).withColumn("rebuilt", F.lit(True))
@@ -71,8 +71,8 @@ def upsert_late_trips(lake: Lake, since: datetime) -> DataFrame:
     """
     winners = latest_valid_versions(landed(lake.table(BRONZE_TRIPS), after=since))
     updates = attach_weather(winners, refresh_hours(lake))
-    merge = plan_merge(lake.table(SILVER_TRIPS), lake.table(SILVER_REMOVED_TRIPS), updates, "trip_id", LANDING_ORDER)
-    merge.apply()
+    merge = plan_merge(silver.repaired(lake), lake.table(SILVER_REMOVED_TRIPS), updates, "trip_id", LANDING_ORDER)
+    merge.apply(partial(silver.overwrite, lake))
     log.info("Merged late trips into %d silver dates", len(merge.dates))
     return merge.changes.select("trip_id", "merge_action")
 
@@ -99,18 +99,18 @@ def restate_weather(lake: Lake) -> DataFrame:
     """
     hours, bookmark = refresh_hours(lake), Bookmark(lake, silver.LATE_WEATHER_JOB)
     revised = materialize(hours.where(F.col("ingestion_ts") > F.lit(bookmark.get())))
-    changed = restate_dates(lake, hours, distinct_dates(revised, "obs_date"))
+    dates = distinct_dates(revised, "obs_date")
+    changed = restate_dates(silver.repaired(lake), hours, dates, partial(silver.overwrite, lake))
     if seen := last_drain_time(revised):
         bookmark.set(seen)
     return changed
 
 
-def restate_dates(lake: Lake, hours: DataFrame, dates: Sequence[str]) -> DataFrame:
+def restate_dates(table: Table, hours: DataFrame, dates: Sequence[str], rewrite: Rewrite) -> DataFrame:
     """Give the stored trips of some dates the weather of `hours`, rewriting only dates with a change.
 
     Returns the changed trips with their new measures and both flags.
     """
-    table = lake.table(SILVER_TRIPS)
     table.recover()
     old_names = {name: f"old_{name}" for name in WEATHER_MEASURES}
     stored = table.read_or_empty().where(among("pickup_date", dates))
@@ -124,6 +124,6 @@ def restate_dates(lake: Lake, hours: DataFrame, dates: Sequence[str]) -> DataFra
         ),
         dates=dates_among("pickup_date"),
     )
-    table.rewrite(restated.where(among("pickup_date", found["dates"])), found["dates"])
+    rewrite(restated.where(among("pickup_date", found["dates"])), found["dates"])
     log.info("Restated the weather of %d silver dates", len(found["dates"]))
     return changed.drop("pickup_date")

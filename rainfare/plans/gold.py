@@ -34,16 +34,15 @@ SERVED_TABLES = (
 
 def rebuild(lake: Lake) -> dict[str, int]:
     """Rebuild the four marts in full from stored silver, and return the number of rows of each."""
-    table = lake.table(SILVER_TRIPS)
-    table.recover()
-    trips = marts.staged_trips(table.read())
+    trips = marts.staged_trips(silver.repaired(lake).read())
     builds = [
         (FCT_TRIPS, marts.trip_facts(trips)),
         (DIM_ZONES, marts.pickup_zones(trips)),
         (SURGE_METRICS, marts.surge_by_clock_hour(trips)),
         (catalog.SURGE_BY_HOUR_OF_DAY, marts.surge_by_hour_of_day(trips)),
     ]
-    counts = run_together(lake.spark, *[partial(lake.table(spec).replace, rows, clustered=True) for spec, rows in builds])
+    writes = [partial(lake.table(spec).replace, rows, clustered=True) for spec, rows in builds]
+    counts = run_together(lake.spark, *writes)
     written = {spec.name: count for (spec, _), count in zip(builds, counts, strict=True)}
     log.info("Rebuilt gold: %s", written)
     return written

@@ -7,16 +7,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, QUARANTINED_TRIPS, SILVER_TRIPS
-from rainfare.functions.times import Day, may_fall_on, parse_instant
+from rainfare.catalog import BRONZE_TRIPS, QUARANTINED_TRIPS, SILVER_TRIPS
+from rainfare.functions.times import Day, parse_instant
 from rainfare.functions.trips import breaks, is_valid, validity_rules
 from rainfare.plans.bronze import Bookmark, landed, last_drain_time
-from rainfare.plans.cleaning import attach_weather, clean_trips, hourly_weather
+from rainfare.plans.cleaning import attach_weather, clean_trips
 from rainfare.plans.drains import rows_bearing_on
+from rainfare.plans.weather import hours_of
 from rainfare.schemas import WEATHER_MEASURES
 from rainfare.session import materialize
 from rainfare.sources.lake import Lake
-from rainfare.sources.tables import among
+from rainfare.sources.tables import Table, among
 
 log = logging.getLogger(__name__)
 
@@ -24,18 +25,18 @@ log = logging.getLogger(__name__)
 LATE_TRIPS_JOB = SILVER_TRIPS.name
 LATE_WEATHER_JOB = "late_weather"
 
+_OVERWRITE_JOB = "silver_overwrite"
+
 
 def derive(lake: Lake, dates: Sequence[Day] | None = None, as_of: datetime | None = None) -> DataFrame:
     """The silver rows of the given dates, or of all, as bronze gives them now or gave them at `as_of`."""
-    readings = landed(lake.table(BRONZE_WEATHER), through=as_of, missing_ok=True)
     if dates is None:
         versions = landed(lake.table(BRONZE_TRIPS), through=as_of)
     else:
-        readings = readings.where(may_fall_on(F.col("observation_time"), dates))
         versions = rows_bearing_on(lake, dates)
         if as_of:
             versions = versions.where(F.col("ingestion_ts") <= F.lit(as_of))
-    return attach_weather(clean_trips(versions, dates), hourly_weather(readings))
+    return attach_weather(clean_trips(versions, dates), hours_of(lake, dates, as_of))
 
 
 def derive_trips(lake: Lake) -> DataFrame:
@@ -73,6 +74,24 @@ def backfill(lake: Lake) -> int:
     return written
 
 
+def overwrite(lake: Lake, rows: DataFrame, dates: Sequence[str]) -> int:
+    """Replace dates by rows that derive from silver itself, in one write. Call `repaired` before reading them.
+
+    No safety copy is staged: should a stop tear a date, bronze can give it again.
+    """
+    with lake.owing(_OVERWRITE_JOB, dates):
+        return lake.table(SILVER_TRIPS).replace(rows, dates)
+
+
+def repaired(lake: Lake) -> Table:
+    """The silver table, after any write to it that was stopped halfway has been made good."""
+    table = lake.table(SILVER_TRIPS)
+    table.recover()
+    with lake.owing(_OVERWRITE_JOB, []) as torn:
+        rebuild(lake, torn)
+    return table
+
+
 def rebuild_day(lake: Lake, day: Day | None = None) -> int:
     """The daily job: replace one date of silver, by default today in UTC."""
     return rebuild(lake, [day or datetime.now(UTC).date()])

@@ -1,17 +1,31 @@
 """The stored hourly weather, into which new readings are folded so that no job has to aggregate all of them again."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rainfare.catalog import BRONZE_WEATHER, SILVER_WEATHER
-from rainfare.functions.times import utc_date
+from rainfare.functions.times import Day, may_fall_on, utc_date
 from rainfare.operators.latest import latest_by
 from rainfare.operators.merge import fold_into
 from rainfare.plans.bronze import Bookmark, landed, last_drain_time
 from rainfare.plans.cleaning import LANDING_ORDER, hourly_weather
 from rainfare.sources.lake import Lake
-from rainfare.sources.tables import Table
+from rainfare.sources.tables import Table, among
+
+
+def hours_of(lake: Lake, dates: Sequence[Day] | None = None, as_of: datetime | None = None) -> DataFrame:
+    """The hourly weather of the given dates, or of all, now or as it was known at `as_of`.
+
+    The stored hours serve the daily case: some dates, now, in a lake whose bronze the drains have written themselves.
+    """
+    table = lake.table(BRONZE_WEATHER)
+    if dates is not None and not as_of and not table.inherited and table.dates():
+        return refresh_hours(lake).where(among("obs_date", dates))
+    readings = landed(table, through=as_of, missing_ok=True)
+    return hourly_weather(readings if dates is None else readings.where(may_fall_on(F.col("observation_time"), dates)))
 
 
 def refresh_hours(lake: Lake) -> DataFrame:
@@ -26,7 +40,7 @@ def refresh_hours(lake: Lake) -> DataFrame:
 
 
 def fold_readings(table: Table, readings: DataFrame, tiebreak: Sequence[str] = LANDING_ORDER) -> list[str]:
-    """Let readings compete with the stored winners of their hours, and return their dates. Doing so twice changes nothing."""
+    """Let readings compete with the stored winners of their hours, and return their dates. Safe to repeat."""
 
     def last_fetched(stored: DataFrame, arriving: DataFrame) -> DataFrame:
         return latest_by(stored.unionByName(arriving), ["obs_hour"], ["ingested_at", *tiebreak])

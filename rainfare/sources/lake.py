@@ -61,12 +61,15 @@ class Lake:
 
     @contextmanager
     def owing(self, job: str, dates: Iterable[str]) -> Iterator[list[str]]:
-        """Note dates as owed by a job until the block ends well. Yields them, with any that a stopped run still owes."""
+        """Note dates as owed by a job until the block ends well. Yields them, with any that a stopped run owes."""
         name = f"{job}-dates"
-        owed = sorted({*dates, *self.status(name).get("dates", [])})
-        self.mark(name, "owed", dates=owed)
+        noted = self.status(name).get("dates", [])
+        owed = sorted({*dates, *noted})
+        if owed != noted:
+            self.mark(name, "owed", dates=owed)
         yield owed
-        self.mark(name, "settled")
+        if owed:
+            self.mark(name, "settled")
 
     def _status_file(self, job: str) -> Location:
         return Location(self.spark, f"{self.root}/_status/{job}.json")

@@ -5,7 +5,7 @@ rows again. Writes return the number of rows, which is observed on the way out a
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +22,8 @@ _STAGED_ROWS = "rows"
 _STAGED_DATES = "dates.json"
 _PUBLISHED = "_PUBLISHED"
 
+Rewrite = Callable[[DataFrame, list[str]], int]
+
 
 def no_rows(spark: SparkSession, columns: Schema) -> DataFrame:
     """An empty DataFrame with the given columns."""

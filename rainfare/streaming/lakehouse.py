@@ -6,14 +6,15 @@ batch boundaries nor the interleaving of the topics change the result.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainfare.catalog import CUTOVER_REMOVED_TRIPS, FCT_TRIPS, FEEDS, SILVER_TRIPS, SILVER_WEATHER, Feed
+from rainfare.catalog import CUTOVER_REMOVED_TRIPS, FCT_TRIPS, FEEDS, SILVER_WEATHER, Feed
 from rainfare.operators.merge import plan_merge
-from rainfare.plans import bronze, corrections, marts, weather
+from rainfare.plans import bronze, corrections, marts, silver, weather
 from rainfare.plans.cleaning import attach_weather, latest_valid_versions
 from rainfare.session import run_together
 from rainfare.sources.lake import Lake
@@ -32,7 +33,7 @@ def keep_lakehouse_current(lake: Lake, every: str | None = None) -> StreamingQue
     Both must have been built from the history. Only dates that a batch changes are written.
     """
     cutover = F.lit(_cutover_moment(lake))
-    trips, facts, hours = (lake.table(spec) for spec in (SILVER_TRIPS, FCT_TRIPS, SILVER_WEATHER))
+    trips, facts, hours = silver.repaired(lake), lake.table(FCT_TRIPS), lake.table(SILVER_WEATHER)
 
     def land(batch: DataFrame, feed: Feed) -> DataFrame:
         messages = batch.where(F.col("topic") == feed.topic)
@@ -40,10 +41,10 @@ def keep_lakehouse_current(lake: Lake, every: str | None = None) -> StreamingQue
         return bronze.bronze_rows(messages, bronze.declared_fields(lake, feed), cutover)
 
     def write(batch: DataFrame, _: int) -> None:
-        versions, readings = run_together(lake.spark, *[lambda feed=feed: land(batch, feed) for feed in FEEDS.values()])
+        versions, readings = run_together(lake.spark, *[partial(land, batch, feed) for feed in FEEDS.values()])
         revised = weather.fold_readings(hours, readings)
         if revised:
-            corrections.restate_dates(lake, hours.read(), revised)
+            corrections.restate_dates(trips, hours.read(), revised, trips.rewrite)
         updates = attach_weather(latest_valid_versions(versions, _VERSION_ORDER), hours.read_or_empty())
         merge = plan_merge(trips, lake.table(CUTOVER_REMOVED_TRIPS), updates, "trip_id", _VERSION_ORDER)
         # Once the trips are merged, a repeated batch would no longer find their dates.

@@ -39,7 +39,8 @@ def test_the_stream_carries_corrections_and_weather_to_the_facts_also_after_a_st
     add_file(lake.root, TRIP_MESSAGES, [message(trip(name, at(5)), at(7)) for name in ("moves", "garbled")])
     keep_lakehouse_current(lake).awaitTermination()
 
-    wanted = [("moves", date(2026, 3, 4), None), ("quiet", date(2026, 3, 1), None), ("rained on", date(2026, 3, 3), True)]
+    days = {"moves": 4, "quiet": 1, "rained on": 3}
+    wanted = [(name, date(2026, 3, day), True if day == 3 else None) for name, day in days.items()]
     for spec in (SILVER_TRIPS, FCT_TRIPS):
         assert rows_of(lake.read(spec), "trip_id", "pickup_date", "is_bad_weather") == wanted
     assert (lake.read(BRONZE_TRIPS).count(), lake.read(BRONZE_WEATHER).count()) == (8, 3)

@@ -70,10 +70,12 @@ def landed_on(day, trip_id, pickup_day):
 def test_a_repeated_day_opens_only_the_drains_that_bear_on_it(lake, job):
     strays = [landed_on(3, "stray", 8), landed_on(3, "withdrawn", 8), landed_on(5, "withdrawn", 4)]
     append(lake, BRONZE_TRIPS, strays + [landed_on(day, f"t{day}", day - 1) for day in range(2, 13)])
+    append(lake, BRONZE_WEATHER, [landed(reading(), f"2026-03-0{day}") for day in (6, 7)])
     for _ in range(2):
         job(lake, "2026-03-08")
         assert rows_of(lake.read(SILVER_TRIPS), "trip_id") == [("stray",), ("t9",)]
         plant_junk(lake, BRONZE_TRIPS, 2, 4, 6, 7, 8, 10, 11)
+        plant_junk(lake, BRONZE_WEATHER, 6)
 
     append(lake, BRONZE_TRIPS, [landed_on(12, "t9", 11)])
     job(lake, "2026-03-08")
