@@ -2,6 +2,7 @@
 
 import base64
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _READ_AT_ONCE = 2**22
+_LONGEST_RUN = 25_000
 
 
 def tokenize(docs: DataFrame, vocabulary: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -25,6 +27,7 @@ def tokenize(docs: DataFrame, vocabulary: str | None = None, pattern: str = SPLI
 
     `vocabulary` is a rank file where the job is submitted, by default one in the folder that TOKENIZER_DIR names; it is
     sent along with the tasks. Special strings in a text are ordinary text. Null and empty texts have no tokens.
+    A run of white space longer than 25,000 characters is tokenised in parts.
     """
     listing = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
 
@@ -32,13 +35,21 @@ def tokenize(docs: DataFrame, vocabulary: str | None = None, pattern: str = SPLI
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, listing.splitlines())}
         encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         end_of_text = [max(ranks.values()) + 1]
+
+        def tokens_of(text: str) -> np.ndarray:
+            parts = [*map(encoding.encode_ordinary, _without_endless_runs(text)), end_of_text if text else []]
+            return np.concatenate([np.array(part, np.int32) for part in parts])
+
         for batch in slices(batches, _READ_AT_ONCE):
-            encoded = [
-                np.array(encoding.encode_ordinary(text) + end_of_text if text else [], np.int32)
-                for text in decoded(batch)
-            ]
+            encoded = list(map(tokens_of, decoded(batch)))
             edges = offsets([len(tokens) for tokens in encoded]).astype(np.int32)
             tokens = pa.ListArray.from_arrays(edges, np.concatenate(encoded))
             yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": tokens})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, tokens array<int>")
+
+
+def _without_endless_runs(text: str) -> list[str]:
+    """The text in parts, cut only inside runs of white space that would overflow the stack of the split pattern."""
+    cuts = [i for i in range(_LONGEST_RUN, len(text), _LONGEST_RUN) if text[i - _LONGEST_RUN : i + 1].isspace()]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]

@@ -55,7 +55,9 @@ def test_an_empty_table_packs_to_nothing_and_lengths_are_required(spark):
 
 
 def test_texts_are_tokenised_whole_and_closed(spark):
-    tokens = dict(tokenize(documents(spark, [(1, "Hello world"), (2, "<|endoftext|>"), *odd_rows()])).collect())
+    rows = [(1, "Hello world"), (2, "<|endoftext|>"), (3, " " * 1_200_000 + "a"), *odd_rows()]
+    tokens = dict(tokenize(documents(spark, rows)).collect())
+    assert len(tokens[3]) == 1_200_001
     assert tokens[1] == [15496, 995, 50256]
     assert tokens[2].count(50256) == 1
     assert tokens[900] == tokens[901] == []
