@@ -1,5 +1,6 @@
 """Suffix sorting and the removal of repeated passages, against brute force."""
 
+import hashlib
 import random
 from bisect import bisect_left
 from collections import Counter
@@ -9,9 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rainfare.llm import queries
 from rainfare.llm.repeats import Sizing, remove_repeats
 from rainfare.llm.suffix_sort import Suffixes, rank_suffixes
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.support import rows_of, run_sql
 
 
 def brute_force(rows, min_bytes):
@@ -69,3 +72,12 @@ def test_only_whole_windows_of_smaller_ids_count(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_text_keeps_its_rows(spark, rows):
     assert outcome(remove_repeats(documents(spark, rows))) == brute_force(rows, 50)
+
+
+def test_the_query_digests_what_brute_force_leaves_of_the_sample(spark, sample_dir):
+    rows = rows_of(run_sql(sample_dir, "SELECT doc_id, text FROM documents"))
+    sizes = {doc_id: len(text.encode()) for doc_id, text in rows}
+    assert rows_of(queries.repeated_passages(spark, sample_dir)) == [
+        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, spans, kept in brute_force(rows, 50)
+    ]

@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 import xxhash
 
+from rainfare.llm import queries
 from rainfare.llm.components import connected_components
 from rainfare.llm.hamming_join import TreeSizing, spanning_links
 from rainfare.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from rainfare.llm.vantage_tree import VantageTree
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, run_sql
 
 
 def plain_fingerprint(text):
@@ -90,3 +91,11 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark, rows):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, -5, 3, 8, 900, 903, 904, 905, 906, 907, 907]
+
+
+def test_the_query_gives_the_components_of_all_close_pairs_of_the_sample(spark, sample_dir):
+    texts = dict(rows_of(run_sql(sample_dir, "SELECT doc_id, text FROM documents")))
+    prints = {doc_id: fingerprint(text.encode(), 4) for doc_id, text in texts.items()}
+    roots = roots_of((i, j) for i in prints for j in prints if (prints[i] ^ prints[j]).bit_count() <= 4)
+    wanted = [(doc_id, f"{value:016x}", roots.get(doc_id, doc_id)) for doc_id, value in prints.items()]
+    assert rows_of(queries.simhash_groups(spark, sample_dir)) == wanted
