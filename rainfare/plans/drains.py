@@ -33,7 +33,7 @@ def rows_bearing_on(lake: Lake, dates: Sequence[Day]) -> DataFrame:
     bronze = table.read()
     index = lake.status(_INDEX).get("days", {})
     index = {day: index[day] for day in folders if day in index}
-    index |= _survey(bronze.where(~among("ingestion_date", index)))
+    index = {day: _entry(last=0) for day in folders} | index | _survey(bronze.where(~among("ingestion_date", index)))
 
     firsts = {day: _first_mention(entry, dates) for day, entry in index.items()}
     whole = bronze.where(among("ingestion_date", [day for day, first in firsts.items() if first < math.inf]))
@@ -53,10 +53,14 @@ def rows_bearing_on(lake: Lake, dates: Sequence[Day]) -> DataFrame:
         for day in set(doubtful).difference(found["days"]):
             index[day]["clear_of"] = sorted({*index[day]["clear_of"], *dates})
     if folders:
-        lake.mark(_INDEX, "complete", days={day: index[day] for day in folders[:-1] if day in index})
+        lake.mark(_INDEX, "complete", days={day: index[day] for day in folders[:-1]})
     return whole
 
 
+def _entry(last: int) -> dict:
+    return {"firsts": {}, "last": last, "clear_of": []}
+
+
 def _first_mention(entry: dict, dates: Sequence[str]) -> float:
     return min((entry["firsts"][day] for day in dates if day in entry["firsts"]), default=math.inf)
 
@@ -71,7 +75,7 @@ def _survey(bronze: DataFrame) -> dict[str, dict]:
     )
     index = {}
     for day, pickup_date, first, last in spans.collect():
-        entry = index.setdefault(day, {"firsts": {}, "last": last, "clear_of": []})
+        entry = index.setdefault(day, _entry(last))
         entry["last"] = max(entry["last"], last)
         if pickup_date:
             entry["firsts"][pickup_date] = first
