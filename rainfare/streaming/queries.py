@@ -23,7 +23,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _sandbox(spark, data_dir)
     _land_both_topics(lake)
     trips, weather = (
-        lake.read(spec).withColumn("table_name", F.lit(spec.name))
+        lake.table(spec).read_or_empty().withColumn("table_name", F.lit(spec.name))
         for spec in (catalog.BRONZE_TRIPS, catalog.BRONZE_WEATHER)
     )
     place = ("table_name", "kafka_partition", "kafka_offset", "kafka_key", "kafka_ts")
