@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.llm.batches import Batches, decoded, offsets, scrambled, slices, struct_lists
+from rainfare.llm.columns import constant
 from rainfare.llm.crf import Lattice
 from rainfare.llm.letters import Words
 
@@ -70,32 +71,30 @@ class LanguageModel:
         """The score of each language for each word, one row per language."""
         of_words, of_letters = self.features(words)
         first_letters = offsets(words.ends - words.starts)[:-1]
-        return np.stack(
-            [
-                weights.take(of_words).sum(axis=0) + np.add.reduceat(weights.take(of_letters).sum(axis=0), first_letters)
-                for weights in self.weights
-            ]
-        )
+        scores = np.empty((len(self.languages), len(first_letters)), np.float32)
+        for row, weights in zip(scores, self.weights):
+            np.add.reduceat(weights.take(of_letters).sum(axis=0), first_letters, out=row)
+            row += weights.take(of_words).sum(axis=0)
+        return scores
 
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from `text` and `lang`; no other column is read. Rows without a language or a letter are passed over."""
-    draw = F.xxhash64("text")
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))).cast("int")
-    excerpt = F.substring("text", start, F.lit(training.excerpt_chars))
-    excerpts = docs.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    sample = (
-        excerpts.where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
-        .withColumn("place", place)
-        .where(F.col("place") <= training.sample_per_language)
-        .limit(MAX_LANGUAGES * training.sample_per_language + 1)
-    )
+    usable = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = dict(usable.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect())
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"The lang column holds more than {MAX_LANGUAGES} values.")
+    # Thinned out first, so that what is shuffled per language does not grow with the corpus.
+    one_in = {lang: max(count // (2 * training.sample_per_language), 1) for lang, count in counts.items()}
+    draw = F.xxhash64("text", "lang")
+    thinned = usable.where(F.pmod(draw, constant(one_in, "map<string,long>")[F.col("lang")]) == 0)
+    start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1)))
+    excerpt = F.substring("text", start, F.lit(training.excerpt_chars)).alias("excerpt")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt")))
+    sample = thinned.select("lang", excerpt).distinct().withColumn("place", place)
     by_language = {}
-    for row in sorted(sample.collect()):
+    for row in sorted(sample.where(F.col("place") <= training.sample_per_language).collect()):
         by_language.setdefault(row.lang, []).append(row.excerpt)
-    if len(by_language) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column holds more than {MAX_LANGUAGES} values.")
     return _train({language: " ".join(texts) for language, texts in by_language.items()}, training)
 
 
