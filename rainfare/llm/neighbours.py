@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 from rainfare.llm.batches import Batches, probe_shards
 from rainfare.llm.projection_forest import ProjectionForest
 
+# Few enough vectors to stay in the processor's cache.
+_SCORED_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class ForestSettings:
     """`target_recall` is measured on `probes` queries per shard. `shard_size` vectors must fit a task's memory."""
 
     trees: int = 12
-    leaf_size: int = 64
+    leaf_size: int = 128
     shard_size: int = 20_000
     target_recall: float = 0.96
     probes: int = 100
@@ -123,8 +126,11 @@ class _ShardIndex:
         return self._ids[best], scores
 
     def _best(self, candidates: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        # Unlike a matrix product, einsum rounds every row alike, so equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", self._vectors.take(candidates, axis=0), query)
+        scores = np.empty(len(candidates))
+        for start in range(0, len(candidates), _SCORED_AT_ONCE):
+            part = slice(start, start + _SCORED_AT_ONCE)
+            # Unlike a matrix product, einsum rounds every row alike, so equal vectors tie exactly.
+            np.einsum("ij,j->i", self._vectors.take(candidates[part], axis=0), query, out=scores[part])
         if len(scores) > k:
             shortlist = scores >= np.partition(scores, -k)[-k]
             candidates, scores = candidates[shortlist], scores[shortlist]
