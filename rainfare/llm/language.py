@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rainfare.llm.batches import Batches, decoded, offsets, scrambled, slices, struct_lists
 from rainfare.llm.columns import constant
 from rainfare.llm.crf import Lattice
-from rainfare.llm.letters import Words
+from rainfare.llm.letters import Words, read_words
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 250
@@ -24,7 +24,6 @@ MAX_LANGUAGES = 250
 _AFFIX_LENGTHS = (1, 3, 4)
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _MIN_LEXICON_COUNT = 3
-_FEATURISED_AT_ONCE = 2**17
 _LATTICE_BYTES = 2**25
 _RESULT = "doc_id long, lang_pred string, score double, spans array<struct<start:long, end:long, lang:string>>"
 
@@ -118,16 +117,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _label(batch: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
-    parts = []
-    for part in slices([batch], _FEATURISED_AT_ONCE):
-        words = Words(decoded(part))
-        origins = words.text_starts[words.text_of]
-        parts.append((model.emissions(words), words.counts, words.starts - origins, words.ends - origins))
-    emissions, counts, starts, ends = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
-    parts.clear()
+    parts = (
+        (model.emissions(words), text_of, words.starts + shifts, words.ends + shifts)
+        for words, text_of, shifts in read_words(decoded(batch))
+    )
+    emissions, text_of, starts, ends = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
+    counts = np.bincount(text_of, minlength=len(batch))
     marginals = Lattice(emissions.T, counts, model.transitions).marginals()
 
-    text_of = np.repeat(np.arange(len(batch)), counts)
     expected = np.stack([np.bincount(text_of, column, len(batch)) for column in marginals.T])
     labels = marginals.argmax(axis=1)
     opens = np.ones(len(labels), bool)

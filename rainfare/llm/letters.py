@@ -1,13 +1,16 @@
 """The words of many texts as arrays, from which the classifiers hash their features without a loop over words."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
-from rainfare.llm.batches import offsets, scrambled
+from rainfare.llm.batches import offsets, runs, scrambled
 
 _LAST_LETTER = 0x33480
 _BASE = 0x9E3779B97F4A7C15
+_NO_LETTER = re.compile(r"[\W\d_]|\Z")
 
 # Each letter's lower-case code point, and zero for every other character.
 _FOLDED = np.array([ord(c.lower()[0]) if c.isalpha() else 0 for c in map(chr, range(_LAST_LETTER + 1))], np.uint32)
@@ -44,3 +47,19 @@ class Words:
 
     def suffixes(self, length: int) -> np.ndarray:
         return self.hashes(np.maximum(self.ends - length, self.starts), self.ends) - np.uint64(length)
+
+
+def read_words(texts: Sequence[str], chars: int = 2**17) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+    """The words of one or more texts, about `chars` characters at a time; longer texts are cut between words.
+
+    Each block comes with the text of each word, and what to add to its `starts` and `ends` to find it in that text.
+    """
+    pieces = []
+    for i, text in enumerate(texts):
+        cuts = sorted({_NO_LETTER.search(text, place).start() for place in range(chars, len(text), chars)})
+        pieces += [(i, start, end) for start, end in pairwise([0, *cuts, len(text)])]
+    owners, starts, ends = np.array(pieces).T
+    for first, last in runs(offsets(ends - starts)[:-1] // chars):
+        words = Words([texts[i][start:end] for i, start, end in pieces[first:last]])
+        shifts = starts[first:last] - words.text_starts[:-1]
+        yield words, owners[first:last][words.text_of], shifts[words.text_of]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rainfare.llm.batches import Batches, decoded, slices, struct_lists
 from rainfare.llm.identity_terms import IDENTITY_TERMS, counterfactuals
-from rainfare.llm.letters import Words
+from rainfare.llm.letters import Words, read_words
 from rainfare.operators.joins import lookup_side
 from rainfare.operators.latest import earliest_by
 from rainfare.session import materialize, materialize_measured
@@ -60,7 +60,7 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
-        rows, columns, values = _known_features(Words(texts), self.vocabulary)
+        rows, columns, values = _known_features(texts, self.vocabulary)
         return _sigmoid(self.bias + np.bincount(rows, values * self.weights[columns], len(texts)))
 
 
@@ -107,37 +107,43 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, and of the stem of every longer word."""
-    long = words.ends - words.starts > _STEM_LETTERS
+    """The index and the hash of every word, and of the stem of every longer word."""
+    long = np.flatnonzero(words.ends - words.starts > _STEM_LETTERS)
     hashes = np.concatenate([words.whole(), words.prefixes(_STEM_LETTERS)[long]])
-    return np.concatenate([words.text_of, words.text_of[long]]), hashes.view(np.int64)
+    return np.concatenate([np.arange(len(words.starts)), long]), hashes.view(np.int64)
 
 
-def _known_features(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _known_features(texts: Sequence[str], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, columns and values of the sparse matrix of texts by vocabulary.
 
     Counts are damped, and discounted in long texts, where a rare word is likelier to turn up by chance.
     """
-    rows, hashes = _features(words)
-    maybe = np.bincount(vocabulary & 0xFFFF, minlength=0x10000).astype(bool)[hashes & 0xFFFF]
-    rows, hashes = rows[maybe], hashes[maybe]
-    columns = np.searchsorted(vocabulary[:-1], hashes)
-    cells, counts = np.unique((rows * len(vocabulary) + columns)[vocabulary[columns] == hashes], return_counts=True)
+    endings = np.bincount(vocabulary & 0xFFFF, minlength=0x10000).astype(bool)
+    found, n_words = [], np.zeros(len(texts))
+    for words, text_of, _ in read_words(texts):
+        n_words += np.bincount(text_of, minlength=len(texts))
+        owners, hashes = _features(words)
+        maybe = endings[hashes & 0xFFFF]
+        rows, hashes = text_of[owners[maybe]], hashes[maybe]
+        columns = np.searchsorted(vocabulary[:-1], hashes)
+        found.append((rows * len(vocabulary) + columns)[vocabulary[columns] == hashes])
+    cells, counts = np.unique(np.concatenate(found), return_counts=True)
     rows, columns = np.divmod(cells, len(vocabulary))
-    discount = np.sqrt(_ORDINARY_WORDS / np.maximum(words.counts, _ORDINARY_WORDS))
+    discount = np.sqrt(_ORDINARY_WORDS / np.maximum(n_words, _ORDINARY_WORDS))
     return rows, columns, np.log1p(counts * discount[rows])
 
 
 def _all_features(batches: Batches) -> Batches:
     """Each text's features, and a `signature` that its near copies mostly share: the least hash of a shingle."""
     for batch in slices(batches, _READ_AT_ONCE):
-        words = Words(decoded(batch))
-        vocabulary = np.unique(_features(words)[1])
-        rows, columns, values = _known_features(words, vocabulary)
-        last_words = np.cumsum(words.counts)[words.text_of] - 1
-        shingle_ends = words.ends[np.minimum(np.arange(len(last_words)) + _SIGNATURE_WORDS - 1, last_words)]
-        signatures = np.full(len(batch), np.iinfo(np.int64).max)
-        np.minimum.at(signatures, words.text_of, words.hashes(words.starts, shingle_ends).view(np.int64))
+        texts, seen, signatures = decoded(batch), [], np.full(len(batch), np.iinfo(np.int64).max)
+        for words, text_of, _ in read_words(texts):
+            seen.append(_features(words)[1])
+            last_words = np.cumsum(words.counts)[words.text_of] - 1
+            shingle_ends = words.ends[np.minimum(np.arange(len(last_words)) + _SIGNATURE_WORDS - 1, last_words)]
+            np.minimum.at(signatures, text_of, words.hashes(words.starts, shingle_ends).view(np.int64))
+        vocabulary = np.unique(np.concatenate(seen))
+        rows, columns, values = _known_features(texts, vocabulary)
         sizes = np.bincount(rows, minlength=len(batch))
         features = struct_lists(sizes, feature=vocabulary[columns], value=values.astype(np.float32))
         yield pa.record_batch(
@@ -194,7 +200,7 @@ def _swap_moments(sentences: Sequence[str], vocabulary: np.ndarray, training: Tr
         ]
         changes = np.zeros((len(pairs), len(moments)))
         for sign, texts in zip((-1, 1), zip(*pairs)):
-            rows, columns, values = _known_features(Words(texts), vocabulary)
+            rows, columns, values = _known_features(texts, vocabulary)
             changes[rows, columns] += sign * values
         touched = np.flatnonzero(changes.any(axis=0))
         moments[np.ix_(touched, touched)] += changes[:, touched].T @ changes[:, touched]

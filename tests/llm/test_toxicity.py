@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rainfare.llm import queries
 from rainfare.llm.columns import in_fold
 from rainfare.llm.identity_terms import counterfactuals
-from rainfare.llm.letters import Words
+from rainfare.llm.letters import Words, read_words
 from rainfare.llm.toxicity import Training, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
 from tests.support import rows_of, run_sql
@@ -68,6 +68,16 @@ def test_a_word_hashes_alike_wherever_it_stands():
     assert np.flatnonzero(together.whole() == alone.whole()[0]).tolist() == [0, 3]
 
 
+def test_long_texts_are_read_in_blocks_without_cutting_a_word():
+    texts = ["one two,three " + "x" * 30 + " four", "", "five6six"]
+    found = [
+        texts[text][start:end]
+        for words, text_of, shifts in read_words(texts, chars=5)
+        for text, start, end in zip(text_of, words.starts + shifts, words.ends + shifts)
+    ]
+    assert found == ["one", "two", "three", "x" * 30, "four", "five", "six"]
+
+
 def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, sample_dir, tmp_path):
     flipped = F.when(in_fold(3, 1), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels = queries.read_table(spark, sample_dir, "labels").withColumn("toxic", flipped)
