@@ -5,7 +5,7 @@ shard and visits the later shards whose boundaries it overlaps. Each task grows
 residents. The sample decides only how even the shards are, never which links are found.
 
 A tree prunes better the smaller its reach, so the bits are divided among several trees. Two fingerprints within 4
-bits differ in at most 2 bits of their first half or 1 bit of their second half, for instance.
+bits differ in at most 1 bit of their first or of their second third, or else agree in the last third.
 """
 
 import math
@@ -29,7 +29,7 @@ _COMPARED_AT_ONCE = 2**17
 class TreeSizing:
     """The shape of the search, which never changes its result. About `max_sample` fingerprints are collected."""
 
-    trees: int = 2
+    trees: int = 3
     shard_size: int = 50_000
     leaf_size: int = 128
     max_sample: int = 250_000
