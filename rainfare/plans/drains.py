@@ -33,7 +33,7 @@ def rows_bearing_on(lake: Lake, dates: Sequence[Day]) -> DataFrame:
     bronze = table.read()
     index = lake.status(_INDEX).get("days", {})
     index = {day: index[day] for day in folders if day in index}
-    index = {day: _entry(last=0) for day in folders} | index | _survey(bronze.where(~among("ingestion_date", index)))
+    index = {day: _entry(last=0) for day in folders} | index | _indexed(bronze.where(~among("ingestion_date", index)))
 
     firsts = {day: _first_mention(entry, dates) for day, entry in index.items()}
     whole = bronze.where(among("ingestion_date", [day for day, first in firsts.items() if first < math.inf]))
@@ -65,7 +65,7 @@ def _first_mention(entry: dict, dates: Sequence[str]) -> float:
     return min((entry["firsts"][day] for day in dates if day in entry["firsts"]), default=math.inf)
 
 
-def _survey(bronze: DataFrame) -> dict[str, dict]:
+def _indexed(bronze: DataFrame) -> dict[str, dict]:
     """The index entries of some rows, with times in microseconds. The calendar bounds what is collected."""
     landed_at = F.unix_micros("ingestion_ts")
     spans = (
