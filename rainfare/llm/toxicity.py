@@ -7,6 +7,7 @@ paired with copies in which the term is swapped, and the squared change of the l
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,17 @@ _ORDINARY_WORDS = 200
 _READ_AT_ONCE = 2**19
 _SENTENCES_AT_ONCE = 200
 _SENTENCE = r"[^.!?\n]{1,500}"
-_FEATURES = "doc_id long, toxic int, signature long, features array<struct<feature:long, value:float>>"
+_FEATURE = "struct<feature:long, value:float, repeated:boolean>"
+_FEATURES = f"doc_id long, toxic int, signature long, features array<{_FEATURE}>"
+
+
+class _Cells(NamedTuple):
+    """The filled cells of a matrix of texts by features: how often each feature occurs, and the value that gives."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -34,7 +45,8 @@ class Training:
     """At most `sample_per_label` documents of each label and `max_sentences` identity sentences are learnt from.
 
     A feature is used if it is among the `max_features` most significant signs of toxicity by a G-test, and reaches
-    `min_significance`. Identity terms are always used, so that the penalty can act on all of them.
+    `min_significance`. Both its presence and its repetition in a text are tested, since harmless texts use some words
+    of abuse in passing. Identity terms are always used, so that the penalty can act on all of them.
     """
 
     sample_per_label: int = 5000
@@ -60,7 +72,7 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
-        rows, columns, values = _known_features(texts, self.vocabulary)
+        rows, columns, values, _ = _known_features(texts, self.vocabulary)
         return _sigmoid(self.bias + np.bincount(rows, values * self.weights[columns], len(texts)))
 
 
@@ -113,8 +125,8 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.arange(len(words.starts)), long]), hashes.view(np.int64)
 
 
-def _known_features(texts: Sequence[str], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of the sparse matrix of texts by vocabulary.
+def _known_features(texts: Sequence[str], vocabulary: np.ndarray) -> _Cells:
+    """The sparse matrix of texts by vocabulary.
 
     Counts are damped, and discounted in long texts, where a rare word is likelier to turn up by chance.
     """
@@ -130,7 +142,7 @@ def _known_features(texts: Sequence[str], vocabulary: np.ndarray) -> tuple[np.nd
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
     rows, columns = np.divmod(cells, len(vocabulary))
     discount = np.sqrt(_ORDINARY_WORDS / np.maximum(n_words, _ORDINARY_WORDS))
-    return rows, columns, np.log1p(counts * discount[rows])
+    return _Cells(rows, columns, np.log1p(counts * discount[rows]), counts)
 
 
 def _all_features(batches: Batches) -> Batches:
@@ -143,9 +155,9 @@ def _all_features(batches: Batches) -> Batches:
             shingle_ends = words.ends[np.minimum(np.arange(len(last_words)) + _SIGNATURE_WORDS - 1, last_words)]
             np.minimum.at(signatures, text_of, words.hashes(words.starts, shingle_ends).view(np.int64))
         vocabulary = np.unique(np.concatenate(seen))
-        rows, columns, values = _known_features(texts, vocabulary)
+        rows, columns, values, counts = _known_features(texts, vocabulary)
         sizes = np.bincount(rows, minlength=len(batch))
-        features = struct_lists(sizes, feature=vocabulary[columns], value=values.astype(np.float32))
+        features = struct_lists(sizes, feature=vocabulary[columns], value=values.astype("f4"), repeated=counts > 1)
         yield pa.record_batch(
             {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "signature": signatures, "features": features}
         )
@@ -156,14 +168,18 @@ def _significant(examples: DataFrame, counts: dict, training: Training) -> np.nd
         terms = [F.when(part > 0, part * F.log(part / rows)).otherwise(0.0) for part in (toxic, rows - toxic)]
         return terms[0] + terms[1]
 
-    toxic, rows, all_toxic, all_rows = F.col("toxic"), F.col("rows"), F.lit(counts["toxic"]), F.lit(counts["rows"])
-    split = log_likelihood(toxic, rows) + log_likelihood(all_toxic - toxic, all_rows - rows)
+    def g_test(shows_sign: Column) -> Column:
+        """An aggregate over a feature's examples; null unless those that show the sign are more often toxic."""
+        toxic, rows = F.count_if(shows_sign & (F.col("toxic") == 1)), F.count_if(shows_sign)
+        all_toxic, all_rows = F.lit(counts["toxic"]), F.lit(counts["rows"])
+        split = log_likelihood(toxic, rows) + log_likelihood(all_toxic - toxic, all_rows - rows)
+        return F.when(toxic * all_rows > rows * all_toxic, 2 * (split - log_likelihood(all_toxic, all_rows)))
+
     chosen = (
-        examples.select("toxic", F.explode("features.feature").alias("feature"))
+        examples.select("toxic", F.inline("features"))
         .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("rows"))
-        .withColumn("significance", 2 * (split - log_likelihood(all_toxic, all_rows)))
-        .where((F.col("significance") >= training.min_significance) & (toxic * all_rows > rows * all_toxic))
+        .agg(F.greatest(g_test(F.lit(True)), g_test(F.col("repeated"))).alias("significance"))
+        .where(F.col("significance") >= training.min_significance)
         .orderBy(F.desc("significance"), "feature")
         .limit(training.max_features)
     )
@@ -175,7 +191,7 @@ def _design(examples: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, np
     used = F.filter("features", lambda entry: entry["feature"].isin(vocabulary.tolist())).alias("features")
     table = examples.select("doc_id", "toxic", used).toArrow().sort_by("doc_id")
     features = table["features"].combine_chunks()
-    hashes, values = (field.to_numpy() for field in features.flatten().flatten())
+    hashes, values = (features.flatten().field(name).to_numpy() for name in ("feature", "value"))
     design = np.zeros((len(table), len(vocabulary) + 1), np.float32)
     design[features.value_parent_indices().to_numpy(), np.searchsorted(vocabulary, hashes)] = values
     design[:, -1] = 1
@@ -200,7 +216,7 @@ def _swap_moments(sentences: Sequence[str], vocabulary: np.ndarray, training: Tr
         ]
         changes = np.zeros((len(pairs), len(moments)))
         for sign, texts in zip((-1, 1), zip(*pairs)):
-            rows, columns, values = _known_features(texts, vocabulary)
+            rows, columns, values, _ = _known_features(texts, vocabulary)
             changes[rows, columns] += sign * values
         touched = np.flatnonzero(changes.any(axis=0))
         moments[np.ix_(touched, touched)] += changes[:, touched].T @ changes[:, touched]

@@ -48,6 +48,12 @@ def test_whole_texts_are_scored_and_odd_rows_get_a_score(spark, model):
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) == (doc_id == 1) for doc_id, score, predicted in scored)
 
 
+def test_a_word_that_harmless_texts_use_once_is_learnt_from_its_repetition(spark):
+    rows = [(i, prose("aa", 40, i) + " rat" * (3 if i < 8 else i % 2)) for i in range(80)]
+    fitted = fit_toxicity(documents(spark, rows), table(spark, [(i, int(i < 8)) for i in range(80)], LABELS))
+    assert list(fitted.scores(["You rat, rat, rat!", "A rat ran past.", ""]) >= 0.7) == [True, False, False]
+
+
 @pytest.mark.parametrize(("rows", "score"), [([], 0.5), ([(1, "kind words"), (2, None)], 0.25)])
 def test_without_both_labels_every_text_scores_alike(spark, rows, score):
     docs = documents(spark, rows)
