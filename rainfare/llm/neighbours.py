@@ -1,25 +1,24 @@
 """Approximate nearest neighbours by inner product: random-projection forests, then exact reranking.
 
-Vectors are dealt into shards of bounded size by a hash of their id, so no cluster or repeated vector makes one hot.
-Each task grows a forest over its shard while the queries stream past it, and the shards' answers are merged.
+Vectors are divided into shards of bounded size by one tree, and a query is sent to the shards near it.
+Each task grows a forest over its shard while these queries stream past it, and the shards' answers are merged.
 
 How many leaves a search must open depends on the data, so every task measures it: it answers a few queries by brute
 force too, and takes the least number of leaves that finds the wanted share of their true neighbours.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.llm.batches import Batches, probe_shards
 from rainfare.llm.projection_forest import ProjectionForest
+from rainfare.llm.vector_shards import ShardMap, by_length
 
 # Few enough vectors to stay in the processor's cache.
 _SCORED_AT_ONCE = 512
@@ -27,13 +26,19 @@ _SCORED_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """`target_recall` is measured on `probes` queries per shard. `shard_size` vectors must fit a task's memory."""
+    """Queries visit enough shards to reach `routing_recall` of their neighbours, and find `target_recall` of those
+    there. Each is measured on `probes` queries.
+
+    About `shard_size` vectors must fit a task's memory. The shards are laid out from about `max_sample` at most.
+    """
 
     trees: int = 12
     leaf_size: int = 128
     shard_size: int = 20_000
     target_recall: float = 0.96
+    routing_recall: float = 0.99
     probes: int = 100
+    max_sample: int = 32_768
 
 
 def nearest_neighbours(
@@ -46,18 +51,17 @@ def nearest_neighbours(
     own id. An id that comes twice counts with its best score. Vectors are compared only with those of their length.
     Rows with a null id, or a vector that is null, zero or holds a null or non-finite component, take no part.
     """
-    shards = max(math.ceil(vectors.count() / settings.shard_size), 1)
-    home = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-    everywhere = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    rows = (
-        _usable(vectors)
-        .withColumns({"shard": home, "visitor": F.lit(False)})
-        .union(_usable(queries).withColumn("shard", everywhere).withColumn("visitor", F.lit(True)))
+    vectors, queries = _usable(vectors), _usable(queries)
+    layout = ShardMap(vectors, settings.shard_size, settings.max_sample)
+    visits = layout.visits_needed(vectors, queries, k, settings.probes, settings.routing_recall)
+    rows = vectors.withColumn("visitor", F.lit(False)).union(queries.withColumn("visitor", F.lit(True)))
+    found = probe_shards(
+        layout.route(rows, visits, k),
+        layout.shards,
+        partial(_search_shard, k=k, settings=settings),
+        "query_id long, vec_id long, score double",
+        order=[F.xxhash64("vec_id", "embedding")],
     )
-    # Of a query's k neighbours, one shard holds about k / shards: its own best few.
-    search = partial(_search_shard, k=k, contributed=min(k, math.ceil(2 * k / shards)), settings=settings)
-    shuffled = F.xxhash64("vec_id", "embedding")
-    found = probe_shards(rows, shards, search, "query_id long, vec_id long, score double", order=[shuffled])
     best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -69,13 +73,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _search_shard(held: pa.Table, visitors: Batches, k: int, contributed: int, settings: ForestSettings) -> Batches:
-    unindexed, indexes = _by_length(held), {}
+def _search_shard(held: pa.Table, visitors: Batches, k: int, settings: ForestSettings) -> Batches:
+    unindexed, indexes = by_length(held), {}
     for batch in visitors:
-        for length, (query_ids, queries) in _by_length(pa.table(batch)).items():
+        for length, (query_ids, queries) in by_length(batch).items():
             if length in unindexed:
                 indexes[length] = _ShardIndex(*unindexed.pop(length), settings)
-                indexes[length].calibrate(query_ids, queries, contributed)
+                indexes[length].calibrate(query_ids, queries, k)
             if length in indexes:
                 ids, scores = zip(*(indexes[length].search(*query, k) for query in zip(query_ids, queries)))
                 asked_by = query_ids.repeat([len(found) for found in ids])
@@ -84,16 +88,6 @@ def _search_shard(held: pa.Table, visitors: Batches, k: int, contributed: int, s
                 )
 
 
-def _by_length(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """The ids and the matrix of the vectors of each length."""
-    lengths, found = pc.list_value_length(rows["embedding"]), {}
-    for length in pc.unique(lengths).to_pylist():
-        part = rows.filter(pc.equal(lengths, length))
-        values = pc.list_flatten(part["embedding"]).to_numpy().astype(np.float64)
-        found[length] = part["vec_id"].to_numpy(), values.reshape(-1, length)
-    return found
-
-
 class _ShardIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
         self._ids, self._vectors, self._settings = ids, vectors, settings

@@ -19,18 +19,37 @@ class ProjectionForest:
 
     Vectors get one more coordinate that puts them all on a sphere, where the nearest to a query is the one with the
     largest inner product (Bachrach and others, 2014). Equal vectors stay in one leaf, however many they are.
+    `members` lists the vectors of each leaf.
     """
 
     def __init__(self, vectors: np.ndarray, trees: int, leaf_size: int):
-        scaled = vectors / np.abs(vectors).max()
-        squares = np.einsum("ij,ij->i", scaled, scaled)
-        points = (np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype("f4")
-        self._nodes: list[_Split | np.ndarray] = []
+        self._largest = np.abs(vectors).max()
+        self._radius = np.linalg.norm(vectors / self._largest, axis=1).max()
+        points = self._on_sphere(vectors)
+        self.members: list[np.ndarray] = []
+        self._nodes: list[_Split | int] = []
         rng = np.random.default_rng(0)
         self._roots = [self._grow(points, np.arange(len(points)), leaf_size, rng) for _ in range(trees)]
 
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of the first tree that each of some further vectors falls into."""
+        points, homes = self._on_sphere(vectors), np.empty(len(vectors), np.int64)
+        pending = [(self._roots[0], np.arange(len(points)))]
+        while pending:
+            index, falling = pending.pop()
+            if not isinstance(node := self._nodes[index], _Split):
+                homes[falling] = node
+            elif len(falling):
+                above = np.einsum("ij,j->i", points[falling], node.direction) > node.threshold
+                pending += [(node.below, falling[~above]), (node.above, falling[above])]
+        return homes
+
     def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The members of every leaf of every tree, most promising leaf first.
+        """The members of each of the `ranked_leaves`."""
+        return (self.members[leaf] for leaf in self.ranked_leaves(query))
+
+    def ranked_leaves(self, query: np.ndarray) -> Iterator[int]:
+        """Every leaf of every tree, most promising first.
 
         All trees share one priority queue, in which a subtree ranks by the squared distances from the query to the
         planes that were crossed to reach it.
@@ -47,8 +66,14 @@ class ProjectionForest:
                 heapq.heappush(queue, (detour + margin * margin, beyond))
             yield node
 
+    def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
+        """A vector longer than all that the trees were grown on comes to lie outside the sphere."""
+        scaled = vectors.clip(-self._largest, self._largest) / self._largest / self._radius
+        rest = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))
+        return np.column_stack([scaled, rest]).astype("f4")
+
     def _grow(self, points: np.ndarray, members: np.ndarray, leaf_size: int, rng: np.random.Generator) -> int:
-        node = members
+        node = None
         if len(members) > leaf_size:
             held = points[members]
             one = held[rng.integers(len(held))]
@@ -63,5 +88,8 @@ class ProjectionForest:
                     above = heights > middle[0]
                     sides = [self._grow(points, members[side], leaf_size, rng) for side in (~above, above)]
                     node = _Split(direction, float(middle.mean()), *sides)
+        if node is None:
+            node = len(self.members)
+            self.members.append(members)
         self._nodes.append(node)
         return len(self._nodes) - 1

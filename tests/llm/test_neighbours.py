@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rainfare.llm import queries
 from rainfare.llm.neighbours import ForestSettings, nearest_neighbours
 from rainfare.llm.projection_forest import ProjectionForest
+from rainfare.llm.vector_shards import ShardMap
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import rows_of, run_sql
 
@@ -49,6 +51,34 @@ def test_the_queue_reaches_the_neighbours_of_clustered_data_within_a_few_leaves(
     assert sum(map(len, leaves)) == 5 * len(vectors)
 
 
+def test_queries_of_clustered_data_visit_few_shards_and_keep_their_recall(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(40, 16)).repeat(300, axis=0) + rng.normal(scale=0.15, size=(12_000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    asking, layout = rows.where("vec_id % 20 = 0"), ShardMap(rows, shard_size=256, max_sample=5000)
+    visits = layout.visits_needed(rows, asking, k=10, probes=100, recall=0.99)
+    assert layout.route(asking.withColumn("visitor", F.lit(True)), visits, 10).count() < 600 * layout.shards / 5
+    found = nearest_neighbours(rows, asking, 10, ForestSettings(leaf_size=16, shard_size=256))
+    assert recall(rows_of(found), vectors, range(0, 12_000, 20), 10) >= 0.9
+
+
+@pytest.mark.parametrize("max_sample", [150, 10_000])
+def test_neither_a_hot_vector_nor_another_length_overfills_a_shard(spark, max_sample):
+    kinds = "CASE id % 3 WHEN 0 THEN array(1D, 1D) WHEN 1 THEN array(sin(id), cos(id)) ELSE array(id * 1D) END"
+    rows = spark.range(9000).selectExpr("id AS vec_id", f"{kinds} AS embedding")
+    placed = ShardMap(rows, 500, max_sample).route(rows.withColumn("visitor", F.lit(False)), 1, 1)
+    sizes = [size for _, size in placed.groupBy("shard").count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 750
+
+
+def test_a_query_visits_as_many_shards_as_it_takes_to_fill_its_list(spark):
+    listed = [(i, [np.sin(i), np.cos(i)]) for i in range(120)] + [(i, [float(i)]) for i in range(120, 150)]
+    rows = table(spark, listed, VECTORS)
+    found = nearest_neighbours(rows, rows.where("vec_id IN (0, 120)"), 100, ForestSettings(shard_size=10, probes=0))
+    assert rows_of(found.groupBy("query_id").count()) == [(0, 100), (120, 29)]
+
+
 def test_copies_of_a_hot_vector_tie_towards_the_smaller_id(spark):
     rows = table(spark, [(i, [0.1, 0.7, 0.3] if i % 2 else [-i, 0.0, 0.01]) for i in range(900)], VECTORS)
     found = nearest_neighbours(rows, rows.where("vec_id = 3"), 4, ForestSettings(leaf_size=8, shard_size=300))
