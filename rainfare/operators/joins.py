@@ -30,14 +30,20 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if size["bytes"] <= _broadcast_limit(rows) else "merge")
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int | None = None) -> DataFrame:
     """Drop most rows whose key is not in `wanted`, without shuffling them. A key keeps all of its rows or none.
 
     The wanted keys are hashed into a bitmap whose size is capped by the broadcast limit, however many they are.
     No wanted key is ever lost; other keys slip through as the bitmap fills, so an exact step has to follow.
+
+    Only words with a set bit are stored. So if `n_wanted`, a count of the wanted rows, shows that each can have a word
+    of its own, the bitmap spans all 64-bit hashes, and next to nothing slips through however large `rows` is.
     """
     words = max(_broadcast_limit(rows) // (3 * _BYTES_PER_FIELD), 1)
-    word, bit = word_and_bit(F.pmod(F.xxhash64(key), F.lit(words * _BITS_PER_WORD)))
+    position = F.xxhash64(key)
+    if n_wanted is None or n_wanted > words:
+        position = F.pmod(position, F.lit(words * _BITS_PER_WORD))
+    word, bit = word_and_bit(position)
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 

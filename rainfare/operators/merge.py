@@ -67,7 +67,10 @@ def plan_merge(table: Table, removed: Table, updates: DataFrame, key: str, order
     day, action = table.spec.partition_by, F.col("merge_action")
     stored = table.read_or_empty()
     updates, found = materialize_measured(
-        updates.select(*stored.columns), dates=dates_among(day), removals=F.count_if(F.col(day).isNull())
+        updates.select(*stored.columns),
+        count=F.count(F.lit(1)),
+        dates=dates_among(day),
+        removals=F.count_if(F.col(day).isNull()),
     )
     rows = updates.where(F.col(day).isNotNull())
     if not table.dates() and not removed.exists():
@@ -75,7 +78,7 @@ def plan_merge(table: Table, removed: Table, updates: DataFrame, key: str, order
         return Merge(table, removed, changes, sorted(found["dates"]), [], stored, rows, found["removals"])
 
     judged, found = materialize_measured(
-        judge_updates(updates, stored, key, order, day, removed.read_or_empty()),
+        judge_updates(updates, stored, key, order, day, removed.read_or_empty(), found["count"]),
         dates=dates_among(F.when(action != "stale", F.col(day))),
         left=F.flatten(F.collect_set(F.when(action != "stale", F.col("stored_dates")))).cast("array<string>"),
         removals=F.count_if(action == "removed"),
@@ -91,11 +94,18 @@ def plan_merge(table: Table, removed: Table, updates: DataFrame, key: str, order
 
 
 def judge_updates(
-    updates: DataFrame, stored: DataFrame, key: str, order: Sequence[str], day: str, removed: DataFrame | None = None
+    updates: DataFrame,
+    stored: DataFrame,
+    key: str,
+    order: Sequence[str],
+    day: str,
+    removed: DataFrame | None = None,
+    n_updates: int | None = None,
 ) -> DataFrame:
     """Each update's key, version and date, with its `merge_action` and the `stored_dates` that hold the key now.
 
-    A version that is stored already is stale, unless an older one still lies on another date.
+    A version that is stored already is stale, unless an older one still lies on another date. Given the count
+    `n_updates`, a small batch shuffles only its own keys, whatever the size of `stored`.
     """
     version = F.struct(*order)
     removed = stored.where(F.lit(False)) if removed is None else removed
@@ -113,7 +123,7 @@ def judge_updates(
     newest = [F.max(name).alias(name) for name in ("offered", "stored", "removed", day)]
     return (
         updates.select(key, version.alias("offered"), day)
-        .unionByName(narrow_to_keys(known, updates, key), allowMissingColumns=True)
+        .unionByName(narrow_to_keys(known, updates, key, n_updates), allowMissingColumns=True)
         .groupBy(key)
         .agg(*newest, F.collect_set("stored_date").alias("stored_dates"))
         .where(offered.isNotNull())

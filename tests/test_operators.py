@@ -10,11 +10,11 @@ import pytest
 
 from rainfare.catalog import TableSpec
 from rainfare.operators import distributions, graphs, joins, latest
-from rainfare.operators.merge import plan_merge
+from rainfare.operators.merge import judge_updates, plan_merge
 from rainfare.operators.sequences import sequence_coverage
 from tests import brute_force
 from tests.builders import frame
-from tests.support import assert_same_rows, data_files, rows_of, settings
+from tests.support import assert_same_rows, data_files, rows_of, settings, shuffled_rows
 
 EDGES = {"source": "int", "target": "int", "weight": "bigint"}
 ITEMS = TableSpec("items", {"key": "string", "version": "int", "day": "date"}, "day")
@@ -135,3 +135,15 @@ def test_a_merge_clears_the_old_date_of_a_key_whose_new_version_is_stored_alread
     lake.table(ITEMS).replace(frame(lake.spark, ITEMS.columns, [("moved", 1, MONDAY), ("moved", 2, TUESDAY)]))
     assert merge(lake, [("moved", 2, TUESDAY)]) == [("moved", "updated")]
     assert rows_of(lake.read(ITEMS)) == [("moved", 2, TUESDAY)]
+
+
+@pytest.mark.parametrize("history", [1_000, 500_000])
+def test_a_small_batch_shuffles_only_its_own_keys_however_long_the_history(spark, history):
+    stored, updates = (
+        spark.range(size).selectExpr("string(nullif(id, 0)) AS key", f"{version} AS version", f"DATE'{MONDAY}' AS day")
+        for size, version in ((history, 1), (100, 2))
+    )
+    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: 2_400}):
+        judged = judge_updates(updates, stored, "key", ["version"], "day", n_updates=100)
+        assert shuffled_rows(judged)[0] == 200
+    assert rows_of(judged, "merge_action") == [("updated",)] * 100
