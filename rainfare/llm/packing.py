@@ -1,7 +1,7 @@
 """Variable-capacity best-fit packing of documents into training sequences of several permitted lengths.
 
 A document is cut only if it exceeds the longest sequence (Ding and others, 2024). The pieces are dealt at random
-into shards of bounded size, which are packed independently; only ids and lengths are shuffled for that.
+into shards of bounded size, which are packed independently; only ids, lengths and hashes are shuffled for that.
 """
 
 import math
@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 from rainfare.llm.batches import Batches
 from rainfare.session import materialize_measured
 
-_LAYOUT = "sequence_id long, capacity int, position int, doc_id long, token_start long, n_tokens int"
+_LAYOUT = (
+    "sequence_id long, capacity int, position int, "
+    "doc_id long, token_start long, n_tokens int, tokens_hash long, copy long"
+)
+_COPIES_PER_LOT = 10_000
 
 
 class Packing(NamedTuple):
@@ -36,43 +40,64 @@ def transformer_costs(lengths: Iterable[int], overhead: float = 32, attention_sc
     return {length: overhead + length + length**2 / attention_scale for length in lengths}
 
 
+def measure(tokenized: DataFrame) -> DataFrame:
+    """What `pack` needs to know of each row's `tokens`: `doc_id`, `n_tokens` and `tokens_hash`."""
+    return tokenized.select("doc_id", F.size("tokens").alias("n_tokens"), F.xxhash64("tokens").alias("tokens_hash"))
+
+
 def pack(docs: DataFrame, costs: Mapping[int, float], pieces_per_shard: int = 20_000) -> DataFrame:
-    """Place the `n_tokens` of each `doc_id` in sequences; `costs` maps each permitted length to what it costs.
+    """Place the rows of `measure` in sequences; `costs` maps each permitted length to what it costs.
 
     One row per piece comes back: its `sequence_id`, that sequence's `capacity`, its `position` there, and which tokens
     it holds (`doc_id`, `token_start`, `n_tokens`). Every token is placed once, and the layout does not depend on how
-    the input is partitioned. Rows whose count is null or not positive have nothing to place. Repeated and null ids
-    are placed like any other, equal lengths go by id, and no other column is read.
+    the input is partitioned. Rows whose count is null or not positive have nothing to place. Equal lengths go by id,
+    and no other column is read.
+
+    Repeated and null ids are placed like any other. `tokens_hash` tells the texts of one id apart, and `copy` numbers
+    equal rows from 0, so that they too spread over the shards.
     """
     if not costs or min(costs) < 1:
         raise ValueError("At least one sequence length is needed, and each must be positive.")
-    longest = max(costs)
-    counts = docs.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long")).where(F.col("n_tokens") > 0)
+    longest, document = max(costs), ("doc_id", "n_tokens", "tokens_hash")
+    counts = docs.select([F.col(name).cast("long") for name in document]).where(F.col("n_tokens") > 0)
     counts, size = materialize_measured(counts, pieces=F.sum(F.ceil(F.col("n_tokens") / longest)))
     shards = max(math.ceil((size["pieces"] or 0) / pieces_per_shard), 1)
-    # Equal rows are numbered, so that they too spread over the shards.
-    copies = counts.groupBy("doc_id", "n_tokens").count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    lots = _lots_of_copies(counts).repartition(shards, *document, "first_copy")
+    copies = lots.withColumn("copy", F.explode(F.sequence("first_copy", "last_copy")))
     starts = F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest)))
     pieces = copies.withColumn("token_start", starts).select(
-        F.pmod(F.xxhash64("doc_id", "n_tokens", "copy", "token_start"), F.lit(shards)).cast("int").alias("shard"),
+        F.pmod(F.xxhash64(*document, "copy", "token_start"), F.lit(shards)).cast("int").alias("shard"),
         "doc_id",
         "token_start",
         F.least(F.col("n_tokens") - F.col("token_start"), F.lit(longest)).cast("int").alias("n_tokens"),
+        "tokens_hash",
+        "copy",
     )
-    ordered = pieces.repartitionById(shards, "shard").sortWithinPartitions(F.desc("n_tokens"), "doc_id", "token_start")
+    order = [F.desc("n_tokens"), "doc_id", "token_start", "tokens_hash", "copy"]
+    ordered = pieces.repartitionById(shards, "shard").sortWithinPartitions(*order)
     return ordered.mapInArrow(partial(_pack_shard, costs=dict(costs)), _LAYOUT)
 
 
-def assemble(layout: DataFrame, tokenized: DataFrame, pad_token: int) -> DataFrame:
+def assemble(layout: DataFrame, tokenized: DataFrame, costs: Mapping[int, float], pad_token: int) -> DataFrame:
     """The sequences of a layout: `sequence_id`, `tokens` padded to its capacity, and the `boundaries` of its pieces.
 
-    `tokenized` holds the `tokens` of each `doc_id` once. Pieces of ids that it lacks are left out.
+    `tokenized` and `costs` are those that the layout was made from; ids may be repeated or null. A piece whose
+    document is no longer there, or has changed, becomes padding, so that all others keep their places.
     """
-    cuts = layout.groupBy("doc_id").agg(
-        F.collect_list(F.struct("sequence_id", "capacity", "position", "token_start", "n_tokens")).alias("cuts")
+    longest = max(costs)
+    starts = F.sequence(F.lit(0), F.size("tokens") - 1, F.lit(longest))
+    cuts = F.transform(
+        starts, lambda i: F.struct(i.cast("long").alias("token_start"), F.slice("tokens", i + 1, longest).alias("own"))
     )
-    pieces = tokenized.select("doc_id", "tokens").join(cuts, "doc_id").select("tokens", F.inline("cuts"))
-    own = F.slice("tokens", F.col("token_start").cast("int") + 1, F.col("n_tokens")).alias("tokens")
+    hashed = tokenized.select(F.col("doc_id").cast("long"), F.xxhash64("tokens").alias("tokens_hash"), "tokens")
+    lots = _lots_of_copies(hashed.where(F.size("tokens") > 0).select("doc_id", "tokens_hash", F.inline(cuts)))
+
+    piece = F.struct("doc_id", "tokens_hash", "token_start", "first_copy").alias("piece")
+    placed = layout.withColumn("first_copy", F.col("copy") - F.col("copy") % _COPIES_PER_LOT)
+    placed = placed.select("sequence_id", "capacity", "position", "n_tokens", piece)
+    pieces = placed.join(lots.select(piece, "own").hint("merge"), "piece", "left")
+
+    own = F.coalesce("own", F.array_repeat(F.lit(pad_token), F.col("n_tokens"))).alias("tokens")
     in_order = F.sort_array(F.collect_list(F.struct("position", own))).alias("pieces")
     filled = F.flatten("pieces.tokens")
     padded = F.concat(filled, F.array_repeat(F.lit(pad_token), F.col("capacity") - F.size(filled)))
@@ -121,6 +146,14 @@ def _best_fit(sizes: Sequence[int], costs: Mapping[int, float], smallest: int) -
     return Packing(bins, positions, [next(size for size in cheapest_first if size >= used) for used in filled])
 
 
+def _lots_of_copies(rows: DataFrame) -> DataFrame:
+    """Merge equal rows, and give each bounded lot of them one row with its `first_copy` and `last_copy`."""
+    last = F.col("count") - 1
+    merged = rows.groupBy(*rows.columns).count()
+    lots = merged.withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_LOT))))
+    return lots.withColumn("last_copy", F.least(F.col("first_copy") + _COPIES_PER_LOT - 1, last)).drop("count")
+
+
 def _pack_shard(batches: Batches, costs: Mapping[int, float]) -> Batches:
     held = [batch for batch in batches if len(batch)]
     if held:
@@ -131,5 +164,5 @@ def _pack_shard(batches: Batches, costs: Mapping[int, float]) -> Batches:
             "capacity": np.array(capacities, np.int32)[bins],
             "position": np.array(positions, np.int32),
         }
-        placed |= {name: pieces[name] for name in ("doc_id", "token_start", "n_tokens")}
+        placed |= {name: pieces[name] for name in pieces.column_names if name != "shard"}
         yield from pa.table(placed).to_batches()

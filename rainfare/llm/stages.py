@@ -44,7 +44,7 @@ def draw_mix(docs: DataFrame) -> DataFrame:
 
 def pack_sequences(docs: DataFrame) -> DataFrame:
     """Where each document's tokens lie in training sequences. Null and empty texts have none."""
-    return packing.pack(tokenize(docs).select("doc_id", F.size("tokens").alias("n_tokens")), SEQUENCE_COSTS)
+    return packing.pack(packing.measure(tokenize(docs)), SEQUENCE_COSTS)
 
 
 def with_topic_and_words(docs: DataFrame) -> DataFrame:

@@ -2,15 +2,18 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
-from rainfare.llm.packing import assemble, best_fit, pack, transformer_costs
+from rainfare.llm import packing
+from rainfare.llm.packing import assemble, best_fit, measure, pack, transformer_costs
 from rainfare.llm.tokens import tokenize
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
 from tests.support import rows_of
 
-COUNTS = "doc_id long, n_tokens long"
+COUNTS = "doc_id long, n_tokens long, tokens_hash long"
+TOKENS = "doc_id long, tokens array<int>"
 COSTS = transformer_costs((64, 128, 256), overhead=2, attention_scale=4000)
 
 
@@ -32,14 +35,14 @@ def test_every_token_is_placed_once_in_tight_sequences_whatever_the_partitioning
     draw = random.Random(1)
     rows = [(i, int(draw.lognormvariate(4, 1))) for i in range(1500)]
     rows += [(2000, 100)] * 700 + [(None, 9), (2001, None), (2002, 0), (2003, -4), (2004, 256), (2005, 70_000)]
-    counts = with_clashing_columns(table(spark, rows, COUNTS))
+    counts = with_clashing_columns(table(spark, [(*row, 0) for row in rows], COUNTS))
     layout = rows_of(pack(counts, COSTS, pieces_per_shard=700))
     assert layout == rows_of(pack(counts.repartition(5), COSTS, pieces_per_shard=700))
 
     wanted = Counter((doc, start, min(256, n - start)) for doc, n in rows for start in range(0, n or 0, 256))
-    assert Counter(row[3:] for row in layout) == wanted
+    assert Counter(row[3:6] for row in layout) == wanted
     filled, capacities = Counter(), {}
-    for sequence, capacity, position, _, _, size in layout:
+    for sequence, capacity, position, _, _, size, _, _ in layout:
         assert position == filled[sequence]
         filled[sequence] += size
         capacities[sequence] = capacity
@@ -66,8 +69,8 @@ def test_texts_are_tokenised_whole_and_closed(spark):
 
 def test_assembled_sequences_give_back_every_document(spark):
     tokenized = tokenize(documents(spark, [(i, prose("cc", 1 + 7 * i, i)) for i in range(20)] + [(99, None)]))
-    layout = pack(tokenized.selectExpr("doc_id", "size(tokens) AS n_tokens"), COSTS)
-    sequences = {row.sequence_id: row for row in assemble(layout, tokenized, pad_token=-1).collect()}
+    layout = pack(measure(tokenized), COSTS)
+    sequences = {row.sequence_id: row for row in assemble(layout, tokenized, COSTS, pad_token=-1).collect()}
 
     rebuilt = {99: []}
     for piece in sorted(layout.collect(), key=lambda row: row.token_start):
@@ -75,3 +78,24 @@ def test_assembled_sequences_give_back_every_document(spark):
         assert len(sequence.tokens) == piece.capacity and piece.position in sequence.boundaries
         rebuilt.setdefault(piece.doc_id, []).extend(sequence.tokens[piece.position :][: piece.n_tokens])
     assert rebuilt == dict(tokenized.collect())
+
+
+def test_repeated_rows_and_shared_or_null_ids_are_each_assembled_once(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_COPIES_PER_LOT", 4)
+    rows = [(1, [1, 2, 3]), (1, [4, 5, 6]), (None, [7, 8]), (None, [9, 10]), (2, None), (3, [])]
+    rows += [(4, list(range(20, 31)))] * 9
+    tokenized, costs = table(spark, rows, TOKENS), {8: 8}
+    layout = pack(measure(tokenized), costs, pieces_per_shard=8)
+    assert rows_of(layout.where("token_start = 8"), "copy") == [(copy,) for copy in range(9)]
+
+    pieces = Counter()
+    for _, tokens, boundaries in assemble(layout, tokenized, costs, pad_token=0).collect():
+        assert len(tokens) == 8
+        pieces.update(tuple(filter(None, tokens[start:end])) for start, end in pairwise([*boundaries, 8]))
+    assert pieces == Counter(tuple(tokens[i : i + 8]) for _, tokens in rows for i in range(0, len(tokens or []), 8))
+
+
+def test_a_document_that_changed_after_the_layout_becomes_padding(spark):
+    layout = pack(measure(table(spark, [(1, [1, 2, 3]), (2, [4, 5])], TOKENS)), {6: 6})
+    changed = table(spark, [(1, [7, 8, 9]), (2, [4, 5])], TOKENS)
+    assert assemble(layout, changed, {6: 6}, pad_token=0).collect() == [(0, [0, 0, 0, 4, 5, 0], [0, 3])]
