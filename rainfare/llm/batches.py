@@ -1,15 +1,19 @@
 """Helpers for the Arrow batches and numpy arrays that Python tasks work on."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
+MAX_TASKS_SETTING = "spark.rainfare.maxShardTasks"
+DEFAULT_MAX_TASKS = 100_000
+
 
 def slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Batches:
     """Cut batches so that each holds at most `text_bytes` of its `text` column, plus its last text whole."""
@@ -24,6 +28,26 @@ def decoded(batch: pa.RecordBatch) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in batch["text"].cast(pa.large_binary()).to_pylist()]
 
 
+def tasks_for(spark: SparkSession, shards: int) -> int:
+    """Shards are sized to a task's memory, so a large corpus has millions: more than a shuffle can keep track of."""
+    return min(shards, int(spark.conf.get(MAX_TASKS_SETTING, str(DEFAULT_MAX_TASKS))))
+
+
+def map_shards(
+    rows: DataFrame, shards: int, work: Callable[[Batches], Batches], schema: str, order: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Stream the rows of each `shard` that has any through `work`, in `order`. A task takes its shards one by one."""
+
+    def run(batches: Batches) -> Batches:
+        parts = (batch[start:end] for batch in batches for start, end in runs(batch["shard"].to_numpy()))
+        for _, shard in groupby(parts, lambda part: part["shard"][0].as_py()):
+            yield from work(shard)
+
+    tasks = tasks_for(rows.sparkSession, shards)
+    dealt = rows.repartitionById(tasks, F.col("shard") % tasks)
+    return dealt.sortWithinPartitions("shard", *order).mapInArrow(run, schema)
+
+
 def probe_shards(
     rows: DataFrame,
     shards: int,
@@ -31,10 +55,10 @@ def probe_shards(
     schema: str,
     order: Sequence[Column] = (),
 ) -> DataFrame:
-    """Give each `shard` a task that holds its residents in memory while its `visitor` rows stream past them."""
+    """Hold the residents of each `shard` in memory while its `visitor` rows stream past them."""
 
     def run(batches: Batches) -> Batches:
-        batches, held, visitors = iter(batches), [], []
+        held, visitors = [], []
         for batch in batches:
             residents = batch["visitor"].false_count
             if residents:
@@ -45,7 +69,7 @@ def probe_shards(
         if held:
             yield from probe(pa.Table.from_batches(held), chain(visitors, batches))
 
-    return rows.repartitionById(shards, "shard").sortWithinPartitions("visitor", *order).mapInArrow(run, schema)
+    return map_shards(rows, shards, run, schema, ["visitor", *order])
 
 
 def offsets(sizes: np.ndarray) -> np.ndarray:

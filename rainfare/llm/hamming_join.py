@@ -1,7 +1,7 @@
 """An exact self-join of 64-bit fingerprints by Hamming distance, on sharded vantage-point trees.
 
 The top of a tree is grown on a bounded sample, and its leaves are the shards. Every fingerprint resides in one
-shard and visits the later shards whose boundaries it overlaps. Each task grows the rest of the tree over its
+shard and visits the later shards whose boundaries it overlaps. A task grows the rest of the tree over a shard's
 residents. The sample decides only how even the shards are, never which links are found.
 
 A tree prunes better the smaller its reach, so the bits are divided among several trees. Two fingerprints within 4

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.llm.batches import Batches
+from rainfare.llm.batches import Batches, map_shards, tasks_for
 from rainfare.session import materialize_measured
 
 _LAYOUT = (
@@ -62,7 +62,7 @@ def pack(docs: DataFrame, costs: Mapping[int, float], pieces_per_shard: int = 20
     counts = docs.select([F.col(name).cast("long") for name in document]).where(F.col("n_tokens") > 0)
     counts, size = materialize_measured(counts, pieces=F.sum(F.ceil(F.col("n_tokens") / longest)))
     shards = max(math.ceil((size["pieces"] or 0) / pieces_per_shard), 1)
-    lots = _lots_of_copies(counts).repartition(shards, *document, "first_copy")
+    lots = _lots_of_copies(counts).repartition(tasks_for(docs.sparkSession, shards), *document, "first_copy")
     copies = lots.withColumn("copy", F.explode(F.sequence("first_copy", "last_copy")))
     starts = F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest)))
     pieces = copies.withColumn("token_start", starts).select(
@@ -74,8 +74,7 @@ def pack(docs: DataFrame, costs: Mapping[int, float], pieces_per_shard: int = 20
         "copy",
     )
     order = [F.desc("n_tokens"), "doc_id", "token_start", "tokens_hash", "copy"]
-    ordered = pieces.repartitionById(shards, "shard").sortWithinPartitions(*order)
-    return ordered.mapInArrow(partial(_pack_shard, costs=dict(costs)), _LAYOUT)
+    return map_shards(pieces, shards, partial(_pack_shard, costs=dict(costs)), _LAYOUT, order)
 
 
 def assemble(layout: DataFrame, tokenized: DataFrame, costs: Mapping[int, float], pad_token: int) -> DataFrame:
@@ -155,14 +154,12 @@ def _lots_of_copies(rows: DataFrame) -> DataFrame:
 
 
 def _pack_shard(batches: Batches, costs: Mapping[int, float]) -> Batches:
-    held = [batch for batch in batches if len(batch)]
-    if held:
-        pieces = pa.Table.from_batches(held)
-        bins, positions, capacities = best_fit(pieces["n_tokens"].to_pylist(), costs)
-        placed = {
-            "sequence_id": (pieces["shard"][0].as_py() << 32) + np.array(bins, np.int64),
-            "capacity": np.array(capacities, np.int32)[bins],
-            "position": np.array(positions, np.int32),
-        }
-        placed |= {name: pieces[name] for name in pieces.column_names if name != "shard"}
-        yield from pa.table(placed).to_batches()
+    pieces = pa.Table.from_batches(batches)
+    bins, positions, capacities = best_fit(pieces["n_tokens"].to_pylist(), costs)
+    placed = {
+        "sequence_id": (pieces["shard"][0].as_py() << 32) + np.array(bins, np.int64),
+        "capacity": np.array(capacities, np.int32)[bins],
+        "position": np.array(positions, np.int32),
+    }
+    placed |= {name: pieces[name] for name in pieces.column_names if name != "shard"}
+    yield from pa.table(placed).to_batches()

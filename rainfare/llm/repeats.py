@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainfare.llm.batches import Batches, offsets, ranges, runs, scrambled, slices, struct_lists
+from rainfare.llm.batches import Batches, map_shards, offsets, ranges, runs, scrambled, slices, struct_lists, tasks_for
 from rainfare.llm.columns import quoted
 from rainfare.llm.suffix_sort import Suffixes, rank_suffixes
 from rainfare.session import materialize_measured
@@ -71,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, sizing: Sizing = Sizing
         packed.withColumn("block", F.monotonically_increasing_id()), bytes=F.sum("bytes")
     )
     shards = max(math.ceil((size["bytes"] or 0) / sizing.shard_bytes), 1)
-    tasks = max(shards, docs.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(tasks_for(docs.sparkSession, shards), docs.sparkSession.sparkContext.defaultParallelism)
     blocks = blocks.select("block", "rows").repartition(tasks, "block")
 
     def ask(rows: DataFrame, name: str, question: Callable, answer: Callable, types: Sequence) -> DataFrame:
@@ -79,12 +79,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, sizing: Sizing = Sizing
             partial(_send, question=question, min_bytes=min_bytes, shards=shards),
             "block long, shard int, fields array<binary>",
         )
-        replies = sent.repartitionById(shards, "shard").mapInArrow(
-            partial(_reply, answer=answer, types=types), "block long, shard int, reply binary"
-        )
+        reply = partial(_reply, answer=answer, types=types)
+        replies = map_shards(sent, shards, reply, "block long, shard int, reply binary")
         by_shard = F.sort_array(F.collect_list(F.struct("shard", "reply")))["reply"]
         gathered = replies.repartition(tasks, "block").groupBy("block").agg(by_shard.alias(name))
-        return rows.join(gathered.hint("shuffle_hash"), "block", "left")
+        return rows.join(gathered.hint("merge"), "block", "left")
 
     count = partial(_count_anchors, frequent=sizing.max_segments_per_anchor)
     counted = ask(blocks, "verdicts", _Block.anchor_question, count, ("u4", "u4"))
@@ -134,10 +133,7 @@ def _send(batches: Batches, question: Callable, min_bytes: int, shards: int) ->
 
 def _reply(batches: Batches, answer: Callable, types: Sequence[str]) -> Batches:
     """Answer all messages of a shard together, and give each sender its part."""
-    received = [batch for batch in batches if len(batch)]
-    if not received:
-        return
-    messages = pa.Table.from_batches(received)
+    messages = pa.Table.from_batches(batches)
     compress, decompress = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress
     fields = [
         [np.frombuffer(decompress(message[i].as_py()), data_type) for message in messages["fields"]]

@@ -11,8 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rainfare.llm import queries
+from rainfare.llm.batches import MAX_TASKS_SETTING
 from rainfare.llm.repeats import Sizing, remove_repeats
 from rainfare.llm.suffix_sort import Suffixes, rank_suffixes
+from tests import support
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of, run_sql
 
@@ -61,6 +63,13 @@ def test_removal_is_exact_however_the_work_is_cut_up(spark, min_bytes, sizing):
     assert outcome(cut) == brute_force(rows, min_bytes)
 
 
+def test_removal_is_exact_with_far_more_shards_than_tasks(spark):
+    rows = [(i, f"{prose('aa', 30, i)} {prose('bb', 20, i % 7)[i % 5 :]}") for i in range(60)]
+    with support.settings(spark, {MAX_TASKS_SETTING: "3"}):
+        cut = remove_repeats(documents(spark, rows), sizing=Sizing(block_bytes=3000, shard_bytes=40))
+        assert outcome(cut) == brute_force(rows, 50)
+
+
 def test_only_whole_windows_of_smaller_ids_count(spark):
     rows = [(1, "abc"), (2, "def"), (3, "abcdef"), (4, "-abcd-bcde-"), (5, "wxyzwxyz"), (6, "123é"), (7, "<123è>")]
     cut = {row.doc_id: row for row in remove_repeats(documents(spark, rows, 1), min_bytes=4).collect()}
