@@ -14,23 +14,27 @@ dealt out singly by all their bytes, so neither copies nor boilerplate pile up i
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainfare.llm.batches import Batches, map_shards, offsets, ranges, runs, scrambled, slices, struct_lists, tasks_for
 from rainfare.llm.columns import quoted
+from rainfare.llm.parcels import unwrap, wrap
 from rainfare.llm.suffix_sort import Suffixes, rank_suffixes
 from rainfare.session import materialize_measured
 
 _ADDED = "removed_spans array<struct<start:long, end:long>>, kept_bytes binary, kept_text string"
+_ANCHOR_FIELDS = {"anchors": "u4", "counts": "u4"}
+_SEGMENT_FIELDS = {"keys": "u4", "ids": "i8", "sizes": "u1", "data": "u1"}
+_REPLY_TYPES = {"verdicts": "u1", "masks": "u4"}
+_ADDRESS = "block long, shard int, items int"
 _UNIQUE, _SHARED, _FREQUENT = range(3)
 _SEGMENT_WINDOWS = 32
 _ALL_WINDOWS = np.uint32(2**_SEGMENT_WINDOWS - 1)
@@ -74,21 +78,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, sizing: Sizing = Sizing
     tasks = max(tasks_for(docs.sparkSession, shards), docs.sparkSession.sparkContext.defaultParallelism)
     blocks = blocks.select("block", "rows").repartition(tasks, "block")
 
-    def ask(rows: DataFrame, name: str, question: Callable, answer: Callable, types: Sequence) -> DataFrame:
-        sent = rows.mapInArrow(
-            partial(_send, question=question, min_bytes=min_bytes, shards=shards),
-            "block long, shard int, fields array<binary>",
-        )
-        reply = partial(_reply, answer=answer, types=types)
-        replies = map_shards(sent, shards, reply, "block long, shard int, reply binary")
-        by_shard = F.sort_array(F.collect_list(F.struct("shard", "reply")))["reply"]
+    def ask(rows: DataFrame, name: str, question: Callable, answer: Callable, fields: Mapping[str, str]) -> DataFrame:
+        send = partial(_send, question=question, min_bytes=min_bytes, shards=shards)
+        sent = rows.mapInArrow(send, _ADDRESS + "".join(f", {field} binary" for field in fields))
+        replies = map_shards(sent, shards, partial(_reply, answer=answer, fields=fields), f"{_ADDRESS}, reply binary")
+        by_shard = F.sort_array(F.collect_list(F.struct("shard", "items", "reply")))
         gathered = replies.repartition(tasks, "block").groupBy("block").agg(by_shard.alias(name))
         return rows.join(gathered.hint("merge"), "block", "left")
 
     count = partial(_count_anchors, frequent=sizing.max_segments_per_anchor)
-    counted = ask(blocks, "verdicts", _Block.anchor_question, count, ("u4", "u4"))
+    counted = ask(blocks, "verdicts", _Block.anchor_question, count, _ANCHOR_FIELDS)
     search = partial(_find_earlier, min_bytes=min_bytes)
-    judged = ask(counted, "masks", _Block.segment_question, search, ("u4", "i8", "u1", "u1"))
+    judged = ask(counted, "masks", _Block.segment_question, search, _SEGMENT_FIELDS)
 
     def cut(batches: Batches) -> Batches:
         return (block.cut() for block in _unpack(batches, min_bytes))
@@ -110,39 +111,29 @@ def _pack(batches: Batches, block_bytes: int) -> Batches:
 def _unpack(batches: Batches, min_bytes: int) -> Iterator["_Block"]:
     for batch in batches:
         for row in range(len(batch)):
-            yield _Block(min_bytes, **batch.slice(row, 1).to_pylist()[0])
+            replies = {name: np.empty(0, data_type) for name, data_type in _REPLY_TYPES.items()}
+            for name, data_type in _REPLY_TYPES.items():
+                if name in batch.column_names and (received := batch[name][row].values) is not None:
+                    replies[name] = unwrap(received.field("reply"), received.field("items").to_numpy(), data_type)
+            yield _Block(min_bytes, batch["block"][row].as_py(), batch["rows"][row].as_py(), **replies)
 
 
 def _send(batches: Batches, question: Callable, min_bytes: int, shards: int) -> Batches:
     """One message per block and shard. Shards own ranges of keys, so replies in shard order line up with the keys."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    schema = pa.schema({"block": pa.int64(), "shard": pa.int32(), "fields": pa.list_(pa.binary())})
     for block in _unpack(batches, min_bytes):
-        keys, fields_of = question(block)
-        owners = (keys >> 32) * shards >> 32
-        messages = [
-            {
-                "block": block.id,
-                "shard": int(owners[start]),
-                "fields": [compress(field.tobytes()) for field in fields_of(slice(start, end))],
-            }
-            for start, end in runs(owners)
-        ]
-        yield pa.RecordBatch.from_pylist(messages, schema)
+        keys, parcels_of = question(block)
+        owners, items = np.unique((keys >> 32) * shards >> 32, return_counts=True)
+        address = {"block": np.full(len(items), block.id), "shard": owners.astype("i4"), "items": items.astype("i4")}
+        yield pa.record_batch(address | parcels_of(offsets(items), items))
 
 
-def _reply(batches: Batches, answer: Callable, types: Sequence[str]) -> Batches:
+def _reply(batches: Batches, answer: Callable, fields: Mapping[str, str]) -> Batches:
     """Answer all messages of a shard together, and give each sender its part."""
     messages = pa.Table.from_batches(batches)
-    compress, decompress = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress
-    fields = [
-        [np.frombuffer(decompress(message[i].as_py()), data_type) for message in messages["fields"]]
-        for i, data_type in enumerate(types)
-    ]
-    edges = offsets([len(part) for part in fields[0]])
-    fields = [np.concatenate(parts) for parts in fields]
-    replies = [compress(part.tobytes()) for part in np.split(answer(*fields), edges[1:-1])]
-    yield from messages.select(["block", "shard"]).append_column("reply", [replies]).to_batches()
+    items = messages["items"].to_numpy()
+    answers = answer(**{name: unwrap(messages[name], items, data_type) for name, data_type in fields.items()})
+    replies = wrap(answers, offsets(items), items)
+    yield from messages.drop_columns(list(fields)).append_column("reply", replies).to_batches()
 
 
 def _count_anchors(anchors: np.ndarray, counts: np.ndarray, frequent: int) -> np.ndarray:
@@ -205,29 +196,32 @@ class _Segments:
 class _Block:
     """Some documents laid end to end, with the replies to the questions that were asked about them so far."""
 
-    def __init__(self, min_bytes: int, block: int, rows: bytes, verdicts: Sequence = (), masks: Sequence = ()):
+    def __init__(self, min_bytes: int, block: int, rows: bytes, verdicts: np.ndarray, masks: np.ndarray):
         self.id, self._min_bytes = block, min_bytes
         self._rows = pa.ipc.open_stream(rows, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
         self._texts = [text or b"" for text in self._rows["text"].cast(pa.large_binary()).to_pylist()]
         self._data = np.frombuffer(b"".join(self._texts), np.uint8)
         self._edges = offsets([len(text) for text in self._texts])
-        decompress = zstandard.ZstdDecompressor().decompress
-        self._verdicts = np.frombuffer(b"".join(map(decompress, verdicts or ())), np.uint8)
-        self._masks = np.frombuffer(b"".join(map(decompress, masks or ())), np.uint32)
+        self._verdicts, self._masks = verdicts, masks
 
     def anchor_question(self) -> tuple[np.ndarray, Callable]:
         anchors, counts = np.unique(self._segments().keys, return_counts=True)
-        return anchors, lambda part: (anchors[part].astype("u4"), counts[part].astype("u4"))
+        fields = {"anchors": anchors.astype("u4"), "counts": counts.astype("u4")}
+        return anchors, lambda edges, items: {name: wrap(values, edges, items) for name, values in fields.items()}
 
     def segment_question(self) -> tuple[np.ndarray, Callable]:
-        distinct, _ = self._candidates().distinct(self._data, self._min_bytes)
-
-        def fields(part: slice) -> tuple:
-            sent = distinct[part]
-            data = self._data[ranges(sent.starts, sent.sizes + self._min_bytes - 1)]
-            return sent.keys.astype("u4"), sent.ids, sent.sizes.astype("u1"), data
+        sent, _ = self._candidates().distinct(self._data, self._min_bytes)
+        lengths = sent.sizes + self._min_bytes - 1
+
+        def parcels(edges: np.ndarray, items: np.ndarray) -> dict[str, pa.Array]:
+            return {
+                "keys": wrap(sent.keys.astype("u4"), edges, items),
+                "ids": wrap(sent.ids, edges, items),
+                "sizes": wrap(sent.sizes.astype("u1"), edges, items),
+                "data": wrap(self._data[ranges(sent.starts, lengths)], offsets(lengths)[edges], items),
+            }
 
-        return distinct.keys, fields
+        return sent.keys, parcels
 
     def cut(self) -> pa.RecordBatch:
         rows, starts, ends = self._removed_spans()
