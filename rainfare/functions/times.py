@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ _TO_THE_SECOND = _TO_THE_MINUTE + r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _END = r"\z"
 
+# Each day that is listed in a filter costs every row three more comparisons.
+_MAX_LISTED_DAYS = 7
+
 # Dates travel as ISO text, the form of partition names: dirty data can hold years that `date` cannot.
 Day = date | str
 
@@ -37,11 +42,19 @@ def may_fall_on(text: Column, days: Iterable[Day]) -> Column:
     """A text comparison, fit for pushdown, that holds for every time text whose UTC date is among `days`.
 
     An offset moves a time by less than a day, so one day of margin on both sides is enough.
+
+    Parquet holds a range against a row group's least and greatest text, so one garbled time has the whole group read.
+    A few days are therefore also listed as prefixes, which it looks up in the group's dictionary.
     """
-    wanted = F.lit([str(day) for day in days]).cast("array<date>")
+    days = [str(day) for day in days]
+    wanted = F.lit(days).cast("array<date>")
     first = F.date_sub(F.array_min(wanted), 1).cast("string")
     last = F.least(F.date_add(F.array_max(wanted), 1), F.lit(date.max)).cast("string")
-    return text.between(first, F.concat(last, F.lit("T24")))
+    in_range = text.between(first, F.concat(last, F.lit("T24")))
+    if not 0 < len(days) <= _MAX_LISTED_DAYS:
+        return in_range
+    near = [F.date_add(F.lit(day).cast("date"), shift).cast("string") for day in days for shift in (0, -1, 1)]
+    return in_range & reduce(or_, map(text.startswith, near))
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -4,8 +4,9 @@ For each ingestion date, the index holds when its last row was landed, and when
 was. Rows are read whole only from the ingestion dates that mention a wanted date. Any other can merely hold a later
 version that takes a trip away, so it is searched on ids, versions and validity, and only until it has proved clear.
 
-Drains always add to the newest ingestion date or to a new one, so the entries of older ones stay true. Where bronze is
-not stored in date folders nothing can be assumed, and the index is made anew for each job.
+Drains always add to the newest date folder or to a new one, so the entries of older dates stay true. That goes for
+inherited rows too, until the table that they come from grows. Where bronze has no date folder nothing can be assumed,
+and the index is made anew for each job.
 """
 
 import math
@@ -29,11 +30,16 @@ _INDEX = "bronze_trips_index"
 def rows_bearing_on(lake: Lake, dates: Sequence[Day]) -> DataFrame:
     """Bronze trips from which the given pickup dates come out as they would from all of bronze."""
     table, dates = lake.table(BRONZE_TRIPS), as_text(dates)
-    folders = [] if table.inherited else table.dates()
+    folders, saved = table.dates(), lake.status(_INDEX)
+    inherited_bytes = table.inherited.size() if table.inherited and folders else 0
     bronze = table.read()
-    index = lake.status(_INDEX).get("days", {})
-    index = {day: index[day] for day in folders if day in index}
-    index = {day: _entry(last=0) for day in folders} | index | _indexed(bronze.where(~among("ingestion_date", index)))
+    index = saved.get("days", {}) if saved.get("inherited_bytes", 0) == inherited_bytes else {}
+    index = {day: entry for day, entry in index.items() if inherited_bytes or day in folders}
+    unindexed = bronze.where(~among("ingestion_date", index))
+    if inherited_bytes and index:
+        # Inherited files need not lie in date folders, and their statistics can rule out a range but not a long list.
+        unindexed = unindexed.where(F.col("ingestion_date") >= folders[0])
+    index = {day: _entry(last=0) for day in folders} | index | _indexed(unindexed)
 
     firsts = {day: _first_mention(entry, dates) for day, entry in index.items()}
     whole = bronze.where(among("ingestion_date", [day for day, first in firsts.items() if first < math.inf]))
@@ -53,7 +59,8 @@ def rows_bearing_on(lake: Lake, dates: Sequence[Day]) -> DataFrame:
         for day in set(doubtful).difference(found["days"]):
             index[day]["clear_of"] = sorted({*index[day]["clear_of"], *dates})
     if folders:
-        lake.mark(_INDEX, "complete", days={day: index[day] for day in folders[:-1]})
+        closed = {day: entry for day, entry in index.items() if day and day < folders[-1]}
+        lake.mark(_INDEX, "complete", days=closed, inherited_bytes=inherited_bytes)
     return whole
 
 

@@ -26,6 +26,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:

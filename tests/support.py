@@ -60,12 +60,21 @@ def executed_plan(result):
 
 def shuffled_rows(result):
     """How many rows each shuffle of a query writes, largest first."""
+    return _counted(result, "Exchange", "shuffleRecordsWritten")
+
+
+def scanned_rows(result):
+    """How many rows each Parquet scan of a query reads, largest first."""
+    return _counted(result, "Scan parquet", "numOutputRows")
+
+
+def _counted(result, node_name, metric):
     result.collect()
     counts, nodes = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
     while nodes:
         node = nodes.pop()
-        if node.nodeName() == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().strip() == node_name:
+            counts.append(node.metrics().apply(metric).value())
         children = node.children()
         nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
     return sorted(counts, reverse=True)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from rainfare import Lake
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, SILVER_TRIPS, ZONE_DAILY
+from rainfare.functions.times import may_fall_on
 from rainfare.operators.joins import BROADCAST_LIMIT_SETTING
 from rainfare.plans import bronze, cleaning, corrections, daily, gold, silver
 from rainfare.quality import attrition, landing
 from rainfare.reports import queries as reports
-from tests.builders import append, frame, landed, reading, trip, utc
-from tests.support import assert_same_rows, executed_plan, expected, rows_of, settings, shuffled_rows
+from tests.builders import add_file, append, frame, landed, reading, trip, utc
+from tests.support import assert_same_rows, executed_plan, expected, rows_of, scanned_rows, settings, shuffled_rows
 
 COPIES = 200_000
 TASKS = 4
@@ -82,6 +83,40 @@ def test_a_repeated_day_opens_only_the_drains_that_bear_on_it(lake, job):
     assert rows_of(lake.read(SILVER_TRIPS), "trip_id") == [("stray",)]
 
 
+def test_a_sandbox_indexes_its_inherited_drains_once(spark, lake):
+    append(lake, BRONZE_TRIPS, [landed_on(day, f"t{day}", day - 1) for day in (2, 8, 9)])
+    sandbox = Lake.sandbox(spark, lake.root, BRONZE_TRIPS)
+    append(sandbox, BRONZE_TRIPS, [landed_on(10, "late", 8)])
+    silver.rebuild_day(sandbox, "2026-03-07")
+    # Made-up damage, which fails any job that opens this drain again.
+    for file in Path(lake.table(BRONZE_TRIPS).location.path).glob("ingestion_date=2026-03-02/*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+    append(sandbox, BRONZE_TRIPS, [landed_on(10, "later", 8)])
+    silver.rebuild_day(sandbox, "2026-03-08")
+    assert rows_of(sandbox.read(SILVER_TRIPS), "trip_id") == [("late",), ("later",), ("t8",), ("t9",)]
+
+
+def test_a_kept_index_follows_odd_rows_and_a_base_that_grows(spark, lake):
+    # The garbled time is made up.
+    odd = [*[landed_on(3, "twice", 2)] * 2, landed_on(3, None, 2), landed(trip("garbled", "n/a"), "2026-03-04")]
+    add_file(lake.root, BRONZE_TRIPS, [*odd, landed_on(3, "garbled", 2), landed_on(12, "ahead", 2)])
+    sandbox = Lake.sandbox(spark, lake.root, BRONZE_TRIPS)
+    append(sandbox, BRONZE_TRIPS, [landed_on(10, "own", 9)])
+    assert silver.derive(sandbox, ["2026-03-01"]).isEmpty()
+    assert rows_of(silver.derive(sandbox, ["2026-03-02"]), "trip_id") == [(None,), ("ahead",), ("twice",)]
+    add_file(lake.root, BRONZE_TRIPS, [landed_on(5, None, 4), landed_on(5, "added", 2)])
+    assert rows_of(silver.derive(sandbox, ["2026-03-02"]), "trip_id") == [("added",), ("ahead",), ("twice",)]
+
+
+def test_a_garbled_time_does_not_have_the_readings_of_other_days_read(lake):
+    # The garbled time is made up.
+    for hours in (["2026-03-01T10:00", "n/a", None], ["2026-03-07T23:00:00-05:00", "2026-03-08T10:00"]):
+        add_file(lake.root, BRONZE_WEATHER, [landed(reading(hour)) for hour in hours])
+    near = lake.read(BRONZE_WEATHER).where(may_fall_on(F.col("observation_time"), ["2026-03-08"]))
+    assert scanned_rows(cleaning.hourly_weather(near)) == [2]
+    assert near.count() == 2
+
+
 @pytest.mark.parametrize(
     ("job", "spec"), [(corrections.apply_late_trips, SILVER_TRIPS), (gold.refresh_zone_daily, ZONE_DAILY)]
 )
