@@ -1,10 +1,11 @@
 """Bronze: every message of a topic, typed but uncleaned, in an append-only table."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rainfare.catalog import FEEDS, QUARANTINED_TRIPS, SILVER_TRIPS, Feed
@@ -44,9 +45,19 @@ class Bookmark:
             self.set(moment)
 
 
+def parsed(messages: DataFrame, fields: Schema) -> DataFrame:
+    """Messages with typed fields in place of their payload. Those that have been parsed already stay as they are."""
+    return decode(messages, fields).drop("msg_value") if "msg_value" in messages.columns else messages
+
+
+def first_sent() -> Column:
+    """An aggregate: when the oldest of some messages was sent, in microseconds."""
+    return F.unix_micros(F.min("msg_ts"))
+
+
 def bronze_rows(messages: DataFrame, fields: Schema, ingestion_ts: Column) -> DataFrame:
-    """One row per message: its place in the topic, its typed fields and the time at which it was landed."""
-    return decode(messages, fields).select(
+    """One row per raw or `parsed` message: its place in the topic, its typed fields and when it was landed."""
+    return parsed(messages, fields).select(
         F.col("msg_key").cast("string").alias("kafka_key"),
         *[F.col(f"msg_{part}").alias(f"kafka_{part}") for part in _PLACE],
         *fields,
@@ -86,14 +97,15 @@ def drain_new(lake: Lake, topic: str, sent_by: Day | None = None) -> int:
     return land_new(lake, FEEDS[topic], messages.where(utc_date("msg_ts") <= str(sent_by)) if sent_by else messages)
 
 
-def land_new(lake: Lake, feed: Feed, messages: DataFrame) -> int:
+def land_new(lake: Lake, feed: Feed, messages: DataFrame, oldest: int | None = None) -> int:
     """Append the messages that bronze does not hold yet, and return their number.
 
     Bronze itself is the record of what was landed. So a write that was stopped can be repeated, and drains and streams
     can take turns. Of bronze, only the places of rows sent no earlier than these messages are read.
+    A caller that knows their `first_sent` saves a pass over them by giving it as `oldest`.
     """
     table = lake.table(feed.bronze)
-    oldest = messages.agg(F.unix_micros(F.min("msg_ts"))).first()[0]
+    oldest = messages.agg(first_sent()).first()[0] if oldest is None else oldest
     if oldest is None:
         return 0
     if table.exists():
@@ -125,9 +137,15 @@ def landed(
     return rows
 
 
-def last_drain_time(bronze: DataFrame) -> datetime | None:
-    """When the newest of the rows was landed, or None without rows."""
-    newest = bronze.agg(iso_micros(F.max("ingestion_ts"))).first()[0]
+def last_drain_time(bronze: DataFrame, during: Callable[[DataFrame], list[str]] | None = None) -> datetime | None:
+    """When the newest of the rows was landed, or None without rows.
+
+    To save a pass, the time can be observed `during` a job that reads all of the rows and returns the dates it wrote.
+    If it wrote none, Spark may have dropped the observation along with an empty stage, so the rows are read after all.
+    """
+    moment, seen = iso_micros(F.max("ingestion_ts")).alias("newest"), Observation()
+    written = during(bronze.observe(seen, moment)) if during else []
+    newest = seen.get["newest"] if written else bronze.agg(moment).first()[0]
     return datetime.fromisoformat(newest) if newest else None
 
 

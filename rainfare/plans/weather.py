@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,7 @@ def refresh_hours(lake: Lake) -> DataFrame:
     table, bookmark = lake.table(SILVER_WEATHER), Bookmark(lake, SILVER_WEATHER.name)
     table.recover()
     readings = landed(lake.table(BRONZE_WEATHER), after=bookmark.get() if table.exists() else None, missing_ok=True)
-    if seen := last_drain_time(readings):
-        fold_readings(table, readings)
+    if seen := last_drain_time(readings, during=partial(fold_readings, table)):
         bookmark.set(seen)
     return table.read_or_empty()
 

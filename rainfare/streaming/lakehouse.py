@@ -16,7 +16,7 @@ from rainfare.catalog import CUTOVER_REMOVED_TRIPS, FCT_TRIPS, FEEDS, SILVER_WEA
 from rainfare.operators.merge import plan_merge
 from rainfare.plans import bronze, corrections, marts, silver, weather
 from rainfare.plans.cleaning import attach_weather, latest_valid_versions
-from rainfare.session import run_together
+from rainfare.session import materialize_measured, run_together
 from rainfare.sources.lake import Lake
 from rainfare.sources.tables import among
 from rainfare.streaming import sinks
@@ -36,9 +36,12 @@ def keep_lakehouse_current(lake: Lake, every: str | None = None) -> StreamingQue
     trips, facts, hours = silver.repaired(lake), lake.table(FCT_TRIPS), lake.table(SILVER_WEATHER)
 
     def land(batch: DataFrame, feed: Feed) -> DataFrame:
-        messages = batch.where(F.col("topic") == feed.topic)
-        bronze.land_new(lake, feed, messages)
-        return bronze.bronze_rows(messages, bronze.declared_fields(lake, feed), cutover)
+        # Every action on a batch fetches both topics again, so bronze and silver share one parsed copy of each.
+        fields = bronze.declared_fields(lake, feed)
+        raw = batch.where(F.col("topic") == feed.topic).drop("topic")
+        messages, sent = materialize_measured(bronze.parsed(raw, fields), oldest=bronze.first_sent())
+        bronze.land_new(lake, feed, messages, sent["oldest"])
+        return bronze.bronze_rows(messages, fields, cutover)
 
     def write(batch: DataFrame, _: int) -> None:
         versions, readings = run_together(lake.spark, *[partial(land, batch, feed) for feed in FEEDS.values()])

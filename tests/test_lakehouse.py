@@ -6,7 +6,7 @@ import pytest
 
 from rainfare import catalog
 from rainfare.catalog import BRONZE_TRIPS, BRONZE_WEATHER, FCT_TRIPS, SILVER_TRIPS, TRIP_MESSAGES, WEATHER_MESSAGES
-from rainfare.plans import bronze, daily, gold, records, silver
+from rainfare.plans import bronze, daily, gold, records, silver, weather
 from rainfare.quality.reconciliation import reconcile
 from rainfare.reports.panels import serve_dashboard
 from rainfare.schemas import BOOKING_FIELDS
@@ -47,6 +47,46 @@ def test_the_stream_carries_corrections_and_weather_to_the_facts_also_after_a_st
     assert data_files(lake.table(FCT_TRIPS), "2026-03-01") == quiet
 
 
+def test_the_stream_fetches_a_batch_once_per_topic_and_keeps_its_odd_messages(built_lake):
+    lake, twice = built_lake, message(trip("twice", at(5)), at(8))
+    nameless = [message(trip(None, at(day)), at(day + 2)) for day in (5, 6)]
+    # The broken payload is made up.
+    trips = [twice, twice, *nameless, *[message(payload, at(8)) for payload in (None, "", '{"trip_id":')]]
+    add_file(lake.root, TRIP_MESSAGES, trips)
+    add_file(lake.root, WEATHER_MESSAGES, [message(reading(at(5), precipitation_mm=2.0)), message(None)])
+    stream = keep_lakehouse_current(lake)
+    stream.awaitTermination()
+
+    assert (lake.read(BRONZE_TRIPS).count(), lake.read(BRONZE_WEATHER).count()) == (4 + 7, 2 + 2)
+    facts = lake.read(FCT_TRIPS).where("pickup_date > '2026-03-03'")
+    wanted = [(None, date(2026, 3, 6), None), ("twice", date(2026, 3, 5), True)]
+    assert rows_of(facts, "trip_id", "pickup_date", "is_bad_weather") == wanted
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 2 * (7 + 2)
+
+
+def test_new_readings_are_folded_and_bookmarked_in_one_pass(spark, lake, monkeypatch):
+    append(lake, BRONZE_WEATHER, [*[landed(reading(at(2)), at(3))] * 2, landed(reading(None), at(4))])
+    readings, rows_read = lake.read(BRONZE_WEATHER), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(weather, "landed", lambda *_, **__: readings.mapInArrow(count, readings.schema))
+    assert rows_of(weather.refresh_hours(lake), "obs_hour") == [(utc(at(2)),)]
+    assert bronze.Bookmark(lake, catalog.SILVER_WEATHER.name).get() == utc(at(4))
+    assert rows_read.value == 3
+
+
+def test_the_weather_bookmark_passes_a_drain_without_a_readable_time(lake):
+    assert weather.refresh_hours(lake).isEmpty()
+    append(lake, BRONZE_WEATHER, [landed(reading("n/a"), at(3))])
+    for _ in range(2):
+        assert weather.refresh_hours(lake).isEmpty()
+        assert bronze.Bookmark(lake, catalog.SILVER_WEATHER.name).get() == utc(at(3))
+
+
 def test_the_dashboard_and_sql_are_served_from_stored_gold(spark, built_lake):
     gold.refresh_zone_daily(built_lake)
     gold.register_views(built_lake)
