Cut the per-query CPU of the neighbour search

Symptom: embedding_neighbours spent most of its CPU in Python, in the stage that searches the shards.
Evidence: That stage took 22 task seconds; a profile showed each query copying thousands of candidate vectors to score them, and making one numpy call per tree node.
Fix: Work in bulk: rule out losing candidates with one matrix product per block of queries before the same exact scoring, project deep searches on all directions at once, sort only the probes' best scores, and validate vectors with compiled array functions.
Effect: at 0.6 GB of input CPU 158 -> 136 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 3431 -> 1993 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 74 -> 33 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 0.6 GB of input CPU 122 -> 134 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -7,6 +7,8 @@ How many leaves a search must open depends on the data, so every task measures i
 force too, and takes the least number of leaves that finds the wanted share of their true neighbours.
 """
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -22,6 +24,10 @@ from rainfare.llm.vector_shards import ShardMap, by_length
 
 # Few enough vectors to stay in the processor's cache.
 _SCORED_AT_ONCE = 512
+# Queries that are reranked together, and the share of a shard from which multiplying with all of it costs them less
+# than gathering their candidates one query at a time.
+_RERANKED_AT_ONCE = 32
+_DENSE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -68,8 +74,10 @@ def nearest_neighbours(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    # Unlike lambdas, these functions are compiled. NaN is the greatest number, and a null makes array_contains null.
+    least, greatest, infinity = F.array_min("embedding"), F.array_max("embedding"), F.lit(float("inf")).cast("float")
+    finite = (greatest < infinity) & ~F.array_contains("embedding", -infinity)
+    usable = F.col("vec_id").isNotNull() & finite & ((greatest != 0) | (least != 0))
     return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
@@ -81,7 +89,7 @@ def _search_shard(held: pa.Table, visitors: Batches, k: int, settings: ForestSet
                 indexes[length] = _ShardIndex(*unindexed.pop(length), settings)
                 indexes[length].calibrate(query_ids, queries, k)
             if length in indexes:
-                ids, scores = zip(*(indexes[length].search(*query, k) for query in zip(query_ids, queries)))
+                ids, scores = zip(*indexes[length].search(query_ids, queries, k))
                 asked_by = query_ids.repeat([len(found) for found in ids])
                 yield pa.record_batch(
                     {"query_id": asked_by, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)}
@@ -92,6 +100,7 @@ class _ShardIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
         self._ids, self._vectors, self._settings = ids, vectors, settings
         self._repeated_ids = len(ids) - len(np.unique(ids))
+        self._largest = np.abs(vectors).max()
         self._forest = ProjectionForest(vectors, settings.trees, settings.leaf_size)
         self._leaves_to_open = 1
 
@@ -100,7 +109,8 @@ class _ShardIndex:
         count, needed = self._settings.probes, [1]
         for query_id, query in [*zip(query_ids[:count], queries), *zip(self._ids[:count], self._vectors)][:count]:
             missing = np.zeros(len(self._ids), bool)
-            missing[self._best(np.flatnonzero(self._ids != query_id), query, k)[0]] = True
+            contenders = self._contenders(np.flatnonzero(self._ids != query_id), query, self._vectors @ query, k)
+            missing[self._best(contenders, query, k)[0]] = True
             wanted = len(needed) + np.count_nonzero(missing)
             for opened, leaf in enumerate(self._forest.leaves(query), start=1):
                 needed += [opened] * np.count_nonzero(missing[leaf])
@@ -109,15 +119,43 @@ class _ShardIndex:
                     break
         self._leaves_to_open = int(np.quantile(needed, self._settings.target_recall, method="higher"))
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best candidates. More leaves are opened if those so far hold fewer than `k`."""
-        wanted, leaves = k + self._repeated_ids, self._forest.leaves(query)
-        seen = np.zeros(len(self._ids), bool)
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ids and scores of its best candidates."""
+        # With no more queries than a vector has components, their estimates take no more memory than the shard.
+        step = min(_RERANKED_AT_ONCE, queries.shape[1])
+        for start in range(0, len(queries), step):
+            part = slice(start, start + step)
+            yield from self._search_together(query_ids[part], queries[part], k + self._repeated_ids)
+
+    def _search_together(
+        self, query_ids: np.ndarray, queries: np.ndarray, wanted: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        found = [self._candidates(query_id, query, wanted) for query_id, query in zip(query_ids, queries)]
+        if sum(map(len, found)) >= _DENSE_SHARE * len(self._ids) * len(queries):
+            found = [self._contenders(*search, wanted) for search in zip(found, queries, queries @ self._vectors.T)]
+        for candidates, query in zip(found, queries):
+            best, scores = self._best(candidates, query, wanted)
+            yield self._ids[best], scores
+
+    def _candidates(self, query_id: int, query: np.ndarray, wanted: int) -> np.ndarray:
+        """The members of the most promising leaves. More are opened if those so far hold fewer than `wanted`."""
+        leaves, seen = self._forest.leaves(query, self._leaves_to_open), np.zeros(len(self._ids), bool)
         seen[np.concatenate(list(islice(leaves, self._leaves_to_open)))] = True
         while np.count_nonzero(seen) <= wanted and (leaf := next(leaves, None)) is not None:
             seen[leaf] = True
-        best, scores = self._best(np.flatnonzero(seen & (self._ids != query_id)), query, wanted)
-        return self._ids[best], scores
+        return np.flatnonzero(seen & (self._ids != query_id))
+
+    def _contenders(self, candidates: np.ndarray, query: np.ndarray, estimates: np.ndarray, k: int) -> np.ndarray:
+        """The candidates that can be among the `k` best, given all vectors' scores as a matrix product rounds them.
+
+        In any order, a sum of n terms is off by at most n * eps / 2 times the sum of their sizes. That goes for both
+        the estimate and the score of two rivals, and the slack is twice as much. On overflow, all candidates stay.
+        """
+        if len(candidates) <= k:
+            return candidates
+        estimates = estimates[candidates]
+        slack = 4 * len(query) * np.abs(query).sum() * self._largest * sys.float_info.epsilon + sys.float_info.min
+        return candidates[~(estimates < np.partition(estimates, -k)[-k] - slack)]
 
     def _best(self, candidates: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         scores = np.empty(len(candidates))

@@ -6,8 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The few numpy calls that lead to one more leaf take at least as long as multiplying this many values in a single call.
+_VALUES_PER_LEAF = 4096
+
 
 class _Split(NamedTuple):
+    number: int
     direction: np.ndarray
     threshold: float
     below: int
@@ -30,6 +34,7 @@ class ProjectionForest:
         self._nodes: list[_Split | int] = []
         rng = np.random.default_rng(0)
         self._roots = [self._grow(points, np.arange(len(points)), leaf_size, rng) for _ in range(trees)]
+        self._directions = np.array([node.direction for node in self._nodes if isinstance(node, _Split)])
 
     def homes(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of the first tree that each of some further vectors falls into."""
@@ -44,24 +49,27 @@ class ProjectionForest:
                 pending += [(node.below, falling[~above]), (node.above, falling[above])]
         return homes
 
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
+    def leaves(self, query: np.ndarray, expected: int = 1) -> Iterator[np.ndarray]:
         """The members of each of the `ranked_leaves`."""
-        return (self.members[leaf] for leaf in self.ranked_leaves(query))
+        return (self.members[leaf] for leaf in self.ranked_leaves(query, expected))
 
-    def ranked_leaves(self, query: np.ndarray) -> Iterator[int]:
+    def ranked_leaves(self, query: np.ndarray, expected: int = 1) -> Iterator[int]:
         """Every leaf of every tree, most promising first.
 
         All trees share one priority queue, in which a subtree ranks by the squared distances from the query to the
-        planes that were crossed to reach it.
+        planes that were crossed to reach it. If many leaves are `expected` to be taken, the query is projected on all
+        directions at once, which costs less and gives the same order.
         """
         point = np.append(query / np.abs(query).max(), 0)
         point = (point / np.linalg.norm(point)).astype("f4")
+        at_once = expected > len(self._roots) and 0 < self._directions.size <= expected * _VALUES_PER_LEAF
+        heights = np.vecdot(self._directions, point).tolist() if at_once else None
         queue = [(0.0, root) for root in self._roots]
         while queue:
             detour, index = heapq.heappop(queue)
             while isinstance(node := self._nodes[index], _Split):
-                direction, threshold, below, above = node
-                margin = float(direction.dot(point)) - threshold
+                number, direction, threshold, below, above = node
+                margin = (heights[number] if at_once else float(direction.dot(point))) - threshold
                 index, beyond = (above, below) if margin > 0 else (below, above)
                 heapq.heappush(queue, (detour + margin * margin, beyond))
             yield node
@@ -82,12 +90,14 @@ class ProjectionForest:
                 direction = (held[rng.choice(unlike)] - one).astype("f8")
                 direction = (direction / np.linalg.norm(direction)).astype("f4")
                 heights = np.einsum("ij,j->i", held, direction)
+                # Otherwise every level would keep its copy of the points while those below it grow.
+                del held, one, unlike
                 levels = np.unique(heights)
                 if len(levels) > 1:
                     middle = levels[len(levels) // 2 - 1 :][:2]
                     above = heights > middle[0]
                     sides = [self._grow(points, members[side], leaf_size, rng) for side in (~above, above)]
-                    node = _Split(direction, float(middle.mean()), *sides)
+                    node = _Split(len(self._nodes) - len(self.members), direction, float(middle.mean()), *sides)
         if node is None:
             node = len(self.members)
             self.members.append(members)

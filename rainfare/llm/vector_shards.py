@@ -109,7 +109,7 @@ class ShardMap:
             for batch in filter(len, batches):
                 ids, matrix = _ids_and_matrix(batch.sort_by("vec_id"))
                 scores = np.where(probe_ids[:, None] == ids, -np.inf, np.einsum("pj,ij->pi", probes, matrix))
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                best = np.array([_least(-row, k) for row in scores])
                 asked, best = np.arange(len(probes)).repeat(best.shape[1]), best.ravel()
                 found = {"probe": asked, "vec_id": ids[best], "score": scores[asked, best]}
                 yield pa.record_batch(found | {"region": self._tree.homes(matrix[best])})
@@ -119,6 +119,13 @@ class ShardMap:
         return found.withColumn("rank", rank).where(F.col("rank") <= k).select("probe", "region")
 
 
+def _least(values: np.ndarray, k: int) -> np.ndarray:
+    """The first `k` positions of a stable sort. Values that cannot be among them are not sorted."""
+    last = min(k, len(values)) - 1
+    shortlist = np.flatnonzero(~(values > np.partition(values, last)[last]))
+    return shortlist[np.argsort(values[shortlist], kind="stable")[:k]]
+
+
 def _with_draw(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("draw", F.xxhash64("embedding", "vec_id"))
 

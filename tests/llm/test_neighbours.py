@@ -1,13 +1,14 @@
 """Nearest neighbours against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rainfare.llm import queries
-from rainfare.llm.neighbours import ForestSettings, nearest_neighbours
+from rainfare.llm.neighbours import ForestSettings, _search_shard, _ShardIndex, _usable, nearest_neighbours
 from rainfare.llm.projection_forest import ProjectionForest
-from rainfare.llm.vector_shards import ShardMap
+from rainfare.llm.vector_shards import ShardMap, _least
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import rows_of, run_sql
 
@@ -96,3 +97,60 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark):
 def test_an_empty_side_gives_no_rows(spark):
     empty, one = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
     assert [nearest_neighbours(*sides, 5).count() for sides in ((empty, one), (one, empty), (one, one))] == [0, 0, 0]
+
+
+def searched(ids, vectors, k):
+    """The ids and scores that one shard finds for its first hundred vectors."""
+    index = _ShardIndex(ids, vectors, ForestSettings(leaf_size=32))
+    index.calibrate(ids[:100], vectors[:100], k)
+    return [(found.tolist(), scores.tobytes()) for found, scores in index.search(ids[:100], vectors[:100], k)]
+
+
+def test_only_candidates_that_can_win_are_gathered_for_exact_scores(monkeypatch):
+    gathered, best = [], _ShardIndex._best
+
+    def counted(index, candidates, query, k):
+        gathered.append(len(candidates))
+        return best(index, candidates, query, k)
+
+    monkeypatch.setattr(_ShardIndex, "_best", counted)
+    vectors = np.random.default_rng(3).normal(size=(2000, 32))
+    shard = pa.table({"vec_id": np.arange(2000), "embedding": vectors.tolist()})
+    found = _search_shard(shard, iter(shard[:100].to_batches()), 10, ForestSettings())
+    assert sum(map(len, found)) == 100 * 10
+    assert max(gathered) == 10
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize("scale", [1.0, 1e-160, 1e154])
+def test_estimates_change_no_result_on_near_ties_repeated_ids_underflow_or_overflow(monkeypatch, scale):
+    rng = np.random.default_rng(4)
+    nudges = 1 + rng.integers(-1, 2, size=(600, 37)) * np.finfo(float).eps
+    vectors = rng.permutation(rng.normal(size=(10, 37)).repeat(60, axis=0)) * nudges * scale
+    ids = np.arange(600) % 595
+    screened = searched(ids, vectors, 7)
+    monkeypatch.setattr(_ShardIndex, "_contenders", lambda index, candidates, *_: candidates)
+    assert screened == searched(ids, vectors, 7)
+
+
+@pytest.mark.parametrize("count", [5, 2000])
+def test_projecting_on_all_directions_at_once_keeps_the_order_of_the_leaves(count):
+    vectors = np.random.default_rng(5).integers(1, 4, size=(count, 37)).astype(float)
+    forest = ProjectionForest(vectors, trees=3, leaf_size=16)
+    for query in vectors[:50]:
+        assert list(forest.ranked_leaves(query, expected=100)) == list(forest.ranked_leaves(query))
+
+
+def test_a_partial_sort_starts_like_the_whole_one():
+    values = np.array([2.0, np.nan, 0.0, 2.0, np.inf, -0.0, 2.0, np.nan])
+    for k in range(10):
+        assert _least(values, k).tolist() == np.argsort(values, kind="stable")[:k].tolist()
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_usable_vectors_are_told_apart_without_interpreted_lambdas(spark, kind):
+    usable = [[0.0, -1.0], [1.0, -0.0], [3e38, -3e38], [1e-40]]
+    unusable = [None, [], [None], [None, 1.0], [-0.0], [np.nan], [1.0, np.nan], [np.inf, 1.0], [1.0, -np.inf]]
+    rows = _usable(table(spark, enumerate(usable + unusable), f"vec_id long, embedding array<{kind}>"))
+    assert rows_of(rows, "vec_id") == [(0,), (1,), (2,), (3,)]
+    assert "lambdafunction" not in rows._jdf.queryExecution().analyzed().toString()
